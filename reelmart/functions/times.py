@@ -60,6 +60,10 @@ def time_slot(moment: Column | str, width: timedelta) -> Column:
     return F.call_function("div", since_epoch - F.pmod(since_epoch, size), size)
 
 
+def minute_start(moment: Column | str) -> Column:
+    return F.timestamp_seconds(time_slot(moment, timedelta(minutes=1)) * 60)
+
+
 def utc_day(moment: Column | str) -> Column:
     return F.date_from_unix_date(time_slot(moment, timedelta(days=1)).cast("int"))
 

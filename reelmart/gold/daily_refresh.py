@@ -1,12 +1,12 @@
 """Keeping the daily fact current from batches of newly fetched stats and plays."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.operators.lookup import lookup
 from reelmart.plans import star
 from reelmart.plans.staging import current_stats, dated_plays
-from reelmart.storage.commits import CommittedTable, dates_in
+from reelmart.storage.commits import CommitLog, CommittedTable, dates_in
 from reelmart.storage.folders import cached
 
 VIDEO_DAY = ["media_id", "date"]
@@ -20,6 +20,7 @@ class IncrementalDailyFact:
     """
 
     def __init__(self, spark: SparkSession, root: str):
+        self.loads = CommitLog(spark, f"{root}/loads")
         self.viewers = CommittedTable(
             spark,
             f"{root}/daily_viewers",
@@ -45,6 +46,22 @@ class IncrementalDailyFact:
         )
         return self.fact.read().withColumn("change", change).drop("fetched_at", "inserted_in", "refreshed_in")
 
+    def refresh(self, stats: DataFrame, plays: DataFrame) -> None:
+        """Apply the rows of two histories that were fetched later than all that were applied before.
+
+        The span of fetch times is noted in `loads` first, so a refresh that was stopped is finished
+        with exactly the same rows, and none is ever counted twice.
+        """
+        fetched = F.unix_micros("fetched_at")
+        newest = stats.select(fetched).union(plays.select(fetched)).groupBy().max().first()[0]
+        batch = self.loads.next_number()
+        applied = self.loads.read(batch - 1)["through"] if batch else None
+        if not batch or (newest is not None and (applied is None or newest > applied)):
+            self.loads.write(batch, {"after": applied, "through": newest})
+        for batch in sorted(set(self.loads.numbers()) - set(self.fact.log.numbers())):
+            in_load = _fetched_within(**self.loads.read(batch))
+            self.apply(batch, stats.where(in_load), plays.where(in_load))
+
     def apply(self, batch: int, stats: DataFrame, plays: DataFrame) -> None:
         """Apply a numbered batch. Repeating it, also after a stop halfway, is harmless."""
         if batch in self.fact.log.numbers():
@@ -78,6 +95,11 @@ class IncrementalDailyFact:
             self.fact.replace(batch, refreshed, days)
 
 
+def _fetched_within(after: int | None, through: int | None) -> Column:
+    start, end = (F.timestamp_micros(F.lit(bound).cast("bigint")) for bound in (after, through))
+    return (F.isnull(start) | (F.col("fetched_at") > start)) & (F.col("fetched_at") <= end)
+
+
 def _latest_fetches(stored: DataFrame, stats: DataFrame, batch: int) -> DataFrame:
     """One row per file, from whichever side fetched it last."""
     unmeasured = {"visitor_count_daily": F.lit(None), "avg_watched_percent_daily": F.lit(None)}

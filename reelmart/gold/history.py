@@ -3,29 +3,25 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.operators.ordered import time_slice, with_preceding, with_previous
+from reelmart.operators.ordered import Ordered
 from reelmart.plans.staging import describe_videos
-from reelmart.storage.folders import stash
 
 
 def media_history(metadata: DataFrame) -> DataFrame:
     """One row per stretch of fetches in which a video kept its title and duration."""
-    fetches = metadata.select("hashed_id", "name", "duration", "fetched_at")
-    changes = stash(
-        with_previous(fetches.distinct(), ["hashed_id"], ["fetched_at"], ["name", "duration"])
+    fetches = metadata.select("hashed_id", "name", "duration", "fetched_at").distinct()
+    versions = (
+        Ordered.by(fetches, ["hashed_id"], ["fetched_at"], source=metadata)
+        .with_previous("name", "duration")
         .where("previous IS NULL OR NOT (name <=> previous.name AND duration <=> previous.duration)")
-        .drop("previous")
+        .with_preceding("earlier_versions", F.sum, F.lit(1))
+        .backwards()
+        .with_preceding("valid_to", F.min, F.col("fetched_at"))
+        .rows()
     )
-    video, slices = ["hashed_id"], time_slice("fetched_at")
-    counted = with_preceding(
-        changes, "earlier", F.sum, F.lit(1), keys=video, order=["fetched_at"], slices=slices
-    )
-    closed = with_preceding(
-        counted, "valid_to", F.min, F.col("fetched_at"), keys=video, order=[F.desc("fetched_at")], slices=-slices
-    )
-    return describe_videos(closed).selectExpr(
+    return describe_videos(versions).selectExpr(
         "media_id",
-        "int(coalesce(earlier, 0) + 1) AS version",
+        "int(coalesce(earlier_versions, 0) + 1) AS version",
         "title",
         "duration_secs",
         "channel",

@@ -11,21 +11,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelmart import defaults
 from reelmart.gold.daily_refresh import IncrementalDailyFact
-from reelmart.gold.decode import accounts_feed, zone_feed
+from reelmart.gold.daily_run import rebuild_accounts
+from reelmart.gold.decode import zone_feed
 from reelmart.gold.history import media_history
 from reelmart.gold.merges import MergedEvents, UpsertedVisitors
 from reelmart.gold.publishing import GoldVersions, IsolatedBuild
 from reelmart.gold.serving import ServingDatabase, previews
 from reelmart.gold.store import GoldStore, control_totals, stored_or_planned
-from reelmart.ingestion.jobs import import_watermarks, live_api, recorded_api
+from reelmart.ingestion.api import open_api
 from reelmart.ingestion.run import ingest
-from reelmart.operators.lookup import lookup
-from reelmart.plans.channels import channel_days, stats_of_daily_fact, summarise_channels
+from reelmart.ingestion.watermarks import Watermarks
+from reelmart.plans.channels import channel_days, summarise_channels
 from reelmart.plans.staging import current_stats, current_videos
 from reelmart.plans.star import DAILY_FACT, DIM_MEDIA, DIM_VISITOR, EVENT_FACT, Feed
-from reelmart.rawzone.jobs import open_zone
+from reelmart.rawzone.zone import open_zone
 from reelmart.sources.tables import Tables
-from reelmart.storage.folders import StoragePath, new_folder, stash
+from reelmart.storage.folders import stash, table_folder
 from reelmart.storage.parquet import write_table
 
 log = logging.getLogger(__name__)
@@ -62,7 +63,7 @@ def fact_media_engagement_daily(
 def dim_media_history(spark: SparkSession, data_dir: str, gold_dir: str | None = None) -> DataFrame:
     """Build the history of each video's title, channel and duration, with periods of validity."""
     history = media_history(Tables(spark, data_dir).metadata)
-    return write_table(history, f"{GoldStore(spark, gold_dir).root}/dim_media_history")
+    return write_table(history, table_folder(spark, gold_dir, "dim_media_history"))
 
 
 def gold_build(
@@ -70,7 +71,7 @@ def gold_build(
 ) -> DataFrame:
     """Build all four tables from the raw JSON zone, and return their control totals by video."""
     gold = GoldStore(spark, gold_dir)
-    feed = zone_feed(open_zone(spark, data_dir, raw_dir), f"{gold.root}/corrupt_files")
+    feed = zone_feed(open_zone(Tables(spark, data_dir), raw_dir), gold.corrupt_files_dir)
     return control_totals(gold.build_all(feed), per_video=True)
 
 
@@ -81,25 +82,19 @@ def daily_run_end_to_end(
     gold_dir: str | None = None,
     run_day: date = defaults.RUN_DAY,
     api_url: str | None = None,
+    lookback_days: int = 0,
 ) -> DataFrame:
     """Run the whole daily job: ingest, rebuild the star schema and summarise by account and channel.
 
-    Accounts whose ingestion failed are left out of the build, so nobody reports on half a day.
-    Without `api_url` the API's answers come from the recorded call log.
+    Accounts whose ingestion failed are left out of the build and the summary. Without `api_url`
+    the API's answers come from the recorded call log.
     """
     tables = Tables(spark, data_dir)
-    api = live_api(api_url) if api_url else recorded_api(tables, run_day)
-    zone = import_watermarks(open_zone(spark, data_dir, raw_dir), tables)
-    report = ingest(zone, api, tables.tracked, run_day)
-
-    failed = report.where("status = 'failed'").select("account_id")
-    sound_videos = lookup(tables.tracked, failed, ["account_id"], "anti")
-    gold = GoldStore(spark, gold_dir)
-    feed = accounts_feed(zone, sound_videos, f"{gold.root}/corrupt_files")
-    built = gold.build_all(feed)
-
-    days = channel_days(stats_of_daily_fact(built[DAILY_FACT]), built[DIM_MEDIA], feed.scope)
-    return summarise_channels(days, feed.scope)
+    api = open_api(tables, run_day, api_url)
+    zone = open_zone(tables, raw_dir)
+    Watermarks(zone).adopt(tables.watermarks)
+    ingested = ingest(zone, api, tables.tracked, run_day, lookback_days)
+    return rebuild_accounts(zone, GoldStore(spark, gold_dir), tables.tracked, ingested)
 
 
 def gold_build_missing(spark: SparkSession, data_dir: str, gold_dir: str) -> DataFrame:
@@ -120,7 +115,7 @@ def fact_events_merge(
     spark: SparkSession, data_dir: str, gold_dir: str | None = None, cutoff: date = defaults.CUTOFF
 ) -> DataFrame:
     """Merge newly fetched plays into an event fact that has one row per play."""
-    events = MergedEvents(spark, f"{GoldStore(spark, gold_dir).root}/merged_events")
+    events = MergedEvents(spark, table_folder(spark, gold_dir, "merged_events"))
     videos = current_videos(Tables(spark, data_dir).metadata)
     if not events.table.log.numbers():
         events.merge(Tables(spark, data_dir, before=cutoff).plays, videos)
@@ -132,7 +127,7 @@ def dim_visitor_upsert(
     spark: SparkSession, data_dir: str, gold_dir: str | None = None, cutoff: date = defaults.CUTOFF
 ) -> DataFrame:
     """Add new visitors to the dimension, and update known ones from their latest play."""
-    visitors = UpsertedVisitors(spark, f"{GoldStore(spark, gold_dir).root}/current_visitors")
+    visitors = UpsertedVisitors(spark, table_folder(spark, gold_dir, "current_visitors"))
     if not visitors.table.log.numbers():
         visitors.upsert(Tables(spark, data_dir, before=cutoff).plays)
     visitors.upsert(Tables(spark, data_dir, since=cutoff).plays)
@@ -140,13 +135,12 @@ def dim_visitor_upsert(
 
 
 def daily_fact_incremental_refresh(
-    spark: SparkSession, data_dir: str, cutoff: date = defaults.LAST_WEEK
+    spark: SparkSession, data_dir: str, gold_dir: str | None = None, cutoff: date = defaults.LAST_WEEK
 ) -> DataFrame:
-    """Refresh the daily fact from what was fetched since `cutoff`, and show what that changes."""
-    daily = IncrementalDailyFact(spark, new_folder(spark, "gold"))
-    loads = [Tables(spark, data_dir, before=cutoff), Tables(spark, data_dir, since=cutoff)]
-    for batch, load in enumerate(loads):
-        daily.apply(batch, load.stats, load.plays)
+    """Refresh the daily fact from newly fetched rows, and show what changed since its first load."""
+    daily = IncrementalDailyFact(spark, table_folder(spark, gold_dir, "incremental_daily"))
+    for tables in (Tables(spark, data_dir, before=cutoff), Tables(spark, data_dir)):
+        daily.refresh(tables.stats, tables.plays)
     return daily.read_changes(1)
 
 
@@ -160,7 +154,7 @@ def reprocess_date_range(
 ) -> DataFrame:
     """Rebuild a range of days of the event fact, and return its totals by video and day."""
     gold = GoldStore(spark, gold_dir)
-    if not StoragePath(spark, gold.path(EVENT_FACT)).exists():
+    if not gold.has(EVENT_FACT):
         gold.build(EVENT_FACT, Feed.of(Tables(spark, data_dir, before=cutoff)))
     gold.reprocess_events(Feed.of(Tables(spark, data_dir)), start, end)
     return gold.event_totals()

@@ -2,6 +2,7 @@
 
 import logging
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
@@ -24,21 +25,18 @@ class IsolatedBuild:
     def __init__(self, gold: GoldStore):
         self.gold = gold
 
-    def is_published(self, table: StarTable) -> bool:
-        return StoragePath(self.gold.spark, self.gold.path(table)).exists()
-
     def history(self, table: StarTable) -> CommitLog:
         """The status of every run of a table's task, with the error if it failed."""
         return CommitLog(self.gold.spark, f"{self.gold.root}/task_status/{table.name}")
 
-    def run_all(self, feed: Feed) -> dict[StarTable, str]:
-        statuses = side_by_side(self.gold.spark, lambda table: self.run(table, feed), STAR_TABLES)
-        return dict(zip(STAR_TABLES, statuses))
+    def run_all(self, feed: Feed, tables: Sequence[StarTable] = STAR_TABLES) -> dict[StarTable, str]:
+        statuses = side_by_side(self.gold.spark, lambda table: self.run(table, feed), tables)
+        return dict(zip(tables, statuses))
 
     def run(self, table: StarTable, feed: Feed) -> str:
         """Run one table's task and return its status: built, skipped or failed."""
         try:
-            note = {"status": "skipped" if self.is_published(table) else self._build(table, feed)}
+            note = {"status": "skipped" if self.gold.has(table) else self._build(table, feed)}
         except Exception as error:
             note = {"status": "failed", "error": str(error).partition("\n")[0]}
             log.error("building %s failed: %s", table.name, note["error"])
@@ -72,7 +70,7 @@ class GoldVersions:
             raise LookupError(f"{self.root} has no published version {version}")
         return self._store(version)
 
-    def publish(self, version: int, feed: Feed) -> None:
+    def publish(self, version: int, feed: Feed, tables: Sequence[StarTable] = STAR_TABLES) -> None:
         """Build a version and switch readers to it in one step.
 
         After a stop, call it again with the same feed: finished tables are kept.
@@ -80,13 +78,9 @@ class GoldVersions:
         if version in self.log.numbers():
             return
         gold = self._store(version)
-        missing = [
-            table
-            for table in STAR_TABLES
-            if not StoragePath(self.spark, f"{gold.path(table)}/_SUCCESS").exists()
-        ]
+        missing = [table for table in tables if not gold.has(table)]
         side_by_side(self.spark, lambda table: gold.build(table, feed), missing)
-        self.log.write(version, [table.name for table in STAR_TABLES])
+        self.log.write(version, [table.name for table in tables])
 
     def _store(self, version: int) -> GoldStore:
         return GoldStore(self.spark, f"{self.root}/v{version}")

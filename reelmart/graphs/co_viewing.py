@@ -55,11 +55,11 @@ def _paired_views(views: DataFrame, videos: DataFrame) -> DataFrame:
     """One row per ordered pair of videos and common visitor whom not both have set aside."""
     aside = videos.selectExpr("media_id", "explode(aside) AS visitor_key", "true AS is_aside")
     wide = views.where("breadth IS NOT NULL").join(aside, ["media_id", "visitor_key"], "left")
-    marked = views.where("breadth IS NULL").unionByName(wide, allowMissingColumns=True)
+    marked = stash(views.where("breadth IS NULL").unionByName(wide, allowMissingColumns=True))
     kept = marked.where("is_aside IS NULL").selectExpr("visitor_key", "media_id AS own")
     # A view that was set aside makes no pairs itself, so its partner reports both directions.
     return (
-        kept.join(marked, "visitor_key")
+        lookup(marked, kept, ["visitor_key"], "inner")
         .selectExpr("stack(2, own, media_id, true, media_id, own, is_aside) AS (media_id, other_media_id, counts)")
         .where("counts")
         .selectExpr(*PAIR, "1 AS paired")
@@ -71,7 +71,7 @@ def _list_matches(videos: DataFrame, others: DataFrame, size: int) -> DataFrame:
     entries = videos.selectExpr("media_id", "aside", "posexplode(aside) AS (place, visitor_key)")
     beginnings = entries.selectExpr("media_id", "visitor_key", "slice(aside, 1, place + 1) AS beginning")
     members = others.selectExpr("*", "explode(other_aside) AS visitor_key")
-    matches = members.join(beginnings.drop("media_id").distinct(), "visitor_key").selectExpr(
+    matches = lookup(members, beginnings.drop("media_id").distinct(), ["visitor_key"], "inner").selectExpr(
         "beginning", "other_media_id", "size(array_intersect(beginning, other_aside)) AS shared_visitors"
     )
     best = stash(_best(matches, "beginning", size + 1).select("beginning", "other_media_id"))

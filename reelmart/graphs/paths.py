@@ -40,7 +40,7 @@ def completion_chances(plays: DataFrame) -> DataFrame:
     one video a million times would otherwise slow convergence as much.
     """
     steps = stash(
-        until_first_completion(plays, "media_id")
+        until_first_completion(plays, "media_id", source=plays)
         .groupBy("previous_step", "media_id")
         .agg(F.count("*").alias("plays"), F.count_if("completed").alias("completions"))
     )

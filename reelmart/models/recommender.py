@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelmart.functions.times import instant
 from reelmart.operators.keyed import top_per_group
 from reelmart.operators.lookup import lookup
-from reelmart.operators.ordered import with_preceding, with_previous
+from reelmart.operators.ordered import Ordered
 from reelmart.plans.staging import dated_plays
 from reelmart.storage.folders import stash
 
@@ -60,24 +60,21 @@ def _views(plays: DataFrame, cutoff: date) -> DataFrame:
 
 
 def _chart(views: DataFrame) -> DataFrame:
-    """All videos with their `share` of recent views, their `trend` and a `place` from 0.
-
-    Videos within a hundredth of each other's popularity count as tied and are ordered by a hash,
-    which lets every task number a slice of the chart.
-    """
+    """All videos with their `share` of recent views, their `trend` and a `place` from 0 by share."""
     all_fresh, all_views = views.selectExpr("sum(freshness)", "count(*)").first()
     share = F.sum("freshness") / F.lit(all_fresh)
     trend = share * all_views / F.count("*")
-    videos = views.groupBy("media_id").agg(share.alias("share"), trend.alias("trend"))
-    slices = F.expr("floor(-100 * ln(share)) * 256 + pmod(xxhash64(media_id), 256)")
-    placed = with_preceding(videos, "place", F.sum, F.lit(1), keys=[], order=["media_id"], slices=slices)
-    return placed.fillna({"place": 0})
+    videos = views.groupBy("media_id").agg(share.alias("share"), trend.alias("trend"), F.lit(0).alias("chart"))
+    ranked = Ordered.by(stash(videos), ["chart"], ["share", "media_id"]).backwards()
+    return ranked.with_preceding("place", F.sum, F.lit(1)).rows().fillna({"place": 0}).drop("chart")
 
 
 def _neighbours(views: DataFrame, chart: DataFrame) -> DataFrame:
     """The videos that visitors most often discovered just before or after each one, if still in demand."""
     links = stash(
-        with_previous(views, ["visitor_key"], ["first_at", "media_id"], [])
+        Ordered.by(views, ["visitor_key"], ["first_at", "media_id"])
+        .with_previous()
+        .rows()
         .where("previous IS NOT NULL")
         .selectExpr("stack(2, media_id, previous.media_id, previous.media_id, media_id) AS (media_id, neighbour)")
         .groupBy("media_id", "neighbour")

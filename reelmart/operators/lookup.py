@@ -5,34 +5,46 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.settings import BROADCAST_BYTES, HOT_KEYS
+from reelmart.operators.skew import hot_key_test
+from reelmart.settings import BROADCAST_BYTES
 
 
-def lookup(
-    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left"
-) -> DataFrame:
-    """A left, inner, semi or anti join to a dimension with one or a few rows per key.
+def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """A left, inner, semi or anti join in which no key's facts meet in a single task.
 
-    The dimension is measured first, and broadcast if it is small. Otherwise only its rows for the
-    most frequent keys are: their facts stay where they lie, and the rest is evenly spread enough
-    for a shuffle join. The key columns must have the same types on both sides.
+    A dimension that is found to be small is broadcast, and the facts stay where they lie. With a
+    larger one both sides are shuffled, and the hot keys salted. The key columns must have the same
+    types on both sides. Either side may be read twice, so stash one that is costly to compute.
     """
     keys = list(keys)
-    if _size_in_bytes(dimension) <= BROADCAST_BYTES.get(facts.sparkSession):
+    if _spark_would_broadcast(dimension):
+        return facts.join(dimension, keys, how)
+    if _measured_bytes(dimension) <= BROADCAST_BYTES.get(facts.sparkSession):
         return facts.join(F.broadcast(dimension), keys, how)
-    is_hot = _has_frequent_key(facts, keys)
-    in_place = facts.where(is_hot).join(F.broadcast(dimension.where(is_hot)), keys, how)
-    return in_place.unionByName(facts.where(~is_hot).join(dimension, keys, how))
+    is_hot = hot_key_test(facts, keys)
+    if is_hot is None:
+        return facts.join(dimension, keys, how)
+    return _salted_join(facts, dimension, keys, how, is_hot)
 
 
-def _size_in_bytes(rows: DataFrame) -> int:
+def _spark_would_broadcast(rows: DataFrame) -> bool:
+    """Whether the sizes of the files behind `rows` settle the matter, which saves measuring them."""
+    threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+
+
+def _measured_bytes(rows: DataFrame) -> int:
     return rows.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0] or 0
 
 
-def _has_frequent_key(facts: DataFrame, keys: list[str]) -> Column:
-    """A predicate on the key columns that holds for a bounded number of the commonest keys."""
-    key_hash = f"xxhash64({', '.join(keys)})"
-    counts = facts.groupBy(F.expr(key_hash)).count()
-    frequent = counts.orderBy(F.desc("count")).take(HOT_KEYS.get(facts.sparkSession))
-    hashes = ", ".join(f"{row[0]}L" for row in frequent)
-    return F.expr(f"{key_hash} IN ({hashes})" if hashes else "false")
+def _salted_join(facts: DataFrame, dimension: DataFrame, keys: list[str], how: str, is_hot: Column) -> DataFrame:
+    """Deal a hot key's facts out over all tasks, and give each task a copy of its dimension rows.
+
+    The salt is the partition that a fact comes from. Unlike a hash of the row it separates exact
+    copies, and unlike a random number it is the same when a lost task is repeated.
+    """
+    salts = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
+    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
+    copies = dimension.withColumn("_salt", every_salt)
+    return facts.withColumn("_salt", salt).join(copies, [*keys, "_salt"], how).drop("_salt")

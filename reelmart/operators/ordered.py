@@ -1,80 +1,93 @@
-"""Running values and sessions along a key's rows, without sorting the whole key in one task."""
+"""Running values along each key's rows, without sorting a hot key in one task."""
 
 from collections.abc import Callable, Sequence
-from datetime import timedelta
+from dataclasses import dataclass, replace
+from typing import Self
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from reelmart.functions.times import micros, time_slot
+from reelmart.operators.skew import hot_key_test
+from reelmart.storage.folders import stash
 
-SLICE_WIDTH = timedelta(minutes=5)
+Combine = Callable[[Column | str], Column]
 
 
-def time_slice(moment: Column | str) -> Column:
-    """Cuts a key's rows into stretches of time, of which a year has about 100,000."""
-    return time_slot(moment, SLICE_WIDTH)
+@dataclass(frozen=True)
+class Ordered:
+    """Rows that are in an order within each key. Start with `by`, add columns, and end with `rows`.
 
-
-def with_preceding(
-    rows: DataFrame,
-    name: str,
-    combine: Callable[[str], Column],
-    value: Column,
-    *,
-    keys: Sequence[str],
-    order: Sequence[Column | str],
-    slices: Column,
-) -> DataFrame:
-    """Add `combine(value)` over all earlier rows of the same key; null for the first.
-
-    `combine` is `F.sum`, `F.min` or `F.max`. The maximum of a struct that starts with the order
-    gives the previous row, or an as-of join if only some rows have a value.
-
-    `slices` must never fall along `order`. Each slice of a key is sorted by itself, after one
-    extra row that carries the combined value of all slices before it. Only one row per slice ever
-    meets in a task, however many rows the key has.
+    The rows of `ordinary` keys go through plain windows, which all share one shuffle. Those of
+    `hot` keys are cut into consecutive slices of even size. Each slice is sorted by itself, and
+    only one summary row per slice ever meets the others.
     """
-    earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
-    across_slices = earlier.partitionBy(*keys).orderBy("_slice")
-    within_slice = earlier.partitionBy(*keys, "_slice").orderBy("_is_row", *order)
-
-    sliced = rows.withColumns({"_slice": slices, "_value": value, "_is_row": F.lit(True)})
-    carried = (
-        sliced.groupBy(*keys, "_slice")
-        .agg(combine("_value").alias("_value"))
-        .withColumns({"_value": combine("_value").over(across_slices), "_is_row": F.lit(False)})
-        .where("_value IS NOT NULL")
-    )
-    return (
-        sliced.unionByName(carried, allowMissingColumns=True)
-        .withColumn(name, combine("_value").over(within_slice))
-        .where("_is_row")
-        .drop("_slice", "_value", "_is_row")
-    )
-
-
-def with_previous(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]
-) -> DataFrame:
-    """Add `previous`: the `order` and `columns` of the row before. `order` starts with a time."""
-    row = F.struct(*order, *columns)
-    return with_preceding(
-        rows, "previous", F.max, row, keys=keys, order=order, slices=time_slice(order[0])
-    )
-
-
-def number_sessions(spans: DataFrame, key: str, gap: timedelta) -> DataFrame:
-    """Add `session_number`, from 1 per key, shared by spans that lie at most `gap` apart.
-
-    A span runs from `started_at` to `ended_at`. Pass time slices or earlier sessions rather than
-    single rows, so that the calendar bounds the spans of a key.
-    """
-    by_start = Window.partitionBy(key).orderBy("started_at")
-    reach = F.max("ended_at").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
-    continues = F.unix_micros("started_at") - F.unix_micros(reach) <= micros(gap)
-    return (
-        spans.withColumn("_opens", F.when(continues, 0).otherwise(1))
-        .withColumn("session_number", F.sum("_opens").over(by_start).cast("int"))
-        .drop("_opens")
-    )
+
+    keys: Sequence[str]
+    order: Sequence[str]
+    ordinary: DataFrame
+    hot: DataFrame | None = None
+    descending: bool = False
+
+    @classmethod
+    def by(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], source: DataFrame | None = None) -> Self:
+        """Order each key's rows by columns that together tell them apart.
+
+        If `rows` are costly to compute, pass the `source` that they come from. Hot keys are then
+        looked for there.
+        """
+        is_hot = hot_key_test(rows if source is None else source, keys)
+        if is_hot is None:
+            return cls(keys, order, rows)
+        if source is not None:
+            rows = stash(rows)
+        # Spark draws the bounds of ranges anew for each job, so the slices are stored to fix them.
+        ranges = rows.where(is_hot).repartitionByRange(*keys, *order)
+        return cls(keys, order, rows.where(~is_hot), stash(ranges.withColumn("_slice", F.spark_partition_id())))
+
+    def rows(self) -> DataFrame:
+        return self.ordinary if self.hot is None else self.ordinary.unionByName(self.hot.drop("_slice"))
+
+    def where(self, condition: Column | str) -> Self:
+        hot = None if self.hot is None else self.hot.where(condition)
+        return replace(self, ordinary=self.ordinary.where(condition), hot=hot)
+
+    def backwards(self) -> Self:
+        return replace(self, descending=not self.descending)
+
+    def with_preceding(self, name: str, combine: Combine, value: Column) -> Self:
+        """Add `combine(value)` over all earlier rows of the same key; null for the first.
+
+        `combine` is `F.sum`, `F.min` or `F.max`. The maximum of a struct that starts with a time,
+        and that only some rows have, makes an as-of join.
+        """
+        ordinary = self.ordinary.withColumn(name, combine(value).over(_earlier(self.keys, self._sorted(self.order))))
+        hot = None if self.hot is None else self._preceding_by_slice(name, combine, value)
+        return replace(self, ordinary=ordinary, hot=hot)
+
+    def with_previous(self, *columns: str) -> Self:
+        """Add `previous`, a struct with the order columns and `columns` of the row before."""
+        return self.with_preceding("previous", F.min if self.descending else F.max, F.struct(*self.order, *columns))
+
+    def _preceding_by_slice(self, name: str, combine: Combine, value: Column) -> DataFrame:
+        """Put an extra row in front of each slice that carries the result of all slices before it."""
+        across_slices = _earlier(self.keys, self._sorted(["_slice"]))
+        within_slice = _earlier([*self.keys, "_slice"], [F.col("_is_row"), *self._sorted(self.order)])
+        rows = self.hot.withColumns({"_value": value, "_is_row": F.lit(True)})
+        carried = (
+            rows.groupBy(*self.keys, "_slice")
+            .agg(combine("_value").alias("_value"))
+            .withColumns({"_value": combine("_value").over(across_slices), "_is_row": F.lit(False)})
+        )
+        return (
+            rows.unionByName(carried, allowMissingColumns=True)
+            .withColumn(name, combine("_value").over(within_slice))
+            .where("_is_row")
+            .drop("_value", "_is_row")
+        )
+
+    def _sorted(self, columns: Sequence[str]) -> list[Column]:
+        return [F.desc(column) if self.descending else F.asc(column) for column in columns]
+
+
+def _earlier(keys: Sequence[str], order: Sequence[Column]) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

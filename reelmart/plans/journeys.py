@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.engagement import is_completed
 from reelmart.functions.times import instant, micros
-from reelmart.operators.ordered import time_slice, with_preceding, with_previous
+from reelmart.operators.ordered import Ordered
 from reelmart.plans.staging import latest_plays
 
 PLAY_ORDER = ("played_at", "event_key")
@@ -23,38 +23,40 @@ def timed_plays(plays: DataFrame, *columns: Column | str) -> DataFrame:
     return latest.where("visitor_key IS NOT NULL AND played_at IS NOT NULL")
 
 
+def pause_micros() -> Column:
+    """The time since the `previous` play; null for a visitor's first."""
+    return F.unix_micros("played_at") - F.unix_micros("previous.played_at")
+
+
 def video_moves(plays: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     """One row each time a visitor goes from one video straight to another within `gap`."""
     timed = timed_plays(plays, "media_id").where("media_id IS NOT NULL")
     return (
-        with_previous(timed, ["visitor_key"], PLAY_ORDER, ["media_id"])
-        .selectExpr(
+        Ordered.by(timed, ["visitor_key"], PLAY_ORDER, source=plays)
+        .with_previous("media_id")
+        .rows()
+        .select(
             "visitor_key",
-            "previous.media_id AS from_media_id",
-            "media_id AS to_media_id",
-            "unix_micros(played_at) - unix_micros(previous.played_at) AS gap_micros",
+            F.col("previous.media_id").alias("from_media_id"),
+            F.col("media_id").alias("to_media_id"),
+            pause_micros().alias("gap_micros"),
         )
         .where(f"from_media_id != to_media_id AND gap_micros <= {micros(gap)}")
     )
 
 
-def until_first_completion(plays: DataFrame, step: str) -> DataFrame:
+def until_first_completion(plays: DataFrame, step: str, source: DataFrame) -> DataFrame:
     """Each visitor's plays up to and including the first `completed` one, or all without one.
 
     Plays without a value in the column `step` are skipped. `previous_step` is its value in the
-    play before.
+    play before. `source` holds the same plays as stored, before any column was joined to them.
     """
     timed = timed_plays(plays, step, is_completed().alias("completed")).dropna(subset=[step])
     # The greatest earlier play is a completed one if there is any, and else the previous one.
-    earlier = with_preceding(
-        timed,
-        "earlier",
-        F.max,
-        F.struct("completed", *PLAY_ORDER, step),
-        keys=["visitor_key"],
-        order=PLAY_ORDER,
-        slices=time_slice("played_at"),
-    )
-    return earlier.where("earlier.completed IS NOT TRUE").selectExpr(
-        "visitor_key", step, f"earlier.{step} AS previous_step", "completed"
+    return (
+        Ordered.by(timed, ["visitor_key"], PLAY_ORDER, source)
+        .with_preceding("earlier", F.max, F.struct("completed", *PLAY_ORDER, step))
+        .rows()
+        .where("earlier.completed IS NOT TRUE")
+        .selectExpr("visitor_key", step, f"earlier.{step} AS previous_step", "completed")
     )

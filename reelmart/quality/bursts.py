@@ -2,41 +2,35 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.functions.times import micros, time_slot
+from reelmart.functions.times import micros
+from reelmart.operators.ordered import Ordered
 from reelmart.plans.journeys import timed_plays
 
 
 def peak_bursts(plays: DataFrame, window: timedelta) -> DataFrame:
     """Each visitor's greatest number of plays within `window`, both ends included.
 
-    Time is cut into slots as long as the window, so a burst reaches back into one slot at most.
-    A play enters the count in its own slot; in the next one it counts from the start and leaves
-    when it has expired. A running sum per visitor and slot then gives every burst size in linear
-    time, where a sliding frame over a busy visitor's plays would be quadratic and in one task.
+    A play steps a counter up when it begins, and down once it has left the window. The running sum
+    gives every burst size in linear time, where a sliding frame would be quadratic in a burst.
     """
-    instants = (
-        timed_plays(plays)
-        .groupBy("visitor_key", "played_at")
-        .agg(F.count("*").alias("plays"))
-        .withColumns({"slot": time_slot("played_at", window), "at": F.unix_micros("played_at")})
-    )
-    steps = instants.selectExpr(
+    steps = timed_plays(plays).selectExpr(
         "visitor_key",
-        f"stack(2, slot, at, plays, slot + 1, at + {micros(window)}, -plays) AS (slot, at, step)",
+        "event_key",
+        f"stack(2, unix_micros(played_at), 1, unix_micros(played_at) + {micros(window) + 1}, -1) AS (at, step)",
     )
-    slot = Window.partitionBy("visitor_key", "slot")
-    carried_in = -F.sum(F.least("step", F.lit(0))).over(slot)
-    size = carried_in + F.sum("step").over(slot.orderBy("at", F.desc("step")))
     return (
-        steps.withColumn("size", size)
-        .where("step > 0")
+        Ordered.by(steps, ["visitor_key"], ["at", "step", "event_key"], source=plays)
+        .with_preceding("in_window", F.sum, F.col("step"))
+        .rows()
+        .where("step = 1")
+        .withColumn("size", F.expr("coalesce(in_window, 0) + 1"))
         .groupBy(F.col("visitor_key").alias("visitor_id"))
         .agg(
             F.max("size").alias("peak_plays"),
             F.expr("timestamp_micros(min_by(at, struct(-size, at))) AS peak_at"),
-            F.sum("step").alias("total_plays"),
+            F.count("*").alias("total_plays"),
         )
     )

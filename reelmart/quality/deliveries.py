@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmart.functions.times import utc_day, written_day
-from reelmart.operators.ordered import with_previous
+from reelmart.operators.ordered import Ordered
 
 
 def repeated_events(plays: DataFrame) -> DataFrame:
@@ -47,7 +47,9 @@ def restatements(stats: DataFrame) -> DataFrame:
     fetches = stats.select("file_path", "fetched_at", *figures).distinct()
     unchanged = " AND ".join(f"{name} <=> previous.{name}" for name in figures)
     return (
-        with_previous(fetches, ["file_path"], ["fetched_at"], figures)
+        Ordered.by(fetches, ["file_path"], ["fetched_at"], source=stats)
+        .with_previous(*figures)
+        .rows()
         .where(f"previous IS NOT NULL AND NOT ({unchanged})")
         .selectExpr(
             "file_path",

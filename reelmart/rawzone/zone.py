@@ -13,9 +13,10 @@ from reelmart.rawzone import layout
 from reelmart.schemas import TEXT, struct_of
 from reelmart.settings import RECORDS_PER_FILE
 from reelmart.sources.files import open_tree
+from reelmart.sources.tables import Tables
 from reelmart.sources.task_io import for_each_row, spread
 from reelmart.storage.commits import UpsertTable
-from reelmart.storage.folders import new_folder, stash
+from reelmart.storage.folders import compute, new_folder, stash
 
 WRITE_ORDER = ("landing", "written_at")
 
@@ -68,7 +69,7 @@ class RawZone:
 
     def put(self, files: DataFrame) -> None:
         """Write each row's `content` to its `file_path`, which must not come twice."""
-        _run(self._written(files))
+        compute(self._written(files))
 
     def restore(self, file_writes: DataFrame) -> "RawZone":
         """Lay out an archive of writes as it lay on disk: each path with its last content."""
@@ -85,7 +86,7 @@ class RawZone:
         if layout.METADATA in fullest:
             self._note_metadata(landed.withColumn("written_at", F.current_timestamp()))
         else:
-            _run(landed)
+            compute(landed)
 
     def add(self, records: DataFrame, tag: str) -> None:
         """Add records to their folders, in files named after `tag`. A repeat overwrites those."""
@@ -127,8 +128,10 @@ class RawZone:
         return for_each_row(rows, partial(action, self.tree), result, self.tree.threads)
 
 
-def _run(rows: DataFrame) -> None:
-    rows.write.format("noop").mode("append").save()
+def open_zone(tables: Tables, raw_dir: str | None) -> RawZone:
+    """The zone in `raw_dir`, or without one a new zone restored from the data folder's archive."""
+    zone = RawZone(tables.spark, raw_dir)
+    return zone if raw_dir else zone.restore(tables.file_writes)
 
 
 def _fullest_folders(records: DataFrame) -> dict[str, int]:

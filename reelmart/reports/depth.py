@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.engagement import COMPLETED_FROM, sum_or_zero
 from reelmart.functions.times import written_day
-from reelmart.operators.lookup import lookup
-from reelmart.operators.ordered import with_preceding
+from reelmart.operators.ordered import Ordered
 from reelmart.plans.staging import current_videos, latest_plays, stats_totals
 from reelmart.storage.folders import stash
 
@@ -22,7 +21,6 @@ FUNNEL_STAGES = {
 }
 PERCENTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p90": 0.9}
 CURVE_STEP = 5
-PERCENT_SLICES = 1024
 
 
 def funnel(stats: DataFrame, plays: DataFrame) -> DataFrame:
@@ -67,21 +65,17 @@ def depth_percentiles(plays: DataFrame) -> DataFrame:
     """Exact, interpolated percentiles of the share watched per video.
 
     Spark's `percentile` gathers a group's values in one task's memory. Here each distinct value
-    learns how many plays lie below it, which turns every percentile into a plain aggregate.
+    learns how many plays lie below and above it, which makes every percentile a plain aggregate.
     """
     values = stash(plays.where(MEASURABLE).groupBy("media_id", "percent_viewed").count())
-    sizes = values.groupBy("media_id").agg(F.sum("count").alias("plays"))
-    placed = with_preceding(
-        lookup(values, sizes, ["media_id"]),
-        "below",
-        F.sum,
-        F.col("count"),
-        keys=["media_id"],
-        order=["percent_viewed"],
-        slices=F.floor(F.col("percent_viewed") * PERCENT_SLICES),
-    )
     return (
-        placed.fillna({"below": 0})
+        Ordered.by(values, ["media_id"], ["percent_viewed"])
+        .with_preceding("below", F.sum, F.col("count"))
+        .backwards()
+        .with_preceding("above", F.sum, F.col("count"))
+        .rows()
+        .fillna({"below": 0, "above": 0})
+        .withColumn("plays", F.expr("below + count + above"))
         .groupBy("media_id", "plays")
         .agg(
             F.expr("sum(percent_viewed * count) / plays AS mean_percent"),

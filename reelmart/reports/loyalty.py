@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.engagement import SECONDS_PER_HOUR, sum_or_zero, valid_percent
 from reelmart.functions.times import week_start
+from reelmart.operators.ordered import Ordered
 from reelmart.plans.staging import dated_plays, with_channel, with_video
 
 ROLLING_PERIODS = {"visitors_1d": 1, "visitors_7d": 7, "visitors_28d": 28}
@@ -54,18 +55,21 @@ def profiles(plays: DataFrame, metadata: DataFrame) -> DataFrame:
 
 def new_and_returning(plays: DataFrame) -> DataFrame:
     """Each video's daily visitors: first seen that day, new to this video only, or back for it."""
-    visits = dated_plays(plays, "visitor_key", "media_id").select("visitor_key", "media_id", "date").distinct()
-    debuts = visits.groupBy("visitor_key").agg(F.min("date").alias("date"), F.lit(True).alias("is_debut"))
-    first_view = F.min("date").over(Window.partitionBy("visitor_key", "media_id"))
-    # Joining on the day as well spreads a visitor who plays the whole catalogue.
+    views = (
+        dated_plays(plays, "visitor_key", "media_id")
+        .groupBy("visitor_key", "media_id")
+        .agg(F.min("date").alias("first_view"), F.collect_set("date").alias("days"))
+    )
     return (
-        visits.withColumn("is_return", F.col("date") > first_view)
-        .join(debuts, ["visitor_key", "date"], "left")
+        Ordered.by(views, ["visitor_key"], ["first_view", "media_id"], source=plays)
+        .with_preceding("known_since", F.min, F.col("first_view"))
+        .rows()
+        .withColumn("date", F.explode("days"))
         .groupBy("media_id", "date")
         .agg(
             F.count("*").alias("visitors"),
-            F.count("is_debut").alias("new_visitors"),
-            F.count_if("is_return").alias("returning_visitors"),
+            F.expr("count_if(date = least(known_since, first_view)) AS new_visitors"),
+            F.expr("count_if(date > first_view) AS returning_visitors"),
         )
         .withColumn("crossover_visitors", F.expr("visitors - new_visitors - returning_visitors"))
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.engagement import SECONDS_PER_HOUR
 from reelmart.functions.times import instant
-from reelmart.operators.ordered import time_slice, with_preceding
+from reelmart.operators.ordered import Ordered
 from reelmart.plans.staging import describe_videos
 
 
@@ -24,17 +24,13 @@ def hours_then_and_now(plays: DataFrame, metadata: DataFrame) -> DataFrame:
         .groupBy("media_id", instant("received_at").alias("moment"))
         .agg(F.count("*").alias("plays"), F.sum("percent_viewed").alias("percent_sum"))
     )
-    timeline = with_preceding(
-        played.dropna().unionByName(fetches.distinct(), allowMissingColumns=True),
-        "known",
-        F.max,
-        F.col("state"),
-        keys=["media_id"],
-        order=["moment", F.isnull("state")],
-        slices=time_slice("moment"),
-    )
+    timeline = played.dropna().unionByName(fetches.distinct(), allowMissingColumns=True)
+    all_ids = plays.select("media_id").union(fetches.select("media_id"))
     by_channel = (
-        timeline.where("state IS NULL")
+        Ordered.by(timeline.withColumn("is_play", F.isnull("state")), ["media_id"], ["moment", "is_play"], all_ids)
+        .with_preceding("known", F.max, F.col("state"))
+        .rows()
+        .where("is_play")
         .groupBy("media_id", "known.channel")
         .agg(
             F.sum("plays").alias("plays"),

@@ -4,28 +4,32 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmart.functions.engagement import valid_percent
+from reelmart.functions.times import micros
 from reelmart.operators.lookup import lookup
-from reelmart.operators.ordered import number_sessions, time_slice, with_preceding
-from reelmart.plans.journeys import PLAY_ORDER, SESSION_GAP, timed_plays, until_first_completion, video_moves
+from reelmart.operators.ordered import Ordered
+from reelmart.plans.journeys import (
+    PLAY_ORDER,
+    SESSION_GAP,
+    pause_micros,
+    timed_plays,
+    until_first_completion,
+    video_moves,
+)
 from reelmart.plans.staging import with_channel, with_video
 from reelmart.storage.folders import stash
 
 
 def sessions(plays: DataFrame) -> DataFrame:
-    """Each visitor's plays grouped into sessions, which a pause of over 30 minutes ends.
-
-    No such pause fits within a time slice. So sessions are found among a visitor's slices, and
-    plays only look up the session of theirs.
-    """
+    """Each visitor's plays grouped into sessions, which a pause of over 30 minutes ends."""
     timed = timed_plays(plays, "media_id", valid_percent().alias("percent"))
-    sliced = timed.withColumn("slice", time_slice("played_at"))
-    spans = sliced.groupBy("visitor_key", "slice").agg(
-        F.min("played_at").alias("started_at"), F.max("played_at").alias("ended_at")
-    )
-    numbers = number_sessions(spans, "visitor_key", SESSION_GAP).drop("started_at", "ended_at")
+    opens = F.when(pause_micros() <= micros(SESSION_GAP), 0).otherwise(1)
+    number = (F.coalesce("opened_before", F.lit(0)) + opens).cast("int")
     return (
-        sliced.join(numbers, ["visitor_key", "slice"])
-        .groupBy(F.col("visitor_key").alias("visitor_id"), "session_number")
+        Ordered.by(timed, ["visitor_key"], PLAY_ORDER, source=plays)
+        .with_previous()
+        .with_preceding("opened_before", F.sum, opens)
+        .rows()
+        .groupBy(F.col("visitor_key").alias("visitor_id"), number.alias("session_number"))
         .agg(
             F.min("played_at").alias("started_at"),
             F.max("played_at").alias("ended_at"),
@@ -42,14 +46,10 @@ def repeat_views(plays: DataFrame, metadata: DataFrame, last_number: int = 10) -
     """The share watched at the first, second, ... view of a video. The last number takes all later."""
     percent = valid_percent().alias("percent")
     timed = timed_plays(with_video(plays, metadata, "channel"), "media_id", "channel", percent)
-    numbered = with_preceding(
-        timed.where("channel IS NOT NULL"),
-        "earlier_views",
-        F.sum,
-        F.lit(1),
-        keys=["visitor_key", "media_id"],
-        order=PLAY_ORDER,
-        slices=time_slice("played_at"),
+    numbered = (
+        Ordered.by(timed.where("channel IS NOT NULL"), ["visitor_key", "media_id"], PLAY_ORDER, source=plays)
+        .with_preceding("earlier_views", F.sum, F.lit(1))
+        .rows()
     )
     view_number = F.expr(f"int(least(coalesce(earlier_views, 0) + 1, {last_number})) AS view_number")
     return numbered.groupBy("channel", view_number).agg(
@@ -82,7 +82,7 @@ def attribution(plays: DataFrame, metadata: DataFrame) -> DataFrame:
     # A visitor has one row per channel here, so the window sees three rows at most.
     journey = Window.partitionBy("visitor_key")
     return (
-        until_first_completion(with_channel(plays, metadata), "channel")
+        until_first_completion(with_channel(plays, metadata), "channel", source=plays)
         .groupBy("visitor_key", "channel")
         .agg(
             F.count("*").alias("touches"),

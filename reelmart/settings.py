@@ -18,7 +18,10 @@ class Setting(NamedTuple):
 # The largest measured size of a table that is broadcast whole.
 BROADCAST_BYTES = Setting("spark.reelmart.broadcastBytes", 64 * 1024 * 1024)
 
-# How many of the most frequent keys bypass the shuffle when a table is larger than that.
+# A key with about this many rows is hot: joins and running values spread it over several tasks.
+HOT_KEY_ROWS = Setting("spark.reelmart.hotKeyRows", 20_000)
+
+# That is done for this many of the hottest keys, so any other holds under one such part of all rows.
 HOT_KEYS = Setting("spark.reelmart.hotKeys", 10_000)
 
 # A raw folder with more records than this is written as several files, by several tasks.
@@ -29,3 +32,9 @@ EDGES_PER_SHARD = Setting("spark.reelmart.edgesPerShard", 1_000_000)
 
 # The videos of a visitor who has seen more than this many are not paired with one another.
 WIDE_VISITOR_VIDEOS = Setting("spark.reelmart.wideVisitorVideos", 128)
+
+# A stream takes at most this many input files into one batch.
+FILES_PER_BATCH = Setting("spark.reelmart.filesPerBatch", 10_000)
+
+# How many tasks ask the live API at a time. Set it by the host's rate limit.
+PARALLEL_REQUESTS = Setting("spark.reelmart.parallelRequests", 8)

@@ -7,7 +7,7 @@ from reelmart.sketches.heavy_urls import heavy_urls
 from reelmart.sketches.quantiles import watch_seconds
 from reelmart.sketches.similar_audiences import similar_audiences
 from reelmart.sources.tables import Tables
-from reelmart.storage.folders import new_folder
+from reelmart.storage.folders import table_folder
 from reelmart.storage.parquet import write_table
 
 
@@ -16,11 +16,11 @@ def approx_daily_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     return reach.daily_visitors(Tables(spark, data_dir).plays)
 
 
-def approx_reach_rollup(spark: SparkSession, data_dir: str, sketch_dir: str | None = None) -> DataFrame:
+def approx_reach_rollup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store one audience sketch per channel and day, and answer longer periods from those alone."""
     tables = Tables(spark, data_dir)
     sketches = reach.channel_day_sketches(tables.plays, tables.metadata)
-    return reach.roll_up_reach(write_table(sketches, sketch_dir or new_folder(spark, "reach")))
+    return reach.roll_up_reach(write_table(sketches, table_folder(spark, out_dir, "reach_sketches")))
 
 
 def approx_watch_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ def similar_audiences(plays: DataFrame, threshold: float = 0.2, sample_size: int
     if its samples overlap four standard deviations less than expected.
     """
     audiences = Audiences.of(plays)
-    sampled = _in_common(_samples(audiences, threshold, sample_size))
+    sampled = _in_common(stash(_samples(audiences, threshold, sample_size)))
     for side in "ab":
         sizes = audiences.videos.toDF(*[f"{name}_{side}" for name in audiences.videos.columns])
         sampled = lookup(sampled, sizes, [f"media_id_{side}"])
@@ -49,7 +49,7 @@ def _samples(audiences: Audiences, threshold: float, size: int) -> DataFrame:
 
 def _in_common(samples: DataFrame) -> DataFrame:
     first, second = (samples.selectExpr("visitor_key", f"media_id AS {name}") for name in PAIR)
-    pairs = first.join(second, "visitor_key").where("media_id_a < media_id_b")
+    pairs = lookup(first, second, ["visitor_key"], "inner").where("media_id_a < media_id_b")
     return stash(pairs.groupBy(*PAIR).agg(F.count("*").alias("shared")))
 
 

@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,9 +12,27 @@ from reelmart import schemas
 from reelmart.functions.times import midnight
 
 
+class InputTable(NamedTuple):
+    """A table of the data folder. `arrival` is the column that tells when each row came in."""
+
+    name: str
+    schema: StructType
+    arrival: str | None = None
+
+
+PLAYS = InputTable("play_events", schemas.PLAY_EVENTS, "fetched_at")
+STATS = InputTable("media_stats", schemas.MEDIA_STATS, "fetched_at")
+METADATA = InputTable("media_metadata", schemas.MEDIA_METADATA, "fetched_at")
+FILE_WRITES = InputTable("raw_files", schemas.RAW_FILES, "written_at")
+API_CALLS = InputTable("api_responses", schemas.API_RESPONSES, "requested_at")
+TRACKED = InputTable("tracked_media", schemas.TRACKED_MEDIA)
+WATERMARKS = InputTable("ingest_watermarks", schemas.INGEST_WATERMARKS)
+INPUT_TABLES = (PLAYS, STATS, METADATA, FILE_WRITES, API_CALLS, TRACKED, WATERMARKS)
+
+
 @dataclass(frozen=True)
 class Tables:
-    """The tables in `data_dir`. `before` and `since` bound the history by UTC day of fetching."""
+    """The tables in `data_dir`. `before` and `since` bound their rows by the UTC day of arrival."""
 
     spark: SparkSession
     data_dir: str
@@ -23,45 +42,45 @@ class Tables:
     @property
     def plays(self) -> DataFrame:
         """One row per delivery of a play. Plays arrive late, twice or revised."""
-        return self._history("play_events", schemas.PLAY_EVENTS)
+        return self.read(PLAYS)
 
     @property
     def stats(self) -> DataFrame:
         """One row per fetch of a video's stats file for one day."""
-        return self._history("media_stats", schemas.MEDIA_STATS)
+        return self.read(STATS)
 
     @property
     def metadata(self) -> DataFrame:
         """One row per fetch of a video's metadata."""
-        return self._history("media_metadata", schemas.MEDIA_METADATA)
+        return self.read(METADATA)
 
     @property
     def file_writes(self) -> DataFrame:
         """One row per write of a file to the raw zone."""
-        return self._read("raw_files", schemas.RAW_FILES)
+        return self.read(FILE_WRITES)
 
     @property
     def api_calls(self) -> DataFrame:
         """One row per try of an API request."""
-        return self._read("api_responses", schemas.API_RESPONSES)
+        return self.read(API_CALLS)
 
     @property
     def tracked(self) -> DataFrame:
         """The videos to ingest, each once, with their account."""
-        return self._read("tracked_media", schemas.TRACKED_MEDIA).distinct()
+        return self.read(TRACKED).distinct()
 
     @property
     def watermarks(self) -> DataFrame:
         """The text of each account's watermark file."""
-        return self._read("ingest_watermarks", schemas.INGEST_WATERMARKS)
+        return self.read(WATERMARKS)
 
-    def _read(self, name: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.data_dir}/{name}.parquet")
+    def path(self, table: InputTable) -> str:
+        return f"{self.data_dir}/{table.name}.parquet"
 
-    def _history(self, name: str, schema: StructType) -> DataFrame:
-        rows = self._read(name, schema)
-        if self.before:
-            rows = rows.where(F.col("fetched_at") < midnight(self.before))
-        if self.since:
-            rows = rows.where(F.col("fetched_at") >= midnight(self.since))
+    def read(self, table: InputTable) -> DataFrame:
+        rows = self.spark.read.schema(table.schema).parquet(self.path(table))
+        if table.arrival and self.before:
+            rows = rows.where(F.col(table.arrival) < midnight(self.before))
+        if table.arrival and self.since:
+            rows = rows.where(F.col(table.arrival) >= midnight(self.since))
         return rows

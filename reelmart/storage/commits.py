@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelmart.storage.folders import StoragePath
-from reelmart.storage.parquet import date_partition, overwriting
+from reelmart.storage.parquet import date_partition, overwriting, partition_date
 
 Days = Iterable[date | None]
 
@@ -70,6 +70,11 @@ class CommittedTable:
         numbers = self.log.numbers()
         return self.log.read(numbers[-1]) if numbers else []
 
+    def dates(self, batch: int | None = None) -> list[date | None]:
+        """The dates for which a table by date has rows: from any batch, or from the given one."""
+        prefix = "" if batch is None else f"batch={batch}/"
+        return list({partition_date(folder) for folder in self.live_folders() if folder.startswith(prefix)})
+
     def read(self, days: Days | None = None) -> DataFrame:
         """The table, or only some of its dates without listing the others."""
         folders = _of_dates(self.live_folders(), days)

@@ -24,6 +24,9 @@ class StoragePath:
     def exists(self) -> bool:
         return self._store.exists(self._hadoop_path)
 
+    def is_file(self) -> bool:
+        return self._store.getFileStatus(self._hadoop_path).isFile()
+
     def names(self) -> list[str]:
         """The names in this folder, none if it is missing. Meant for folders of days or versions."""
         if not self.exists():
@@ -73,6 +76,11 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def table_folder(spark: SparkSession, out_dir: str | None, name: str) -> str:
+    """Where a job writes the table `name`: inside `out_dir`, or inside a new folder on shared storage."""
+    return f"{out_dir or new_folder(spark, 'out')}/{name}"
+
+
 def stash(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute rows once, into a table on shared storage that lasts until the application ends.
 
@@ -86,6 +94,11 @@ def stash(rows: DataFrame, *partition_by: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder.path)
 
 
+def compute(rows: DataFrame) -> None:
+    """Run a plan for what it does on the way, and discard its rows."""
+    rows.write.format("noop").mode("append").save()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors during a block. Lost partitions are recomputed."""

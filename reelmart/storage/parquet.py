@@ -3,8 +3,9 @@
 from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reelmart.storage.folders import StoragePath
 
@@ -16,6 +17,12 @@ def date_partition(day: date | None) -> str:
     return f"date={day.isoformat() if day else NULL_PARTITION}"
 
 
+def partition_date(folder: str) -> date | None:
+    """The date that a path ending in a `date_partition` stands for."""
+    value = folder.rpartition("date=")[2]
+    return None if value == NULL_PARTITION else date.fromisoformat(value)
+
+
 def overwriting(rows: DataFrame, by_date: bool = False, mode: str = "static") -> DataFrameWriter:
     """A writer that replaces its target, whatever the session's partition overwrite mode.
 
@@ -26,13 +33,23 @@ def overwriting(rows: DataFrame, by_date: bool = False, mode: str = "static") ->
     return writer.mode("overwrite").option("partitionOverwriteMode", mode)
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a write to `path` has finished."""
+    return StoragePath(spark, f"{path}/_SUCCESS").exists()
+
+
+def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A table with its columns in the order of `schema`; Spark puts partition columns last."""
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
+
+
 def write_table(rows: DataFrame, path: str, by_date: bool = False) -> DataFrame:
     """Replace the table at `path` and return it as stored."""
     spark = rows.sparkSession
     overwriting(rows, by_date).parquet(path)
     if by_date and not any(name.startswith("date=") for name in StoragePath(spark, path).names()):
         _write_empty_date(rows, path, None)
-    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    return read_table(spark, path, rows.schema)
 
 
 def replace_dates(rows: DataFrame, path: str, days: Iterable[date]) -> None:

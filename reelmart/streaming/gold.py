@@ -9,6 +9,7 @@ from reelmart.operators.keyed import latest_per_key, most_frequent
 from reelmart.plans import star
 from reelmart.plans.channels import channel_days, summarise_channels
 from reelmart.plans.staging import current_stats
+from reelmart.sources.tables import PLAYS, STATS
 from reelmart.storage.commits import CommittedTable, UpsertTable, dates_in, is_one_of_dates
 from reelmart.storage.folders import cached
 from reelmart.streaming.table import StreamingTable
@@ -20,7 +21,7 @@ class EventFact(StreamingTable):
     def __init__(self, spark: SparkSession, videos: DataFrame, root: str | None = None):
         super().__init__(spark, root)
         self.videos = videos
-        self.table = CommittedTable(spark, f"{self.root}/{star.EVENT_FACT.name}", star.EVENT_FACT.schema)
+        self.table = CommittedTable(spark, f"{self.root}/{star.EVENT_FACT.name}", star.EVENT_FACT.schema, by_date=True)
 
     def store(self, rows: DataFrame, batch: int) -> None:
         self.table.append(batch, star.event_fact(rows, self.videos))
@@ -32,6 +33,8 @@ class EventFact(StreamingTable):
 class DailyEngagement(StreamingTable):
     """The daily fact from a stream of stats and one of plays. Either side reopens a day."""
 
+    inputs = (STATS, PLAYS)
+
     def __init__(self, spark: SparkSession, root: str | None = None):
         super().__init__(spark, root)
         self.daily = IncrementalDailyFact(spark, self.root)
@@ -59,6 +62,8 @@ class ChannelSummary(StreamingTable):
     of subtracting them.
     """
 
+    inputs = (STATS,)
+
     def __init__(self, spark: SparkSession, videos: DataFrame, root: str | None = None):
         super().__init__(spark, root)
         self.videos = videos

@@ -1,19 +1,19 @@
-"""Windowed monitors on Spark's state store: trending videos, and the health of the API.
-
-By default no row is ever too late, so their state is kept for good. `lateness`, such as
-"30 days", sets a watermark that drops older rows and lets Spark drop the state of their windows.
-"""
+"""Windowed monitors: trending videos, and the health of the API."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelmart.functions.times import instant
-from reelmart.ingestion.paging import REQUEST
+from reelmart.functions.times import instant, minute_start, utc_day
 from reelmart.operators.keyed import latest_per_key, top_per_group
+from reelmart.operators.lookup import lookup
 from reelmart.sources.stats_api import RATE_LIMITED, SERVER_ERRORS, TRANSIENT_STATUSES
-from reelmart.storage.commits import UpsertTable
+from reelmart.sources.tables import API_CALLS
+from reelmart.storage.commits import CommittedTable, UpsertTable
+from reelmart.storage.folders import compute
 from reelmart.streaming.table import StreamingTable
 
+ENDPOINT_MINUTE = ["endpoint", "minute_start"]
+
 # Every call falls into exactly one of these classes.
 CALL_CLASSES = {
     "ok_calls": "http_status = 200",
@@ -29,6 +29,9 @@ class TrendingVideos(StreamingTable):
 
     Counts only grow, so a window's new leaders are among its old ones and the videos that a batch
     counted up. Only those are stored, beside a row without a video that counts all plays.
+
+    The counts live in Spark's state store. By default no play is too late, so they are kept for
+    good; `lateness`, such as "30 days", sets a watermark behind which Spark drops them.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None, size: int = 5, lateness: str | None = None):
@@ -50,7 +53,11 @@ class TrendingVideos(StreamingTable):
         )
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        _store_updates(self.leaders, rows, batch)
+        if batch in self.leaders.stored.log.numbers():
+            # Spark's state only advances when a batch is computed, so a repeated one must be too.
+            compute(rows)
+        else:
+            self.leaders.upsert(batch, rows)
 
     def read(self) -> DataFrame:
         all_plays = F.max("plays").over(Window.partitionBy("window_start"))
@@ -69,46 +76,51 @@ class TrendingVideos(StreamingTable):
 
 
 class ApiHealth(StreamingTable):
-    """Calls per endpoint and minute by how they ended, with their latency. Copies count once."""
+    """Calls per endpoint and minute by how they ended, with their latency. Copies count once.
+
+    A copy can come any time later, so a stateful `dropDuplicates` would hold every call ever made
+    on the executors. Instead the calls are stored by day, and a batch recounts its own minutes.
+    """
 
-    def __init__(self, spark: SparkSession, root: str | None = None, lateness: str | None = None):
+    inputs = (API_CALLS,)
+
+    def __init__(self, spark: SparkSession, root: str | None = None):
         super().__init__(spark, root)
-        self.lateness = lateness
+        self.calls = CommittedTable(
+            spark,
+            f"{self.root}/calls",
+            "media_id string, endpoint string, start_date date, end_date date, page int, attempt int,"
+            " minute_start timestamp, elapsed_ms int, http_status int, date date",
+            by_date=True,
+        )
         classes = ", ".join(f"{name} bigint" for name in CALL_CLASSES)
         self.minutes = UpsertTable(
             spark,
             f"{self.root}/api_health",
             f"endpoint string, minute_start timestamp, calls bigint, {classes},"
             " mean_elapsed_ms double, max_elapsed_ms int",
-            lambda rows: latest_per_key(rows, ["endpoint", "minute_start"], ["calls"]),
+            lambda rows: latest_per_key(rows, ENDPOINT_MINUTE, ["calls"]),
         )
 
     def prepare(self, calls: DataFrame) -> DataFrame:
-        calls = calls.drop("body", "failure")
-        if self.lateness:
-            calls = calls.withWatermark("requested_at", self.lateness)
-        return (
-            calls.dropDuplicates([*REQUEST, "attempt", "requested_at"])
-            .groupBy("endpoint", F.window("requested_at", "1 minute").alias("minute"))
+        timed = calls.withColumns({"minute_start": minute_start("requested_at"), "date": utc_day("requested_at")})
+        return timed.select(*self.calls.schema.names)
+
+    def store(self, rows: DataFrame, batch: int) -> None:
+        self.calls.append(batch, rows.distinct())
+        stored = self.calls.read(self.calls.dates(batch))
+        recounted = (
+            lookup(stored, rows.select(*ENDPOINT_MINUTE).distinct(), ENDPOINT_MINUTE, "semi")
+            .distinct()
+            .groupBy(*ENDPOINT_MINUTE)
             .agg(
                 F.count("*").alias("calls"),
                 *[F.expr(f"count_if({rule}) AS {name}") for name, rule in CALL_CLASSES.items()],
                 F.avg("elapsed_ms").alias("mean_elapsed_ms"),
                 F.max("elapsed_ms").alias("max_elapsed_ms"),
             )
-            .selectExpr("minute.start AS minute_start", "* EXCEPT (minute)")
         )
-
-    def store(self, rows: DataFrame, batch: int) -> None:
-        _store_updates(self.minutes, rows, batch)
+        self.minutes.upsert(batch, recounted)
 
     def read(self) -> DataFrame:
         return self.minutes.read()
-
-
-def _store_updates(table: UpsertTable, updates: DataFrame, batch: int) -> None:
-    """Spark's state only advances when a batch is computed, so a repeated one is computed too."""
-    if batch in table.stored.log.numbers():
-        updates.write.format("noop").mode("append").save()
-    else:
-        table.upsert(batch, updates)

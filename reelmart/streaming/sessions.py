@@ -1,21 +1,23 @@
 """Viewing sessions that plays can extend or join however late they arrive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelmart.functions.times import instant, utc_day
-from reelmart.operators.ordered import number_sessions, time_slice
+from reelmart.functions.times import instant, micros, time_slot, utc_day
+from reelmart.operators.lookup import lookup
 from reelmart.plans.journeys import SESSION_GAP
 from reelmart.storage.commits import CommittedTable, dates_in
 from reelmart.storage.folders import cached
 from reelmart.streaming.table import StreamingTable
 
 SPAN = ["visitor_id", "started_at", "ended_at"]
-VISITOR_SLICE = ["visitor_id", "slice"]
+VISITOR_SLOT = ["visitor_id", "slot"]
 
 
 class ViewingSessions(StreamingTable):
-    """Sessions by the UTC day of their start, open ones included.
+    """Sessions by the UTC day of their last play, open ones included.
 
     Spark's `session_window` only emits a session once a watermark has closed it for good. Here a
     batch merges its plays' time spans with its visitors' stored sessions, and counts again only
@@ -44,36 +46,36 @@ class ViewingSessions(StreamingTable):
 
     def store(self, rows: DataFrame, batch: int) -> None:
         self.plays.append(batch, rows.distinct().withColumn("date", utc_day("played_at")))
-        with cached(self._changed_spans(rows)) as changed:
+        played_days = self.plays.dates(batch)
+        if not played_days:
+            return
+        with cached(self._changed_spans(rows, min(played_days))) as changed:
             covered_days = F.sequence(utc_day("started_at"), utc_day("ended_at"))
             days = dates_in(changed.select(F.explode(covered_days).alias("date")))
-            # A time slice is too short to hold parts of two sessions, so it identifies one.
-            covered_slices = F.sequence(time_slice("started_at"), time_slice("ended_at"))
-            slices = changed.withColumn("slice", F.explode(covered_slices))
+            slots = changed.withColumn("slot", F.explode(F.sequence(_slot("started_at"), _slot("ended_at"))))
             recounted = (
-                self.plays.read(days)
-                .withColumn("slice", time_slice("played_at"))
-                .join(slices, VISITOR_SLICE)
+                lookup(self.plays.read(days).withColumn("slot", _slot("played_at")), slots, VISITOR_SLOT, "inner")
                 .groupBy(*SPAN)
                 .agg(F.count_distinct("event_key").alias("plays"), F.count_distinct("media_id").alias("videos"))
-                .withColumn("date", utc_day("started_at"))
+                .withColumn("date", utc_day("ended_at"))
             )
-            stored = self.sessions.read(days).withColumn("slice", time_slice("started_at"))
-            unchanged = stored.join(slices, VISITOR_SLICE, "anti").drop("slice")
+            stored = self.sessions.read(days).withColumn("slot", _slot("started_at"))
+            unchanged = stored.join(slots, VISITOR_SLOT, "anti").drop("slot")
             self.sessions.replace(batch, unchanged.unionByName(recounted), days)
 
     def read(self) -> DataFrame:
         return self.sessions.read().drop("date")
 
-    def _changed_spans(self, plays: DataFrame) -> DataFrame:
+    def _changed_spans(self, plays: DataFrame, first_day: date) -> DataFrame:
         """The start and end of every session that holds one of the new plays."""
-        arrived = plays.groupBy("visitor_id", time_slice("played_at")).agg(
+        arrived = plays.groupBy("visitor_id", _slot("played_at")).agg(
             F.min("played_at").alias("started_at"), F.max("played_at").alias("ended_at")
         )
-        known = self.sessions.read().join(plays.select("visitor_id").distinct(), "visitor_id", "semi")
+        within_reach = self.sessions.read([day for day in self.sessions.dates() if (first_day - day).days <= 1])
+        known = within_reach.join(plays.select("visitor_id").distinct(), "visitor_id", "semi")
         spans = known.selectExpr(*SPAN, "false AS is_new").union(arrived.selectExpr(*SPAN, "true"))
         return (
-            number_sessions(spans, "visitor_id", SESSION_GAP)
+            _number_sessions(spans)
             .groupBy("visitor_id", "session_number")
             .agg(
                 F.min("started_at").alias("started_at"),
@@ -83,3 +85,17 @@ class ViewingSessions(StreamingTable):
             .where("is_changed")
             .select(*SPAN)
         )
+
+
+def _slot(moment: str) -> Column:
+    """A stretch of time too short to hold parts of two sessions, so that it identifies one."""
+    return time_slot(moment, SESSION_GAP)
+
+
+def _number_sessions(spans: DataFrame) -> DataFrame:
+    """Give spans that no pause separates one `session_number`. A visitor has two spans a slot at most."""
+    by_start = Window.partitionBy("visitor_id").orderBy("started_at")
+    reach = F.max("ended_at").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    continues = F.unix_micros("started_at") - F.unix_micros(reach) <= micros(SESSION_GAP)
+    opened = spans.withColumn("opens", F.when(continues, 0).otherwise(1))
+    return opened.withColumn("session_number", F.sum("opens").over(by_start))

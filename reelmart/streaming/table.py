@@ -1,13 +1,13 @@
-"""What all streaming tables share: how they start, and how stored history is replayed into them."""
+"""What all streaming tables share: a checkpoint, and batches that are safe to repeat."""
 
 from abc import ABC, abstractmethod
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reelmart.storage.folders import StoragePath, new_folder
+from reelmart.sources.streams import file_stream
+from reelmart.sources.tables import PLAYS, InputTable, Tables
+from reelmart.storage.folders import new_folder
 
 
 class StreamingTable(ABC):
@@ -17,6 +17,9 @@ class StreamingTable(ABC):
     make repeating a batch harmless.
     """
 
+    # The tables whose streams `prepare` takes.
+    inputs: tuple[InputTable, ...] = (PLAYS,)
+
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = root or new_folder(spark, "stream")
@@ -45,40 +48,8 @@ class StreamingTable(ABC):
             .start()
         )
 
-
-class History(NamedTuple):
-    """Stored rows, and the column that says when each arrived."""
-
-    rows: DataFrame
-    arrival: str = "fetched_at"
-
-
-def replay(table: StreamingTable, *histories: History, batches: int = 3) -> DataFrame:
-    """Feed histories to a table in the order of arrival, and return the table.
-
-    Each history is cut into `batches` equal stretches of time. They are moved into an inbox one
-    after another, and for each the stream is started from its checkpoint and runs until it is done.
-    """
-    spark = table.spark
-    feeds = [_cut(history, batches) for history in histories]
-    streams = [
-        spark.readStream.schema(history.rows.schema).parquet(f"{feed}/inbox/*")
-        for history, feed in zip(histories, feeds)
-    ]
-    for batch in range(batches):
-        for feed in feeds:
-            waiting = StoragePath(spark, f"{feed}/waiting/stretch={batch}")
-            if waiting.exists():
-                waiting.move_to(StoragePath(spark, f"{feed}/inbox/{batch}"))
-        table.start(*streams).awaitTermination()
-    return table.read()
-
-
-def _cut(history: History, batches: int) -> str:
-    """Write a history by stretch of time into a new folder, and return that."""
-    arrival = F.unix_seconds(history.arrival)
-    first, last = (value or 0 for value in history.rows.agg(F.min(arrival), F.max(arrival)).first())
-    stretch = F.floor((arrival - first) * batches / (last - first + 1))
-    feed = new_folder(history.rows.sparkSession, "replay")
-    history.rows.withColumn("stretch", stretch).write.partitionBy("stretch").parquet(f"{feed}/waiting")
-    return feed
+    def catch_up(self, tables: Tables, batches: int = 3) -> DataFrame:
+        """Take in the input files that the checkpoint hasn't seen, and return the table."""
+        streams = [file_stream(tables, table, batches, f"{self.root}/inbox") for table in self.inputs]
+        self.start(*streams).awaitTermination()
+        return self.read()
