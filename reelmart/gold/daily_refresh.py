@@ -66,33 +66,23 @@ class IncrementalDailyFact:
         """Apply a numbered batch. Repeating it, also after a stop halfway, is harmless."""
         if batch in self.fact.log.numbers():
             return
-        plays = dated_plays(plays, "media_id")
-        self.viewers.append(
-            batch,
-            plays.groupBy(*VIDEO_DAY, "visitor_key").agg(
-                F.sum("percent_viewed").alias("percent_sum"), F.count("percent_viewed").alias("percents")
-            ),
-        )
-        incoming = current_stats(stats)
-        video_days = (
-            plays.selectExpr(*VIDEO_DAY, "true AS played")
-            .union(incoming.selectExpr(*VIDEO_DAY, "false"))
-            .groupBy(*VIDEO_DAY)
-            .agg(F.max("played").alias("played"))
-        )
-        with cached(video_days) as touched:
+        viewers = dated_plays(plays, "media_id").groupBy(*VIDEO_DAY, "visitor_key")
+        measures = F.sum("percent_viewed").alias("percent_sum"), F.count("percent_viewed").alias("percents")
+        self.viewers.append(batch, viewers.agg(*measures))
+
+        with cached(current_stats(stats)) as incoming:
             # A corrected file can state another date than before, and must leave the old one.
-            days = dates_in(touched, self.fact.read().join(incoming, "file_path", "semi"))
-            rows = _latest_fetches(self.fact.read(days), incoming, batch)
-            audience = _audience(lookup(self.viewers.read(days), touched, VIDEO_DAY, "semi"))
-            refreshed = rows.join(touched.join(audience, VIDEO_DAY, "left"), VIDEO_DAY, "left").withColumns(
-                {
-                    "visitor_count_daily": F.coalesce("visitors", "visitor_count_daily"),
-                    "avg_watched_percent_daily": F.coalesce("percent", "avg_watched_percent_daily"),
-                    "refreshed_in": F.expr(f"IF(played, {batch}, refreshed_in)"),
-                }
-            )
-            self.fact.replace(batch, refreshed, days)
+            refetched = self.fact.read().join(incoming, "file_path", "semi")
+            days = {*self.viewers.dates(batch), *dates_in(incoming, refetched)}
+            touched = _touched_video_days(self.viewers.read(batch=batch), incoming)
+            audience = _audience(lookup(self.viewers.read(days), touched, VIDEO_DAY, "inner"))
+            rows = _latest_fetches(self.fact.read(days), incoming, batch).join(audience, VIDEO_DAY, "left")
+            remeasured = {
+                "visitor_count_daily": F.coalesce("visitors", "visitor_count_daily"),
+                "avg_watched_percent_daily": F.coalesce("percent", "avg_watched_percent_daily"),
+                "refreshed_in": F.expr(f"IF(played, {batch}, refreshed_in)"),
+            }
+            self.fact.replace(batch, rows.withColumns(remeasured), days)
 
 
 def _fetched_within(after: int | None, through: int | None) -> Column:
@@ -117,8 +107,14 @@ def _latest_fetches(stored: DataFrame, stats: DataFrame, batch: int) -> DataFram
     )
 
 
+def _touched_video_days(viewers: DataFrame, stats: DataFrame) -> DataFrame:
+    """The video days of a batch, and whether it `played` them or only fetched their stats."""
+    either = viewers.selectExpr(*VIDEO_DAY, "true AS played").union(stats.selectExpr(*VIDEO_DAY, "false"))
+    return either.groupBy(*VIDEO_DAY).agg(F.max("played").alias("played"))
+
+
 def _audience(viewers: DataFrame) -> DataFrame:
-    return viewers.groupBy(*VIDEO_DAY).agg(
+    return viewers.groupBy(*VIDEO_DAY, "played").agg(
         F.count_distinct("visitor_key").alias("visitors"),
         F.try_divide(F.sum("percent_sum"), F.sum("percents")).alias("percent"),
     )

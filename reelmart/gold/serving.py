@@ -65,13 +65,12 @@ class ServingDatabase:
 
     def _create_view(self, gold: GoldStore, table: StarTable) -> None:
         # The casts pin the types, which Spark would otherwise guess from the names of date folders.
-        columns = ", ".join(
-            f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}"
-            for field in StructType.fromDDL(table.schema)
-        )
+        declared = StructType.fromDDL(table.schema)
+        casts = [f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in declared]
         self.spark.sql(
             f"CREATE OR REPLACE VIEW {self.name}.{table.name}"
-            f" AS SELECT {columns} FROM parquet.{_quoted(gold.path(table))}"
+            f" AS SELECT * EXCEPT ({', '.join(declared.names)}), {', '.join(casts)}"
+            f" FROM parquet.{_quoted(gold.path(table))}"
         )
 
     def _describe(self, name: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from reelmart.operators.components import connected_components
 from reelmart.operators.keyed import top_per_group
 from reelmart.operators.lookup import lookup
+from reelmart.plans.staging import with_channel
 from reelmart.storage.folders import stash
 
 
@@ -31,6 +32,24 @@ def households(plays: DataFrame, gateway_size: int = 20) -> DataFrame:
     )
 
 
+def channel_reach(plays: DataFrame, metadata: DataFrame, homes: DataFrame) -> DataFrame:
+    """The browsers and the `households` that each channel and `All` reach, and how often."""
+    per_visitor = with_channel(plays, metadata).groupBy(F.col("visitor_key").alias("visitor_id"), "channel").count()
+    return (
+        per_visitor.join(homes, "visitor_id")
+        .withColumn("channel", F.explode(F.array("channel", F.lit("All"))))
+        .groupBy("channel", "household_id", "visitor_id")
+        .agg(F.sum("count").alias("plays"))
+        .groupBy("channel")
+        .agg(
+            F.sum("plays").alias("plays"),
+            F.count("*").alias("visitors"),
+            F.count_distinct("household_id").alias("households"),
+        )
+        .withColumn("plays_per_household", F.expr("plays / households"))
+    )
+
+
 def _links(plays: DataFrame, gateway_size: int) -> DataFrame:
     """An edge from each visitor of an address to its smallest one: a star instead of all pairs."""
     sightings = plays.where("ip != ''").select("ip", "visitor_key").distinct()

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.graphs.co_viewing import co_viewed
-from reelmart.graphs.households import households
+from reelmart.graphs.households import channel_reach, households
 from reelmart.graphs.paths import completion_chances, journey_rank
 from reelmart.sources.tables import Tables
 
@@ -18,6 +18,12 @@ def visitor_households(spark: SparkSession, data_dir: str, gateway_size: int = 2
     return households(Tables(spark, data_dir).plays, gateway_size)
 
 
+def household_reach(spark: SparkSession, data_dir: str, gateway_size: int = 20) -> DataFrame:
+    """Count each channel's reach and frequency in homes instead of browsers."""
+    tables = Tables(spark, data_dir)
+    return channel_reach(tables.plays, tables.metadata, households(tables.plays, gateway_size))
+
+
 def video_journey_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank videos by how strongly viewers' paths lead to them."""
     return journey_rank(Tables(spark, data_dir).plays)

@@ -6,16 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Each key's whole row with the greatest `order`, nulls lowest. Ties must be copies."""
-    others = [column for column in rows.columns if column not in keys]
-    winner = F.max_by(F.struct(*others), F.struct(*order))
-    return rows.groupBy(*keys).agg(winner.alias("winner")).select(*keys, "winner.*")
-
-
-def top_per_group(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], size: int
-) -> DataFrame:
+def top_per_group(rows: DataFrame, keys: Sequence[Column | str], order: Sequence[Column | str], size: int) -> DataFrame:
     """The first `size` rows of every group, with their `rank` from 1.
 
     Spark plans the filter on `row_number` as a partial `WindowGroupLimit`, so a task sends at most
@@ -25,6 +16,13 @@ def top_per_group(
     return rows.withColumn("rank", rank).where(f"rank <= {size}")
 
 
+def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Each key's whole row with the greatest `order`, nulls lowest. Ties must be copies."""
+    # Spark sorts fastest on values that differ in their first bytes, which file paths don't.
+    groups = [F.xxhash64(*keys), *keys]
+    return top_per_group(rows, groups, [F.desc(column) for column in order], 1).drop("rank")
+
+
 def most_frequent(value: str, count: str) -> Column:
     """Aggregate: the value with the highest count. Null can win, but loses every tie."""
     return F.min_by(value, F.struct(-F.col(count), F.isnull(value), value))

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.times import micros
+from reelmart.operators.lookup import lookup
 from reelmart.operators.ordered import Ordered
 from reelmart.plans.journeys import timed_plays
+from reelmart.plans.staging import with_channel
 
 
 def peak_bursts(plays: DataFrame, window: timedelta) -> DataFrame:
@@ -34,3 +36,25 @@ def peak_bursts(plays: DataFrame, window: timedelta) -> DataFrame:
             F.count("*").alias("total_plays"),
         )
     )
+
+
+def net_plays(plays: DataFrame, metadata: DataFrame, flagged: DataFrame) -> DataFrame:
+    """What is left of each channel's plays without repeats and without the `flagged` visitors.
+
+    All rows of a play count under the channel and visitor of its last delivery.
+    """
+    marks = flagged.selectExpr("visitor_id AS visitor_key", "true AS is_flagged")
+    marked = lookup(plays, marks, ["visitor_key"])
+    return (
+        with_channel(marked, metadata)
+        .groupBy("event_key")
+        .agg(F.count("*").alias("rows"), F.max_by(F.struct("channel", "is_flagged"), "fetched_at").alias("last"))
+        .groupBy("last.channel")
+        .agg(
+            F.sum("rows").alias("gross_plays"),
+            F.expr("sum(rows - 1) AS repeats"),
+            F.count("last.is_flagged").alias("burst_plays"),
+        )
+        .withColumn("net_plays", F.expr("gross_plays - repeats - burst_plays"))
+        .withColumn("net_share", F.expr("net_plays / gross_plays"))
+    )

@@ -9,7 +9,7 @@ from reelmart.functions.engagement import sum_or_zero
 from reelmart.functions.paths import day_folder, folder_date, folder_media_id
 from reelmart.functions.times import real_date, written_day
 from reelmart.operators.keyed import latest_per_key
-from reelmart.rawzone.layout import DATASETS, EVENTS, STATS, document_pattern
+from reelmart.rawzone.layout import DATASETS, EVENTS, METADATA, STATS, document_pattern
 from reelmart.rawzone.records import dataset_counts, flat_events, typed_records, with_record_count
 from reelmart.rawzone.zone import RawZone
 from reelmart.schemas import STATS_RECORD, TEXT, struct_of
@@ -18,6 +18,9 @@ from reelmart.storage.parquet import write_table
 
 EVENT_KEY = struct_of(event_key=TEXT)
 
+# The fields by which the records of the three datasets name their video and day.
+FILING_FIELDS = struct_of(hashed_id=TEXT, created=TEXT, date=TEXT, media_id=TEXT, received_at=TEXT)
+
 
 def take_census(zone: RawZone, quarantine_dir: str) -> DataFrame:
     """Count each dataset's files and records, and copy corrupt files to a table with their paths."""
@@ -27,6 +30,30 @@ def take_census(zone: RawZone, quarantine_dir: str) -> DataFrame:
     return dataset_counts(files)
 
 
+def misfiled_records(zone: RawZone) -> DataFrame:
+    """The files with records that name another video or day than their folder does.
+
+    Reads that prune folders miss such a record, and landing its own day again doesn't replace it.
+    """
+    is_metadata, is_event = (F.col("dataset") == name for name in (METADATA, EVENTS))
+    video = F.when(is_metadata, F.col("hashed_id")).when(is_event, F.col("media_id"))
+    day = (
+        F.when(is_metadata, written_day("created"))
+        .when(is_event, written_day("received_at"))
+        .otherwise(real_date("date"))
+    )
+    return (
+        typed_records(zone.documents(*DATASETS), FILING_FIELDS, "dataset", "file_path")
+        .groupBy("dataset", "file_path")
+        .agg(
+            F.count("*").alias("records"),
+            F.count_if(video != folder_media_id()).alias("wrong_video"),
+            F.count_if(day.isNotNull() & ~day.eqNullSafe(folder_date())).alias("wrong_day"),
+        )
+        .where("wrong_video + wrong_day > 0")
+    )
+
+
 def read_stats_slice(zone: RawZone, videos: DataFrame, start: date, end: date) -> DataFrame:
     """The stats records in the folders of some videos from `start` to `end`."""
     days = F.explode(F.sequence(F.lit(start), F.lit(end), F.expr("INTERVAL 1 DAY")))

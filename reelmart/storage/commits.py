@@ -72,12 +72,11 @@ class CommittedTable:
 
     def dates(self, batch: int | None = None) -> list[date | None]:
         """The dates for which a table by date has rows: from any batch, or from the given one."""
-        prefix = "" if batch is None else f"batch={batch}/"
-        return list({partition_date(folder) for folder in self.live_folders() if folder.startswith(prefix)})
+        return list({partition_date(folder) for folder in _of_batch(self.live_folders(), batch)})
 
-    def read(self, days: Days | None = None) -> DataFrame:
-        """The table, or only some of its dates without listing the others."""
-        folders = _of_dates(self.live_folders(), days)
+    def read(self, days: Days | None = None, batch: int | None = None) -> DataFrame:
+        """The table, or only some of its dates or one batch's rows, without listing the rest."""
+        folders = _of_dates(_of_batch(self.live_folders(), batch), days)
         if not folders:
             return self.spark.createDataFrame([], self.schema).limit(0)
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
@@ -133,6 +132,10 @@ class UpsertTable:
             self.stored.replace(batch, self.fold(self.stored.read().unionByName(rows)))
 
 
+def _of_batch(folders: list[str], batch: int | None) -> list[str]:
+    return [folder for folder in folders if batch is None or folder.partition("/")[0] == f"batch={batch}"]
+
+
 def _of_dates(folders: list[str], days: Days | None) -> list[str]:
     if days is None:
         return folders
