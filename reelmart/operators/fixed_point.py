@@ -13,6 +13,10 @@ from reelmart.storage.folders import stash
 STEPS_PER_CYCLE = 12
 ITERATES = [f"x{step}" for step in range(STEPS_PER_CYCLE + 1)]
 
+# A cycle that leaves more than this share of the residual is taken to be held up by long chains.
+SLOW_PROGRESS = 0.001
+NEGLIGIBLE_WEIGHT = 1e-9
+
 
 def solve_fixed_point(
     nodes: DataFrame, edges: DataFrame, tolerance: float = 1e-9, max_cycles: int = 200
@@ -25,18 +29,26 @@ def solve_fixed_point(
     A cycle substitutes a dozen times in one Spark job and then jumps to the blend of those iterates
     with the least residual (reduced rank extrapolation). That needs a fraction of the shuffles of
     plain iteration. Only a 12 by 12 matrix of sums ever leaves the cluster.
+
+    Substitution moves a value one edge at a time. Where that is too slow, as on the path of a
+    crawler through a whole catalogue, the residual is carried down the chains in doubling strides.
     """
     links, values = _shard(nodes, edges)
+    residual = 1.0
     for _ in range(max_cycles):
         iterates = values.selectExpr("node", "base", "shards", "value AS x0")
         for step in range(1, len(ITERATES)):
             iterates = _substitute(iterates, links, step)
         iterates = stash(iterates)
+
+        earlier_residual = residual
         weights, residual = _best_blend(iterates)
-        blend = " + ".join(f"{weight!r}D * {name}" for weight, name in zip(weights, ITERATES[1:]))
-        values = iterates.selectExpr("node", "base", "shards", f"{blend} AS value")
+        before, after = _blend(weights, ITERATES[:-1]), _blend(weights, ITERATES[1:])
+        values = iterates.selectExpr("node", "base", "shards", f"{after} AS value", f"{before} AS start")
         if residual <= tolerance:
             return values.select("node", "value")
+        if residual > SLOW_PROGRESS * earlier_residual:
+            values = _carry_down_chains(values, links)
     raise RuntimeError(f"no fixed point after {max_cycles} cycles; the residual is {residual:.1e}")
 
 
@@ -67,6 +79,31 @@ def _substitute(iterates: DataFrame, links: DataFrame, step: int) -> DataFrame:
     )
 
 
+def _carry_down_chains(values: DataFrame, links: DataFrame) -> DataFrame:
+    """Add to each value what the last change, from `start`, will bring it along strongest edges.
+
+    Every node follows only its strongest edge, so pointer jumping needs one row per node and
+    covers a chain in a logarithmic number of joins.
+    """
+    strongest = links.groupBy(F.col("target").alias("node")).agg(
+        F.max_by("source", "weight").alias("source"), F.max("weight").alias("weight")
+    )
+    state = stash(values.withColumn("gain", F.expr("value - start")).join(strongest, "node"))
+    while not state.where(F.col("weight") > NEGLIGIBLE_WEIGHT).isEmpty():
+        upstream = state.selectExpr("node AS source", "struct(gain, source, weight) AS upstream")
+        stride = {
+            "gain": F.expr("gain + coalesce(weight * upstream.gain, 0)"),
+            "weight": F.expr("weight * upstream.weight"),
+            "source": F.col("upstream.source"),
+        }
+        state = stash(lookup(state, upstream, ["source"]).withColumns(stride).drop("upstream"))
+    return state.withColumn("value", F.expr("start + gain"))
+
+
+def _blend(weights: list[float], iterates: list[str]) -> str:
+    return " + ".join(f"{weight!r}D * {name}" for weight, name in zip(weights, iterates))
+
+
 def _best_blend(iterates: DataFrame) -> tuple[list[float], float]:
     """The weights, adding up to 1, that leave the least residual, and that residual's relative size."""
     changes = [f"({after} - {before})" for before, after in pairwise(ITERATES)]

@@ -13,6 +13,9 @@ WITH judged (check_name, violates) AS (
     SELECT 'daily_unknown_media', media_id NOT IN (SELECT media_id FROM videos) FROM stats_files
     UNION ALL
     SELECT 'media_without_daily', media_id NOT IN (SELECT media_id FROM stats_files) FROM videos
+    UNION ALL
+    SELECT unnest(['events_repeated_key', 'events_unknown_media', 'events_null_visitor', 'events_without_daily',
+                   'daily_repeated_day', 'daily_unknown_media', 'media_without_daily']), NULL
 )
-SELECT check_name, count(*) AS rows_checked, count(*) FILTER (violates) AS violations, violations = 0 AS passed
+SELECT check_name, count(violates) AS rows_checked, count(*) FILTER (violates) AS violations, violations = 0 AS passed
 FROM judged GROUP BY check_name

@@ -19,12 +19,7 @@ def geography(plays: DataFrame) -> DataFrame:
     place = ["country", "region", "city"]
     level = "CASE grouping_id() WHEN 0 THEN 'city' WHEN 1 THEN 'region' WHEN 3 THEN 'country' ELSE 'total' END"
     return (
-        plays.groupBy(*place, "visitor_key")
-        .agg(
-            F.count("*").alias("plays"),
-            F.sum(valid_percent()).alias("percent_sum"),
-            F.count(valid_percent()).alias("percents"),
-        )
+        _visitor_totals(plays, place)
         .rollup(*place)
         .agg(
             F.expr(level).alias("level"),
@@ -33,6 +28,7 @@ def geography(plays: DataFrame) -> DataFrame:
             F.try_divide(F.sum("percent_sum"), F.sum("percents")).alias("avg_percent"),
         )
         .select("level", *place, "plays", "visitors", "avg_percent")
+        .where("plays > 0 OR level = 'total'")
     )
 
 
@@ -42,15 +38,9 @@ def devices(plays: DataFrame) -> DataFrame:
     `rolled_up` adds 4, 2 and 1 for each of those three, in that order, that a row sums over.
     """
     device = ["browser", "platform", "is_mobile"]
+    flat = plays.select("*", "user_agent_details.*").withColumnRenamed("mobile", "is_mobile")
     return (
-        plays.select("*", "user_agent_details.*")
-        .withColumnRenamed("mobile", "is_mobile")
-        .groupBy(*device, "visitor_key")
-        .agg(
-            F.count("*").alias("plays"),
-            F.count_if(is_completed()).alias("completions"),
-            F.count(valid_percent()).alias("percents"),
-        )
+        _visitor_totals(flat, device)
         .cube(*device)
         .agg(
             F.grouping_id().cast("int").alias("rolled_up"),
@@ -59,7 +49,23 @@ def devices(plays: DataFrame) -> DataFrame:
             F.try_divide(F.sum("completions"), F.sum("percents")).alias("completion_rate"),
         )
         .select("rolled_up", *device, "plays", "visitors", "completion_rate")
+        .where("plays > 0 OR rolled_up = 7")
+    )
+
+
+def _visitor_totals(plays: DataFrame, columns: list[str]) -> DataFrame:
+    """Plays reduced per visitor before subtotals multiply them.
+
+    One more row without plays makes Spark give a grand total even for an empty table.
+    """
+    totals = plays.groupBy(*columns, "visitor_key").agg(
+        F.count("*").alias("plays"),
+        F.count_if(is_completed()).alias("completions"),
+        F.sum(valid_percent()).alias("percent_sum"),
+        F.count(valid_percent()).alias("percents"),
     )
+    nothing = plays.sparkSession.range(1, numPartitions=1).selectExpr("0L AS plays")
+    return totals.unionByName(nothing, allowMissingColumns=True)
 
 
 def channel_mix(plays: DataFrame, metadata: DataFrame) -> DataFrame:

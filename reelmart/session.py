@@ -17,6 +17,10 @@ SESSION_CONF = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A year of day folders is listed faster directly than by a job of its own.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "366",
+    # Small results are still written by all cores, where each of many dates needs a file.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Daily runs and micro-batches repeat more plans than the default of 100 keeps compiled.
+    "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording the call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

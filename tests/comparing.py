@@ -7,25 +7,23 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-TABLE_NAMES = (
-    "play_events",
-    "media_stats",
-    "media_metadata",
-    "raw_files",
-    "api_responses",
-    "tracked_media",
-    "ingest_watermarks",
-)
+from reelmart.definitions import over_cleaned_inputs
+from reelmart.sources.tables import INPUT_TABLES
 
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET timezone = 'UTC'")
-        for name in TABLE_NAMES:
-            connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        for table in INPUT_TABLES:
+            connection.read_parquet(f"{data_dir}/{table.name}.parquet").create_view(table.name)
         return pa.table(connection.sql(sql))
 
 
+def ask(data_dir: str, query: str) -> list[tuple]:
+    """The rows of a query over the cleaned inputs that the definitions share."""
+    return rows_of(run_sql(data_dir, over_cleaned_inputs(query)))
+
+
 def rows_of(table: DataFrame | pa.Table | Iterable[tuple]) -> list[tuple]:
     """The rows as tuples in a fixed order, with instants in UTC."""
     if isinstance(table, DataFrame):
