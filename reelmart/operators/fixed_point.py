@@ -3,18 +3,18 @@
 from itertools import pairwise
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.operators.lookup import lookup
-from reelmart.settings import EDGES_PER_SHARD
+from reelmart.settings import EDGES_PER_RELAY
 from reelmart.storage.folders import stash
 
-STEPS_PER_CYCLE = 12
+STEPS_PER_CYCLE = 8
 ITERATES = [f"x{step}" for step in range(STEPS_PER_CYCLE + 1)]
 
 # A cycle that leaves more than this share of the residual is taken to be held up by long chains.
-SLOW_PROGRESS = 0.001
+SLOW_PROGRESS = 0.05
 NEGLIGIBLE_WEIGHT = 1e-9
 
 
@@ -26,17 +26,19 @@ def solve_fixed_point(
     `nodes` has the columns `node` and `base`, and `edges` has `source`, `target` and `weight`.
     Repeated substitution must converge.
 
-    A cycle substitutes a dozen times in one Spark job and then jumps to the blend of those iterates
+    A cycle substitutes eight times in one Spark job and then jumps to the blend of those iterates
     with the least residual (reduced rank extrapolation). That needs a fraction of the shuffles of
-    plain iteration. Only a 12 by 12 matrix of sums ever leaves the cluster.
+    plain iteration. Only an 8 by 8 matrix of sums ever leaves the cluster.
 
     Substitution moves a value one edge at a time. Where that is too slow, as on the path of a
     crawler through a whole catalogue, the residual is carried down the chains in doubling strides.
     """
-    links, values = _shard(nodes, edges)
+    nodes, edges = _with_relays(nodes, edges)
+    links = stash(edges.union(nodes.selectExpr("node", "node", "NULL")))
+    values = nodes.withColumn("value", F.col("base"))
     residual = 1.0
     for _ in range(max_cycles):
-        iterates = values.selectExpr("node", "base", "shards", "value AS x0")
+        iterates = values.selectExpr("node", "base", "value AS x0")
         for step in range(1, len(ITERATES)):
             iterates = _substitute(iterates, links, step)
         iterates = stash(iterates)
@@ -44,33 +46,42 @@ def solve_fixed_point(
         earlier_residual = residual
         weights, residual = _best_blend(iterates)
         before, after = _blend(weights, ITERATES[:-1]), _blend(weights, ITERATES[1:])
-        values = iterates.selectExpr("node", "base", "shards", f"{after} AS value", f"{before} AS start")
+        values = iterates.selectExpr("node", "base", f"{after} AS value", f"{before} AS start")
         if residual <= tolerance:
-            return values.select("node", "value")
+            return values.where("node.relay = 0").selectExpr("node.id AS node", "value")
         if residual > SLOW_PROGRESS * earlier_residual:
             values = _carry_down_chains(values, links)
     raise RuntimeError(f"no fixed point after {max_cycles} cycles; the residual is {residual:.1e}")
 
 
-def _shard(nodes: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split each hub's edges into shards, and give each node a link to itself, of null weight."""
-    shards = F.ceil(F.count("*") / EDGES_PER_SHARD.get(edges.sparkSession))
-    hubs = stash(edges.groupBy("source").agg(shards.alias("shards")).where("shards > 1"))
-    links = lookup(edges, hubs, ["source"]).selectExpr(
-        "source", "coalesce(pmod(xxhash64(target), shards), 0) AS shard", "target", "weight"
-    )
-    values = nodes.join(hubs.withColumnRenamed("source", "node"), "node", "left").selectExpr(
-        "node", "base", "coalesce(shards, 1) AS shards", "base AS value"
-    )
-    return stash(links.union(nodes.selectExpr("node", "0", "node", "NULL"))), values
+def _with_relays(nodes: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The same graph without hot sources: a hub's edges start from relays that copy its value.
+
+    Nodes become pairs of an `id` and a `relay` number, which is 0 for the original ones.
+    """
+    needed = F.ceil(F.count("*") / EDGES_PER_RELAY.get(edges.sparkSession))
+    hubs = stash(edges.groupBy("source").agg(needed.alias("relays")).where("relays > 1"))
+    relays = hubs.selectExpr("source", "explode(sequence(1, relays)) AS relay")
+    chosen_relay = "coalesce(1 + pmod(xxhash64(target), relays), 0)"
+    rerouted = lookup(edges, hubs, ["source"]).select(_node("source", chosen_relay), _node("target"), "weight")
+    feeding = relays.select(_node("source"), _node("source", "relay"), F.lit(1.0))
+    all_nodes = nodes.select(_node("node"), "base").union(relays.select(_node("source", "relay"), F.lit(0.0)))
+    return all_nodes.toDF("node", "base"), rerouted.union(feeding).toDF("source", "target", "weight")
+
+
+def _node(column: str, relay: str = "0L") -> Column:
+    return F.expr(f"named_struct('id', {column}, 'relay', {relay})")
 
 
 def _substitute(iterates: DataFrame, links: DataFrame, step: int) -> DataFrame:
-    """Add the next iterate. A node's own columns travel along its link to itself."""
-    own = ["base", "shards", *ITERATES[:step]]
+    """Add the next iterate. A node's own columns travel along its link to itself.
+
+    In a merge join the links are shuffled once for all steps, and the nodes already lie where the
+    last step put them, so a step costs one shuffle.
+    """
+    own = ["base", *ITERATES[:step]]
     return (
-        iterates.selectExpr("node AS source", "explode(sequence(0, shards - 1)) AS shard", *own)
-        .join(links, ["source", "shard"])
+        iterates.join(links.hint("merge"), F.expr("node = source"))
         .groupBy(F.col("target").alias("node"))
         .agg(
             *[F.expr(f"max(IF(weight IS NULL, {name}, NULL)) AS {name}") for name in own],

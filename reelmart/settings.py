@@ -28,7 +28,7 @@ HOT_KEYS = Setting("spark.reelmart.hotKeys", 10_000)
 RECORDS_PER_FILE = Setting("spark.reelmart.recordsPerFile", 20_000)
 
 # A graph node with more outgoing edges than this has them spread over several tasks.
-EDGES_PER_SHARD = Setting("spark.reelmart.edgesPerShard", 1_000_000)
+EDGES_PER_RELAY = Setting("spark.reelmart.edgesPerRelay", 1_000_000)
 
 # The videos of a visitor who has seen more than this many are not paired with one another.
 WIDE_VISITOR_VIDEOS = Setting("spark.reelmart.wideVisitorVideos", 128)

@@ -20,7 +20,7 @@ AS_IF_LARGE = {
     settings.BROADCAST_BYTES.key: -1,
     settings.HOT_KEY_ROWS.key: 15,
     settings.RECORDS_PER_FILE.key: 20,
-    settings.EDGES_PER_SHARD.key: 3,
+    settings.EDGES_PER_RELAY.key: 6,
     settings.WIDE_VISITOR_VIDEOS.key: 4,
 }
 
