@@ -7,33 +7,43 @@ from collections.abc import Sequence
 from datetime import date
 from typing import get_args
 
-from pyspark.sql import DataFrame
-
 from reelmart.catalog import Job, all_jobs
 from reelmart.session import get_session
 
-log = logging.getLogger(__name__)
-
 PARSERS = {str: str, int: int, float: float, date: date.fromisoformat}
 
 
+class Console(logging.StreamHandler):
+    """Prints what the library logs, and remembers whether any of it was an error."""
+
+    def __init__(self) -> None:
+        super().__init__()
+        self.setFormatter(logging.Formatter("%(asctime)s %(levelname)s %(message)s"))
+        self.saw_error = False
+
+    def emit(self, record: logging.LogRecord) -> None:
+        self.saw_error |= record.levelno >= logging.ERROR
+        super().emit(record)
+
+
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one job. The exit status is 1 if it reports a failure, so that a scheduler tries again."""
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("reelmart").setLevel(logging.INFO)
+    """Run one job. The exit status is 1 if an account or a table failed, so that a scheduler tries again."""
     options = vars(build_parser().parse_args(arguments))
     job, master, output = (options.pop(name) for name in ("job", "master", "output"))
 
-    result = job(get_session(master), **options)
+    logger, console = logging.getLogger("reelmart"), Console()
+    logger.setLevel(logging.INFO)
+    logger.addHandler(console)
+    try:
+        result = job(get_session(master), **options)
+    finally:
+        logger.removeHandler(console)
+
     if output:
         result.write.parquet(output)
     else:
         result.show(truncate=60)
-
-    failures = _failures(result)
-    if failures:
-        log.error("%s reports %d failure(s)", job.__name__, failures)
-    return 1 if failures else 0
+    return int(console.saw_error)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -63,7 +73,3 @@ def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
             default=default,
             help=None if default is None else f"default: {default}",
         )
-
-
-def _failures(result: DataFrame) -> int:
-    return result.where("status = 'failed'").count() if "status" in result.columns else 0

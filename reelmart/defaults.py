@@ -1,6 +1,6 @@
 """Dates that the jobs use when the caller names none."""
 
-from datetime import date
+from datetime import UTC, date, datetime
 
 # The first day that is ingested for an account without a watermark.
 FIRST_DAY = date(2026, 3, 6)
@@ -14,5 +14,10 @@ CUTOFF = date(2026, 4, 17)
 # The first of the history's last seven days.
 LAST_WEEK = date(2026, 4, 24)
 
-# The day of the next ingestion run.
+# The first run day of the recorded calls.
 RUN_DAY = date(2026, 5, 8)
+
+
+def run_day(live: bool) -> date:
+    """A live run fetches up to today in UTC."""
+    return datetime.now(UTC).date() if live else RUN_DAY

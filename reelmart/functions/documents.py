@@ -35,9 +35,7 @@ def parse_records(text: Column | str, record: DataType = BLANK_RECORD) -> Column
     Give each element to `typed_fields` if `record` is a struct.
     """
     if isinstance(record, StructType):
-        record = struct_of(
-            **{field.name: TEXT if field.dataType == TEXT else VariantType() for field in record}
-        )
+        record = struct_of(**{field.name: TEXT if field.dataType == TEXT else VariantType() for field in record})
     # `from_json` ignores whatever follows a complete value. Inside an envelope that is an error.
     opening = F.when(is_object(text), '{"one":').otherwise('{"many":')
     envelope = F.from_json(

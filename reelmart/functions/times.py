@@ -4,7 +4,7 @@ Spark's own casts accept far more than ISO-8601 (`2026`, `2026-3-1`, padded text
 is checked first and the cast only has to reject what the calendar or the clock lacks.
 """
 
-from datetime import date, datetime, time, timedelta, timezone
+from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,7 +27,7 @@ def micros(span: timedelta) -> int:
 
 def midnight(day: date) -> datetime:
     """The instant at which `day` begins in UTC."""
-    return datetime.combine(day, time(), timezone.utc)
+    return datetime.combine(day, time(), UTC)
 
 
 def real_date(text: Column | str) -> Column:

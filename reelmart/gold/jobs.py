@@ -29,7 +29,7 @@ from reelmart.sources.tables import Tables
 from reelmart.storage.folders import stash, table_folder
 from reelmart.storage.parquet import write_table
 
-log = logging.getLogger(__name__)
+logger = logging.getLogger(__name__)
 
 
 def channel_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,9 +53,7 @@ def fact_visitor_events(spark: SparkSession, data_dir: str, gold_dir: str | None
     return GoldStore(spark, gold_dir).build(EVENT_FACT, Feed.of(Tables(spark, data_dir)))
 
 
-def fact_media_engagement_daily(
-    spark: SparkSession, data_dir: str, gold_dir: str | None = None
-) -> DataFrame:
+def fact_media_engagement_daily(spark: SparkSession, data_dir: str, gold_dir: str | None = None) -> DataFrame:
     """Build the fact with one row per video and day."""
     return GoldStore(spark, gold_dir).build(DAILY_FACT, Feed.of(Tables(spark, data_dir)))
 
@@ -80,7 +78,7 @@ def daily_run_end_to_end(
     data_dir: str,
     raw_dir: str | None = None,
     gold_dir: str | None = None,
-    run_day: date = defaults.RUN_DAY,
+    run_day: date | None = None,
     api_url: str | None = None,
     lookback_days: int = 0,
 ) -> DataFrame:
@@ -90,6 +88,7 @@ def daily_run_end_to_end(
     the API's answers come from the recorded call log.
     """
     tables = Tables(spark, data_dir)
+    run_day = run_day or defaults.run_day(live=bool(api_url))
     api = open_api(tables, run_day, api_url)
     zone = open_zone(tables, raw_dir)
     Watermarks(zone).adopt(tables.watermarks)
@@ -163,19 +162,18 @@ def reprocess_date_range(
 def serving_views(
     spark: SparkSession, data_dir: str, gold_dir: str | None = None, database: str | None = None
 ) -> DataFrame:
-    """Build the four tables, put a SQL view over each, and verify the views by querying them."""
+    """Put a SQL view over each table, after building them if need be, and verify the views."""
     gold = GoldStore(spark, gold_dir)
-    gold.build_all(Feed.of(Tables(spark, data_dir)))
+    if gold.missing():
+        gold.build_all(Feed.of(Tables(spark, data_dir)))
     serving = ServingDatabase(spark, database)
     serving.create_views(gold)
     for channel in serving.channel_summary().collect():
-        log.info("served: %s", channel.asDict())
+        logger.info("served: %s", channel.asDict())
     return serving.describe_views()
 
 
-def serving_view_freshness(
-    spark: SparkSession, data_dir: str, cutoff: date = defaults.CUTOFF
-) -> DataFrame:
+def serving_view_freshness(spark: SparkSession, data_dir: str, cutoff: date = defaults.CUTOFF) -> DataFrame:
     """Rebuild the daily fact under its view, and show what the view gives before and after."""
     gold, serving = GoldStore(spark), ServingDatabase(spark)
     gold.build(DAILY_FACT, Feed.of(Tables(spark, data_dir, before=cutoff)))
@@ -185,9 +183,7 @@ def serving_view_freshness(
     return before.union(serving.daily_totals().selectExpr("'after'", "*"))
 
 
-def gold_previews(
-    spark: SparkSession, data_dir: str, gold_dir: str | None = None, size: int = 10
-) -> DataFrame:
+def gold_previews(spark: SparkSession, data_dir: str, gold_dir: str | None = None, size: int = 10) -> DataFrame:
     """Show a few rows of each table: of those in `gold_dir`, or of those a build would write."""
     tables = stored_or_planned(Tables(spark, data_dir), gold_dir)
     return previews({table.name: rows for table, rows in tables.items()}, size)

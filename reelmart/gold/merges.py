@@ -6,8 +6,10 @@ Both keep what was fetched last, so merging a batch twice, or batches out of ord
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmart.operators.lookup import lookup
 from reelmart.plans import star
 from reelmart.storage.commits import CommittedTable, dates_in
+from reelmart.storage.folders import stash
 
 
 class MergedEvents:
@@ -21,26 +23,36 @@ class MergedEvents:
         return self.table.read()
 
     def merge(self, plays: DataFrame, videos: DataFrame) -> None:
-        """Rewrite the dates that the plays have now, and those that they were stored under."""
+        """Add new plays beside the stored ones, and rewrite only the dates that hold a known one."""
         fetched = [F.col("fetched_at").alias(name) for name in ("first_fetched_at", "last_fetched_at")]
         incoming = star.with_watch_hours(plays.select(*star.event_columns(), *fetched), videos)
-        known = self.read().join(plays.select("event_key").distinct(), "event_key", "semi")
-        days = dates_in(plays.select(*star.event_columns()), known)
 
-        stored = self.table.read(days).withColumn("is_stored", F.lit(True))
-        values = [name for name in incoming.columns if name not in ("event_key", "first_fetched_at")]
-        merged = (
-            stored.unionByName(incoming, allowMissingColumns=True)
-            .groupBy("event_key")
-            .agg(
-                F.min("first_fetched_at").alias("first_fetched_at"),
-                F.max_by(F.struct(*values), F.struct("last_fetched_at", "is_stored")).alias("latest"),
-            )
-            .select("event_key", "first_fetched_at", "latest.*")
+        # A later delivery can change a play's day, so its key is looked for under every date.
+        stored_keys = self.read().select("event_key", "date")
+        known = stash(stored_keys.join(plays.select("event_key").distinct(), "event_key", "semi"))
+        days = dates_in(known)
+        outdated, untouched = (
+            lookup(self.table.read(days), known.drop("date"), ["event_key"], how) for how in ("semi", "anti")
         )
+        merged = _last_deliveries(outdated, incoming).unionByName(untouched)
         self.table.replace(self.table.log.next_number(), merged, days)
 
 
+def _last_deliveries(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """One row per play. A stored row beats its own copy, whose hours may come from another duration."""
+    values = [name for name in incoming.columns if name not in ("event_key", "first_fetched_at")]
+    return (
+        stored.withColumn("is_stored", F.lit(True))
+        .unionByName(incoming, allowMissingColumns=True)
+        .groupBy("event_key")
+        .agg(
+            F.min("first_fetched_at").alias("first_fetched_at"),
+            F.max_by(F.struct(*values), F.struct("last_fetched_at", "is_stored")).alias("latest"),
+        )
+        .select("event_key", "first_fetched_at", "latest.*")
+    )
+
+
 class UpsertedVisitors:
     """The visitor dimension with the place and device of each visitor's latest play."""
 
@@ -59,9 +71,7 @@ class UpsertedVisitors:
         incoming = star.visitor_sightings(plays.where("visitor_key IS NOT NULL")).selectExpr(
             "visitor_id", "sighting.seen_at AS first_seen_at", "sighting"
         )
-        sighting = F.struct(
-            F.col("last_seen_at").alias("seen_at"), "fetched_at", "event_key", *star.VISITOR_ATTRIBUTES
-        )
+        sighting = F.struct(F.col("last_seen_at").alias("seen_at"), "fetched_at", "event_key", *star.VISITOR_ATTRIBUTES)
         merged = (
             incoming.union(self.table.read().select("visitor_id", "first_seen_at", sighting))
             .groupBy("visitor_id")

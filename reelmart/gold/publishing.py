@@ -12,7 +12,7 @@ from reelmart.session import side_by_side
 from reelmart.storage.commits import CommitLog
 from reelmart.storage.folders import StoragePath
 
-log = logging.getLogger(__name__)
+logger = logging.getLogger(__name__)
 
 
 class IsolatedBuild:
@@ -39,7 +39,7 @@ class IsolatedBuild:
             note = {"status": "skipped" if self.gold.has(table) else self._build(table, feed)}
         except Exception as error:
             note = {"status": "failed", "error": str(error).partition("\n")[0]}
-            log.error("building %s failed: %s", table.name, note["error"])
+            logger.error("building %s failed: %s", table.name, note["error"])
         history = self.history(table)
         history.write(history.next_number(), note)
         return note["status"]
@@ -78,8 +78,7 @@ class GoldVersions:
         if version in self.log.numbers():
             return
         gold = self._store(version)
-        missing = [table for table in tables if not gold.has(table)]
-        side_by_side(self.spark, lambda table: gold.build(table, feed), missing)
+        side_by_side(self.spark, lambda table: gold.build(table, feed), gold.missing(tables))
         self.log.write(version, [table.name for table in tables])
 
     def _store(self, version: int) -> GoldStore:

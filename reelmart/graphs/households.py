@@ -17,9 +17,7 @@ def households(plays: DataFrame, gateway_size: int = 20) -> DataFrame:
     """
     known = plays.where("visitor_key IS NOT NULL")
     members = connected_components(stash(_links(known, gateway_size)))
-    homes = members.groupBy("component").agg(
-        F.min("node").alias("household_id"), F.count("*").alias("household_size")
-    )
+    homes = members.groupBy("component").agg(F.min("node").alias("household_id"), F.count("*").alias("household_size"))
     return (
         known.selectExpr("visitor_key AS node")
         .distinct()

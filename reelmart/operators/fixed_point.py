@@ -18,9 +18,7 @@ SLOW_PROGRESS = 0.05
 NEGLIGIBLE_WEIGHT = 1e-9
 
 
-def solve_fixed_point(
-    nodes: DataFrame, edges: DataFrame, tolerance: float = 1e-9, max_cycles: int = 200
-) -> DataFrame:
+def solve_fixed_point(nodes: DataFrame, edges: DataFrame, tolerance: float = 1e-9, max_cycles: int = 200) -> DataFrame:
     """Each `node`'s `value`: its `base`, plus `weight` times the value of each edge's `source`.
 
     `nodes` has the columns `node` and `base`, and `edges` has `source`, `target` and `weight`.

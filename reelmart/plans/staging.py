@@ -1,7 +1,6 @@
 """From fetch histories to current rows: which fetch counts, and which rows are usable."""
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from reelmart.functions.engagement import UNKNOWN_CHANNEL, channel_of, sum_or_zero
 from reelmart.functions.paths import path_media_id

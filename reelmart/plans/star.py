@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.engagement import SECONDS_PER_HOUR, play_rate
 from reelmart.functions.times import instant, written_day
-from reelmart.operators.keyed import most_frequent
+from reelmart.operators.keyed import latest_per_key, most_frequent
 from reelmart.operators.lookup import lookup
 from reelmart.plans.staging import current_stats, current_videos, dated_plays
 from reelmart.sources.tables import Tables
@@ -23,6 +23,7 @@ VISITOR_ATTRIBUTES = {
     "platform": "user_agent_details.platform",
     "is_mobile": "user_agent_details.mobile",
 }
+SIGHTING_ORDER = ("seen_at", "fetched_at", "event_key")
 
 
 class Feed(NamedTuple):
@@ -66,12 +67,9 @@ def visitor_sightings(plays: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
 
 def visitor_dimension(plays: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """One row per visitor, null being one, with the place and device of their latest play."""
-    return (
-        visitor_sightings(plays, scope)
-        .groupBy(*scope, "visitor_id")
-        .agg(F.max("sighting").alias("sighting"))
-        .select(*scope, "visitor_id", *[f"sighting.{name}" for name in VISITOR_ATTRIBUTES])
-    )
+    sightings = visitor_sightings(plays, scope).select(*scope, "visitor_id", "sighting.*")
+    latest = latest_per_key(sightings, [*scope, "visitor_id"], [*SIGHTING_ORDER, *VISITOR_ATTRIBUTES])
+    return latest.drop(*SIGHTING_ORDER)
 
 
 def event_columns() -> list[Column | str]:

@@ -53,7 +53,5 @@ def missing_stats(
         .join(expected, "media_id")
         .withColumn("gap_start", F.greatest(after_previous, "due_from"))
         .where("gap_start < date")
-        .selectExpr(
-            "media_id", "gap_start", "date_sub(date, 1) AS gap_end", "datediff(date, gap_start) AS gap_days"
-        )
+        .selectExpr("media_id", "gap_start", "date_sub(date, 1) AS gap_end", "datediff(date, gap_start) AS gap_days")
     )

@@ -1,5 +1,6 @@
 """Reading and writing the raw zone as DataFrames."""
 
+import logging
 from collections.abc import Callable
 from functools import partial
 
@@ -18,6 +19,8 @@ from reelmart.sources.task_io import for_each_row, spread
 from reelmart.storage.commits import UpsertTable
 from reelmart.storage.folders import compute, new_folder, stash
 
+logger = logging.getLogger(__name__)
+
 WRITE_ORDER = ("landing", "written_at")
 
 
@@ -87,6 +90,7 @@ class RawZone:
             self._note_metadata(landed.withColumn("written_at", F.current_timestamp()))
         else:
             compute(landed)
+        logger.info("landed %s in %s", ", ".join(sorted(fullest)) or "nothing", self.root)
 
     def add(self, records: DataFrame, tag: str) -> None:
         """Add records to their folders, in files named after `tag`. A repeat overwrites those."""

@@ -35,9 +35,7 @@ def play_rate_trend(stats: DataFrame) -> DataFrame:
     )
 
 
-def play_anomalies(
-    stats: DataFrame, baseline_days: int = 14, min_values: int = 7, threshold: float = 3.0
-) -> DataFrame:
+def play_anomalies(stats: DataFrame, baseline_days: int = 14, min_values: int = 7, threshold: float = 3.0) -> DataFrame:
     """Days whose plays lie more than `threshold` standard deviations from the days before."""
     baseline = _calendar_days(-baseline_days, -1)
     enough = F.count("plays").over(baseline) >= min_values

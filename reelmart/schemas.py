@@ -24,9 +24,7 @@ def struct_of(*parts: StructType, **columns: DataType) -> StructType:
 
 METADATA_RECORD = struct_of(hashed_id=TEXT, name=TEXT, duration=DoubleType(), created=TEXT)
 
-STATS_RECORD = struct_of(
-    date=TEXT, load_count=LongType(), play_count=LongType(), hours_watched=DoubleType()
-)
+STATS_RECORD = struct_of(date=TEXT, load_count=LongType(), play_count=LongType(), hours_watched=DoubleType())
 
 EVENT_RECORD = struct_of(
     event_key=TEXT,

@@ -21,6 +21,10 @@ SESSION_CONF = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Daily runs and micro-batches repeat more plans than the default of 100 keeps compiled.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    # Streaming state may outgrow the executors' memory.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # Recording the call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -32,9 +36,7 @@ def get_session(master: str | None = None, conf: dict[str, str] | None = None) -
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def side_by_side(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
+def side_by_side(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run independent actions at once, so that one fills the cores that another leaves idle."""
     with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]

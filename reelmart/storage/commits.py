@@ -1,6 +1,7 @@
 """Parquet tables that change batch by batch, and that a stopped job leaves intact."""
 
 import json
+import logging
 from collections.abc import Callable, Iterable
 from datetime import date
 from typing import Any
@@ -12,6 +13,8 @@ from pyspark.sql.types import StructType
 from reelmart.storage.folders import StoragePath
 from reelmart.storage.parquet import date_partition, overwriting, partition_date
 
+logger = logging.getLogger(__name__)
+
 Days = Iterable[date | None]
 
 
@@ -87,7 +90,7 @@ class CommittedTable:
         self.replace(batch, rows, days=[])
 
     def replace(self, batch: int, rows: DataFrame, days: Days | None = None) -> None:
-        """Put `rows` in place of the given dates, or of the whole table."""
+        """Drop the given dates, or the whole table, and add `rows` of any dates, in one step."""
         committed = self.log.numbers()
         if batch in committed:
             return
@@ -101,6 +104,7 @@ class CommittedTable:
             written = [f"{folder}/{name}" for name in target.names() if name.startswith("date=")]
         live = self.live_folders()
         self.log.write(batch, sorted(set(live) - set(_of_dates(live, days))) + written)
+        logger.info("committed batch %d of %s", batch, self.path)
 
 
 class UpsertTable:

@@ -1,5 +1,6 @@
 """Plain Parquet tables, replaced whole or day by day."""
 
+import logging
 from collections.abc import Iterable
 from datetime import date
 
@@ -9,6 +10,8 @@ from pyspark.sql.types import StructType
 
 from reelmart.storage.folders import StoragePath
 
+logger = logging.getLogger(__name__)
+
 # What Spark calls the partition folder of a null.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -49,6 +52,7 @@ def write_table(rows: DataFrame, path: str, by_date: bool = False) -> DataFrame:
     overwriting(rows, by_date).parquet(path)
     if by_date and not any(name.startswith("date=") for name in StoragePath(spark, path).names()):
         _write_empty_date(rows, path, None)
+    logger.info("wrote %s", path)
     return read_table(spark, path, rows.schema)
 
 

@@ -132,10 +132,11 @@ def _file_writes(dice: Random) -> list[dict]:
                 "events/{}/events.json": [_records(dice, video, "2026-05-01", size) for size in (0, 3, 6)],
                 "events/{}/events.json.tmp": [[event("left over")]],
             }
-            for path, sound in contents.items():
+            for pattern, sound in contents.items():
+                path = pattern.format(f"media_id={video}/date={day}")
                 for hour in dice.sample(range(10, 20), dice.choice([0, 1, 2, 3])):
                     content = dice.choice(CORRUPT) if dice.random() < 0.25 else dice.choice(sound)
-                    writes.append(file_write(path.format(f"media_id={video}/date={day}"), content, f"2026-05-02T{hour}"))
+                    writes.append(file_write(path, content, f"2026-05-02T{hour}"))
     return writes + [
         file_write("stats_by_date/media_id=v2/date=2026-05-03/stats.json", day_stats("2026-05-04")),
         file_write("events/_other/.hidden/lone.json", event("lone object", "v2")),

@@ -13,7 +13,6 @@ from reelmart.gold.serving import ServingDatabase
 from reelmart.gold.store import GoldStore
 from reelmart.plans.staging import current_videos
 from reelmart.plans.star import DAILY_FACT, DIM_MEDIA, DIM_VISITOR, EVENT_FACT, STAR_TABLES, Feed, StarTable
-from reelmart.sources.tables import Tables
 from tests.comparing import assert_same_rows, rows_of
 from tests.made_up import at, metadata, play, sound_fetches, stats, tracked, watermarks
 

@@ -37,8 +37,9 @@ def test_twenty_visitors_at_one_address_are_a_household_and_one_more_makes_a_gat
 
 def test_household_reach(spark, odd_dir):
     homes = household_of(odd_dir)
+    plays = ask(odd_dir, "SELECT channel, visitor_key FROM channel_plays WHERE visitor_key IS NOT NULL")
     viewers = defaultdict(list)
-    for channel, visitor in ask(odd_dir, "SELECT channel, visitor_key FROM channel_plays WHERE visitor_key IS NOT NULL"):
+    for channel, visitor in plays:
         viewers[channel].append(visitor)
         viewers["All"].append(visitor)
     expected = []
@@ -108,8 +109,8 @@ def test_co_viewing_is_exact_however_many_crawlers_are_set_aside(large_spark, li
     audiences = grouped(views)
     expected = []
     for video, own in audiences.items():
-        partners = sorted((-len(own & other), name) for name, other in audiences.items() if name != video and own & other)
-        for rank, (fewer, name) in enumerate(partners[:5], start=1):
-            expected.append((video, rank, name, -fewer, -fewer / len(own | audiences[name])))
+        shared = {name: len(own & other) for name, other in audiences.items() if name != video and own & other}
+        for rank, name in enumerate(sorted(shared, key=lambda name: (-shared[name], name))[:5], start=1):
+            expected.append((video, rank, name, shared[name], shared[name] / len(own | audiences[name])))
     plays = large_spark.createDataFrame(views, "media_id string, visitor_key string")
     assert_same_rows(co_viewed(plays, list_length=list_length), expected)

@@ -15,8 +15,11 @@ from tests.made_up import play, stats
 from tests.odd_tables import odd_tables
 
 CUTOFF = "DATE '2026-04-17'"
-EXAMPLES = "SELECT event_key, pct >= 0.95 FROM latest_plays WHERE pct IS NOT NULL AND day {} " + CUTOFF
-VIEWS = "SELECT DISTINCT visitor_key, media_id FROM plays WHERE visitor_key || media_id IS NOT NULL AND day {} " + CUTOFF
+EXAMPLES = f"SELECT event_key, pct >= 0.95 FROM latest_plays WHERE pct IS NOT NULL AND day {{}} {CUTOFF}"
+VIEWS = f"""
+    SELECT DISTINCT visitor_key, media_id FROM plays
+    WHERE visitor_key IS NOT NULL AND media_id IS NOT NULL AND day {{}} {CUTOFF}
+"""
 
 
 def test_completion_model(any_data):

@@ -79,8 +79,11 @@ def test_a_failed_batch_leaves_the_table_as_it_was(table, frame):
 
 
 def test_upserts_are_compacted_without_changing_the_table(spark, tmp_path):
+    def add_up(rows):
+        return rows.groupBy("key").agg(F.sum("count").alias("count"))
+
     schema = "key int, count bigint"
-    totals = UpsertTable(spark, str(tmp_path), schema, lambda rows: rows.groupBy("key").agg(F.sum("count").alias("count")), 2)
+    totals = UpsertTable(spark, str(tmp_path), schema, add_up, compact_after=2)
     for batch in (0, 1, 2, 2, 3):
         totals.upsert(batch, spark.createDataFrame([(batch % 2, 1), (9, 1)], schema))
     assert_same_rows(totals.read(), [(0, 2), (1, 2), (9, 4)])
