@@ -5,9 +5,11 @@ syntax spoils the document, but a field of the wrong type only loses that field.
 doesn't keep the two apart, so fields that can be mistyped are parsed as variants and typed after.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, MapType, StructType, VariantType
+from pyspark.sql.types import ArrayType, BooleanType, DataType, MapType, StringType, StructType, VariantType
 
 from reelmart.functions.times import as_column
 from reelmart.schemas import TEXT, struct_of
@@ -35,7 +37,7 @@ def parse_records(text: Column | str, record: DataType = BLANK_RECORD) -> Column
     Give each element to `typed_fields` if `record` is a struct.
     """
     if isinstance(record, StructType):
-        record = struct_of(**{field.name: TEXT if field.dataType == TEXT else VariantType() for field in record})
+        record = _lenient(record)
     # `from_json` ignores whatever follows a complete value. Inside an envelope that is an error.
     opening = F.when(is_object(text), '{"one":').otherwise('{"many":')
     envelope = F.from_json(
@@ -49,30 +51,41 @@ def parse_records(text: Column | str, record: DataType = BLANK_RECORD) -> Column
         sound = parsed["closed"] & parsed["error"].isNull() & F.forall(records, F.isnotnull)
         return F.when(sound, records)
 
-    # The lambda binds the parsed value, so the text is parsed once however often it is used.
-    return F.transform(F.array(envelope), unwrap)[0]
+    return _once(envelope, unwrap)
+
+
+def record_texts(document: Column | str) -> Column:
+    """The JSON text of each record of a document that is known to be sound."""
+    elements = F.from_json(document, ArrayType(TEXT))
+    return F.when(is_object(document), F.array(document)).otherwise(elements)
 
 
 def typed_fields(record: Column, schema: StructType) -> list[Column]:
     """The fields of a parsed record in their declared types, null where JSON has another type."""
-    fields = [(field, record[field.name]) for field in schema]
-    return [
-        (value if field.dataType == TEXT else _typed(value, field.dataType)).alias(field.name)
-        for field, value in fields
-    ]
+    return [_typed(record[field.name], field.dataType).alias(field.name) for field in schema]
+
+
+def _lenient(schema: StructType) -> StructType:
+    """Types that take any JSON value: text for text and nested objects, variants for the rest."""
+    as_text = (StringType, StructType)
+    return struct_of(**{field.name: TEXT if isinstance(field.dataType, as_text) else VariantType() for field in schema})
 
 
 def _typed(value: Column, kind: DataType) -> Column:
-    if isinstance(kind, StructType):
-        children = [(field, F.try_variant_get(value, f"$.{field.name}", "variant")) for field in kind]
-        return F.struct(*[_typed(child, field.dataType).alias(field.name) for field, child in children])
     if kind == TEXT:
-        return value.try_cast("string")
+        return value
+    if isinstance(kind, StructType):
+        return _once(F.from_json(value, _lenient(kind)), lambda nested: F.struct(*typed_fields(nested, kind)))
     found = F.schema_of_variant(value)
     fits = found == "BOOLEAN" if kind == BooleanType() else ~found.isin("STRING", "BOOLEAN")
     return F.when(fits, value.try_cast(kind.simpleString()))
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with `value` bound by a lambda so that it is computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def json_type(value: Column) -> Column:
     """What JSON calls a variant: string, number, boolean, object, array or null."""
     found = F.coalesce(F.schema_of_variant(value), F.lit("VOID"))

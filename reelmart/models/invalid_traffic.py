@@ -28,22 +28,37 @@ def score_traffic(plays: DataFrame, flag_from: float = 10.0) -> DataFrame:
     don't distort it. Subjects are `flagged` from a score of `flag_from`.
     """
     subjects = stash(_signals(plays))
-    readings = subjects.unpivot(SUBJECT, list(SIGNALS), "signal", "value").withColumn(
-        "bin", F.expr(f"floor({BINS_PER_DOUBLING} * log2(1 + value))")
+    surprises = [f"surprises['{name}'][{_bin(name)}]" for name in SIGNALS]
+    reasons = [f"({surprise} AS surprise, '{name}' AS signal)" for name, surprise in zip(SIGNALS, surprises)]
+    return (
+        lookup(subjects, stash(_normal_viewing(subjects)), ["subject_type"])
+        .selectExpr(
+            *SUBJECT,
+            *SIGNALS,
+            f"{' + '.join(surprises)} AS score",
+            f"IF(score > 0, greatest({', '.join(reasons)}).signal, NULL) AS main_reason",
+        )
+        .withColumn("flagged", F.col("score") >= flag_from)
     )
+
+
+def _bin(value: str) -> str:
+    return f"floor({BINS_PER_DOUBLING} * log2(1 + {value}))"
+
+
+def _normal_viewing(subjects: DataFrame) -> DataFrame:
+    """The model: one row per type of subject, with the `surprises` of each signal's bins."""
     signal = Window.partitionBy("subject_type", "signal")
     rarity = F.sum("count").over(signal) / F.sum("count").over(signal.orderBy(F.desc("bin")))
-    bins = ["subject_type", "signal", "bin"]
-    surprises = stash(readings.groupBy(*bins).count().select(*bins, F.log10(rarity).alias("surprise")))
     return (
-        lookup(readings, surprises, bins)
-        .groupBy(*SUBJECT)
-        .agg(
-            *[F.expr(f"max(value) FILTER (WHERE signal = '{name}') AS {name}") for name in SIGNALS],
-            F.sum("surprise").alias("score"),
-            F.expr("max_by(signal, IF(surprise > 0, (surprise, signal), NULL)) AS main_reason"),
-        )
-        .withColumn("flagged", F.col("score") >= flag_from)
+        subjects.unpivot("subject_type", list(SIGNALS), "signal", "value")
+        .groupBy("subject_type", "signal", F.expr(_bin("value")).alias("bin"))
+        .count()
+        .withColumn("surprise", F.log10(rarity))
+        .groupBy("subject_type", "signal")
+        .agg(F.expr("map_from_entries(sort_array(collect_list((bin, surprise)))) AS bins"))
+        .groupBy("subject_type")
+        .agg(F.expr("map_from_entries(collect_list((signal, bins))) AS surprises"))
     )
 
 

@@ -13,7 +13,7 @@ from reelmart.plans.staging import dated_plays
 from reelmart.storage.folders import stash
 
 HALF_LIFE_DAYS = 7
-NEIGHBOURS = 20
+NEIGHBOURS = 10
 POPULARITY_WEIGHT = 0.3
 
 # Links added to every video's total, so that a video with a few chance links suggests little.

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.operators.skew import hot_key_test
-from reelmart.settings import BROADCAST_BYTES
+from reelmart.settings import BROADCAST_BYTES, shuffle_partitions
 
 
 def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -43,7 +43,7 @@ def _salted_join(facts: DataFrame, dimension: DataFrame, keys: list[str], how: s
     The salt is the partition that a fact comes from. Unlike a hash of the row it separates exact
     copies, and unlike a random number it is the same when a lost task is repeated.
     """
-    salts = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = shuffle_partitions(facts.sparkSession)
     salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
     copies = dimension.withColumn("_salt", every_salt)

@@ -38,3 +38,8 @@ FILES_PER_BATCH = Setting("spark.reelmart.filesPerBatch", 10_000)
 
 # How many tasks ask the live API at a time. Set it by the host's rate limit.
 PARALLEL_REQUESTS = Setting("spark.reelmart.parallelRequests", 8)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions, and at least one for each core."""
+    return max(spark._jconf.numShufflePartitions(), spark.sparkContext.defaultParallelism)

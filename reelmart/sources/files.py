@@ -10,6 +10,7 @@ import posixpath
 import time
 import uuid
 from collections.abc import Sequence
+from urllib.parse import quote
 
 from pyarrow import fs
 from pyspark.sql import SparkSession
@@ -20,6 +21,15 @@ from reelmart.storage.folders import StoragePath
 # Requests that a task keeps in flight against a remote store.
 REMOTE_THREADS = 16
 
+# The arguments of pyarrow's S3 client, and the Hadoop settings that mean the same.
+S3_SETTINGS = {
+    "endpoint_override": "fs.s3a.endpoint",
+    "region": "fs.s3a.endpoint.region",
+    "access_key": "fs.s3a.access.key",
+    "secret_key": "fs.s3a.secret.key",
+    "session_token": "fs.s3a.session.token",
+}
+
 
 class FileTree:
     """The files under a mounted folder, or an HDFS or object store URI. Paths are relative."""
@@ -28,8 +38,8 @@ class FileTree:
         self.store = store
         self.root = root
         self.waits = waits
-        self.mounted = store.type_name == "local"
-        self.threads = 1 if self.mounted else REMOTE_THREADS
+        self.can_rename = store.type_name in ("local", "hdfs")
+        self.threads = 1 if store.type_name == "local" else REMOTE_THREADS
 
     def entries(self, folder: str, recursive: bool = False) -> list[tuple[str, fs.FileInfo]]:
         """The paths in a folder with their details; none if it is missing."""
@@ -59,14 +69,14 @@ class FileTree:
         return self._put(target, text)
 
     def _put(self, target: str, text: str) -> None:
-        """An object store shows an upload only once it is whole; a mounted folder needs a rename."""
+        """An object store shows an upload only once it is whole; a file system needs a rename."""
         draft = target
-        if self.mounted:
+        if self.can_rename:
             self.store.create_dir(posixpath.dirname(target))
             draft = f"{posixpath.dirname(target)}/.{uuid.uuid4().hex}.tmp"
         with self.store.open_output_stream(draft, compression=None) as stream:
             stream.write(text.encode())
-        if self.mounted:
+        if self.can_rename:
             self.store.move(draft, target)
 
     def _locate(self, path: str) -> str:
@@ -77,11 +87,23 @@ class FileTree:
 
 def open_tree(spark: SparkSession, root: str) -> FileTree:
     """The tree at `root`, which is resolved as Spark's own readers would resolve it."""
+    if root.startswith(("s3://", "s3a://")):
+        path = root.partition(":")[2].strip("/")
+        return FileTree(_s3_store(spark, bucket=path.partition("/")[0]), path)
     scheme, _, location = StoragePath(spark, root).qualified().partition(":")
     if scheme == "file":
         return FileTree(fs.LocalFileSystem(), location)
-    store, path = fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{location}")
+    store, path = fs.FileSystem.from_uri(f"{scheme}:{quote(location, safe='/:@')}")
     return FileTree(store, path.rstrip("/"))
 
 
+def _s3_store(spark: SparkSession, bucket: str) -> fs.FileSystem:
+    """A client set up like Spark's own. What isn't set comes from each executor's environment."""
+    hadoop = spark._jsparkSession.sessionState().newHadoopConf()
+    options = {name: value for name, key in S3_SETTINGS.items() if (value := hadoop.get(key))}
+    if not {"endpoint_override", "region"} & set(options):
+        options["region"] = fs.resolve_s3_region(bucket)
+    return fs.S3FileSystem(**options)
+
+
 ship_with_tasks(__name__)

@@ -19,6 +19,11 @@ class InputTable(NamedTuple):
     schema: StructType
     arrival: str | None = None
 
+    def only(self, *columns: str) -> "InputTable":
+        """The table as a reader sees it that needs just these columns."""
+        fields = [field for field in self.schema if field.name in (*columns, self.arrival)]
+        return self._replace(schema=StructType(fields))
+
 
 PLAYS = InputTable("play_events", schemas.PLAY_EVENTS, "fetched_at")
 STATS = InputTable("media_stats", schemas.MEDIA_STATS, "fetched_at")

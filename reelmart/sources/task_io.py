@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from reelmart.settings import shuffle_partitions
+
 # Requests and writes get three tries; these seconds are waited after each one that fails.
 RETRY_WAITS = (2, 4, 8)
 
@@ -24,8 +26,8 @@ def ship_with_tasks(module_name: str) -> None:
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Give every core a share of a list of work, which by its bytes would fit a single task."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+    """Share a list of work out over as many tasks as a full shuffle has. By its bytes it would fit one."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
 def for_each_row(

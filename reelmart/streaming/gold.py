@@ -33,7 +33,7 @@ class EventFact(StreamingTable):
 class DailyEngagement(StreamingTable):
     """The daily fact from a stream of stats and one of plays. Either side reopens a day."""
 
-    inputs = (STATS, PLAYS)
+    inputs = (STATS, PLAYS.only("media_id", "visitor_key", "received_at", "percent_viewed"))
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         super().__init__(spark, root)
@@ -41,10 +41,8 @@ class DailyEngagement(StreamingTable):
 
     def prepare(self, stats: DataFrame, plays: DataFrame) -> DataFrame:
         """One stream of both, rather than a join whose state could never be closed."""
-        return stats.selectExpr("struct(*) AS stats").unionByName(
-            plays.selectExpr("struct(media_id, visitor_key, received_at, percent_viewed) AS play"),
-            allowMissingColumns=True,
-        )
+        stats, plays = stats.selectExpr("struct(*) AS stats"), plays.selectExpr("struct(*) AS play")
+        return stats.unionByName(plays, allowMissingColumns=True)
 
     def store(self, rows: DataFrame, batch: int) -> None:
         stats, plays = (rows.where(f"{side} IS NOT NULL").select(f"{side}.*") for side in ("stats", "play"))
@@ -138,6 +136,8 @@ class FirstSeenVisitors(StreamingTable):
 class TopEmbedUrls(StreamingTable):
     """Each video's most frequent embed page, from stored counts to which each batch adds its own."""
 
+    inputs = (PLAYS.only("media_id", "embed_url"),)
+
     def __init__(self, spark: SparkSession, root: str | None = None):
         super().__init__(spark, root)
         self.counts = UpsertTable(

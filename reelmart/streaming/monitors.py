@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelmart.functions.times import instant, minute_start, utc_day
+from reelmart.ingestion.paging import REQUEST
 from reelmart.operators.keyed import latest_per_key, top_per_group
 from reelmart.operators.lookup import lookup
 from reelmart.sources.stats_api import RATE_LIMITED, SERVER_ERRORS, TRANSIENT_STATUSES
-from reelmart.sources.tables import API_CALLS
+from reelmart.sources.tables import API_CALLS, PLAYS
 from reelmart.storage.commits import CommittedTable, UpsertTable
 from reelmart.storage.folders import compute
 from reelmart.streaming.table import StreamingTable
@@ -34,6 +35,8 @@ class TrendingVideos(StreamingTable):
     good; `lateness`, such as "30 days", sets a watermark behind which Spark drops them.
     """
 
+    inputs = (PLAYS.only("media_id", "received_at"),)
+
     def __init__(self, spark: SparkSession, root: str | None = None, size: int = 5, lateness: str | None = None):
         super().__init__(spark, root)
         self.size = size
@@ -82,7 +85,7 @@ class ApiHealth(StreamingTable):
     on the executors. Instead the calls are stored by day, and a batch recounts its own minutes.
     """
 
-    inputs = (API_CALLS,)
+    inputs = (API_CALLS.only(*REQUEST, "attempt", "elapsed_ms", "http_status"),)
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         super().__init__(spark, root)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reelmart.functions.times import instant, micros, time_slot, utc_day
 from reelmart.operators.lookup import lookup
 from reelmart.plans.journeys import SESSION_GAP
+from reelmart.sources.tables import PLAYS
 from reelmart.storage.commits import CommittedTable, dates_in
 from reelmart.storage.folders import cached
 from reelmart.streaming.table import StreamingTable
@@ -24,6 +25,8 @@ class ViewingSessions(StreamingTable):
     the sessions that changed, from the stored plays of the days that they cover.
     """
 
+    inputs = (PLAYS.only("event_key", "media_id", "visitor_key", "received_at"),)
+
     def __init__(self, spark: SparkSession, root: str | None = None):
         super().__init__(spark, root)
         self.plays = CommittedTable(

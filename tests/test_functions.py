@@ -91,7 +91,7 @@ def test_a_mistyped_field_spoils_nothing_else(spark):
     content = """[
         {"percent_viewed": "0.5", "load_count": true, "user_agent_details": {"mobile": "true", "browser": "Lynx"}},
         {"percent_viewed": 1, "load_count": 7, "user_agent_details": "unknown"},
-        {"percent_viewed": [1], "load_count": {"n": 7}, "user_agent_details": {"mobile": false}}
+        {"percent_viewed": [1], "load_count": {"n": 7}, "user_agent_details": {"mobile": false, "a": 1, "a": 2}}
     ]"""
     document = spark.createDataFrame([(content,)], "content string")
     events = typed_records(document, EVENT_RECORD).select("percent_viewed", "user_agent_details.*").drop("platform")

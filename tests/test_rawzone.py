@@ -5,13 +5,17 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyarrow import fs
 
+from reelmart.gold.decode import zone_feed
+from reelmart.plans.star import DIM_MEDIA, EVENT_FACT, Feed
 from reelmart.rawzone import jobs
 from reelmart.rawzone.layout import EVENTS
-from reelmart.rawzone.plays import play_records
+from reelmart.rawzone.plays import landable_plays, landed_per_day, play_records
 from reelmart.rawzone.records import typed_records
-from reelmart.rawzone.zone import RawZone
+from reelmart.rawzone.zone import RawZone, open_zone
 from reelmart.schemas import EVENT_RECORD
+from reelmart.sources.files import FileTree
 from reelmart.sources.tables import Tables
 from tests.comparing import assert_same_rows
 from tests.made_up import day_stats, event, file_write, metadata, play
@@ -35,6 +39,35 @@ def test_every_play_is_landed_or_quarantined_with_all_its_fields(large_spark, od
     assert_same_rows(landed.select(*columns), plays.select(*columns))
 
 
+def test_exported_history_gives_the_same_facts_as_the_zone_itself(spark, odd_dir, tmp_path):
+    zone = open_zone(Tables(spark, odd_dir), None)
+    jobs.raw_zone_export(spark, odd_dir, zone.root, str(tmp_path))
+    exported, direct = Feed.of(Tables(spark, str(tmp_path / "history"))), zone_feed(zone, str(tmp_path / "corrupt"))
+    for table in (DIM_MEDIA, EVENT_FACT):
+        assert_same_rows(table.plan(exported), table.plan(direct))
+
+
+def test_a_zone_works_on_a_store_without_folders_or_renames(spark, odd_dir, tmp_path):
+    class ObjectStore:
+        type_name = "made up"
+
+        def get_file_info(self, selector):
+            return fs.LocalFileSystem().get_file_info(selector)
+
+        def open_input_stream(self, path, compression):
+            return open(path, "rb")
+
+        def open_output_stream(self, path, compression):
+            Path(path).parent.mkdir(parents=True, exist_ok=True)
+            return open(path, "wb")
+
+    zone = RawZone(spark, str(tmp_path))
+    zone.tree = FileTree(ObjectStore(), str(tmp_path))
+    plays = Tables(spark, odd_dir).plays
+    zone.land(play_records(plays))
+    assert_same_rows(landed_per_day(zone), landable_plays(plays).groupBy("media_id", "date").count())
+
+
 def test_sparks_own_json_reader_understands_the_zone(spark, make_data, tmp_path):
     jobs.land_events_by_data_date(spark, make_data(play_events=[play(1, "0123"), play(2, "a/b")]), str(tmp_path))
     reader = spark.read.schema("event_key string, media_id string, date date").option("multiLine", True)

@@ -7,7 +7,7 @@ from urllib.error import HTTPError, URLError
 import pytest
 from pyarrow import fs
 
-from reelmart.sources.files import FileTree
+from reelmart.sources.files import FileTree, open_tree
 from reelmart.sources.stats_api import StatsClient
 
 HOST = "https://stats.example/v1"
@@ -104,3 +104,15 @@ def test_a_write_gets_three_tries_and_a_failed_one_keeps_the_old_file(tmp_path,
 def test_no_path_leads_out_of_the_tree(tmp_path, path):
     with pytest.raises(ValueError, match="plain path"):
         FileTree(fs.LocalFileSystem(), str(tmp_path / "tree")).write(path, "")
+
+
+def test_a_tree_is_found_where_spark_would_look(spark, tmp_path):
+    assert open_tree(spark, f"file://{tmp_path}/a b/").root == f"{tmp_path}/a b"
+
+    # The store and its keys are made up, and nothing is sent to it.
+    session = spark.newSession()
+    made_up = {"endpoint": "https://store.example", "endpoint.region": "north", "access.key": "a", "secret.key": "b"}
+    for key, value in made_up.items():
+        session.conf.set(f"fs.s3a.{key}", value)
+    tree = open_tree(session, "s3a://lake/raw/")
+    assert (tree.root, tree.store.region, tree.can_rename) == ("lake/raw", "north", False)
