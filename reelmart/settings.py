@@ -41,5 +41,12 @@ PARALLEL_REQUESTS = Setting("spark.reelmart.parallelRequests", 8)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The session's number of shuffle partitions, and at least one for each core."""
-    return max(spark._jconf.numShufflePartitions(), spark.sparkContext.defaultParallelism)
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def task_count(spark: SparkSession) -> int:
+    """How many tasks keep every core busy. A cluster may grow beyond the cores that it has now."""
+    context = spark.sparkContext
+    if context.master.startswith("local"):
+        return context.defaultParallelism
+    return max(context.defaultParallelism, shuffle_partitions(spark))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from reelmart.settings import shuffle_partitions
+from reelmart.settings import task_count
 
 # Requests and writes get three tries; these seconds are waited after each one that fails.
 RETRY_WAITS = (2, 4, 8)
@@ -26,8 +26,8 @@ def ship_with_tasks(module_name: str) -> None:
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Share a list of work out over as many tasks as a full shuffle has. By its bytes it would fit one."""
-    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+    """Share a list of work out over many tasks. By its bytes it would fit a single one."""
+    return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
 def for_each_row(
