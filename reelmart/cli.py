@@ -12,6 +12,18 @@ from reelmart.session import get_session
 
 PARSERS = {str: str, int: int, float: float, date: date.fromisoformat}
 
+# What the options mean that several jobs have.
+OPTION_HELP = {
+    "raw_dir": "the raw zone",
+    "gold_dir": "the folder of the gold tables",
+    "out_dir": "the folder in which the job's tables are written",
+    "table_dir": "the folder of the streaming table and its checkpoint",
+    "api_url": "the base URL of the live API",
+    "run_day": "the last day to fetch; today for the live API",
+    "lookback_days": "how many days up to the watermark are taken again",
+    "cutoff": "the first day that the first load, or the training, doesn't see",
+}
+
 
 class Console(logging.StreamHandler):
     """Prints what the library logs, and remembers whether any of it was an error."""
@@ -29,13 +41,13 @@ class Console(logging.StreamHandler):
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one job. The exit status is 1 if an account or a table failed, so that a scheduler tries again."""
     options = vars(build_parser().parse_args(arguments))
-    job, master, output = (options.pop(name) for name in ("job", "master", "output"))
+    job, master, conf, output = (options.pop(name) for name in ("job", "master", "conf", "output"))
 
     logger, console = logging.getLogger("reelmart"), Console()
     logger.setLevel(logging.INFO)
     logger.addHandler(console)
     try:
-        result = job(get_session(master), **options)
+        result = job(get_session(master, dict(conf)), **options)
     finally:
         logger.removeHandler(console)
 
@@ -57,6 +69,7 @@ def build_parser() -> argparse.ArgumentParser:
         _add_job_options(command, job)
         command.add_argument("--output", help="write the result as Parquet to this new folder instead of showing it")
         command.add_argument("--master", help="where Spark runs, if spark-submit doesn't say")
+        command.add_argument("--conf", type=_setting, action="append", default=[], help="a Spark setting, KEY=VALUE")
     return parser
 
 
@@ -66,10 +79,16 @@ def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
         kind, *_ = get_args(parameter.annotation) or [parameter.annotation]
         required = parameter.default is parameter.empty
         default = None if required else parameter.default
+        meaning = OPTION_HELP.get(parameter.name, parameter.name.replace("_", " "))
         command.add_argument(
             f"--{parameter.name.replace('_', '-')}",
             type=PARSERS[kind],
             required=required,
             default=default,
-            help=None if default is None else f"default: {default}",
+            help=meaning if default is None else f"{meaning} (default: {default})",
         )
+
+
+def _setting(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value

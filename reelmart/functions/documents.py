@@ -28,6 +28,7 @@ STRICT_JSON = {
 
 
 def is_object(text: Column | str) -> Column:
+    """Whether a document begins like a lone object."""
     return as_column(text).rlike(r"^\s*\{")
 
 

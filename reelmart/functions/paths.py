@@ -10,6 +10,7 @@ ESCAPES = (("%", "%25"), ("/", "%2F"), ("\0", "%00"))
 
 
 def video_folder(dataset: Column, media_id: Column | str = "media_id") -> Column:
+    """The folder that holds all days of a video in a dataset."""
     name = as_column(media_id)
     for character, escape in ESCAPES:
         name = F.replace(name, F.lit(character), F.lit(escape))

@@ -65,6 +65,7 @@ def minute_start(moment: Column | str) -> Column:
 
 
 def utc_day(moment: Column | str) -> Column:
+    """The date of an instant in UTC. `to_date` would use the session's time zone."""
     return F.date_from_unix_date(time_slot(moment, timedelta(days=1)).cast("int"))
 
 

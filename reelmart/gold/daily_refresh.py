@@ -1,6 +1,6 @@
 """Keeping the daily fact current from batches of newly fetched stats and plays."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.operators.lookup import lookup
@@ -11,6 +11,9 @@ from reelmart.storage.folders import cached
 
 VIDEO_DAY = ["media_id", "date"]
 
+# The start of the year 1, in microseconds since the epoch.
+BEFORE_ANY_FETCH = -62_135_596_800_000_000
+
 
 class IncrementalDailyFact:
     """The daily fact by stats file, in which a batch recomputes only the video days it touches.
@@ -52,14 +55,14 @@ class IncrementalDailyFact:
         The span of fetch times is noted in `loads` first, so a refresh that was stopped is finished
         with exactly the same rows, and none is ever counted twice.
         """
-        fetched = F.unix_micros("fetched_at")
-        newest = stats.select(fetched).union(plays.select(fetched)).groupBy().max().first()[0]
-        batch = self.loads.next_number()
-        applied = self.loads.read(batch - 1)["through"] if batch else None
-        if not batch or (newest is not None and (applied is None or newest > applied)):
-            self.loads.write(batch, {"after": applied, "through": newest})
+        fetches = stats.select("fetched_at").union(plays.select("fetched_at"))
+        newest = fetches.selectExpr(f"coalesce(unix_micros(max(fetched_at)), {BEFORE_ANY_FETCH})").first()[0]
+        latest = self.loads.next_number() - 1
+        if latest < 0 or newest > self._end_of_load(latest):
+            self.loads.write(latest + 1, newest)
         for batch in sorted(set(self.loads.numbers()) - set(self.fact.log.numbers())):
-            in_load = _fetched_within(**self.loads.read(batch))
+            after, through = (f"timestamp_micros({self._end_of_load(load)})" for load in (batch - 1, batch))
+            in_load = f"fetched_at > {after} AND fetched_at <= {through}"
             self.apply(batch, stats.where(in_load), plays.where(in_load))
 
     def apply(self, batch: int, stats: DataFrame, plays: DataFrame) -> None:
@@ -84,10 +87,8 @@ class IncrementalDailyFact:
             }
             self.fact.replace(batch, rows.withColumns(remeasured), days)
 
-
-def _fetched_within(after: int | None, through: int | None) -> Column:
-    start, end = (F.timestamp_micros(F.lit(bound).cast("bigint")) for bound in (after, through))
-    return (F.isnull(start) | (F.col("fetched_at") > start)) & (F.col("fetched_at") <= end)
+    def _end_of_load(self, batch: int) -> int:
+        return self.loads.read(batch) if batch >= 0 else BEFORE_ANY_FETCH
 
 
 def _latest_fetches(stored: DataFrame, stats: DataFrame, batch: int) -> DataFrame:

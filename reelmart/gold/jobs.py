@@ -138,8 +138,10 @@ def daily_fact_incremental_refresh(
 ) -> DataFrame:
     """Refresh the daily fact from newly fetched rows, and show what changed since its first load."""
     daily = IncrementalDailyFact(spark, table_folder(spark, gold_dir, "incremental_daily"))
-    for tables in (Tables(spark, data_dir, before=cutoff), Tables(spark, data_dir)):
-        daily.refresh(tables.stats, tables.plays)
+    early, whole = Tables(spark, data_dir, before=cutoff), Tables(spark, data_dir)
+    if not daily.loads.numbers():
+        daily.refresh(early.stats, early.plays)
+    daily.refresh(whole.stats, whole.plays)
     return daily.read_changes(1)
 
 

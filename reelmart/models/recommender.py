@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.times import instant
@@ -40,7 +40,7 @@ def recommend(plays: DataFrame, cutoff: date, size: int = 5) -> DataFrame:
         .union(offers.selectExpr("visitor_key", "media_id", f"{POPULARITY_WEIGHT}D * seen * share"))
         .union(views.selectExpr("visitor_key", "media_id", "NULL"))
         .groupBy(F.col("visitor_key").alias("visitor_id"), "media_id")
-        .agg(F.sum("score").alias("score"), F.bool_or(F.isnull("score")).alias("is_seen"))
+        .agg(_steady_sum("score").alias("score"), F.bool_or(F.isnull("score")).alias("is_seen"))
         .where("NOT is_seen")
     )
     best = top_per_group(scored, ["visitor_id"], [F.desc("score"), "media_id"], size)
@@ -61,8 +61,8 @@ def _views(plays: DataFrame, cutoff: date) -> DataFrame:
 
 def _chart(views: DataFrame) -> DataFrame:
     """All videos with their `share` of recent views, their `trend` and a `place` from 0 by share."""
-    all_fresh, all_views = views.selectExpr("sum(freshness)", "count(*)").first()
-    share = F.sum("freshness") / F.lit(all_fresh)
+    all_fresh, all_views = views.agg(_steady_sum("freshness"), F.count("*")).first()
+    share = _steady_sum("freshness") / F.lit(all_fresh)
     trend = share * all_views / F.count("*")
     videos = views.groupBy("media_id").agg(share.alias("share"), trend.alias("trend"), F.lit(0).alias("chart"))
     ranked = Ordered.by(stash(videos), ["chart"], ["share", "media_id"]).backwards()
@@ -96,3 +96,8 @@ def _chart_places(breadths: DataFrame, size: int) -> DataFrame:
     return runs.repartition("visitor_key", "run").selectExpr(
         "visitor_key", "seen", f"explode(sequence(run, least(run + {OFFER_RUN - 1}, {last_place}))) AS place"
     )
+
+
+def _steady_sum(column: str) -> Column:
+    """A sum without its last digits, which depend on the order of adding and would decide ties."""
+    return F.sum(column).cast("float").cast("double")

@@ -33,6 +33,7 @@ def document_pattern(dataset: str) -> str:
 
 
 def subfolders(tree: FileTree, folder: str) -> list[tuple]:
+    """The path of each folder directly inside another."""
     return [(path,) for path, entry in tree.entries(folder) if not entry.is_file]
 
 
@@ -62,10 +63,12 @@ def supersede_others(tree: FileTree, folder: str, written: list[str]) -> list[tu
 
 
 def read_file(tree: FileTree, path: str, *details) -> list[tuple]:
+    """The given row with the file's content added."""
     return [(path, *details, tree.read(path))]
 
 
 def write_file(tree: FileTree, path: str, content: str, *details) -> list[tuple]:
+    """Write a file, and pass the given row on without the content."""
     tree.write(path, content)
     return [(path, *details)]
 

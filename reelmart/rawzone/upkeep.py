@@ -69,6 +69,7 @@ def read_stats_slice(zone: RawZone, videos: DataFrame, start: date, end: date) -
 
 
 def event_file_writes(file_writes: DataFrame) -> DataFrame:
+    """The writes to event documents, without leftovers such as `.tmp` files."""
     return file_writes.where(F.col("file_path").rlike(document_pattern(EVENTS)))
 
 

@@ -25,6 +25,7 @@ WRITE_ORDER = ("landing", "written_at")
 
 
 def dataset_of(path: str) -> Column:
+    """The top-level folder of the paths in a column."""
     return F.substring_index(path, "/", 1)
 
 

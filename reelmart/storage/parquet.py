@@ -17,6 +17,7 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def date_partition(day: date | None) -> str:
+    """The name of the folder in which Spark puts a date's rows."""
     return f"date={day.isoformat() if day else NULL_PARTITION}"
 
 

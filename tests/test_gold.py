@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from reelmart.definitions import definition_of
 from reelmart.gold import jobs
 from reelmart.gold.daily_refresh import IncrementalDailyFact
 from reelmart.gold.merges import MergedEvents, UpsertedVisitors
@@ -13,7 +14,8 @@ from reelmart.gold.serving import ServingDatabase
 from reelmart.gold.store import GoldStore
 from reelmart.plans.staging import current_videos
 from reelmart.plans.star import DAILY_FACT, DIM_MEDIA, DIM_VISITOR, EVENT_FACT, STAR_TABLES, Feed, StarTable
-from tests.comparing import assert_same_rows, rows_of
+from reelmart.storage.commits import CommitLog
+from tests.comparing import assert_same_rows, rows_of, run_sql
 from tests.made_up import at, metadata, play, sound_fetches, stats, tracked, watermarks
 
 APRIL_1, APRIL_2 = date(2026, 4, 1), date(2026, 4, 2)
@@ -138,6 +140,22 @@ def test_a_stopped_refresh_is_finished_without_doubles_and_rewrites_only_touched
     assert daily.fact.live_folders() == ["batch=0/date=2026-04-02", "batch=2/date=2026-04-01"]
 
 
+@pytest.mark.parametrize("job", [jobs.daily_fact_incremental_refresh, jobs.fact_events_merge, jobs.dim_visitor_upsert])
+def test_an_incremental_job_that_is_stopped_and_then_run_twice_gives_the_same_table(spark, odd_dir, tmp_path, job):
+    commit = CommitLog.write
+
+    def stop_in_the_increment(log, number, note):
+        if number == 1 and log.folder.endswith("_commits"):
+            raise OSError("made-up stop")
+        commit(log, number, note)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="made-up stop"):
+        patch.setattr(CommitLog, "write", stop_in_the_increment)
+        job(spark, odd_dir, str(tmp_path))
+    for _ in range(2):
+        assert_same_rows(job(spark, odd_dir, str(tmp_path)), run_sql(odd_dir, definition_of(job)))
+
+
 def test_views_give_the_channel_summary_and_previews_show_their_rows(spark, odd_dir, tmp_path):
     for _ in range(2):
         assert jobs.serving_views(spark, odd_dir, str(tmp_path), "odd_gold").count() == 4
