@@ -71,20 +71,19 @@ def _signals(plays: DataFrame) -> DataFrame:
         .selectExpr(f"{roles} AS (subject_type, subject_id, partner)", "media_id", "minute", "is_unwatched")
         .where("subject_id != ''")
     )
-    pace = (
-        acts.where("minute IS NOT NULL")
-        .groupBy(*SUBJECT, "minute")
-        .count()
+    facets = ["minute", "media_id", "partner"]
+    # Every play is counted once under each facet, and the other two facets are null in that row.
+    return (
+        acts.groupingSets([[*SUBJECT, facet] for facet in facets], *SUBJECT, *facets)
+        .agg(F.count("*").alias("plays"), F.count_if("is_unwatched").alias("unwatched"))
         .groupBy(*SUBJECT)
         .agg(
-            F.max("count").alias("peak_minute_plays"),
+            F.expr(f"sum(plays) DIV {len(facets)} AS plays"),
+            F.expr(f"sum(unwatched) DIV {len(facets)} AS unwatched_plays"),
+            F.expr("max(plays) FILTER (WHERE minute IS NOT NULL) AS peak_minute_plays"),
             F.expr("bigint(bit_count(bit_or(shiftleft(1, int(pmod(minute DIV 60, 24)))))) AS hours_of_day"),
+            F.count("media_id").alias("videos"),
+            F.count("partner").alias("partners"),
         )
+        .fillna(0)
     )
-    volume = acts.groupBy(*SUBJECT).agg(
-        F.count("*").alias("plays"),
-        F.count_if("is_unwatched").alias("unwatched_plays"),
-        F.count_distinct("media_id").alias("videos"),
-        F.count_distinct("partner").alias("partners"),
-    )
-    return volume.join(pace, SUBJECT, "left").fillna(0)

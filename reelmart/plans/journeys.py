@@ -23,9 +23,9 @@ def timed_plays(plays: DataFrame, *columns: Column | str) -> DataFrame:
     return latest.where("visitor_key IS NOT NULL AND played_at IS NOT NULL")
 
 
-def pause_micros() -> Column:
-    """The time since the `previous` play; null for a visitor's first."""
-    return F.unix_micros("played_at") - F.unix_micros("previous.played_at")
+def micros_since(earlier: str) -> Column:
+    """The time from the instant in the column `earlier` to `played_at`."""
+    return F.unix_micros("played_at") - F.unix_micros(earlier)
 
 
 def video_moves(plays: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
@@ -39,7 +39,7 @@ def video_moves(plays: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
             "visitor_key",
             F.col("previous.media_id").alias("from_media_id"),
             F.col("media_id").alias("to_media_id"),
-            pause_micros().alias("gap_micros"),
+            micros_since("previous.played_at").alias("gap_micros"),
         )
         .where(f"from_media_id != to_media_id AND gap_micros <= {micros(gap)}")
     )

@@ -10,7 +10,7 @@ from reelmart.operators.ordered import Ordered
 from reelmart.plans.journeys import (
     PLAY_ORDER,
     SESSION_GAP,
-    pause_micros,
+    micros_since,
     timed_plays,
     until_first_completion,
     video_moves,
@@ -22,11 +22,11 @@ from reelmart.storage.folders import stash
 def sessions(plays: DataFrame) -> DataFrame:
     """Each visitor's plays grouped into sessions, which a pause of over 30 minutes ends."""
     timed = timed_plays(plays, "media_id", valid_percent().alias("percent"))
-    opens = F.when(pause_micros() <= micros(SESSION_GAP), 0).otherwise(1)
+    opens = F.when(micros_since("last_played_at") <= micros(SESSION_GAP), 0).otherwise(1)
     number = (F.coalesce("opened_before", F.lit(0)) + opens).cast("int")
     return (
         Ordered.by(timed, ["visitor_key"], PLAY_ORDER, source=plays)
-        .with_previous()
+        .with_preceding("last_played_at", F.max, F.col("played_at"))
         .with_preceding("opened_before", F.sum, opens)
         .rows()
         .groupBy(F.col("visitor_key").alias("visitor_id"), number.alias("session_number"))
