@@ -38,9 +38,9 @@ class Console(logging.StreamHandler):
         super().emit(record)
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, jobs: dict[str, Job] | None = None) -> int:
     """Run one job. The exit status is 1 if an account or a table failed, so that a scheduler tries again."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     job, master, conf, output = (options.pop(name) for name in ("job", "master", "conf", "output"))
 
     logger, console = logging.getLogger("reelmart"), Console()
@@ -58,10 +58,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return int(console.saw_error)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: dict[str, Job] | None = None) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="reelmart", description="Video engagement analytics on Spark.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.partition("\n")[0], description=description)
         command.set_defaults(job=job)

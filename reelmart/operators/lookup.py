@@ -1,50 +1,68 @@
 """Joining a skewed table to a dimension of any size."""
 
+import math
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, StringType
 
-from reelmart.operators.skew import hot_key_test
+from reelmart.operators.skew import hot_key_weights, key_is_among
 from reelmart.settings import BROADCAST_BYTES, shuffle_partitions
 
+# What a hash table spends on each row and on each of its values, besides their variable parts.
+ROW_BYTES = 48
+VALUE_BYTES = 8
+
 
 def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """A left, inner, semi or anti join in which no key's facts meet in a single task.
 
     A dimension that is found to be small is broadcast, and the facts stay where they lie. With a
     larger one both sides are shuffled, and the hot keys salted. The key columns must have the same
-    types on both sides. Either side may be read twice, so stash one that is costly to compute.
+    types on both sides. Either side may be read again, so stash one that is costly to compute.
     """
     keys = list(keys)
-    if _spark_would_broadcast(dimension):
+    estimate = dimension._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if estimate <= facts.sparkSession._jconf.autoBroadcastJoinThreshold():
         return facts.join(dimension, keys, how)
-    if _measured_bytes(dimension) <= BROADCAST_BYTES.get(facts.sparkSession):
+    if _fits(dimension, BROADCAST_BYTES.get(facts.sparkSession), estimate):
         return facts.join(F.broadcast(dimension), keys, how)
-    is_hot = hot_key_test(facts, keys)
-    if is_hot is None:
+    weights = hot_key_weights(facts, keys)
+    if not weights:
         return facts.join(dimension, keys, how)
-    return _salted_join(facts, dimension, keys, how, is_hot)
+    salts = _salt_count(keys, weights, shuffle_partitions(facts.sparkSession))
+    return _salted_join(facts, dimension, keys, how, salts)
 
 
-def _spark_would_broadcast(rows: DataFrame) -> bool:
-    """Whether the sizes of the files behind `rows` settle the matter, which saves measuring them."""
-    threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+def _fits(rows: DataFrame, limit: int, estimate: int) -> bool:
+    """Whether the rows take at most `limit` bytes. Those that seem large are counted before any value is read."""
+    fixed = ROW_BYTES + VALUE_BYTES * len(rows.columns)
+    lengths = [
+        F.octet_length(rows[at] if isinstance(field.dataType, AtomicType) else F.to_json(rows[at]))
+        for at, field in enumerate(rows.schema)
+        if isinstance(field.dataType, (StringType, BinaryType)) or not isinstance(field.dataType, AtomicType)
+    ]
+    if lengths and estimate > limit and rows.count() * fixed > limit:
+        return False
+    row_bytes = sum((F.coalesce(length, F.lit(0)) for length in lengths), F.lit(fixed).cast("long"))
+    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
 
 
-def _measured_bytes(rows: DataFrame) -> int:
-    return rows.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0] or 0
+def _salt_count(keys: list[str], weights: dict[int, float], most: int) -> Column:
+    """Over how many tasks a row's key is dealt out: its weight, rounded up to a power of two."""
+    by_count = defaultdict(list)
+    for key_hash, weight in weights.items():
+        by_count[min(2 ** math.ceil(math.log2(weight)), most)].append(key_hash)
+    return F.coalesce(*[F.when(key_is_among(keys, hashes), count) for count, hashes in by_count.items()], F.lit(1))
 
 
-def _salted_join(facts: DataFrame, dimension: DataFrame, keys: list[str], how: str, is_hot: Column) -> DataFrame:
-    """Deal a hot key's facts out over all tasks, and give each task a copy of its dimension rows.
+def _salted_join(facts: DataFrame, dimension: DataFrame, keys: list[str], how: str, salts: Column) -> DataFrame:
+    """Deal a hot key's facts out over several tasks, and give each a copy of its dimension rows.
 
     The salt is the partition that a fact comes from. Unlike a hash of the row it separates exact
     copies, and unlike a random number it is the same when a lost task is repeated.
     """
-    salts = shuffle_partitions(facts.sparkSession)
-    salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    copies = dimension.withColumn("_salt", every_salt)
-    return facts.withColumn("_salt", salt).join(copies, [*keys, "_salt"], how).drop("_salt")
+    copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return facts.withColumn("_salt", F.spark_partition_id() % salts).join(copies, [*keys, "_salt"], how).drop("_salt")

@@ -1,27 +1,39 @@
 """Finding the keys that have too many rows for one task."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.settings import HOT_KEY_ROWS, HOT_KEYS
+from reelmart.settings import HOT_KEYS, hot_key_rows
 
 # How often a key that is just hot is expected to be drawn.
 DRAWS_AT_LIMIT = 20
 
 
-def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition that holds for the hot keys of `rows`, null being a key; None if there are none.
+def hot_key_weights(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
+    """The hashes of the hot keys of `rows`, null being a key, each with the tasks that its rows would fill.
 
     The keys are counted in a thin draw, as Spark does to choose range partitions. The answer only
     decides how a key's rows are processed, so a wrong guess can cost time but never a row.
     """
     spark = rows.sparkSession
-    limit = HOT_KEY_ROWS.get(spark)
+    limit = hot_key_rows(spark)
     share = min(DRAWS_AT_LIMIT / limit, 1.0)
-    key_hash = f"xxhash64({', '.join(keys)})"
-    drawn = rows.selectExpr(f"{key_hash} AS key").sample(share, seed=0).groupBy("key").count()
+    drawn = rows.selectExpr(f"{_key_hash(keys)} AS key").sample(share, seed=0).groupBy("key").count()
     hottest = drawn.where(F.col("count") > limit * share).orderBy(F.desc("count")).take(HOT_KEYS.get(spark))
-    hashes = ", ".join(f"{row.key}L" for row in hottest)
-    return F.expr(f"{key_hash} IN ({hashes})") if hashes else None
+    return {key: draws / (limit * share) for key, draws in hottest}
+
+
+def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """A condition that holds for the hot keys of `rows`; None if there are none."""
+    hashes = hot_key_weights(rows, keys)
+    return key_is_among(keys, hashes) if hashes else None
+
+
+def key_is_among(keys: Sequence[str], hashes: Iterable[int]) -> Column:
+    return F.expr(f"{_key_hash(keys)} IN ({', '.join(f'{value}L' for value in hashes)})")
+
+
+def _key_hash(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(keys)})"

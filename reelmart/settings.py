@@ -19,7 +19,9 @@ class Setting(NamedTuple):
 BROADCAST_BYTES = Setting("spark.reelmart.broadcastBytes", 64 * 1024 * 1024)
 
 # A key with about this many rows is hot: joins and running values spread it over several tasks.
-HOT_KEY_ROWS = Setting("spark.reelmart.hotKeyRows", 20_000)
+# With 0 it is as many rows of a usual width as fill one of Spark's advisory partitions.
+HOT_KEY_ROWS = Setting("spark.reelmart.hotKeyRows", 0)
+USUAL_ROW_BYTES = 256
 
 # That is done for this many of the hottest keys, so any other holds under one such part of all rows.
 HOT_KEYS = Setting("spark.reelmart.hotKeys", 10_000)
@@ -44,6 +46,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def hot_key_rows(spark: SparkSession) -> int:
+    partition = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    partition_bytes = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes(partition)
+    return HOT_KEY_ROWS.get(spark) or max(partition_bytes // USUAL_ROW_BYTES, 1)
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks keep every core busy. A cluster may grow beyond the cores that it has now."""
     context = spark.sparkContext

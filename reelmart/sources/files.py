@@ -9,9 +9,11 @@ DataFrame, so listing, pruning and writing all scale with the cluster.
 import posixpath
 import time
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from urllib.parse import quote
 
+import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
@@ -60,25 +62,33 @@ class FileTree:
 
     def write(self, path: str, text: str) -> None:
         """Create or replace a file, trying again when the store fails."""
-        target = self._locate(path)
         for wait in self.waits[:-1]:
             try:
-                return self._put(target, text)
+                return self._put(path, text)
             except OSError:
                 time.sleep(wait)
-        return self._put(target, text)
+        return self._put(path, text)
 
-    def _put(self, target: str, text: str) -> None:
-        """An object store shows an upload only once it is whole; a file system needs a rename."""
-        draft = target
+    def open(self, path: str) -> pa.NativeFile:
+        """A file from which any range of bytes can be read."""
+        return self.store.open_input_file(self._locate(path))
+
+    @contextmanager
+    def create(self, path: str) -> Iterator[pa.NativeFile]:
+        """A stream to a file that shows only once it is whole. Uploads do that; a file system needs a rename."""
+        draft = target = self._locate(path)
         if self.can_rename:
             self.store.create_dir(posixpath.dirname(target))
             draft = f"{posixpath.dirname(target)}/.{uuid.uuid4().hex}.tmp"
         with self.store.open_output_stream(draft, compression=None) as stream:
-            stream.write(text.encode())
+            yield stream
         if self.can_rename:
             self.store.move(draft, target)
 
+    def _put(self, path: str, text: str) -> None:
+        with self.create(path) as stream:
+            stream.write(text.encode())
+
     def _locate(self, path: str) -> str:
         if {"", ".", ".."} & set(path.split("/")):
             raise ValueError(f"not a plain path inside {self.root}: {path!r}")

@@ -1,7 +1,7 @@
 """Blocking I/O for each row of a DataFrame, done inside Spark's tasks."""
 
 import sys
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
@@ -31,7 +31,7 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def for_each_row(
-    rows: DataFrame, action: Callable[..., list[tuple]], schema: StructType, threads: int = 1
+    rows: DataFrame, action: Callable[..., Iterable[tuple]], schema: StructType, threads: int = 1
 ) -> DataFrame:
     """Call `action(*row)` for every row, `threads` at a time, and return the rows it gives.
 
@@ -52,7 +52,7 @@ def for_each_row(
         held, characters = [], 0
         for row in results(batches):
             held.append(row)
-            characters += sum(len(value) for value in row if isinstance(value, str))
+            characters += sum(len(value) for value in row if isinstance(value, (str, bytes)))
             if len(held) >= BATCH_ROWS or characters >= BATCH_CHARACTERS:
                 yield pa.record_batch(list(zip(*held)), schema=arrow_schema)
                 held, characters = [], 0

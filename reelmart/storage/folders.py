@@ -1,12 +1,15 @@
 """Working folders on the cluster's shared storage, and small control files."""
 
-import tempfile
+import os
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Names the working folder of a one-machine session that has no `spark.checkpoint.dir`.
+WORK_DIR_VARIABLE = "REELMART_WORK_DIR"
+
 
 class StoragePath:
     """A path on any file system that the session's Hadoop configuration can reach."""
@@ -60,15 +63,14 @@ class StoragePath:
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The folder named by `spark.checkpoint.dir`. Only a one-machine session may leave it unset."""
+    """The folder named by `spark.checkpoint.dir`. Only on one machine may the environment name it instead."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    if not context.master.startswith("local"):
+    if not root and context.master.partition("[")[0] == "local":
+        root = os.environ.get(WORK_DIR_VARIABLE)
+    if not root:
         raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="reelmart-"))
-    return context.getCheckpointDir()
+    return root.rstrip("/")
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
