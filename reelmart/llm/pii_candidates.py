@@ -15,7 +15,7 @@ BASE_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*BASE_KINDS, "ssn", "iban", "birthdate", "secret")
 
 # Every base span and every candidate needs a match of this in its text, so other texts are skipped at once.
-TRIGGER = r"[0-9@=:]|[ (\[]dot[ )\]]|[A-Z]{20}"
+TRIGGER = r"[0-9@=:]|[ (\[]dot[ )\]]|[(\[]at[)\]]| at [^\s.]+\.\S|[A-Z]{20}"
 
 EMAIL = re.compile(r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 EMAIL_AT_WORD_START = re.compile(rf"(?<![A-Za-z0-9._%+-]){EMAIL.pattern}")
