@@ -27,6 +27,9 @@ COPIES_AT_ONCE = 1_000
 # Bucket sizes are summed within runs of this many buckets, and then across the runs.
 BUCKETS_AT_ONCE = 4_096
 
+# What tells records apart: the seeded hash of their values, and their number among those with that hash.
+TICKET = ["hash", "copy"]
+
 
 def write_shards(rows: DataFrame, path: str, shards: int, seed: int = 0, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
     """Write the rows in random order to the new folder `path`, as Parquet by `shard`, and return them as stored.
@@ -47,9 +50,9 @@ def write_shards(rows: DataFrame, path: str, shards: int, seed: int = 0, bucket_
     buckets = max(math.ceil((size + count * RECORD_BYTES) / bucket_bytes), shards)
 
     # Both sides are dealt by the hash that defines a bucket, so each task joins and writes one bucket.
-    places = _places(census, buckets, seed).repartition(buckets, "ticket")
-    records = _with_tickets(hashed, census, carried.aliases).repartition(buckets, "ticket")
-    placed = records.join(places.hint("shuffle_hash"), "ticket")
+    places = _places(census, buckets, seed).repartition(buckets, *TICKET)
+    records = _with_tickets(hashed, census, carried.aliases).repartition(buckets, *TICKET)
+    placed = records.join(places.hint("shuffle_hash"), TICKET)
     placed = placed.withColumn("shard", F.expr(f"int(place * {shards} DIV {max(count, 1)})"))
     placed = placed.withColumn("slot", F.expr(f"place - (shard * {count}L + {shards - 1}) DIV {shards}"))
     ordered = carried.restore(placed, "shard", "slot").sortWithinPartitions("shard", "slot")
@@ -101,32 +104,32 @@ def fisher_yates(items: Column, seed: Column) -> Column:
 
 
 def _with_tickets(hashed: DataFrame, census: DataFrame, columns: list[str]) -> DataFrame:
-    """Give each record a `ticket` of its own: its hash, and its number among those with that hash.
+    """Give each record a ticket of its own.
 
     Copies are counted and made anew rather than numbered, so they never meet in one task.
     """
     repeated = census.where("copies > 1").select("hash")
     if repeated.isEmpty():
-        return hashed.select(*columns, _ticket(F.lit(0)))
+        return hashed.select(*columns, *_ticket(F.lit(0)))
     counted = lookup(hashed, repeated, ["hash"], "semi").groupBy("hash", *columns).agg(F.count("*").alias("copies"))
     rivals = Window.partitionBy("hash").orderBy(F.to_json(F.struct(*columns)))
     copies = _each_copy(counted.withColumn("first", F.sum("copies").over(rivals) - F.col("copies")))
-    single = lookup(hashed, repeated, ["hash"], "anti").select(*columns, _ticket(F.lit(0)))
-    return single.union(copies.select(*columns, _ticket(F.col("first") + F.col("copy"))))
+    single = lookup(hashed, repeated, ["hash"], "anti").select(*columns, *_ticket(F.lit(0)))
+    return single.union(copies.select(*columns, *_ticket(F.col("first") + F.col("copy"))))
 
 
 def _places(census: DataFrame, buckets: int, seed: int) -> DataFrame:
-    """Each `ticket` with its `place` in the order of all records. Tickets stand in for records while swapping."""
-    single = census.where("copies = 1").select(_ticket(F.lit(0)))
-    tickets = single.union(_each_copy(census.where("copies > 1")).select(_ticket(F.col("copy"))))
-    bucket = F.pmod(F.hash("ticket"), F.lit(buckets)).alias("bucket")
-    filled = tickets.groupBy(bucket).agg(F.sort_array(F.collect_list("ticket")).alias("tickets"))
+    """Each ticket with its `place` in the order of all records. Tickets stand in for records while swapping."""
+    single = census.where("copies = 1").select(*_ticket(F.lit(0)))
+    tickets = single.union(_each_copy(census.where("copies > 1")).select(*TICKET))
+    bucket = F.pmod(F.hash(*TICKET), F.lit(buckets)).alias("bucket")
+    filled = tickets.groupBy(bucket).agg(F.sort_array(F.collect_list(F.struct(*TICKET))).alias("tickets"))
     in_order = fisher_yates(F.col("tickets"), F.xxhash64(F.lit(seed), "bucket")).alias("tickets")
     shuffled = stash(filled.select("bucket", F.size("tickets").alias("size"), in_order))
     return (
         shuffled.join(_bucket_starts(shuffled.select("bucket", "size")), "bucket")
         .select("start", F.posexplode("tickets").alias("position", "ticket"))
-        .select("ticket", (F.col("start") + F.col("position")).alias("place"))
+        .select("ticket.*", (F.col("start") + F.col("position")).alias("place"))
     )
 
 
@@ -145,8 +148,8 @@ def _each_copy(counted: DataFrame) -> DataFrame:
     return spread(runs, "hash", "run").withColumn("copy", F.explode(numbers))
 
 
-def _ticket(copy: Column) -> Column:
-    return F.struct("hash", copy.cast("long").alias("copy")).alias("ticket")
+def _ticket(copy: Column) -> list[Column]:
+    return [F.col("hash"), copy.cast("long").alias("copy")]
 
 
 def _at(array: Column, index: Column) -> Column:

@@ -58,6 +58,7 @@ def test_the_job_lists_what_the_files_hold_in_order(spark, small_dir, tmp_path):
     for shard in Path(tmp_path, "shards").glob("shard=*"):
         slots = [slot for file in sorted(shard.glob("*.parquet")) for slot in pq.read_table(file)["slot"].to_pylist()]
         assert slots == list(range(len(slots)))
+    assert len(list(tmp_path.rglob("*.parquet"))) < 2 * 40
     assert set(jobs.shuffled_shards(spark, small_dir, seed=1).collect()) != set(rows)
 
 
