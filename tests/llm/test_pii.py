@@ -63,8 +63,12 @@ def test_the_job_has_the_base_spans_adds_secrets_and_leaves_clean_documents_alon
         assert row.base_sha256 == sha256(",".join(base).encode()).hexdigest()
         assert list(row[1:5]) == [sum(span.startswith(kind) for span in base) for kind in PLAIN_RULES]
         spans = list(filter(None, row.spans.split(",")))
-        assert [span for span in spans if not span.startswith("secret")] == base
-        assert len(spans) - len(base) == len(re.findall("AKIA|password=|token = ", text))
+        assert [span for span in spans if span in base] == base
+        added = [text[slice(*map(int, span.split(":")[1:]))] for span in spans if span not in base]
+        # The base pattern misses a card that directly follows another number.
+        cards = [one[0] for one in re.finditer(r"\b\d{16}\b", text) if f"card:{one.start()}:{one.end()}" not in base]
+        secrets = re.findall(r'AKIA\w+|(?<=password=)\w+|(?<=token = ")\w+', text)
+        assert added == [*filter(luhn, cards), *secrets]
 
 
 def test_held_out_examples_are_found_precisely(model):
