@@ -1,14 +1,12 @@
 """For each video, the others that most of its visitors also watched. Exact, for every visitor.
 
-Pairing up each visitor's videos is cheap for people, but a monitor that plays the whole catalogue
-would make it quadratic. So each video sets its widest visitors aside, as a short sorted list:
-
-* Views that weren't set aside are paired with their visitor's other views and counted.
-* What two videos have both set aside is the intersection of their lists.
-* A good partner may share nothing else with a video. If their narrowest common visitor is the
-  k-th on the video's list, the partner is among the best matches for the list's first k entries.
-  Videos whose lists begin alike share that search, so a monitor's videos are scanned once for all
-  of them, not once for each.
+Pairing up each visitor's videos is cheap for people, but monitors that play the whole catalogue
+would make it quadratic. So each video lists its wide visitors, widest first, and sets aside its
+`beginning`: the longest start of that list that enough other videos share to fill its ranking.
+
+* The video's other visitors are paired with all their views, and counted.
+* A partner that shares none of those shares the beginning at most, and enough videos share all of
+  it. So only the smallest ids among them can rank, and one search serves the whole class.
 """
 
 from pyspark.sql import DataFrame
@@ -20,62 +18,53 @@ from reelmart.plans.audiences import Audiences
 from reelmart.storage.folders import stash
 
 PAIR = ["media_id", "other_media_id"]
+MATCH = ["beginning", "other_media_id"]
 
 
-def co_viewed(plays: DataFrame, size: int = 5, list_length: int = 64) -> DataFrame:
+def co_viewed(plays: DataFrame, size: int = 5) -> DataFrame:
     """Each video's top `size` partners by shared visitors, with the Jaccard similarity."""
     audiences = Audiences.of(plays)
-    videos = stash(_with_lists(audiences, list_length))
-    others = videos.toDF("other_media_id", "other_audience", "other_aside")
-
-    candidates = _paired_views(audiences.views, videos).union(_list_matches(videos, others, size))
-    pairs = stash(candidates.where("media_id != other_media_id").groupBy(*PAIR).agg(F.sum("paired").alias("paired")))
-    scored = lookup(lookup(pairs, videos, ["media_id"]), others, ["other_media_id"]).selectExpr(
-        *PAIR,
-        "paired + size(array_intersect(aside, other_aside)) AS shared_visitors",
-        "shared_visitors / (audience + other_audience - shared_visitors) AS jaccard",
-    )
-    return _best(scored, "media_id", size).select("media_id", "rank", "other_media_id", "shared_visitors", "jaccard")
-
-
-def _with_lists(audiences: Audiences, length: int) -> DataFrame:
-    """Each video with its `audience` and the visitors that it sets `aside`, widest first."""
-    wide = audiences.views.where("breadth IS NOT NULL")
-    lists = (
-        top_per_group(wide, ["media_id"], [F.desc("breadth"), "visitor_key"], length)
-        .groupBy("media_id")
-        .agg(F.expr("sort_array(collect_list((rank, visitor_key))).visitor_key AS aside"))
-    )
-    return audiences.videos.join(lists, "media_id", "left").selectExpr(
-        "media_id", "audience", "coalesce(aside, array()) AS aside"
-    )
-
-
-def _paired_views(views: DataFrame, videos: DataFrame) -> DataFrame:
-    """One row per ordered pair of videos and common visitor whom not both have set aside."""
-    aside = videos.selectExpr("media_id", "explode(aside) AS visitor_key", "true AS is_aside")
-    wide = views.where("breadth IS NOT NULL").join(aside, ["media_id", "visitor_key"], "left")
-    marked = stash(views.where("breadth IS NULL").unionByName(wide, allowMissingColumns=True))
-    kept = marked.where("is_aside IS NULL").selectExpr("visitor_key", "media_id AS own")
-    # A view that was set aside makes no pairs itself, so its partner reports both directions.
-    return (
-        lookup(marked, kept, ["visitor_key"], "inner")
-        .selectExpr("stack(2, own, media_id, true, media_id, own, is_aside) AS (media_id, other_media_id, counts)")
-        .where("counts")
-        .selectExpr(*PAIR, "1 AS paired")
-    )
-
-
-def _list_matches(videos: DataFrame, others: DataFrame, size: int) -> DataFrame:
-    """The best partners for each beginning of each video's list. One of them may be the video itself."""
-    entries = videos.selectExpr("media_id", "aside", "posexplode(aside) AS (place, visitor_key)")
-    beginnings = entries.selectExpr("media_id", "visitor_key", "slice(aside, 1, place + 1) AS beginning")
-    members = others.selectExpr("*", "explode(other_aside) AS visitor_key")
-    matches = lookup(members, beginnings.drop("media_id").distinct(), ["visitor_key"], "inner").selectExpr(
-        "beginning", "other_media_id", "size(array_intersect(beginning, other_aside)) AS shared_visitors"
-    )
-    best = stash(_best(matches, "beginning", size + 1).select("beginning", "other_media_id"))
-    return lookup(beginnings, best, ["beginning"], "inner").selectExpr(*PAIR, "0 AS paired")
+    aside = _set_aside(audiences, size)
+    others = audiences.views.selectExpr("visitor_key", "media_id AS other_media_id", "breadth")
+
+    paired_views = lookup(audiences.views, aside.select("media_id", "visitor_key"), ["media_id", "visitor_key"], "anti")
+    met = lookup(others, stash(paired_views.drop("breadth")), ["visitor_key"], "inner")
+    classes = aside.groupBy("media_id").agg(F.max_by(F.struct("beginning", "visitor_key"), "depth").alias("last"))
+    classes = stash(classes.select("media_id", "last.*"))
+    pairs = met.groupBy(*PAIR).agg(F.count("*").alias("paired"))
+    pairs = stash(lookup(pairs, classes.drop("visitor_key"), ["media_id"]))
+
+    overlaps = _overlaps(classes, aside, pairs, others.where("breadth IS NOT NULL"))
+    best = stash(_best(overlaps, "beginning", size + 1).drop("rank"))
+    counted = lookup(pairs, overlaps, MATCH).selectExpr(*PAIR, "paired + zeroifnull(shared_visitors) AS shared_visitors")
+    candidates = counted.unionByName(lookup(classes, best, ["beginning"], "inner").select(*counted.columns))
+    scored = candidates.where("media_id != other_media_id").groupBy(*PAIR).agg(F.max("shared_visitors").alias("shared_visitors"))
+
+    ranked = _best(scored, "media_id", size)
+    for side in ("", "other_"):
+        sizes = audiences.videos.selectExpr(f"media_id AS {side}media_id", f"audience AS {side}audience")
+        ranked = lookup(ranked, sizes, [f"{side}media_id"])
+    jaccard = "shared_visitors / (audience + other_audience - shared_visitors) AS jaccard"
+    return ranked.selectExpr("media_id", "rank", "other_media_id", "shared_visitors", jaccard)
+
+
+def _set_aside(audiences: Audiences, size: int) -> DataFrame:
+    """The views in videos' beginnings, each with its `depth` and a name for the `beginning` that ends with it."""
+    listed = audiences.widest_first().with_preceding("before", F.bit_xor, F.xxhash64("visitor_key"))
+    listed = listed.with_preceding("depth", F.sum, F.lit(1)).rows().fillna(0, ["before", "depth"])
+    entries = stash(listed.selectExpr("media_id", "visitor_key", "depth", "concat(before, ' ', visitor_key) AS beginning"))
+    common = entries.groupBy("beginning").count().where(f"count > {size}").select("beginning")
+    return stash(lookup(entries, common, ["beginning"], "semi"))
+
+
+def _overlaps(classes: DataFrame, aside: DataFrame, pairs: DataFrame, wide_views: DataFrame) -> DataFrame:
+    """How much of a beginning another video has: those of its last visitor, and those that its videos have met."""
+    leaders = classes.groupBy("beginning", "visitor_key").agg(F.min("media_id").alias("media_id"))
+    of_last_visitor = lookup(wide_views, leaders.drop("media_id"), ["visitor_key"], "inner")
+    matches = of_last_visitor.select(*MATCH).union(pairs.select(*MATCH).dropna()).distinct()
+    members = aside.select("media_id", "visitor_key").join(leaders.drop("visitor_key"), "media_id").drop("media_id")
+    shared = lookup(matches, members, ["beginning"], "inner").join(wide_views, ["other_media_id", "visitor_key"], "semi")
+    return stash(shared.groupBy(*MATCH).agg(F.count("*").alias("shared_visitors")))
 
 
 def _best(partners: DataFrame, key: str, size: int) -> DataFrame:

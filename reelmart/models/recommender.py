@@ -13,34 +13,38 @@ from reelmart.plans.staging import dated_plays
 from reelmart.storage.folders import stash
 
 HALF_LIFE_DAYS = 7
-NEIGHBOURS = 10
 POPULARITY_WEIGHT = 0.3
 
 # Links added to every video's total, so that a video with a few chance links suggests little.
 PRIOR_LINKS = 5
 
-# A visitor's offers from the chart are made in runs of this length, each by any task.
+# A visitor's offers from one list are made in runs of this length, each by any task.
 OFFER_RUN = 1000
 
 
 def recommend(plays: DataFrame, cutoff: date, size: int = 5) -> DataFrame:
     """The `size` best videos that each visitor hadn't played before `cutoff`, or all there are.
 
-    Each video that a visitor has seen votes for its nearest neighbours. The chart of recently
-    popular videos adds to that, and fills up the lists that the votes leave short.
+    A video scores by its recent popularity, plus its strongest link from one that the visitor has seen.
+    All links count. Yet the best unseen videos must be among the first `seen + size` of the chart or
+    of some seen video's links, so only those are offered and the result is that of scoring all.
     """
     views = stash(_views(plays, cutoff))
     chart = stash(_chart(views))
-    votes = lookup(views, stash(_neighbours(views, chart)), ["media_id"], "inner")
-    breadths = views.groupBy("visitor_key").agg(F.count("*").alias("seen"))
-    offers = lookup(_chart_places(breadths, size), chart.drop("trend"), ["place"], "inner")
-
+    links = stash(_links(views, chart))
+    breadths = stash(views.groupBy("visitor_key").agg((F.count("*") + size).alias("places")))
+
+    degrees = stash(links.groupBy("media_id").agg(F.count("*").alias("degree")))
+    linked = lookup(lookup(views, breadths, ["visitor_key"]), degrees, ["media_id"], "inner")
+    wanted = _each_place(linked.selectExpr("visitor_key", "media_id", "least(places, degree) AS places"))
+    from_links = lookup(wanted, links, ["media_id", "place"], "inner")
+    from_chart = lookup(_each_place(breadths), chart.drop("trend"), ["place"], "inner")
     scored = (
-        votes.selectExpr("visitor_key", "neighbour AS media_id", "affinity AS score")
-        .union(offers.selectExpr("visitor_key", "media_id", f"{POPULARITY_WEIGHT}D * seen * share"))
+        from_links.selectExpr("visitor_key", "neighbour AS media_id", "score")
+        .union(from_chart.selectExpr("visitor_key", "media_id", f"{POPULARITY_WEIGHT}D * share"))
         .union(views.selectExpr("visitor_key", "media_id", "NULL"))
         .groupBy(F.col("visitor_key").alias("visitor_id"), "media_id")
-        .agg(_steady_sum("score").alias("score"), F.bool_or(F.isnull("score")).alias("is_seen"))
+        .agg(F.max("score").alias("score"), F.bool_or(F.isnull("score")).alias("is_seen"))
         .where("NOT is_seen")
     )
     best = top_per_group(scored, ["visitor_id"], [F.desc("score"), "media_id"], size)
@@ -65,12 +69,11 @@ def _chart(views: DataFrame) -> DataFrame:
     share = _steady_sum("freshness") / F.lit(all_fresh)
     trend = share * all_views / F.count("*")
     videos = views.groupBy("media_id").agg(share.alias("share"), trend.alias("trend"), F.lit(0).alias("chart"))
-    ranked = Ordered.by(stash(videos), ["chart"], ["share", "media_id"]).backwards()
-    return ranked.with_preceding("place", F.sum, F.lit(1)).rows().fillna({"place": 0}).drop("chart")
+    return _with_place(videos, "chart", "share", "media_id").drop("chart")
 
 
-def _neighbours(views: DataFrame, chart: DataFrame) -> DataFrame:
-    """The videos that visitors most often discovered just before or after each one, if still in demand."""
+def _links(views: DataFrame, chart: DataFrame) -> DataFrame:
+    """Every `neighbour` that visitors discovered just before or after a video, with its `score` and `place`."""
     links = stash(
         Ordered.by(views, ["visitor_key"], ["first_at", "media_id"])
         .with_previous()
@@ -80,22 +83,25 @@ def _neighbours(views: DataFrame, chart: DataFrame) -> DataFrame:
         .groupBy("media_id", "neighbour")
         .count()
     )
-    totals = links.groupBy("media_id").agg(F.sum("count").alias("total"))
-    trends = chart.selectExpr("media_id AS neighbour", "trend")
-    weighted = lookup(links, trends, ["neighbour"]).withColumn("strength", F.expr("count * trend"))
-    nearest = top_per_group(weighted, ["media_id"], [F.desc("strength"), "neighbour"], NEIGHBOURS)
-    return nearest.join(totals, "media_id").selectExpr(
-        "media_id", "neighbour", f"strength / (total + {PRIOR_LINKS}) AS affinity"
-    )
+    totals = stash(links.groupBy("media_id").agg(F.sum("count").alias("total")))
+    demand = chart.selectExpr("media_id AS neighbour", "trend", "share")
+    score = f"count * trend / (total + {PRIOR_LINKS}) + {POPULARITY_WEIGHT}D * share AS score"
+    scored = lookup(lookup(links, demand, ["neighbour"]), totals, ["media_id"]).selectExpr("media_id", "neighbour", score)
+    return _with_place(scored, "media_id", "score", "neighbour")
 
 
-def _chart_places(breadths: DataFrame, size: int) -> DataFrame:
-    """Each visitor with the top `seen + size` places of the chart, of which `size` must be unseen."""
-    last_place = f"seen + {size - 1}"
-    runs = breadths.selectExpr("*", f"explode(sequence(0, {last_place}, {OFFER_RUN})) AS run")
-    return runs.repartition("visitor_key", "run").selectExpr(
-        "visitor_key", "seen", f"explode(sequence(run, least(run + {OFFER_RUN - 1}, {last_place}))) AS place"
-    )
+def _with_place(entries: DataFrame, key: str, score: str, name: str) -> DataFrame:
+    """Add each entry's `place` from 0 in its key's list: by falling score, then by name."""
+    ordered = Ordered.by(stash(entries.withColumn("falling", -F.col(score))), [key], ["falling", name])
+    return ordered.with_preceding("place", F.sum, F.lit(1)).rows().fillna({"place": 0}).drop("falling")
+
+
+def _each_place(wishes: DataFrame) -> DataFrame:
+    """Each row once for every `place` among its first `places`."""
+    owner = wishes.drop("places").columns
+    runs = wishes.selectExpr("*", f"explode(sequence(0, places - 1, {OFFER_RUN})) AS run")
+    places = f"explode(sequence(run, least(run + {OFFER_RUN}, places) - 1)) AS place"
+    return runs.repartition(*owner, "run").selectExpr(*owner, places)
 
 
 def _steady_sum(column: str) -> Column:

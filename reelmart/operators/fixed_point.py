@@ -1,11 +1,13 @@
 """Solving `value = base + weighted sum of the neighbours' values` on a graph of any size."""
 
+import math
 from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelmart.operators.elimination import LinearSystem
 from reelmart.operators.lookup import lookup
 from reelmart.settings import EDGES_PER_RELAY
 from reelmart.storage.folders import stash
@@ -13,29 +15,41 @@ from reelmart.storage.folders import stash
 STEPS_PER_CYCLE = 8
 ITERATES = [f"x{step}" for step in range(STEPS_PER_CYCLE + 1)]
 
-# A cycle that leaves more than this share of the residual is taken to be held up by long chains.
-SLOW_PROGRESS = 0.05
-NEGLIGIBLE_WEIGHT = 1e-9
+# A cycle that leaves more than this share of the residual is held up by long paths.
+SLOW_PROGRESS = 0.2
 
+# At first only nodes whose elimination adds this many edges at most are eliminated.
+FIRST_FILL = 16
 
-def solve_fixed_point(nodes: DataFrame, edges: DataFrame, tolerance: float = 1e-9, max_cycles: int = 200) -> DataFrame:
+
+def solve_fixed_point(nodes: DataFrame, edges: DataFrame, tolerance: float = 1e-9) -> DataFrame:
     """Each `node`'s `value`: its `base`, plus `weight` times the value of each edge's `source`.
 
     `nodes` has the columns `node` and `base`, and `edges` has `source`, `target` and `weight`.
-    Repeated substitution must converge.
+    Weights must not be negative, and repeated substitution must converge, however slowly.
 
     A cycle substitutes eight times in one Spark job and then jumps to the blend of those iterates
     with the least residual (reduced rank extrapolation). That needs a fraction of the shuffles of
     plain iteration. Only an 8 by 8 matrix of sums ever leaves the cluster.
 
     Substitution moves a value one edge at a time. Where that is too slow, as on the path of a
-    crawler through a whole catalogue, the residual is carried down the chains in doubling strides.
+    crawler through a whole catalogue, nodes of low degree are eliminated exactly. Each further slow
+    cycle admits higher degrees, so the solver always ends, at worst as a direct one.
     """
-    nodes, edges = _with_relays(nodes, edges)
-    links = stash(edges.union(nodes.selectExpr("node", "node", "NULL")))
-    values = nodes.withColumn("value", F.col("base"))
-    residual = 1.0
-    for _ in range(max_cycles):
+    system, fill = LinearSystem.of(nodes, edges), FIRST_FILL
+    values, solved = _iterate(nodes.withColumn("value", F.col("base")), edges, tolerance)
+    while not solved:
+        system, fill = system.reduced(fill), 4 * fill
+        values, solved = _iterate(system.nodes.join(values, "node"), system.edges, tolerance)
+    return system.completed(values)
+
+
+def _iterate(nodes: DataFrame, edges: DataFrame, tolerance: float) -> tuple[DataFrame, bool]:
+    """Improve each node's `value` until it is within the tolerance, or progress is slow. Also tells which."""
+    values, edges = _with_relays(nodes, edges)
+    links = stash(edges.union(values.selectExpr("node", "node", "NULL")))
+    residual = math.inf
+    while True:
         iterates = values.selectExpr("node", "base", "value AS x0")
         for step in range(1, len(ITERATES)):
             iterates = _substitute(iterates, links, step)
@@ -43,13 +57,11 @@ def solve_fixed_point(nodes: DataFrame, edges: DataFrame, tolerance: float = 1e-
 
         earlier_residual = residual
         weights, residual = _best_blend(iterates)
-        before, after = _blend(weights, ITERATES[:-1]), _blend(weights, ITERATES[1:])
-        values = iterates.selectExpr("node", "base", f"{after} AS value", f"{before} AS start")
-        if residual <= tolerance:
-            return values.where("node.relay = 0").selectExpr("node.id AS node", "value")
-        if residual > SLOW_PROGRESS * earlier_residual:
-            values = _carry_down_chains(values, links)
-    raise RuntimeError(f"no fixed point after {max_cycles} cycles; the residual is {residual:.1e}")
+        if not math.isfinite(residual):
+            raise ValueError("the values grow without bound")
+        values = iterates.selectExpr("node", "base", f"{_blend(weights, ITERATES[1:])} AS value")
+        if residual <= tolerance or residual > SLOW_PROGRESS * earlier_residual:
+            return values.where("node.relay = 0").selectExpr("node.id AS node", "value"), residual <= tolerance
 
 
 def _with_relays(nodes: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -63,8 +75,9 @@ def _with_relays(nodes: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFra
     chosen_relay = "coalesce(1 + pmod(xxhash64(target), relays), 0)"
     rerouted = lookup(edges, hubs, ["source"]).select(_node("source", chosen_relay), _node("target"), "weight")
     feeding = relays.select(_node("source"), _node("source", "relay"), F.lit(1.0))
-    all_nodes = nodes.select(_node("node"), "base").union(relays.select(_node("source", "relay"), F.lit(0.0)))
-    return all_nodes.toDF("node", "base"), rerouted.union(feeding).toDF("source", "target", "weight")
+    blank = relays.select(_node("source", "relay"), F.lit(0.0), F.lit(0.0))
+    all_nodes = nodes.select(_node("node"), "base", "value").union(blank)
+    return all_nodes.toDF("node", "base", "value"), rerouted.union(feeding).toDF("source", "target", "weight")
 
 
 def _node(column: str, relay: str = "0L") -> Column:
@@ -88,27 +101,6 @@ def _substitute(iterates: DataFrame, links: DataFrame, step: int) -> DataFrame:
     )
 
 
-def _carry_down_chains(values: DataFrame, links: DataFrame) -> DataFrame:
-    """Add to each value what the last change, from `start`, will bring it along strongest edges.
-
-    Every node follows only its strongest edge, so pointer jumping needs one row per node and
-    covers a chain in a logarithmic number of joins.
-    """
-    strongest = links.groupBy(F.col("target").alias("node")).agg(
-        F.max_by("source", "weight").alias("source"), F.max("weight").alias("weight")
-    )
-    state = stash(values.withColumn("gain", F.expr("value - start")).join(strongest, "node"))
-    while not state.where(F.col("weight") > NEGLIGIBLE_WEIGHT).isEmpty():
-        upstream = state.selectExpr("node AS source", "struct(gain, source, weight) AS upstream")
-        stride = {
-            "gain": F.expr("gain + coalesce(weight * upstream.gain, 0)"),
-            "weight": F.expr("weight * upstream.weight"),
-            "source": F.col("upstream.source"),
-        }
-        state = stash(lookup(state, upstream, ["source"]).withColumns(stride).drop("upstream"))
-    return state.withColumn("value", F.expr("start + gain"))
-
-
 def _blend(weights: list[float], iterates: list[str]) -> str:
     return " + ".join(f"{weight!r}D * {name}" for weight, name in zip(weights, iterates))
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.operators.lookup import lookup
+from reelmart.operators.ordered import Ordered
 from reelmart.settings import WIDE_VISITOR_VIDEOS
 from reelmart.storage.folders import stash
 
@@ -30,3 +31,7 @@ class Audiences(NamedTuple):
             F.count("*").alias("audience"), F.count("breadth").alias("wide_visitors")
         )
         return cls(views, stash(videos))
+
+    def widest_first(self) -> Ordered:
+        """The views of wide visitors, in each video from the widest visitor on. All videos agree on the order."""
+        return Ordered.by(self.views.where("breadth IS NOT NULL"), ["media_id"], ["breadth", "visitor_key"]).backwards()

@@ -1,69 +1,72 @@
-"""Pairs of videos with largely the same visitors, from a bottom-k MinHash sample of each audience."""
+"""Pairs of videos with largely the same visitors, by a similarity join (Xiao et al., WWW 2008)."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.operators.keyed import top_per_group
 from reelmart.operators.lookup import lookup
 from reelmart.plans.audiences import Audiences
 from reelmart.storage.folders import stash
 
-PAIR = ["media_id_a", "media_id_b"]
-SIZES = ["audience_a", "audience_b"]
+PAIR = ["media_id_a", "media_id_b", "audience_a", "audience_b"]
 
+# Bounds are loosened by this much, so that rounding can't exclude a pair right on the threshold.
+SLACK = 1e-9
 
-def similar_audiences(plays: DataFrame, threshold: float = 0.2, sample_size: int = 256) -> DataFrame:
-    """The pairs of videos whose audiences have a Jaccard similarity of `threshold` or more.
 
-    Each video is represented by its visitors with the smallest hashes. All videos sample by the
-    same hash, so similar ones have about `threshold` of their samples in common. Pairs with half
-    of that are then counted exactly. So every reported figure is exact, and a pair is only missed
-    if its samples overlap four standard deviations less than expected.
+def similar_audiences(plays: DataFrame, threshold: float = 0.2) -> DataFrame:
+    """All pairs of videos whose audiences have a Jaccard similarity of `threshold` or more, with its exact value.
+
+    Visitors are ordered rarest first. Those with few videos pair them up. A wide visitor only has
+    to introduce two videos that share nobody rarer, and does so only if both have enough visitors
+    left from there on to reach the threshold. So a crawler pairs no videos that it alone connects.
     """
     audiences = Audiences.of(plays)
-    sampled = _in_common(stash(_samples(audiences, threshold, sample_size)))
-    for side in "ab":
-        sizes = audiences.videos.toDF(*[f"{name}_{side}" for name in audiences.videos.columns])
-        sampled = lookup(sampled, sizes, [f"media_id_{side}"])
+    narrow = audiences.views.where("breadth IS NULL")
+    narrow = lookup(narrow, audiences.videos, ["media_id"]).withColumn("left", F.col("audience"))
+    wide = audiences.widest_first().with_preceding("left", F.sum, F.lit(1)).rows()
+    wide = lookup(wide.withColumn("left", F.zeroifnull("left") + 1), audiences.videos, ["media_id"])
+    # A video needs more in common with a larger one than with a smaller, so as the smaller it offers fewer visitors.
+    prefixes = stash(narrow.unionByName(wide).where(F.col("left") >= threshold * F.col("audience") - SLACK))
+    short_prefixes = prefixes.where(_reaches(F.col("left"), 2 * F.col("audience"), threshold))
 
-    larger = F.greatest(*SIZES)
-    in_samples = F.col("shared") / F.least(larger, F.lit(sample_size))
-    # Wide visitors may be missing from the samples, so they get the benefit of the doubt.
-    unsampled = F.least("wide_visitors_a", "wide_visitors_b") / larger
-    promising = (F.least(*SIZES) / larger >= threshold) & (in_samples + unsampled >= threshold / 2)
+    both_sizes = F.col("audience_a") + F.col("audience_b")
+    candidates = stash(
+        lookup(_side(prefixes, "b"), _side(short_prefixes, "a"), ["visitor_key"], "inner")
+        .where("audience_a < audience_b OR audience_a = audience_b AND media_id_a < media_id_b")
+        .where(_reaches(F.least("left_a", "left_b"), both_sizes, threshold))
+        .groupBy(*PAIR, F.least("wide_visitors_a", "wide_visitors_b").alias("wide_at_most"))
+        .agg(F.count_if(F.isnull("breadth_a")).alias("narrow"))
+        .where(_reaches(F.col("narrow") + F.col("wide_at_most"), both_sizes, threshold))
+    )
+    shared = F.col("narrow") + F.zeroifnull("count")
+    ordered = F.sort_array(F.array(*[F.expr(f"(media_id_{side} AS id, audience_{side} AS size)") for side in "ab"]))
     return (
-        _count_exactly(stash(sampled.where(promising)), audiences.views)
-        .selectExpr(*PAIR, "shared / (audience_a + audience_b - shared) AS approx_similarity", *SIZES)
+        candidates.join(_shared_wide_visitors(candidates, audiences.views), PAIR[:2], "left")
+        .select(
+            ordered[0]["id"].alias("media_id_a"),
+            ordered[1]["id"].alias("media_id_b"),
+            (shared / (both_sizes - shared)).alias("approx_similarity"),
+            ordered[0]["size"].alias("audience_a"),
+            ordered[1]["size"].alias("audience_b"),
+        )
         .where(F.col("approx_similarity") >= threshold)
     )
 
 
-def _samples(audiences: Audiences, threshold: float, size: int) -> DataFrame:
-    """Each video's sample. Wide visitors are only in it where they could decide a match themselves."""
-    deciding_share = f"IF(audience <= {size}, {threshold}D, {threshold / 2}D)"
-    dominated = audiences.videos.where(f"wide_visitors / audience >= {deciding_share}").select("media_id")
-    needed = lookup(audiences.views.where("breadth IS NOT NULL"), dominated, ["media_id"], "semi")
-    eligible = audiences.views.where("breadth IS NULL").unionByName(needed)
-    return top_per_group(eligible, ["media_id"], [F.xxhash64("visitor_key"), "visitor_key"], size)
+def _reaches(shared: Column, both_sizes: Column, threshold: float) -> Column:
+    return shared >= threshold / (1 + threshold) * both_sizes - SLACK
 
 
-def _in_common(samples: DataFrame) -> DataFrame:
-    first, second = (samples.selectExpr("visitor_key", f"media_id AS {name}") for name in PAIR)
-    pairs = lookup(first, second, ["visitor_key"], "inner").where("media_id_a < media_id_b")
-    return stash(pairs.groupBy(*PAIR).agg(F.count("*").alias("shared")))
+def _side(views: DataFrame, side: str) -> DataFrame:
+    return views.withColumnsRenamed({name: f"{name}_{side}" for name in views.columns if name != "visitor_key"})
 
 
-def _count_exactly(candidates: DataFrame, views: DataFrame) -> DataFrame:
-    """Look each visitor of a pair's smaller audience up in the larger one."""
-    oriented = candidates.selectExpr(
-        *PAIR,
-        *SIZES,
-        "IF(audience_a <= audience_b, media_id_a, media_id_b) AS smaller",
-        "IF(audience_a <= audience_b, media_id_b, media_id_a) AS larger",
-    )
+def _shared_wide_visitors(candidates: DataFrame, views: DataFrame) -> DataFrame:
+    """Look each wide visitor of a pair's smaller audience up in the larger one."""
+    wide = views.where("breadth IS NOT NULL").drop("breadth")
     return (
-        lookup(views.selectExpr("media_id AS smaller", "visitor_key"), oriented, ["smaller"], "inner")
-        .join(views.selectExpr("media_id AS larger", "visitor_key"), ["larger", "visitor_key"], "semi")
-        .groupBy(*PAIR, *SIZES)
-        .agg(F.count("*").alias("shared"))
+        lookup(_side(wide, "a"), candidates.select(*PAIR[:2]), ["media_id_a"], "inner")
+        .join(_side(wide, "b"), ["media_id_b", "visitor_key"], "semi")
+        .groupBy(*PAIR[:2])
+        .count()
     )

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelmart.operators.bloom import possibly_among
 from reelmart.operators.components import connected_components
 from reelmart.operators.fixed_point import solve_fixed_point
 from reelmart.operators.keyed import latest_per_key, most_frequent
@@ -115,3 +116,15 @@ def test_the_fixed_point_of_a_graph_with_a_hub_equals_the_direct_solution(large_
 def test_a_value_reaches_the_end_of_a_long_chain(spark):
     found, expected = solve_both_ways(spark, [1.0] + [0.0] * 1000, [(n, n + 1, 1.0) for n in range(1000)])
     assert found == pytest.approx(expected, rel=1e-7)
+
+
+def test_a_long_ladder_equals_the_direct_solution(spark):
+    rails = [(node, node + 2) for node in range(158)] + [(node, node + 1) for node in range(0, 160, 2)]
+    edges = [(source, target, 1 / 3) for ends in rails for source, target in (ends, ends[::-1])]
+    found, expected = solve_both_ways(spark, [1.0] + [0.0] * 159, edges)
+    assert found == pytest.approx(expected, rel=1e-6)
+
+
+def test_a_bloom_filter_passes_every_wanted_key_and_few_others(spark):
+    passed = possibly_among(spark.range(200_000), spark.range(0, 200_000, 40), "id")
+    assert passed.where("id % 40 = 0").count() == 5_000 and passed.count() < 5_500
