@@ -20,7 +20,7 @@ OPTION_HELP = {
     "table_dir": "the folder of the streaming table and its checkpoint",
     "api_url": "the base URL of the live API",
     "run_day": "the last day to fetch; today for the live API",
-    "lookback_days": "how many days up to the watermark are taken again",
+    "lookback_days": "how many days up to the watermark are taken again; one for the live API",
     "cutoff": "the first day that the first load, or the training, doesn't see",
 }
 

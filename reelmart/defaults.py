@@ -21,3 +21,8 @@ RUN_DAY = date(2026, 5, 8)
 def run_day(live: bool) -> date:
     """A live run fetches up to today in UTC."""
     return datetime.now(UTC).date() if live else RUN_DAY
+
+
+def lookback_days(live: bool) -> int:
+    """A live run fetches its predecessor's day again, which was still open. Recorded calls have no such windows."""
+    return 1 if live else 0

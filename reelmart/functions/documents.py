@@ -1,10 +1,12 @@
 """JSON documents, as the API sends them and the raw zone keeps them.
 
-A document is sound if it is one object or an array of objects; each object is a record. Broken
-syntax spoils the document, but a field of the wrong type only loses that field. Spark's reader
-doesn't keep the two apart, so fields that can be mistyped are parsed as variants and typed after.
+A document is sound if it is UTF-8, and one object or an array of objects; each object is a
+record. Broken syntax spoils the document, but a field of the wrong type only loses that field.
+Spark's reader doesn't keep the two apart, so fields that can be mistyped are parsed as variants
+and typed after.
 """
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -14,9 +16,6 @@ from pyspark.sql.types import ArrayType, BooleanType, DataType, MapType, StringT
 from reelmart.functions.times import as_column
 from reelmart.schemas import TEXT, struct_of
 
-# A record with all its fields, including those that no schema knows yet.
-OPEN_RECORD = MapType(TEXT, VariantType())
-
 # A record whose fields are skipped, for when records are only counted.
 BLANK_RECORD = StructType()
 
@@ -26,6 +25,13 @@ STRICT_JSON = {
     "columnNameOfCorruptRecord": "error",
 }
 
+# A key that no document can know, so that none can imitate the envelope that it is parsed in.
+SEAL = f"seal{uuid.uuid4().hex}"
+
+# What JSON calls a value, by its first character once strings are marked. Any other is a number.
+STRING_MARK = "s"
+JSON_TYPES = {STRING_MARK: "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
+
 
 def is_object(text: Column | str) -> Column:
     """Whether a document begins like a lone object."""
@@ -39,18 +45,19 @@ def parse_records(text: Column | str, record: DataType = BLANK_RECORD) -> Column
     """
     if isinstance(record, StructType):
         record = _lenient(record)
-    # `from_json` ignores whatever follows a complete value. Inside an envelope that is an error.
-    opening = F.when(is_object(text), '{"one":').otherwise('{"many":')
-    envelope = F.from_json(
-        F.concat(opening, text, F.lit(',"closed":true}')),
-        struct_of(one=record, many=ArrayType(record), closed=BooleanType(), error=TEXT),
-        STRICT_JSON,
+    # `from_json` ignores whatever follows a complete value. In an envelope that is an error or an extra member.
+    lone = is_object(text)
+    opening, closing = f'{{"{SEAL}":{{"records":', f',"{SEAL}":[]}}}}'
+    sealed = F.when(lone, F.concat(F.lit(f"{opening}["), text, F.lit(f"]{closing}"))).otherwise(
+        F.concat(F.lit(opening), text, F.lit(closing))
     )
+    schema = struct_of(**{SEAL: MapType(TEXT, ArrayType(record))}, error=TEXT)
+    envelope = F.from_json(F.when(F.is_valid_utf8(text), sealed), schema, STRICT_JSON)
 
     def unwrap(parsed: Column) -> Column:
-        records = F.coalesce(parsed["many"], F.array(parsed["one"]))
-        sound = parsed["closed"] & parsed["error"].isNull() & F.forall(records, F.isnotnull)
-        return F.when(sound, records)
+        records = parsed[SEAL]["records"]
+        intact = parsed["error"].isNull() & (F.map_keys(parsed[SEAL]) == F.lit(["records", SEAL]))
+        return F.when(intact & F.forall(records, F.isnotnull) & ~(lone & (F.size(records) > 1)), records)
 
     return _once(envelope, unwrap)
 
@@ -87,14 +94,26 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def json_type(value: Column) -> Column:
-    """What JSON calls a variant: string, number, boolean, object, array or null."""
-    found = F.coalesce(F.schema_of_variant(value), F.lit("VOID"))
-    return (
-        F.when(found == "STRING", "string")
-        .when(found == "VOID", "null")
-        .when(found == "BOOLEAN", "boolean")
-        .when(found.startswith("OBJECT"), "object")
-        .when(found.startswith("ARRAY"), "array")
-        .otherwise("number")
-    )
+def field_types(record: Column | str) -> Column:
+    """The distinct `field` and `json_type` pairs of a record's text, with `parent.child` one level deep.
+
+    Read as plain text, `"1"` and `1` are alike. Variants tell them apart but refuse repeated keys, so
+    every string is marked instead.
+    """
+
+    def members(json_object: Column) -> Column:
+        return F.map_entries(F.from_json(json_object, MapType(TEXT, TEXT)))
+
+    def described(*lineage: Column) -> Column:
+        names, value = [F.substr(member["key"], F.lit(2)) for member in lineage], lineage[-1]["value"]
+        known = [F.when(value.startswith(first), name) for first, name in JSON_TYPES.items()]
+        kind = F.coalesce(F.when(value.isNull(), "null"), *known, F.lit("number"))
+        return F.struct(F.concat_ws(".", *names).alias("field"), kind.alias("json_type"))
+
+    def with_children(parent: Column) -> Column:
+        children = F.transform(members(parent["value"]), lambda child: described(parent, child))
+        itself = F.array(described(parent))
+        return F.when(parent["value"].startswith("{"), F.concat(itself, children)).otherwise(itself)
+
+    marked = F.regexp_replace(record, r'"((?:[^"\\]++|\\.)*+")', f'"{STRING_MARK}$1')
+    return F.array_distinct(F.flatten(F.transform(members(marked), with_children)))

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.times import as_column, real_date
 
-# Characters that a folder name cannot hold, and the escape character itself.
-ESCAPES = (("%", "%25"), ("/", "%2F"), ("\0", "%00"))
+# Ids are written as they are. Only a slash is escaped, by the one character that no stored name can hold.
+ESCAPES = (("\0", "\0n"), ("/", "\0s"))
 
 
 def video_folder(dataset: Column, media_id: Column | str = "media_id") -> Column:

@@ -1,121 +1,150 @@
 """Keeping the daily fact current from batches of newly fetched stats and plays."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmart.functions.times import midnight
 from reelmart.operators.lookup import lookup
 from reelmart.plans import star
-from reelmart.plans.staging import current_stats, dated_plays
-from reelmart.storage.commits import CommitLog, CommittedTable, dates_in
-from reelmart.storage.folders import cached
+from reelmart.plans.staging import dated_plays, typed_stats
+from reelmart.sources.tables import PLAYS, STATS, InputTable, Tables
+from reelmart.storage.commits import Change, CommitLog, CommittedTable, Days, commit, dates_in
+from reelmart.storage.folders import cached, stash
 
 VIDEO_DAY = ["media_id", "date"]
-
-# The start of the year 1, in microseconds since the epoch.
-BEFORE_ANY_FETCH = -62_135_596_800_000_000
+COLUMNS = ["file_path", *star.DAILY_FACT.columns]
 
 
 class IncrementalDailyFact:
     """The daily fact by stats file, in which a batch recomputes only the video days it touches.
 
-    Distinct visitors can't be added up, so each day's plays are kept reduced to one row per video
-    and visitor. `inserted_in` and `refreshed_in` tell the first and last batch that touched a row.
+    Distinct visitors can't be added up, so each day's plays are kept reduced to one row per video,
+    visitor and `source` file. `first_fetched_at` is when a row's stats first came, and `touched_at`
+    when they or a play of its day last did.
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self.loads = CommitLog(spark, f"{root}/loads")
+        self.log = CommitLog(spark, f"{root}/_commits")
+        self.sources = CommittedTable(spark, f"{root}/sources", "source bigint", log=self.log)
         self.viewers = CommittedTable(
             spark,
             f"{root}/daily_viewers",
-            "media_id string, date date, visitor_key string, percent_sum double, percents bigint",
+            "media_id string, date date, visitor_key string, source bigint, percent_sum double, percents bigint,"
+            " play_fetched_at timestamp",
             by_date=True,
+            log=self.log,
         )
         self.fact = CommittedTable(
             spark,
             f"{root}/{star.DAILY_FACT.name}",
-            f"file_path string, {star.DAILY_FACT.schema}, fetched_at timestamp,"
-            " inserted_in bigint, refreshed_in bigint",
+            f"file_path string, {star.DAILY_FACT.schema}, fetched_at timestamp, first_fetched_at timestamp,"
+            " touched_at timestamp",
             by_date=True,
+            log=self.log,
         )
 
     def read(self) -> DataFrame:
-        return self.fact.read().drop("fetched_at", "inserted_in", "refreshed_in")
+        return self.fact.read().select(*COLUMNS)
 
-    def read_changes(self, batch: int) -> DataFrame:
-        """The table with `change`: whether a row was inserted, refreshed or kept since `batch`."""
-        change = F.expr(
-            f"CASE WHEN inserted_in >= {batch} THEN 'inserted'"
-            f" WHEN refreshed_in >= {batch} THEN 'refreshed' ELSE 'kept' END"
-        )
-        return self.fact.read().withColumn("change", change).drop("fetched_at", "inserted_in", "refreshed_in")
+    def sql(self) -> str:
+        return f"SELECT {', '.join(COLUMNS)} FROM ({self.fact.sql()})"
+
+    def read_changes(self, since: date) -> DataFrame:
+        """The table with `change`: whether what was fetched from that day on inserted, refreshed or kept a row."""
+        inserted, refreshed = [F.col(name) >= midnight(since) for name in ("first_fetched_at", "touched_at")]
+        change = F.when(inserted, "inserted").when(refreshed, "refreshed").otherwise("kept")
+        return self.fact.read().select(*COLUMNS, change.alias("change"))
 
-    def refresh(self, stats: DataFrame, plays: DataFrame) -> None:
-        """Apply the rows of two histories that were fetched later than all that were applied before.
+    def refresh(self, *portions: Tables) -> None:
+        """Make the table that of these portions of the history, reading only files that weren't applied yet.
 
-        The span of fetch times is noted in `loads` first, so a refresh that was stopped is finished
-        with exactly the same rows, and none is ever counted twice.
+        Fetch times play no part, so a row counts however late it is added. The plays of a file that
+        was rewritten or removed since are taken back.
         """
-        fetches = stats.select("fetched_at").union(plays.select("fetched_at"))
-        newest = fetches.selectExpr(f"coalesce(unix_micros(max(fetched_at)), {BEFORE_ANY_FETCH})").first()[0]
-        latest = self.loads.next_number() - 1
-        if latest < 0 or newest > self._end_of_load(latest):
-            self.loads.write(latest + 1, newest)
-        for batch in sorted(set(self.loads.numbers()) - set(self.fact.log.numbers())):
-            after, through = (f"timestamp_micros({self._end_of_load(load)})" for load in (batch - 1, batch))
-            in_load = f"fetched_at > {after} AND fetched_at <= {through}"
-            self.apply(batch, stats.where(in_load), plays.where(in_load))
+        present = reduce(DataFrame.union, [_sources(portion, table) for portion in portions for table in (STATS, PLAYS)])
+        both = present.selectExpr("source", "1 AS side").union(self.sources.read().selectExpr("source", "-1"))
+        changed = both.groupBy("source").agg(F.sum("side").alias("side")).where("side != 0").collect()
+        new, gone = [[row.source for row in changed if row.side * sign > 0] for sign in (1, -1)]
+
+        def unapplied(table: InputTable) -> DataFrame:
+            sourced = [portion.read(table).withColumn("source", _source(portion, table)) for portion in portions]
+            return reduce(DataFrame.union, sourced).where(F.col("source").isin(new))
+
+        if changed:
+            self._commit(self.log.next_number(), unapplied(STATS), unapplied(PLAYS), gone, self._noted(new, gone))
 
     def apply(self, batch: int, stats: DataFrame, plays: DataFrame) -> None:
-        """Apply a numbered batch. Repeating it, also after a stop halfway, is harmless."""
-        if batch in self.fact.log.numbers():
-            return
-        viewers = dated_plays(plays, "media_id").groupBy(*VIDEO_DAY, "visitor_key")
-        measures = F.sum("percent_viewed").alias("percent_sum"), F.count("percent_viewed").alias("percents")
-        self.viewers.append(batch, viewers.agg(*measures))
-
-        with cached(current_stats(stats)) as incoming:
+        """Apply a numbered batch of a caller that tracks its own input. Repeating it is harmless."""
+        if not self.log.has(batch):
+            self._commit(batch, stats, plays.withColumn("source", F.lit(0).cast("bigint")), [])
+
+    def _noted(self, new: list[int], gone: list[int]) -> Change:
+        added = self.log.spark.range(1).select(F.explode(F.lit(new).cast("array<bigint>")))
+        return Change(self.sources, self.sources.read().where(~F.col("source").isin(gone)).union(added), None)
+
+    def _commit(self, batch: int, stats: DataFrame, plays: DataFrame, gone: list[int], *others: Change) -> None:
+        reduced = dated_plays(plays, "media_id").groupBy(*VIDEO_DAY, "visitor_key", "source").agg(
+            F.sum("percent_viewed").alias("percent_sum"),
+            F.count("percent_viewed").alias("percents"),
+            F.max("fetched_at").alias("play_fetched_at"),
+        )
+        is_gone = F.col("source").isin(gone)
+        with cached(typed_stats(stats)) as incoming, cached(reduced) as added:
+            taken_back = self.viewers.read(None if gone else []).where(is_gone)
+            thinned_days = dates_in(taken_back)
             # A corrected file can state another date than before, and must leave the old one.
             refetched = self.fact.read().join(incoming, "file_path", "semi")
-            days = {*self.viewers.dates(batch), *dates_in(incoming, refetched)}
-            touched = _touched_video_days(self.viewers.read(batch=batch), incoming)
-            audience = _audience(lookup(self.viewers.read(days), touched, VIDEO_DAY, "inner"))
-            rows = _latest_fetches(self.fact.read(days), incoming, batch).join(audience, VIDEO_DAY, "left")
+            days = {*thinned_days, *dates_in(added, incoming, refetched)}
+
+            def viewers(of_days: Days) -> DataFrame:
+                return self.viewers.read(of_days).where(~is_gone).union(added)
+
+            touched = reduce(DataFrame.union, [rows.select(*VIDEO_DAY) for rows in (added, incoming, taken_back)])
+            audience = _audience(viewers(days), stash(touched.distinct()))
+            rows = _latest_fetches(self.fact.read(days), incoming).join(audience, VIDEO_DAY, "left")
             remeasured = {
-                "visitor_count_daily": F.coalesce("visitors", "visitor_count_daily"),
-                "avg_watched_percent_daily": F.coalesce("percent", "avg_watched_percent_daily"),
-                "refreshed_in": F.expr(f"IF(played, {batch}, refreshed_in)"),
+                "visitor_count_daily": F.expr("IF(is_touched, visitors, visitor_count_daily)"),
+                "avg_watched_percent_daily": F.expr("IF(is_touched, percent, avg_watched_percent_daily)"),
+                "touched_at": F.expr("IF(is_touched, greatest(fetched_at, play_fetched_at), touched_at)"),
             }
-            self.fact.replace(batch, rows.withColumns(remeasured), days)
+            fact = Change(self.fact, rows.withColumns(remeasured), days)
+            commit(batch, fact, Change(self.viewers, viewers(thinned_days), thinned_days), *others)
+
+
+def _source(portion: Tables, table: InputTable) -> Column:
+    """Identifies one state of a file, as far as it is in a portion. Spark skips the files that a filter on it excludes."""
+    within = F.substring_index("_metadata.file_path", f"/{table.name}.parquet", -1)
+    label = F.lit(f"{table.name} {portion.since} {portion.before}")
+    return F.xxhash64(label, within, "_metadata.file_size", "_metadata.file_modification_time").alias("source")
+
 
-    def _end_of_load(self, batch: int) -> int:
-        return self.loads.read(batch) if batch >= 0 else BEFORE_ANY_FETCH
+def _sources(portion: Tables, table: InputTable) -> DataFrame:
+    files = portion.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(portion.path(table))
+    return files.select(_source(portion, table))
 
 
-def _latest_fetches(stored: DataFrame, stats: DataFrame, batch: int) -> DataFrame:
+def _latest_fetches(stored: DataFrame, stats: DataFrame) -> DataFrame:
     """One row per file, from whichever side fetched it last."""
     unmeasured = {"visitor_count_daily": F.lit(None), "avg_watched_percent_daily": F.lit(None)}
-    incoming = stats.withColumns(unmeasured).select("file_path", *star.daily_columns(), "fetched_at")
-    values = incoming.columns[1:]
+    times = [F.col("fetched_at").alias(name) for name in ("fetched_at", "touched_at", "first_fetched_at")]
+    incoming = stats.withColumns(unmeasured).select("file_path", *star.daily_columns(), *times)
+    latest = F.max_by(F.struct(*incoming.columns[1:-1]), "fetched_at").alias("latest")
     return (
-        stored.union(incoming.selectExpr("*", f"{batch} AS inserted_in", f"{batch} AS refreshed_in"))
+        stored.unionByName(incoming)
         .groupBy("file_path")
-        .agg(
-            F.max_by(F.struct(*values), "fetched_at").alias("latest"),
-            F.min("inserted_in").alias("inserted_in"),
-            F.max("refreshed_in").alias("refreshed_in"),
-        )
-        .select("file_path", "latest.*", "inserted_in", "refreshed_in")
+        .agg(latest, F.min("first_fetched_at").alias("first_fetched_at"))
+        .select("file_path", "latest.*", "first_fetched_at")
     )
 
 
-def _touched_video_days(viewers: DataFrame, stats: DataFrame) -> DataFrame:
-    """The video days of a batch, and whether it `played` them or only fetched their stats."""
-    either = viewers.selectExpr(*VIDEO_DAY, "true AS played").union(stats.selectExpr(*VIDEO_DAY, "false"))
-    return either.groupBy(*VIDEO_DAY).agg(F.max("played").alias("played"))
-
-
-def _audience(viewers: DataFrame) -> DataFrame:
-    return viewers.groupBy(*VIDEO_DAY, "played").agg(
+def _audience(viewers: DataFrame, touched: DataFrame) -> DataFrame:
+    """The measures of each touched video day; null if it has no plays."""
+    measures = lookup(viewers, touched, VIDEO_DAY, "semi").groupBy(*VIDEO_DAY).agg(
         F.count_distinct("visitor_key").alias("visitors"),
         F.try_divide(F.sum("percent_sum"), F.sum("percents")).alias("percent"),
+        F.max("play_fetched_at").alias("play_fetched_at"),
     )
+    return touched.withColumn("is_touched", F.lit(True)).join(measures, VIDEO_DAY, "left")

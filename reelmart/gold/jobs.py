@@ -5,28 +5,34 @@ load what was fetched before that day, unless an earlier run has, and then apply
 """
 
 import logging
-from datetime import date
+from datetime import date, timedelta
+from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelmart import defaults
+from reelmart.gold.changes import gold_changes
+from reelmart.gold.current import CurrentGold
 from reelmart.gold.daily_refresh import IncrementalDailyFact
-from reelmart.gold.daily_run import rebuild_accounts
+from reelmart.gold.daily_run import AccountGold
 from reelmart.gold.decode import zone_feed
+from reelmart.gold.expiry import ERASED_TABLES, VisitorExpiry
 from reelmart.gold.history import media_history
 from reelmart.gold.merges import MergedEvents, UpsertedVisitors
 from reelmart.gold.publishing import GoldVersions, IsolatedBuild
 from reelmart.gold.serving import ServingDatabase, previews
-from reelmart.gold.store import GoldStore, control_totals, stored_or_planned
-from reelmart.ingestion.api import open_api
-from reelmart.ingestion.run import ingest
-from reelmart.ingestion.watermarks import Watermarks
+from reelmart.gold.store import GoldStore, account_totals, control_totals, open_gold, stored_or_planned
+from reelmart.ingestion.run import ingest_tracked
 from reelmart.plans.channels import channel_days, summarise_channels
 from reelmart.plans.staging import current_stats, current_videos
 from reelmart.plans.star import DAILY_FACT, DIM_MEDIA, DIM_VISITOR, EVENT_FACT, Feed
-from reelmart.rawzone.zone import open_zone
+from reelmart.rawzone.layout import EVENTS, QUARANTINE
+from reelmart.rawzone.plays import play_records
+from reelmart.rawzone.zone import RawZone, open_zone
 from reelmart.sources.tables import Tables
-from reelmart.storage.folders import stash, table_folder
+from reelmart.storage.folders import new_folder, stash, table_folder
 from reelmart.storage.parquet import write_table
 
 logger = logging.getLogger(__name__)
@@ -80,20 +86,40 @@ def daily_run_end_to_end(
     gold_dir: str | None = None,
     run_day: date | None = None,
     api_url: str | None = None,
-    lookback_days: int = 0,
+    lookback_days: int | None = None,
 ) -> DataFrame:
-    """Run the whole daily job: ingest, rebuild the star schema and summarise by account and channel.
+    """Run the whole daily job: ingest, update the star schema and summarise by account and channel.
 
-    Accounts whose ingestion failed are left out of the build and the summary. Without `api_url`
-    the API's answers come from the recorded call log.
+    Accounts whose ingestion failed keep their gold and are left out of the summary. Only raw folders
+    that gold doesn't reflect yet are parsed. Without `api_url` the answers come from the recorded calls.
     """
-    tables = Tables(spark, data_dir)
-    run_day = run_day or defaults.run_day(live=bool(api_url))
-    api = open_api(tables, run_day, api_url)
+    tables, gold = Tables(spark, data_dir), AccountGold(spark, gold_dir)
+    return gold.summary(_run_day(tables, open_zone(tables, raw_dir), gold, run_day, api_url, lookback_days))
+
+
+def daily_run_incremental_gold(
+    spark: SparkSession,
+    data_dir: str,
+    raw_dir: str | None = None,
+    gold_dir: str | None = None,
+    run_day: date = defaults.RUN_DAY,
+    runs: int = 3,
+    api_url: str | None = None,
+    lookback_days: int | None = None,
+) -> DataFrame:
+    """Run the daily job for consecutive days from `run_day`, and return each account's control totals after each.
+
+    A folder without gold first gets that of the zone as it lies.
+    """
+    tables, gold = Tables(spark, data_dir), AccountGold(spark, gold_dir)
     zone = open_zone(tables, raw_dir)
-    Watermarks(zone).adopt(tables.watermarks)
-    ingested = ingest(zone, api, tables.tracked, run_day, lookback_days)
-    return rebuild_accounts(zone, GoldStore(spark, gold_dir), tables.tracked, ingested)
+    if not gold.exists():
+        gold.update(zone, tables.tracked)
+    reports = []
+    for day in (run_day + timedelta(days=run) for run in range(runs)):
+        _run_day(tables, zone, gold, day, api_url, lookback_days)
+        reports.append(account_totals(gold).select(F.lit(day).alias("run_day"), "*"))
+    return reduce(DataFrame.union, reports)
 
 
 def gold_build_missing(spark: SparkSession, data_dir: str, gold_dir: str) -> DataFrame:
@@ -110,13 +136,32 @@ def gold_publish(spark: SparkSession, data_dir: str, gold_dir: str, version: int
     return control_totals(versions.open(version).read_all(), per_video=False)
 
 
+def gold_version_changes(
+    spark: SparkSession,
+    data_dir: str,
+    gold_dir: str | None = None,
+    before: int = 1,
+    after: int = 2,
+    cutoff: date = defaults.CUTOFF,
+) -> DataFrame:
+    """Count the rows that were added, removed and changed in each table between two published versions.
+
+    Without a `gold_dir`, what was fetched before `cutoff` is published as version 1, and everything as 2.
+    """
+    versions = GoldVersions(spark, gold_dir or new_folder(spark, "gold"))
+    if not gold_dir:
+        versions.publish(1, Feed.of(Tables(spark, data_dir, before=cutoff)))
+        versions.publish(2, Feed.of(Tables(spark, data_dir)))
+    return gold_changes(versions.open(before), versions.open(after))
+
+
 def fact_events_merge(
     spark: SparkSession, data_dir: str, gold_dir: str | None = None, cutoff: date = defaults.CUTOFF
 ) -> DataFrame:
     """Merge newly fetched plays into an event fact that has one row per play."""
     events = MergedEvents(spark, table_folder(spark, gold_dir, "merged_events"))
     videos = current_videos(Tables(spark, data_dir).metadata)
-    if not events.table.log.numbers():
+    if events.table.log.last() is None:
         events.merge(Tables(spark, data_dir, before=cutoff).plays, videos)
     events.merge(Tables(spark, data_dir, since=cutoff).plays, videos)
     return events.read()
@@ -127,7 +172,7 @@ def dim_visitor_upsert(
 ) -> DataFrame:
     """Add new visitors to the dimension, and update known ones from their latest play."""
     visitors = UpsertedVisitors(spark, table_folder(spark, gold_dir, "current_visitors"))
-    if not visitors.table.log.numbers():
+    if visitors.table.log.last() is None:
         visitors.upsert(Tables(spark, data_dir, before=cutoff).plays)
     visitors.upsert(Tables(spark, data_dir, since=cutoff).plays)
     return visitors.read()
@@ -138,11 +183,11 @@ def daily_fact_incremental_refresh(
 ) -> DataFrame:
     """Refresh the daily fact from newly fetched rows, and show what changed since its first load."""
     daily = IncrementalDailyFact(spark, table_folder(spark, gold_dir, "incremental_daily"))
-    early, whole = Tables(spark, data_dir, before=cutoff), Tables(spark, data_dir)
-    if not daily.loads.numbers():
-        daily.refresh(early.stats, early.plays)
-    daily.refresh(whole.stats, whole.plays)
-    return daily.read_changes(1)
+    early, late = Tables(spark, data_dir, before=cutoff), Tables(spark, data_dir, since=cutoff)
+    if daily.log.last() is None:
+        daily.refresh(early)
+    daily.refresh(early, late)
+    return daily.read_changes(cutoff)
 
 
 def reprocess_date_range(
@@ -165,8 +210,8 @@ def serving_views(
     spark: SparkSession, data_dir: str, gold_dir: str | None = None, database: str | None = None
 ) -> DataFrame:
     """Put a SQL view over each table, after building them if need be, and verify the views."""
-    gold = GoldStore(spark, gold_dir)
-    if gold.missing():
+    gold = open_gold(spark, gold_dir)
+    if isinstance(gold, GoldStore) and gold.missing():
         gold.build_all(Feed.of(Tables(spark, data_dir)))
     serving = ServingDatabase(spark, database)
     serving.create_views(gold)
@@ -185,7 +230,59 @@ def serving_view_freshness(spark: SparkSession, data_dir: str, cutoff: date = de
     return before.union(serving.daily_totals().selectExpr("'after'", "*"))
 
 
+def serving_current_tables(
+    spark: SparkSession,
+    data_dir: str,
+    gold_dir: str | None = None,
+    database: str | None = None,
+    cutoff: date = defaults.CUTOFF,
+    second_cutoff: date = defaults.LAST_WEEK,
+) -> DataFrame:
+    """Update the four tables in three batches under views that are made once, and report by channel after each."""
+    gold, serving = CurrentGold(spark, gold_dir), ServingDatabase(spark, database)
+    reports = []
+    for batch, (since, before) in enumerate(pairwise([None, cutoff, second_cutoff, None]), start=1):
+        gold.apply(batch, Tables(spark, data_dir, before=before, since=since))
+        if not reports:
+            serving.create_views(gold)
+        reports.append(stash(serving.channel_report()).select(F.lit(batch).alias("batch"), "*"))
+    return reduce(DataFrame.union, reports)
+
+
+def visitor_data_expiry(
+    spark: SparkSession,
+    data_dir: str,
+    raw_dir: str | None = None,
+    gold_dir: str | None = None,
+    seen_since: date = date(2026, 4, 1),
+) -> DataFrame:
+    """Erase who the visitors were that haven't played since a day, and count what each store then holds.
+
+    A zone without plays first gets the history landed, and missing gold tables are built.
+    """
+    tables, zone, gold = Tables(spark, data_dir), RawZone(spark, raw_dir), GoldStore(spark, gold_dir)
+    if AccountGold(spark, gold.root).exists():
+        raise ValueError(f"{gold.root} keeps replaced batches; erase the raw zone and let the daily job fill a new folder")
+    expiry = VisitorExpiry(zone, gold)
+    expiry.recover()
+    if not zone.has(EVENTS) and not zone.has(QUARANTINE):
+        zone.land(play_records(tables.plays))
+    for table in gold.missing(ERASED_TABLES):
+        gold.build(table, Feed.of(tables))
+    expiry.erase(seen_since)
+    return expiry.census()
+
+
 def gold_previews(spark: SparkSession, data_dir: str, gold_dir: str | None = None, size: int = 10) -> DataFrame:
     """Show a few rows of each table: of those in `gold_dir`, or of those a build would write."""
     tables = stored_or_planned(Tables(spark, data_dir), gold_dir)
     return previews({table.name: rows for table, rows in tables.items()}, size)
+
+
+def _run_day(
+    tables: Tables, zone: RawZone, gold: AccountGold, day: date | None, api_url: str | None, lookback_days: int | None
+) -> DataFrame:
+    """Ingest one day and update gold. Returns the accounts that failed."""
+    failed = stash(ingest_tracked(tables, zone, day, api_url, lookback_days).where("status = 'failed'").select("account_id"))
+    gold.update(zone, tables.tracked, spared=failed)
+    return failed

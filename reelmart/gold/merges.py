@@ -6,11 +6,21 @@ Both keep what was fetched last, so merging a batch twice, or batches out of ord
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmart.operators.bloom import possibly_among
 from reelmart.operators.lookup import lookup
 from reelmart.plans import star
-from reelmart.storage.commits import CommittedTable, dates_in
+from reelmart.storage.commits import CommittedTable, UpsertTable, dates_in
 from reelmart.storage.folders import stash
 
+# How a visitor's stored rows are folded into one, and the columns of the dimension that follow from that.
+VISITOR_FOLD = ("min(first_seen_at) AS first_seen_at", "max(sighting) AS sighting")
+VISITOR_COLUMNS = (
+    "visitor_id",
+    *[f"sighting.{name}" for name in star.VISITOR_ATTRIBUTES],
+    "first_seen_at",
+    "sighting.seen_at AS last_seen_at",
+)
+
 
 class MergedEvents:
     """The event fact with one row per play: a later delivery updates it instead of doubling it."""
@@ -22,20 +32,27 @@ class MergedEvents:
     def read(self) -> DataFrame:
         return self.table.read()
 
-    def merge(self, plays: DataFrame, videos: DataFrame) -> None:
+    def merge(self, plays: DataFrame, videos: DataFrame, batch: int | None = None) -> None:
         """Add new plays beside the stored ones, and rewrite only the dates that hold a known one."""
+        batch = self.table.log.next_number() if batch is None else batch
+        if self.table.log.has(batch):
+            return
         fetched = [F.col("fetched_at").alias(name) for name in ("first_fetched_at", "last_fetched_at")]
         incoming = star.with_watch_hours(plays.select(*star.event_columns(), *fetched), videos)
+        if not self.table.live_folders():
+            self.table.append(batch, _last_deliveries(self.read(), incoming))
+            return
 
         # A later delivery can change a play's day, so its key is looked for under every date.
-        stored_keys = self.read().select("event_key", "date")
+        # Stored keys that can't be in the batch are left where they lie.
+        stored_keys = possibly_among(self.read().select("event_key", "date"), plays, "event_key")
         known = stash(stored_keys.join(plays.select("event_key").distinct(), "event_key", "semi"))
         days = dates_in(known)
         outdated, untouched = (
             lookup(self.table.read(days), known.drop("date"), ["event_key"], how) for how in ("semi", "anti")
         )
         merged = _last_deliveries(outdated, incoming).unionByName(untouched)
-        self.table.replace(self.table.log.next_number(), merged, days)
+        self.table.replace(batch, merged, days)
 
 
 def _last_deliveries(stored: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -54,29 +71,26 @@ def _last_deliveries(stored: DataFrame, incoming: DataFrame) -> DataFrame:
 
 
 class UpsertedVisitors:
-    """The visitor dimension with the place and device of each visitor's latest play."""
+    """The visitor dimension with the place and device of each visitor's latest play. A batch writes only its own."""
 
     def __init__(self, spark: SparkSession, path: str):
-        # The latest play's fetch time and key are stored to settle ties with later batches.
-        schema = (
-            f"{star.DIM_VISITOR.schema}, first_seen_at timestamp, last_seen_at timestamp,"
-            " fetched_at timestamp, event_key string"
+        attributes = star.DIM_VISITOR.schema.partition(",")[2]
+        self.table = UpsertTable(
+            spark,
+            path,
+            "visitor_id string, first_seen_at timestamp,"
+            f" sighting struct<seen_at timestamp, fetched_at timestamp, event_key string, {attributes}>",
+            lambda rows: rows.groupBy("visitor_id").agg(*map(F.expr, VISITOR_FOLD)),
         )
-        self.table = CommittedTable(spark, path, schema)
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("fetched_at", "event_key")
+        return self.table.read().selectExpr(*VISITOR_COLUMNS)
 
-    def upsert(self, plays: DataFrame) -> None:
-        incoming = star.visitor_sightings(plays.where("visitor_key IS NOT NULL")).selectExpr(
-            "visitor_id", "sighting.seen_at AS first_seen_at", "sighting"
-        )
-        sighting = F.struct(F.col("last_seen_at").alias("seen_at"), "fetched_at", "event_key", *star.VISITOR_ATTRIBUTES)
-        merged = (
-            incoming.union(self.table.read().select("visitor_id", "first_seen_at", sighting))
-            .groupBy("visitor_id")
-            .agg(F.min("first_seen_at").alias("first_seen_at"), F.max("sighting").alias("sighting"))
-            .select("visitor_id", "first_seen_at", "sighting.*")
-            .withColumnRenamed("seen_at", "last_seen_at")
-        )
-        self.table.replace(self.table.log.next_number(), merged)
+    def sql(self) -> str:
+        folded = f"SELECT visitor_id, {', '.join(VISITOR_FOLD)} FROM ({self.table.sql()}) GROUP BY visitor_id"
+        return f"SELECT {', '.join(VISITOR_COLUMNS)} FROM ({folded})"
+
+    def upsert(self, plays: DataFrame, batch: int | None = None) -> None:
+        sightings = star.visitor_sightings(plays.where("visitor_key IS NOT NULL"))
+        batch = self.table.log.next_number() if batch is None else batch
+        self.table.upsert(batch, sightings.withColumn("first_seen_at", F.col("sighting.seen_at")))

@@ -61,12 +61,12 @@ class GoldVersions:
         self.log = CommitLog(spark, f"{root}/published")
 
     def current(self) -> int | None:
-        return max(self.log.numbers(), default=None)
+        return self.log.last()
 
     def open(self, version: int | None = None) -> GoldStore:
         """A published version, by default the current one. Later publishing doesn't affect it."""
         version = self.current() if version is None else version
-        if version not in self.log.numbers():
+        if not self.log.has(version):
             raise LookupError(f"{self.root} has no published version {version}")
         return self._store(version)
 
@@ -75,7 +75,7 @@ class GoldVersions:
 
         After a stop, call it again with the same feed: finished tables are kept.
         """
-        if version in self.log.numbers():
+        if self.log.has(version):
             return
         gold = self._store(version)
         side_by_side(self.spark, lambda table: gold.build(table, feed), gold.missing(tables))

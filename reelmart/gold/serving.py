@@ -1,17 +1,17 @@
-"""SQL views over the gold files. They hold no data, so a rebuild shows on the next query."""
+"""SQL views over the gold files. They hold no data, so a rebuild or an update shows on the next query."""
 
 import uuid
 from collections.abc import Iterable, Mapping
 from functools import reduce
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from reelmart.functions.times import JSON_TIMES
-from reelmart.gold.store import GoldStore
-from reelmart.plans.star import DAILY_FACT, DIM_MEDIA, STAR_TABLES, StarTable
+from reelmart.plans.star import DAILY_FACT, DIM_MEDIA, DIM_VISITOR, EVENT_FACT, STAR_TABLES, StarTable
 from reelmart.session import side_by_side
+from reelmart.storage.commits import quoted
 
 CHANNEL_SUMMARY = """
     SELECT channel,
@@ -24,9 +24,28 @@ CHANNEL_SUMMARY = """
     GROUP BY channel
 """
 
+CHANNEL_REPORT = f"""
+    SELECT summary.*, zeroifnull(events) AS events, zeroifnull(visitors) AS visitors,
+           zeroifnull(mobile_visitors) AS mobile_visitors
+    FROM ({CHANNEL_SUMMARY}) AS summary LEFT JOIN (
+        SELECT channel, sum(events) AS events, count(visitor_id) AS visitors, count_if(is_mobile) AS mobile_visitors
+        FROM (
+            SELECT channel, visitor_id, count(*) AS events
+            FROM IDENTIFIER(:events) JOIN IDENTIFIER(:media) USING (media_id)
+            GROUP BY channel, visitor_id
+        ) LEFT JOIN IDENTIFIER(:visitors) USING (visitor_id)
+        GROUP BY channel
+    ) AS audience ON summary.channel = audience.channel
+"""
+VIEW_ROLES = {"media": DIM_MEDIA, "visitors": DIM_VISITOR, "events": EVENT_FACT, "daily": DAILY_FACT}
+
+
+class ServedTables(Protocol):
+    """Gold tables in a folder `root`, each of which can be read by a query that needs no updating."""
+
+    root: str
 
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
+    def sql(self, table: StarTable) -> str: ...
 
 
 class ServingDatabase:
@@ -34,16 +53,16 @@ class ServingDatabase:
 
     def __init__(self, spark: SparkSession, name: str | None = None):
         self.spark = spark
-        self.name = _quoted(name or f"gold_{uuid.uuid4().hex}")
+        self.name = quoted(name or f"gold_{uuid.uuid4().hex}")
 
-    def create_views(self, gold: GoldStore, tables: Iterable[StarTable] = STAR_TABLES) -> None:
+    def create_views(self, gold: ServedTables, tables: Iterable[StarTable] = STAR_TABLES) -> None:
         """Create the database if it is missing, and create or replace a view over each table."""
         location = f"{gold.root}/catalog".replace("\\", "\\\\").replace("'", "\\'")
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.name} LOCATION '{location}'")
         side_by_side(self.spark, lambda table: self._create_view(gold, table), tables)
 
     def view(self, name: str) -> DataFrame:
-        return self.spark.table(f"{self.name}.{_quoted(name)}")
+        return self.spark.table(f"{self.name}.{quoted(name)}")
 
     def describe_views(self) -> DataFrame:
         """The views that the catalog lists, each with its columns and row count."""
@@ -52,8 +71,11 @@ class ServingDatabase:
         return reduce(DataFrame.union, described)
 
     def channel_summary(self) -> DataFrame:
-        views = {"daily": f"{self.name}.{DAILY_FACT.name}", "media": f"{self.name}.{DIM_MEDIA.name}"}
-        return self.spark.sql(CHANNEL_SUMMARY, views)
+        return self._query(CHANNEL_SUMMARY)
+
+    def channel_report(self) -> DataFrame:
+        """The channel summary with each channel's events, visitors and mobile visitors."""
+        return self._query(CHANNEL_REPORT)
 
     def daily_totals(self) -> DataFrame:
         """Rows, plays and visitors per date, as the view of the daily fact shows them now."""
@@ -63,15 +85,11 @@ class ServingDatabase:
             F.sum("visitor_count_daily").alias("visitors"),
         )
 
-    def _create_view(self, gold: GoldStore, table: StarTable) -> None:
-        # The casts pin the types, which Spark would otherwise guess from the names of date folders.
-        declared = StructType.fromDDL(table.schema)
-        casts = [f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in declared]
-        self.spark.sql(
-            f"CREATE OR REPLACE VIEW {self.name}.{table.name}"
-            f" AS SELECT * EXCEPT ({', '.join(declared.names)}), {', '.join(casts)}"
-            f" FROM parquet.{_quoted(gold.path(table))}"
-        )
+    def _query(self, sql: str) -> DataFrame:
+        return self.spark.sql(sql, {role: f"{self.name}.{table.name}" for role, table in VIEW_ROLES.items()})
+
+    def _create_view(self, gold: ServedTables, table: StarTable) -> None:
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name}.{table.name} AS {gold.sql(table)}")
 
     def _describe(self, name: str) -> DataFrame:
         view = self.view(name)

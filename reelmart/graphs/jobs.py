@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.graphs.co_viewing import co_viewed
+from reelmart.graphs.costs import channel_costs
 from reelmart.graphs.households import channel_reach, households
 from reelmart.graphs.paths import completion_chances, journey_rank
 from reelmart.sources.tables import Tables
@@ -24,6 +25,12 @@ def household_reach(spark: SparkSession, data_dir: str, gateway_size: int = 20)
     return channel_reach(tables.plays, tables.metadata, households(tables.plays, gateway_size))
 
 
+def channel_cost_per_completion(spark: SparkSession, data_dir: str, gateway_size: int = 20) -> DataFrame:
+    """Compare the ad channels by spend per play, per completion and per household reached."""
+    tables = Tables(spark, data_dir)
+    return channel_costs(tables.ad_spend, tables.plays, tables.metadata, households(tables.plays, gateway_size))
+
+
 def video_journey_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank videos by how strongly viewers' paths lead to them."""
     return journey_rank(Tables(spark, data_dir).plays)

@@ -4,26 +4,43 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.ingestion.paging import REQUEST
+from reelmart.operators.lookup import lookup
 
+RUN = ["account_id", "start_date", "run_day"]
 
-def run_timings(calls: DataFrame) -> DataFrame:
-    """How long each video took on each run day, and in a row without a video the day as a whole.
 
-    `elapsed_secs` runs from the first request to the end of the last. What it has beyond
-    `request_secs` was spent waiting, for a retry or for its turn.
+def run_timings(calls: DataFrame, tracked: DataFrame) -> DataFrame:
+    """How long each video of a run took, and in a row without a video the run as a whole.
+
+    A run is one account's fetch of one window, so a fetch started by hand for another window has
+    rows of its own. `elapsed_secs` runs from the first request to the end of the last, and
+    `request_secs` sums the tries. `retry_secs` is what failed tries and the waits after them cost:
+    the time from each request's first try to the start of its last.
     """
     began = F.unix_micros("requested_at")
     took = F.coalesce("elapsed_ms", F.lit(0)).cast("bigint") * 1000
-    return (
+    requests = (
         calls.select(*REQUEST, "attempt", "requested_at", "elapsed_ms")
         .distinct()
-        .withColumnRenamed("end_date", "run_day")
-        .groupingSets([["run_day", "media_id"], ["run_day"]], "run_day", "media_id")
+        .groupBy(*REQUEST)
         .agg(
-            F.min("requested_at").alias("started_at"),
-            ((F.max(began + took) - F.min(began)) / 1e6).alias("elapsed_secs"),
-            (F.sum(took) / 1e6).alias("request_secs"),
+            F.min(began).alias("began"),
+            F.max(began + took).alias("ended"),
+            F.sum(took).alias("took"),
+            (F.max(began) - F.min(began)).alias("lost"),
             F.count("*").alias("calls"),
             F.count_if(F.col("attempt") > 1).alias("retries"),
         )
     )
+    return (
+        lookup(requests.withColumnRenamed("end_date", "run_day"), tracked, ["media_id"])
+        .groupingSets([[*RUN, "media_id"], RUN], *RUN, "media_id")
+        .agg(
+            F.timestamp_micros(F.min("began")).alias("started_at"),
+            ((F.max("ended") - F.min("began")) / 1e6).alias("elapsed_secs"),
+            (F.sum("took") / 1e6).alias("request_secs"),
+            (F.sum("lost") / 1e6).alias("retry_secs"),
+            F.sum("calls").alias("calls"),
+            F.sum("retries").alias("retries"),
+        )
+    )

@@ -20,10 +20,14 @@ def current_videos(metadata: DataFrame) -> DataFrame:
     return describe_videos(latest_per_key(metadata, ["hashed_id"], ["fetched_at"]))
 
 
+def typed_stats(stats: DataFrame) -> DataFrame:
+    """Stats rows with their path's `media_id` and a typed `date`."""
+    return stats.withColumns({"media_id": path_media_id(), "date": real_date("date")})
+
+
 def current_stats(stats: DataFrame) -> DataFrame:
-    """One row per stats file, as last fetched, with its path's `media_id` and a typed `date`."""
-    latest = latest_per_key(stats, ["file_path"], ["fetched_at"])
-    return latest.withColumns({"media_id": path_media_id(), "date": real_date("date")})
+    """One typed row per stats file, as last fetched."""
+    return typed_stats(latest_per_key(stats, ["file_path"], ["fetched_at"]))
 
 
 def dated_stats(stats: DataFrame) -> DataFrame:

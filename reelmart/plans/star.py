@@ -45,13 +45,13 @@ class Feed(NamedTuple):
 
 def media_dimension(videos: DataFrame, plays: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """One row per video with metadata, and the page on which it is played most."""
+    return with_top_page(videos, plays.groupBy(*scope, "media_id", "embed_url").count(), scope)
+
+
+def with_top_page(videos: DataFrame, page_counts: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """The video dimension, given the `count` of each video's plays on each `embed_url`."""
     video = [*scope, "media_id"]
-    pages = (
-        plays.groupBy(*video, "embed_url")
-        .count()
-        .groupBy(*video)
-        .agg(most_frequent("embed_url", "count").alias("embed_url"))
-    )
+    pages = page_counts.groupBy(*video).agg(most_frequent("embed_url", "count").alias("embed_url"))
     created_at = instant("created").alias("created_at")
     return videos.join(pages, video, "left").select(
         *video, "title", "duration_secs", created_at, "channel", "embed_url"
@@ -129,20 +129,26 @@ def daily_fact(stats: DataFrame, plays: DataFrame, scope: Sequence[str] = ()) ->
 
 
 class StarTable(NamedTuple):
-    """A table of the star schema. `measure` is the column that its control total sums."""
+    """A table of the star schema. `identity` tells what a row is about, and its control total sums `measure`."""
 
     name: str
     schema: str
     plan: Callable[[Feed], DataFrame]
+    identity: tuple[str, ...]
     by_date: bool = False
     measure: str | None = None
 
+    @property
+    def columns(self) -> list[str]:
+        return [field.split()[0] for field in self.schema.split(",")]
+
 
 DIM_MEDIA = StarTable(
     "dim_media",
     "media_id string, title string, duration_secs double, created_at timestamp, channel string,"
     " embed_url string",
     lambda feed: media_dimension(feed.videos, feed.plays, feed.scope),
+    identity=("media_id",),
     measure="duration_secs",
 )
 DIM_VISITOR = StarTable(
@@ -150,12 +156,14 @@ DIM_VISITOR = StarTable(
     "visitor_id string, ip_address string, country string, region string, city string,"
     " browser string, platform string, is_mobile boolean",
     lambda feed: visitor_dimension(feed.plays, feed.scope),
+    identity=("visitor_id",),
 )
 EVENT_FACT = StarTable(
     "fact_visitor_events",
     "media_id string, event_key string, visitor_id string, received_at timestamp, date date,"
     " watched_percent_visitor double, url string, total_watch_time_hrs_visitor double",
     lambda feed: event_fact(feed.plays, feed.videos, feed.scope),
+    identity=("event_key",),
     by_date=True,
     measure="total_watch_time_hrs_visitor",
 )
@@ -165,6 +173,7 @@ DAILY_FACT = StarTable(
     " visitor_count_daily bigint, play_rate double, total_watch_time_hrs_daily double,"
     " avg_watched_percent_daily double",
     lambda feed: daily_fact(feed.stats, feed.plays, feed.scope),
+    identity=("media_id", "date"),
     by_date=True,
     measure="total_watch_time_hrs_daily",
 )

@@ -2,39 +2,60 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelmart.functions.documents import parse_records, typed_fields
+from reelmart.operators.lookup import lookup
 from reelmart.rawzone import layout
 from reelmart.rawzone.zone import RawZone
 from reelmart.schemas import EVENT_RECORD, METADATA_RECORD, STATS_RECORD
 from reelmart.session import side_by_side
 from reelmart.sources.tables import METADATA, PLAYS, STATS, InputTable, Tables
+from reelmart.storage.folders import stash
 from reelmart.storage.parquet import write_table
 
 
 def export_history(zone: RawZone, target: Tables) -> DataFrame:
-    """Write the zone's records as the history tables of a data folder, and count their rows."""
-    metadata = zone.with_write_order(zone.documents(layout.METADATA))
-    decoded = {
-        METADATA: _fetched_records(metadata, METADATA_RECORD, "written_at"),
-        STATS: _fetched_records(zone.documents(layout.STATS), STATS_RECORD, "modified_at"),
-        PLAYS: _fetched_records(zone.documents(layout.EVENTS), EVENT_RECORD, "modified_at"),
+    """Write the zone's records as the history tables of a data folder, and count their rows.
+
+    A record was fetched when its file was written, so exporting a zone again gives the same rows.
+    """
+    decoders = {
+        METADATA: lambda: _versions_apart(_fetched(zone, layout.METADATA, METADATA_RECORD), METADATA_RECORD),
+        STATS: lambda: _one_path_each(_fetched(zone, layout.STATS, STATS_RECORD)),
+        PLAYS: lambda: _versions_apart(_fetched(zone, layout.EVENTS, EVENT_RECORD), EVENT_RECORD),
     }
 
     def write(table: InputTable) -> DataFrame:
-        stored = write_table(decoded[table].select(*table.schema.names), target.path(table))
+        stored = write_table(decoders[table]().select(*table.schema.names), target.path(table))
         return stored.agg(F.lit(table.name).alias("table_name"), F.count("*").alias("row_count"))
 
-    return reduce(DataFrame.union, side_by_side(zone.spark, write, decoded))
+    return reduce(DataFrame.union, side_by_side(zone.spark, write, decoders))
 
 
-def _fetched_records(documents: DataFrame, schema: StructType, file_time: str) -> DataFrame:
-    """Typed records, fetched when their file was written. Each is a microsecond newer than the one before."""
+def _fetched(zone: RawZone, dataset: str, schema: StructType) -> DataFrame:
     records = F.posexplode(parse_records("content", schema)).alias("position", "record")
-    fetched_at = F.timestamp_micros(F.unix_micros(file_time) + F.col("position"))
-    return documents.select("file_path", file_time, records).select(
-        "file_path", *typed_fields(F.col("record"), schema), fetched_at.alias("fetched_at")
-    )
+    exploded = zone.documents(dataset, timed=True).select("file_path", F.col("written_at").alias("fetched_at"), records)
+    return exploded.select("file_path", "position", *typed_fields(F.col("record"), schema), "fetched_at")
+
+
+def _one_path_each(stats: DataFrame) -> DataFrame:
+    """The history has one record per stats path, so a file's further records get a numbered path."""
+    return stats.withColumn("file_path", F.expr("concat_ws('#', file_path, nullif(position, 0))"))
+
+
+def _versions_apart(records: DataFrame, schema: StructType) -> DataFrame:
+    """Make each later version of an id, the schema's first field, a microsecond newer than one written with it.
+
+    Readers take rows with one id and one time for copies. True copies do keep one time.
+    """
+    delivery = [schema.names[0], "fetched_at"]
+    records = stash(records.withColumn("version", F.xxhash64(F.to_json(F.struct(*schema.names)))))
+    versions = records.dropna(subset=delivery).groupBy(*delivery, "version")
+    placed = versions.agg(F.max(F.struct("file_path", "position")).alias("place"))
+    earlier = F.row_number().over(Window.partitionBy(*delivery).orderBy("place")) - 1
+    later = stash(placed.select(*delivery, "version", earlier.alias("earlier")).where("earlier > 0"))
+    moved = F.expr("timestamp_micros(unix_micros(fetched_at) + coalesce(earlier, 0))")
+    return lookup(records, later, [*delivery, "version"]).withColumn("fetched_at", moved)

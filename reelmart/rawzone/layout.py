@@ -5,12 +5,14 @@
     events/media_id=<id>/date=<received day>/events.json         an array; events-1.json, ... if large
     quarantine/<source>/<fetch>/records.json                     records that fit no folder
 
-Landing a day again overwrites its files. Nothing is ever deleted: if the folder holds documents
-that the new landing didn't write, their names go into its `_superseded` file and readers skip them.
+Landing a day again overwrites its files. Nothing is ever deleted: a document that the new landing
+doesn't need becomes an empty array, so every JSON reader finds the new records and no others.
 """
 
 import json
 import posixpath
+import re
+from collections.abc import Iterator, Sequence
 
 from reelmart.sources.files import FileTree
 from reelmart.sources.task_io import ship_with_tasks
@@ -24,53 +26,56 @@ DATASETS = (METADATA, STATS, EVENTS)
 # What the files in each top-level folder are called.
 FILE_STEMS = {METADATA: "metadata", STATS: "stats", EVENTS: "events", QUARANTINE: "records"}
 
-SUPERSEDED = "_superseded"
+# A JSON string, with the colon after it if it is a key, or a brace.
+JSON_TOKEN = re.compile(r'("(?:[^"\\]++|\\.)*+")(\s*:\s*)?|[{}]')
 
 
-def document_pattern(dataset: str) -> str:
-    """A regular expression for the paths of a dataset's documents."""
-    return rf"^{dataset}/[^/]*/[^/]*/[^/]*\.json\z"
+def document_pattern(*datasets: str) -> str:
+    """A regular expression for the paths of these datasets' documents."""
+    return rf"^({'|'.join(datasets)})/[^/]*/[^/]*/[^/]*\.json\z"
 
 
-def subfolders(tree: FileTree, folder: str) -> list[tuple]:
-    """The path of each folder directly inside another."""
-    return [(path,) for path, entry in tree.entries(folder) if not entry.is_file]
+def subfolders(tree: FileTree, folder: str, *details) -> Iterator[tuple]:
+    """The path of each folder directly inside another, with the rest of the given row."""
+    return ((path, *details) for path in tree.folders(folder))
 
 
-def live_documents(tree: FileTree, folder: str, *details) -> list[tuple]:
-    """The path and time of each document that counts in a video's or a day's folder."""
-    files = {path: entry.mtime for path, entry in tree.entries(folder, True) if entry.is_file}
-    superseded = {
-        f"{posixpath.dirname(path)}/{name}"
-        for path in files
-        if posixpath.basename(path) == SUPERSEDED
-        for name in json.loads(tree.read(path))
-    }
-    return [
-        (path, modified_at, *details)
-        for path, modified_at in files.items()
-        if path.count("/") == 3 and path.endswith(".json") and path not in superseded
-    ]
-
-
-def supersede_others(tree: FileTree, folder: str, written: list[str]) -> list[tuple]:
-    """Make `written` the only documents of a folder that count, and pass their paths on."""
-    present = {path for path, _ in tree.entries(folder)}
-    others = [posixpath.basename(path) for path in present - set(written) if path.endswith(".json")]
-    if others or f"{folder}/{SUPERSEDED}" in present:
-        tree.write(f"{folder}/{SUPERSEDED}", json.dumps(sorted(others)))
-    return [(path,) for path in written]
+def documents(tree: FileTree, folder: str, *details) -> list[tuple]:
+    """The path and time of each document in a day's folder, with the rest of the given row."""
+    return [(path, modified_at, *details) for path, modified_at in tree.files(folder) if path.endswith(".json")]
 
 
 def read_file(tree: FileTree, path: str, *details) -> list[tuple]:
-    """The given row with the file's content added."""
-    return [(path, *details, tree.read(path))]
+    """The given row with the file's bytes added."""
+    return [(path, *details, tree.read_bytes(path))]
 
 
-def write_file(tree: FileTree, path: str, content: str, *details) -> list[tuple]:
+def write_file(tree: FileTree, path: str, content: bytes, *details) -> list[tuple]:
     """Write a file, and pass the given row on without the content."""
     tree.write(path, content)
     return [(path, *details)]
 
 
+def land_file(tree: FileTree, path: str, content: bytes, whole_folder: list[str] | None) -> list[tuple]:
+    """Write a file. If told all the files that its folder now consists of, empty the folder's other documents."""
+    if whole_folder:
+        for other in {found for found, _ in documents(tree, posixpath.dirname(path))} - set(whole_folder):
+            tree.write(other, "[]")
+    return write_file(tree, path, content)
+
+
+def erase_fields(fields: Sequence[str], tree: FileTree, path: str, positions: list[int]) -> list[tuple]:
+    """Make these fields null in some records of a sound document. Every other character stays as it is."""
+    text, positions, decoder = tree.read(path), set(positions), json.JSONDecoder()
+    parts, copied, depth, position = [], 0, 0, -1
+    for token in JSON_TOKEN.finditer(text):
+        if token[0] in ("{", "}"):
+            position += depth == 0
+            depth += 1 if token[0] == "{" else -1
+        elif token[2] and depth == 1 and position in positions and json.loads(token[1]) in fields:
+            parts += [text[copied : token.end()], "null"]
+            _, copied = decoder.raw_decode(text, token.end())
+    return write_file(tree, path, "".join([*parts, text[copied:]]).encode())
+
+
 ship_with_tasks(__name__)

@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 from reelmart.functions.engagement import sum_or_zero
 from reelmart.functions.paths import day_folder, folder_date, folder_media_id
 from reelmart.functions.times import real_date, written_day
-from reelmart.operators.keyed import latest_per_key
 from reelmart.rawzone.layout import DATASETS, EVENTS, METADATA, STATS, document_pattern
 from reelmart.rawzone.records import dataset_counts, flat_events, typed_records, with_record_count
 from reelmart.rawzone.zone import RawZone
 from reelmart.schemas import STATS_RECORD, TEXT, struct_of
-from reelmart.storage.folders import stash
+from reelmart.storage.folders import cached, stash
 from reelmart.storage.parquet import write_table
 
 EVENT_KEY = struct_of(event_key=TEXT)
@@ -25,7 +24,7 @@ FILING_FIELDS = struct_of(hashed_id=TEXT, created=TEXT, date=TEXT, media_id=TEXT
 def take_census(zone: RawZone, quarantine_dir: str) -> DataFrame:
     """Count each dataset's files and records, and copy corrupt files to a table with their paths."""
     counted = with_record_count(zone.documents(*DATASETS))
-    files = stash(counted.withColumn("content", F.expr("IF(records IS NULL, content, NULL)")))
+    files = stash(counted.withColumn("content", F.expr("IF(records IS NULL, make_valid_utf8(content), NULL)")))
     write_table(files.where("records IS NULL").select("file_path", "content"), quarantine_dir)
     return dataset_counts(files)
 
@@ -81,7 +80,7 @@ def apply_event_writes(zone: RawZone, file_writes: DataFrame) -> DataFrame:
     """
     writes = stash(with_record_count(event_file_writes(file_writes).distinct()))
     sound = writes.where("records IS NOT NULL")
-    zone.put(latest_per_key(sound, ["file_path"], ["written_at"]))
+    zone.restore(sound)
 
     verdicts = writes.groupBy("file_path").agg(
         F.count("records").alias("writes_applied"),
@@ -104,11 +103,11 @@ def apply_event_writes(zone: RawZone, file_writes: DataFrame) -> DataFrame:
 
 
 def compact_events(zone: RawZone, table_dir: str) -> DataFrame:
-    """Write all raw events as one typed table by date, and fail if a record went missing."""
-    documents = zone.documents(EVENTS)
-    events = flat_events(documents).withColumn("date", written_day("received_at"))
-    table = write_table(events, table_dir, by_date=True)
-    in_source = with_record_count(documents).agg(sum_or_zero("records")).first()[0]
+    """Write all raw events as one typed table by date, and fail if a record went missing. Each file is fetched once."""
+    with cached(zone.documents(EVENTS)) as documents:
+        in_source = with_record_count(documents).agg(sum_or_zero("records")).first()[0]
+        events = flat_events(documents).withColumn("date", written_day("received_at"))
+        table = write_table(events, table_dir, by_date=True)
     in_table = table.count()
     if in_table != in_source:
         raise RuntimeError(f"{table_dir} holds {in_table} events, but the raw zone {in_source}")

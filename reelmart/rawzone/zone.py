@@ -1,12 +1,12 @@
 """Reading and writing the raw zone as DataFrames."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType, TimestampType
+from pyspark.sql.types import BinaryType, StructType, TimestampType
 
 from reelmart.operators.keyed import latest_per_key
 from reelmart.operators.lookup import lookup
@@ -17,11 +17,12 @@ from reelmart.sources.files import open_tree
 from reelmart.sources.tables import Tables
 from reelmart.sources.task_io import for_each_row, spread
 from reelmart.storage.commits import UpsertTable
-from reelmart.storage.folders import compute, new_folder, stash
+from reelmart.storage.folders import StoragePath, compute, new_folder, stash
 
 logger = logging.getLogger(__name__)
 
 WRITE_ORDER = ("landing", "written_at")
+PATH = struct_of(file_path=TEXT)
 
 
 def dataset_of(path: str) -> Column:
@@ -29,105 +30,112 @@ def dataset_of(path: str) -> Column:
     return F.substring_index(path, "/", 1)
 
 
+def folder_of(path: str) -> Column:
+    """The day's folder of the documents' paths in a column."""
+    return F.substring_index(path, "/", 3)
+
+
 class RawZone:
-    """The zone under `root`, or a new one on shared storage. It has one writer at a time."""
+    """The zone under `root`, or a new one on shared storage. It has one writer at a time.
+
+    `journal` notes each document that is written, with the time and the number of the `landing`. File
+    times don't survive a copy or a restore, and finding what is new by them would mean listing all.
+    """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = root or new_folder(spark, "raw")
         self.tree = open_tree(spark, self.root)
-        # A video's newest metadata file wins, and file times don't survive a copy or a restore.
-        self._metadata_writes = UpsertTable(
+        self.journal = UpsertTable(
             spark,
-            f"{self.root}/metadata_writes",
+            f"{self.root}/journal",
             "file_path string, written_at timestamp, landing int",
             lambda writes: latest_per_key(writes, ["file_path"], WRITE_ORDER),
         )
 
-    def documents(self, *datasets: str) -> DataFrame:
-        """Every document of some datasets: `file_path`, `modified_at`, `content` and `dataset`."""
+    def has(self, dataset: str) -> bool:
+        return StoragePath(self.spark, f"{self.root}/{dataset}").exists()
+
+    def documents(self, *datasets: str, timed: bool = False) -> DataFrame:
+        """Every document of some datasets, whoever wrote it, as `documents_in` gives them."""
         names = self.spark.range(len(datasets), numPartitions=len(datasets))
         tops = names.select(F.get(F.lit(list(datasets)), F.col("id").cast("int")))
-        return self.documents_in(self._each(tops, layout.subfolders, struct_of(folder=TEXT)))
+        videos = self._each(tops, layout.subfolders, struct_of(folder=TEXT))
+        return self.documents_in(self.day_folders(videos), timed)
 
-    def documents_in(self, folders: DataFrame) -> DataFrame:
-        """The documents in distinct video or day folders. No other folder is opened.
+    def day_folders(self, videos: DataFrame) -> DataFrame:
+        """Each row once for every day's folder inside its `folder`, which is the first column."""
+        return self._each(spread(videos, "folder"), layout.subfolders, videos.schema)
 
-        `folder` is the first column. Any others are passed on to each document.
+    def documents_in(self, folders: DataFrame, timed: bool = False) -> DataFrame:
+        """The `file_path`, `content` and `dataset` of the documents in distinct day folders. No other is opened.
+
+        `folder` is the first column, and any others are passed on. `timed` adds the `WRITE_ORDER`
+        columns, by which files of other writers come first, with their own times.
         """
-        file = struct_of(file_path=TEXT, modified_at=TimestampType())
-        listing = struct_of(file, folders.drop("folder").schema)
-        files = self._each(spread(folders, "folder"), layout.live_documents, listing)
-        return self.read_files(files).withColumn("dataset", dataset_of("file_path"))
+        listing = struct_of(PATH, struct_of(modified_at=TimestampType()), folders.drop("folder").schema)
+        files = self._each(spread(folders, "folder"), layout.documents, listing)
+        if timed:
+            files = spread(files, "file_path").join(self.journal.read(), "file_path", "left")
+            files = files.withColumn("written_at", F.coalesce("written_at", "modified_at"))
+        return self.read_files(files.drop("modified_at")).withColumn("dataset", dataset_of("file_path"))
 
     def read_files(self, files: DataFrame) -> DataFrame:
         """Add `content` to rows whose first column is `file_path`; null if there is no such file."""
-        with_content = struct_of(files.schema, content=TEXT)
-        return self._each(spread(files, "file_path"), layout.read_file, with_content)
-
-    def with_write_order(self, metadata: DataFrame) -> DataFrame:
-        """Add the `WRITE_ORDER` columns. Files of other writers come first, by their own times."""
-        return metadata.join(self._metadata_writes.read(), "file_path", "left").withColumn(
-            "written_at", F.coalesce("written_at", "modified_at")
-        )
+        read = self._each(spread(files, "file_path"), layout.read_file, struct_of(files.schema, content=BinaryType()))
+        return read.withColumn("content", F.col("content").cast("string"))
 
     def put(self, files: DataFrame) -> None:
-        """Write each row's `content` to its `file_path`, which must not come twice."""
-        compute(self._written(files))
+        """Write each row's `content` to its `file_path`, which must not come twice. Not for documents."""
+        compute(self._each(files.select("file_path", _content_bytes()), layout.write_file, PATH))
 
     def restore(self, file_writes: DataFrame) -> "RawZone":
-        """Lay out an archive of writes as it lay on disk: each path with its last content."""
-        files = latest_per_key(file_writes, ["file_path"], ["written_at"])
-        self._note_metadata(self._written(files, "written_at"))
+        """Lay out an archive of writes as it lay on disk: each document with its last content."""
+        documents = file_writes.where(F.col("file_path").rlike(layout.document_pattern(*layout.FILE_STEMS)))
+        files = latest_per_key(documents, ["file_path"], ["written_at"])
+        timed_path = struct_of(PATH, written_at=TimestampType())
+        written = self._each(files.select("file_path", _content_bytes(), "written_at"), layout.write_file, timed_path)
+        self._note(written)
         return self
 
     def land(self, records: DataFrame) -> None:
-        """Replace the content of each `folder` by its rows' JSON `record`. Other folders stay."""
-        fullest = _fullest_folders(records)
-        files = self._written(self._as_files(records, fullest, ""), "folder")
-        by_folder = files.groupBy("folder").agg(F.collect_list("file_path"))
-        landed = self._each(by_folder, layout.supersede_others, struct_of(file_path=TEXT))
-        if layout.METADATA in fullest:
-            self._note_metadata(landed.withColumn("written_at", F.current_timestamp()))
-        else:
-            compute(landed)
-        logger.info("landed %s in %s", ", ".join(sorted(fullest)) or "nothing", self.root)
+        """Replace the content of each `folder` by its rows' JSON `record`. Other folders stay.
+
+        The records are read twice, so cache them if they are costly to compute.
+        """
+        self._write_records(records, suffix="")
+        logger.info("landed records in %s", self.root)
 
     def add(self, records: DataFrame, tag: str) -> None:
         """Add records to their folders, in files named after `tag`. A repeat overwrites those."""
-        self.put(self._as_files(records, _fullest_folders(records), f"-{tag}"))
+        self._write_records(records, suffix=f"-{tag}")
 
-    def _as_files(self, records: DataFrame, fullest: dict[str, int], suffix: str) -> DataFrame:
-        """Gather records into files of bounded size: `folder`, `file_path` and `content`."""
-        limit = RECORDS_PER_FILE.get(self.spark)
+    def erase(self, records: DataFrame, fields: Sequence[str]) -> None:
+        """Make fields null in the records given by `file_path` and `position`. Each file changes in one step."""
+        files = stash(records.groupBy("file_path").agg(F.collect_list("position").alias("positions")))
+        compute(self._each(spread(files, "file_path"), partial(layout.erase_fields, fields), PATH))
+
+    def _write_records(self, records: DataFrame, suffix: str) -> None:
+        """Gather records into files of bounded size. They are noted first, so a stop can't hide a change."""
         records = records.select("folder", "record")
-        if max(fullest.values(), default=0) > limit:
-            parts = _split_large_folders(records, limit)
-        else:
-            parts = records.withColumn("part", F.lit(0))
-        dataset = dataset_of("folder")
-        stem = F.coalesce(*[F.when(dataset == top, name) for top, name in layout.FILE_STEMS.items()])
-        number = F.expr("IF(part = 0, '', concat('-', part))")
-        lone_object = dataset.isin(layout.METADATA, layout.STATS) & (F.size("records") == 1)
+        needed = F.ceil(F.count("*") / RECORDS_PER_FILE.get(self.spark)).alias("parts")
+        sizes = stash(records.groupBy("folder").agg(needed))
+        paths = F.transform(F.expr("sequence(0L, parts - 1)"), lambda part: _file_path(part, suffix))
+        self._note(sizes.select(F.explode(paths).alias("file_path"), F.current_timestamp().alias("written_at")))
+
+        gathered = _with_parts(records, sizes.where("parts > 1")).groupBy("folder", "parts", "part")
+        lone_object = dataset_of("folder").isin(layout.METADATA, layout.STATS) & (F.size("records") == 1)
         array = F.expr(r"concat('[\n', array_join(sort_array(records), ',\n'), '\n]')")
-        return (
-            parts.groupBy("folder", "part")
-            .agg(F.collect_list("record").alias("records"))
-            .select(
-                "folder",
-                F.format_string(f"%s/%s{suffix}%s.json", "folder", stem, number).alias("file_path"),
-                F.when(lone_object, F.get("records", 0)).otherwise(array).alias("content"),
-            )
+        files = gathered.agg(F.collect_list("record").alias("records")).select(
+            _file_path(F.col("part"), suffix).alias("file_path"),
+            F.when(lone_object, F.get("records", 0)).otherwise(array).cast("binary").alias("content"),
+            F.when((F.col("part") == 0) & F.lit(not suffix), paths).alias("whole_folder"),
         )
+        compute(self._each(files, layout.land_file, PATH))
 
-    def _written(self, files: DataFrame, *details: str) -> DataFrame:
-        result = files.select("file_path", *details).schema
-        return self._each(files.select("file_path", "content", *details), layout.write_file, result)
-
-    def _note_metadata(self, written: DataFrame) -> None:
-        landing = self._metadata_writes.stored.log.next_number()
-        metadata = written.where(dataset_of("file_path") == layout.METADATA)
-        self._metadata_writes.upsert(landing, metadata.withColumn("landing", F.lit(landing)))
+    def _note(self, files: DataFrame) -> None:
+        landing = self.journal.log.next_number()
+        self.journal.append(landing, files.withColumn("landing", F.lit(landing)))
 
     def _each(self, rows: DataFrame, action: Callable, result: StructType) -> DataFrame:
         return for_each_row(rows, partial(action, self.tree), result, self.tree.threads)
@@ -139,18 +147,25 @@ def open_zone(tables: Tables, raw_dir: str | None) -> RawZone:
     return zone if raw_dir else zone.restore(tables.file_writes)
 
 
-def _fullest_folders(records: DataFrame) -> dict[str, int]:
-    """For each dataset among the records, the greatest number that go to one folder."""
-    sizes = records.groupBy("folder").count()
-    return dict(sizes.groupBy(dataset_of("folder")).max("count").collect())
+def _content_bytes() -> Column:
+    return F.col("content").cast("binary")
+
+
+def _file_path(part: Column, suffix: str) -> Column:
+    stem = F.coalesce(*[F.when(dataset_of("folder") == top, name) for top, name in layout.FILE_STEMS.items()])
+    number = F.when(part > 0, F.concat(F.lit("-"), part)).otherwise("")
+    return F.concat("folder", F.lit("/"), stem, F.lit(suffix), number, F.lit(".json"))
 
 
-def _split_large_folders(records: DataFrame, limit: int) -> DataFrame:
-    """Add `part`, dealing the records of a large folder out evenly, copies too."""
-    large = records.groupBy("folder").count().where(f"count > {limit}")
-    sized = lookup(records, stash(large), ["folder"])
+def _with_parts(records: DataFrame, large: DataFrame) -> DataFrame:
+    """Add each record's `part` of its folder's `parts`, dealing those of a large folder out evenly, copies too."""
+    whole = ["folder", "record", "1L AS parts", "0L AS part"]
+    if large.isEmpty():
+        return records.selectExpr(*whole)
     # Rows read from a written table get the same ids again when a task is repeated.
-    dealt = stash(sized.where("count IS NOT NULL")).selectExpr(
-        "folder", "record", f"pmod(xxhash64(monotonically_increasing_id()), ceil(count / {limit})) AS part"
+    dealt = stash(lookup(records, large, ["folder"], "inner")).selectExpr(
+        "folder", "record", "parts", "pmod(xxhash64(monotonically_increasing_id()), parts) AS part"
     )
-    return dealt.union(sized.where("count IS NULL").selectExpr("folder", "record", "0L AS part"))
+    # A part that happens to get no record must still replace its file.
+    every_part = large.selectExpr("folder", "NULL", "parts", "explode(sequence(0L, parts - 1))")
+    return dealt.union(every_part).union(lookup(records, large, ["folder"], "anti").selectExpr(*whole))

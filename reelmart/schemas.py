@@ -60,3 +60,12 @@ API_RESPONSES = struct_of(
     failure=TEXT,
     body=TEXT,
 )
+
+AD_SPEND = struct_of(
+    account_id=LongType(),
+    channel=TEXT,
+    campaign=TEXT,
+    date=DateType(),
+    spend_cents=LongType(),
+    fetched_at=TimestampType(),
+)

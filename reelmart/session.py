@@ -21,10 +21,6 @@ SESSION_CONF = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Daily runs and micro-batches repeat more plans than the default of 100 keeps compiled.
     "spark.sql.codegen.cache.maxEntries": "4000",
-    # Streaming state may outgrow the executors' memory.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
     # Recording the call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

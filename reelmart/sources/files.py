@@ -1,4 +1,4 @@
-"""Whole text files under a root folder, as tasks list, read and write them.
+"""Whole files under a root folder, as tasks list, read and write them.
 
 Spark's file sources don't fit a zone with one small file per video and day. They hold the listing
 of the whole tree in one process, pass over empty files without a word, can't name the files they
@@ -6,11 +6,15 @@ write, and commit folder after folder from a single thread. Here the paths are r
 DataFrame, so listing, pruning and writing all scale with the cluster.
 """
 
+import hashlib
+import os
 import posixpath
+import re
 import time
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
+from datetime import datetime
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -23,6 +27,11 @@ from reelmart.storage.folders import StoragePath
 # Requests that a task keeps in flight against a remote store.
 REMOTE_THREADS = 16
 
+# A name that stores can't hold is replaced by its digest, between its `key=` and its `.json` if it has them.
+LONGEST_NAME_BYTES = 255
+NAME_PARTS = re.compile(r"([a-z_]{1,32}=)?.*?(\.json)?", re.DOTALL)
+STAND_IN = re.compile(r"([a-z_]{1,32}=)?~[0-9a-f]{64}(\.json)?")
+
 # The arguments of pyarrow's S3 client, and the Hadoop settings that mean the same.
 S3_SETTINGS = {
     "endpoint_override": "fs.s3a.endpoint",
@@ -34,7 +43,11 @@ S3_SETTINGS = {
 
 
 class FileTree:
-    """The files under a mounted folder, or an HDFS or object store URI. Paths are relative."""
+    """The files under a mounted folder, or an HDFS or object store URI. Paths are relative.
+
+    Any text without a slash can be a name. One that is empty, `.`, `..`, too long or holds a NUL is
+    stored under a stand-in, beside a hidden file with the real name that listing maps it back by.
+    """
 
     def __init__(self, store: fs.FileSystem, root: str, waits: Sequence[float] = RETRY_WAITS):
         self.store = store
@@ -43,31 +56,39 @@ class FileTree:
         self.can_rename = store.type_name in ("local", "hdfs")
         self.threads = 1 if store.type_name == "local" else REMOTE_THREADS
 
-    def entries(self, folder: str, recursive: bool = False) -> list[tuple[str, fs.FileInfo]]:
-        """The paths in a folder with their details; none if it is missing."""
-        selector = fs.FileSelector(self._locate(folder), allow_not_found=True, recursive=recursive)
-        try:
-            found = self.store.get_file_info(selector)
-        except NotADirectoryError:
-            return []
-        return [(entry.path[len(self.root) + 1 :], entry) for entry in found]
+    def files(self, folder: str) -> list[tuple[str, datetime]]:
+        """The paths and times of the files in a folder; none if it is missing."""
+        return [(self._path(folder, entry.base_name), entry.mtime) for entry in self._entries(folder) if entry.is_file]
 
-    def read(self, path: str) -> str | None:
-        """A file's text, or None if there is no such file."""
+    def folders(self, folder: str) -> Iterator[str]:
+        """The paths of the folders in a folder. A mounted one is read as it is consumed."""
+        if self.store.type_name == "local":
+            names = _mounted_folders(self._locate(folder))
+        else:
+            names = [entry.base_name for entry in self._entries(folder) if not entry.is_file]
+        return (self._path(folder, name) for name in names)
+
+    def read_bytes(self, path: str) -> bytes | None:
+        """A file's content, or None if there is no such file."""
         try:
             with self.store.open_input_stream(self._locate(path), compression=None) as stream:
-                return stream.read().decode(errors="replace")
+                return stream.read()
         except FileNotFoundError:
             return None
 
-    def write(self, path: str, text: str) -> None:
+    def read(self, path: str) -> str | None:
+        content = self.read_bytes(path)
+        return None if content is None else content.decode()
+
+    def write(self, path: str, content: str | bytes) -> None:
         """Create or replace a file, trying again when the store fails."""
+        content = content.encode() if isinstance(content, str) else content
         for wait in self.waits[:-1]:
             try:
-                return self._put(path, text)
+                return self._put(path, content)
             except OSError:
                 time.sleep(wait)
-        return self._put(path, text)
+        return self._put(path, content)
 
     def open(self, path: str) -> pa.NativeFile:
         """A file from which any range of bytes can be read."""
@@ -85,14 +106,39 @@ class FileTree:
         if self.can_rename:
             self.store.move(draft, target)
 
-    def _put(self, path: str, text: str) -> None:
+    def _put(self, path: str, content: bytes) -> None:
+        names = path.split("/")
+        for depth, name in enumerate(names):
+            if _stored_name(name) != name:
+                with self.create("/".join([*names[:depth], f".{_stored_name(name)}.name"])) as stream:
+                    stream.write(name.encode())
         with self.create(path) as stream:
-            stream.write(text.encode())
+            stream.write(content)
+
+    def _entries(self, folder: str) -> list[fs.FileInfo]:
+        try:
+            return self.store.get_file_info(fs.FileSelector(self._locate(folder), allow_not_found=True))
+        except NotADirectoryError:
+            return []
+
+    def _path(self, folder: str, stored_name: str) -> str:
+        name = self.read(f"{folder}/.{stored_name}.name") if STAND_IN.fullmatch(stored_name) else None
+        return f"{folder}/{stored_name if name is None else name}"
 
     def _locate(self, path: str) -> str:
-        if {"", ".", ".."} & set(path.split("/")):
-            raise ValueError(f"not a plain path inside {self.root}: {path!r}")
-        return f"{self.root}/{path}"
+        return "/".join([self.root, *map(_stored_name, path.split("/"))])
+
+
+def _stored_name(name: str) -> str:
+    if name not in ("", ".", "..") and "\0" not in name and len(name.encode()) <= LONGEST_NAME_BYTES:
+        return name
+    key, extension = NAME_PARTS.fullmatch(name).groups("")
+    return f"{key}~{hashlib.sha256(name.encode()).hexdigest()}{extension}"
+
+
+def _mounted_folders(location: str) -> Iterator[str]:
+    with suppress(FileNotFoundError, NotADirectoryError), os.scandir(location) as entries:
+        yield from (entry.name for entry in entries if entry.is_dir())
 
 
 def open_tree(spark: SparkSession, root: str) -> FileTree:

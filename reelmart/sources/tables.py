@@ -32,7 +32,9 @@ FILE_WRITES = InputTable("raw_files", schemas.RAW_FILES, "written_at")
 API_CALLS = InputTable("api_responses", schemas.API_RESPONSES, "requested_at")
 TRACKED = InputTable("tracked_media", schemas.TRACKED_MEDIA)
 WATERMARKS = InputTable("ingest_watermarks", schemas.INGEST_WATERMARKS)
-INPUT_TABLES = (PLAYS, STATS, METADATA, FILE_WRITES, API_CALLS, TRACKED, WATERMARKS)
+BACKFILL_CALLS = InputTable("backfill_responses", schemas.API_RESPONSES, "requested_at")
+AD_SPEND = InputTable("ad_spend", schemas.AD_SPEND, "fetched_at")
+INPUT_TABLES = (PLAYS, STATS, METADATA, FILE_WRITES, API_CALLS, TRACKED, WATERMARKS, BACKFILL_CALLS, AD_SPEND)
 
 
 @dataclass(frozen=True)
@@ -69,6 +71,16 @@ class Tables:
         """One row per try of an API request."""
         return self.read(API_CALLS)
 
+    @property
+    def backfill_calls(self) -> DataFrame:
+        """One row per try of an API request for a past window."""
+        return self.read(BACKFILL_CALLS)
+
+    @property
+    def ad_spend(self) -> DataFrame:
+        """One row per fetch of what an account spent on one channel, campaign and day."""
+        return self.read(AD_SPEND)
+
     @property
     def tracked(self) -> DataFrame:
         """The videos to ingest, each once, with their account."""

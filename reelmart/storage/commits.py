@@ -2,21 +2,27 @@
 
 import json
 import logging
+from collections import Counter
 from collections.abc import Callable, Iterable
 from datetime import date
-from typing import Any
+from typing import Any, NamedTuple
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reelmart.session import side_by_side
 from reelmart.storage.folders import StoragePath
-from reelmart.storage.parquet import date_partition, overwriting, partition_date
+from reelmart.storage.parquet import NULL_PARTITION, date_partition, overwriting, partition_date, write_empty_date
 
 logger = logging.getLogger(__name__)
 
 Days = Iterable[date | None]
 
+# This many folders of one date and tier are merged into one of the next tier.
+COMPACT_AFTER = 8
+
 
 def dates_in(*tables: DataFrame) -> list[date | None]:
     """The distinct values of `date` in some tables, which the calendar bounds."""
@@ -32,25 +38,52 @@ def is_one_of_dates(days: list[date | None]) -> Column:
     return F.when(F.isnull("date"), None in days).otherwise(listed)
 
 
+def quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 class CommitLog:
-    """A folder of small, numbered JSON notes. Each appears atomically and never changes."""
+    """A folder of small, numbered JSON notes. Each appears atomically and never changes.
+
+    Before a note is written, a pointer names it and the highest one so far. Whether or not the
+    writer gets any further, one of the two is the last, so the folder needn't be listed.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
 
-    def numbers(self) -> list[int]:
-        names = StoragePath(self.spark, self.folder).names()
-        return sorted(int(name.removesuffix(".json")) for name in names if name.endswith(".json"))
+    def has(self, number: int) -> bool:
+        return self._note(number).exists()
+
+    def last(self) -> int | None:
+        try:
+            candidates = json.loads(self._pointer().read_text())
+        except (Py4JJavaError, ValueError):
+            names = StoragePath(self.spark, self.folder).names()
+            candidates = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
+        return next(filter(self.has, sorted(candidates, reverse=True)), None)
 
     def next_number(self) -> int:
-        return max(self.numbers(), default=-1) + 1
+        last = self.last()
+        return 0 if last is None else last + 1
 
     def read(self, number: int) -> Any:
-        return json.loads(StoragePath(self.spark, f"{self.folder}/{number}.json").read_text())
+        return json.loads(self._note(number).read_text())
+
+    def read_last(self, default: Any = None) -> Any:
+        last = self.last()
+        return default if last is None else self.read(last)
 
     def write(self, number: int, note: Any) -> None:
-        StoragePath(self.spark, f"{self.folder}/{number}.json").create_text(json.dumps(note))
+        self._pointer().overwrite_text(json.dumps([self.next_number() - 1, number]))
+        self._note(number).create_text(json.dumps(note))
+
+    def _note(self, number: int) -> StoragePath:
+        return StoragePath(self.spark, f"{self.folder}/{number}.json")
+
+    def _pointer(self) -> StoragePath:
+        return StoragePath(self.spark, f"{self.folder}/_last")
 
 
 class CommittedTable:
@@ -58,82 +91,138 @@ class CommittedTable:
 
     A batch is written to a folder of its own, and counts from the moment a note lists the folders
     that make up the table. So a job may read the table to compute its next state, a stop leaves
-    the previous state, and a batch whose number was already committed is skipped.
+    the previous state, and a batch whose number was already committed is skipped. Tables that share
+    a `log` can change together.
+
+    Earlier batches are merged in tiers. A date's folders, and the times that a row is rewritten,
+    grow only with the logarithm of the number of batches.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, by_date: bool = False):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        by_date: bool = False,
+        log: CommitLog | None = None,
+        compact_after: int = COMPACT_AFTER,
+    ):
         self.spark = spark
         self.path = path
+        self.name = path.rpartition("/")[2] if log else "table"
         self.schema = StructType.fromDDL(schema)
         self.by_date = by_date
-        self.log = CommitLog(spark, f"{path}/_commits")
+        self.log = log or CommitLog(spark, f"{path}/_commits")
+        self.compact_after = compact_after
 
     def live_folders(self) -> list[str]:
         """The folders that the table consists of. All others may be cleared away."""
-        numbers = self.log.numbers()
-        return self.log.read(numbers[-1]) if numbers else []
+        return self.log.read_last({}).get(self.name, [])
 
     def dates(self, batch: int | None = None) -> list[date | None]:
-        """The dates for which a table by date has rows: from any batch, or from the given one."""
+        """The dates for which a table by date has rows: from any batch, or from the last one, given by number."""
         return list({partition_date(folder) for folder in _of_batch(self.live_folders(), batch)})
 
     def read(self, days: Days | None = None, batch: int | None = None) -> DataFrame:
-        """The table, or only some of its dates or one batch's rows, without listing the rest."""
-        folders = _of_dates(_of_batch(self.live_folders(), batch), days)
-        if not folders:
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        paths = [f"{self.path}/{folder}" for folder in folders]
-        return reader.parquet(*paths).select(*self.schema.names)
+        """The table, or only some of its dates or the last batch's rows, without listing the rest."""
+        return self._scan(_of_dates(_of_batch(self.live_folders(), batch), days))
+
+    def sql(self) -> str:
+        """A query for the stored rows. It looks the last note up whenever it runs, and skips all other folders."""
+        number = "bigint(substring_index(_metadata.file_name, '.', 1))"
+        note = f"from_json(max_by(value, {number}), 'map<string, array<string>>')"
+        day = f", '/date=', coalesce(string(date), '{NULL_PARTITION}')" if self.by_date else ""
+        columns = [f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in self.schema]
+        return (
+            f"SELECT {', '.join(columns)} FROM parquet.{quoted(self.path)} WHERE array_contains("
+            f"(SELECT {note}['{self.name}'] FROM text.{quoted(self.log.folder)}), concat('batch=', batch{day}))"
+        )
 
     def append(self, batch: int, rows: DataFrame) -> None:
-        self.replace(batch, rows, days=[])
+        commit(batch, Change(self, rows))
 
     def replace(self, batch: int, rows: DataFrame, days: Days | None = None) -> None:
         """Drop the given dates, or the whole table, and add `rows` of any dates, in one step."""
-        committed = self.log.numbers()
-        if batch in committed:
-            return
-        if committed and batch < committed[-1]:
-            raise ValueError(f"batch {batch} comes after batch {committed[-1]} of {self.path}")
-        folder = f"batch={batch}"
-        target = StoragePath(self.spark, f"{self.path}/{folder}")
-        overwriting(rows.select(*self.schema.names), self.by_date).parquet(target.path)
-        written = [folder]
-        if self.by_date:
-            written = [f"{folder}/{name}" for name in target.names() if name.startswith("date=")]
-        live = self.live_folders()
-        self.log.write(batch, sorted(set(live) - set(_of_dates(live, days))) + written)
-        logger.info("committed batch %d of %s", batch, self.path)
-
-
-class UpsertTable:
+        commit(batch, Change(self, rows, days))
+
+    def stage(self, batch: int, rows: DataFrame, kept: list[str]) -> list[str]:
+        """Write a batch, merge crowded tiers of the `kept` folders, and return the folders of the next state."""
+        crowds = Counter((_tier(folder), folder.partition("/")[2]) for folder in kept)
+        crowded = [folder for folder in kept if crowds[_tier(folder), folder.partition("/")[2]] >= self.compact_after]
+        folders = sorted(set(kept) - set(crowded))
+        for tier in sorted(set(map(_tier, crowded))):
+            merged = self._scan([folder for folder in crowded if _tier(folder) == tier])
+            folders += self._write(f"batch={batch}_{tier + 1}", merged)
+        return folders + self._write(f"batch={batch}", rows)
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return self.spark.createDataFrame([], self.schema).limit(0)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*[f"{self.path}/{folder}" for folder in folders]).select(*self.schema.names)
+
+    def _write(self, folder: str, rows: DataFrame) -> list[str]:
+        target, rows = StoragePath(self.spark, f"{self.path}/{folder}"), rows.select(*self.schema.names)
+        overwriting(rows, self.by_date).parquet(target.path)
+        if not self.by_date:
+            return [folder]
+        written = [f"{folder}/{name}" for name in target.names() if name.startswith("date=")]
+        if not written and self.log.last() is None:
+            write_empty_date(rows, target.path, None)
+        return written
+
+
+class UpsertTable(CommittedTable):
     """A keyed table for frequent small upserts, at a cost that follows the batch, not the table.
 
-    `fold` reduces any rows of the table's schema to one per key. Batches are stored side by side
-    and folded on reading; after `compact_after` of them they are folded into one.
+    `fold` reduces any rows of the table's schema to one per key. Batches are stored side by side,
+    and folded on reading and when they are merged.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        fold: Callable[[DataFrame], DataFrame],
-        compact_after: int = 16,
-    ):
-        self.stored = CommittedTable(spark, path, schema)
+    def __init__(self, spark: SparkSession, path: str, schema: str, fold: Callable[[DataFrame], DataFrame], **options):
+        super().__init__(spark, path, schema, **options)
         self.fold = fold
-        self.compact_after = compact_after
 
-    def read(self) -> DataFrame:
-        return self.fold(self.stored.read())
+    def unfolded(self) -> DataFrame:
+        """The rows as stored, of which a key may have several."""
+        return super()._scan(self.live_folders())
 
     def upsert(self, batch: int, rows: DataFrame) -> None:
-        if len(self.stored.live_folders()) < self.compact_after:
-            self.stored.append(batch, self.fold(rows))
-        else:
-            self.stored.replace(batch, self.fold(self.stored.read().unionByName(rows)))
+        self.append(batch, self.fold(rows))
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        return self.fold(super()._scan(folders))
+
+
+class Change(NamedTuple):
+    """Rows to add to a table, after dropping its dates `replaced`: by default none, and with None all."""
+
+    table: CommittedTable
+    rows: DataFrame
+    replaced: Days | None = ()
+
+
+def commit(batch: int, *changes: Change) -> None:
+    """Apply one batch to tables that share a log: readers find all of it or nothing."""
+    log = changes[0].table.log
+    last = log.last()
+    if last is not None and batch <= last:
+        if log.has(batch):
+            return
+        raise ValueError(f"batch {batch} comes after batch {last} in {log.folder}")
+    live = {} if last is None else log.read(last)
+
+    def staged(change: Change) -> tuple[str, list[str]]:
+        folders = live.get(change.table.name, [])
+        kept = set(folders) - set(_of_dates(folders, change.replaced))
+        return change.table.name, change.table.stage(batch, change.rows, sorted(kept))
+
+    log.write(batch, live | dict(side_by_side(log.spark, staged, changes)))
+    logger.info("committed batch %d in %s", batch, log.folder)
+
+
+def _tier(folder: str) -> int:
+    return int(folder.partition("/")[0].partition("_")[2] or 0)
 
 
 def _of_batch(folders: list[str], batch: int | None) -> list[str]:

@@ -46,12 +46,16 @@ class StoragePath:
     def create_text(self, text: str) -> None:
         """Create this file in one step: readers find all of it or nothing."""
         draft = StoragePath(self.spark, f"{self.path}.{uuid.uuid4().hex}.tmp")
-        stream = self._store.create(draft._hadoop_path, False)
+        draft.overwrite_text(text)
+        draft.move_to(self)
+
+    def overwrite_text(self, text: str) -> None:
+        """Write this file in place. A reader may find it half written."""
+        stream = self._store.create(self._hadoop_path, True)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        draft.move_to(self)
 
     def move_to(self, target: "StoragePath") -> None:
         """Rename this path to one that doesn't exist yet."""

@@ -52,7 +52,7 @@ def write_table(rows: DataFrame, path: str, by_date: bool = False) -> DataFrame:
     spark = rows.sparkSession
     overwriting(rows, by_date).parquet(path)
     if by_date and not any(name.startswith("date=") for name in StoragePath(spark, path).names()):
-        _write_empty_date(rows, path, None)
+        write_empty_date(rows, path, None)
     logger.info("wrote %s", path)
     return read_table(spark, path, rows.schema)
 
@@ -65,9 +65,9 @@ def replace_dates(rows: DataFrame, path: str, days: Iterable[date]) -> None:
     overwriting(rows, by_date=True, mode="dynamic").parquet(path)
     for day in days:
         if day not in filled:
-            _write_empty_date(rows, path, day)
+            write_empty_date(rows, path, day)
 
 
-def _write_empty_date(rows: DataFrame, path: str, day: date | None) -> None:
+def write_empty_date(rows: DataFrame, path: str, day: date | None) -> None:
     """A partitioned write makes no file for no rows; readers need one to learn the schema."""
     overwriting(rows.drop("date").limit(0)).parquet(f"{path}/{date_partition(day)}")

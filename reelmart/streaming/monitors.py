@@ -31,23 +31,19 @@ class TrendingVideos(StreamingTable):
     Counts only grow, so a window's new leaders are among its old ones and the videos that a batch
     counted up. Only those are stored, beside a row without a video that counts all plays.
 
-    The counts live in Spark's state store. By default no play is too late, so they are kept for
-    good; `lateness`, such as "30 days", sets a watermark behind which Spark drops them.
+    No play is too late to count, so the counts stay in Spark's state store for good, on disk.
     """
 
     inputs = (PLAYS.only("media_id", "received_at"),)
 
-    def __init__(self, spark: SparkSession, root: str | None = None, size: int = 5, lateness: str | None = None):
+    def __init__(self, spark: SparkSession, root: str | None = None, size: int = 5):
         super().__init__(spark, root)
         self.size = size
-        self.lateness = lateness
         schema = "window_start timestamp, media_id string, plays bigint"
         self.leaders = UpsertTable(spark, f"{self.root}/leaders", schema, self._leading)
 
     def prepare(self, plays: DataFrame) -> DataFrame:
         timed = plays.select(instant("received_at").alias("played_at"), "media_id").dropna()
-        if self.lateness:
-            timed = timed.withWatermark("played_at", self.lateness)
         return (
             timed.withColumn("media_id", F.expr("explode(array(media_id, NULL))"))
             .groupBy(F.window("played_at", "24 hours", "6 hours"), "media_id")
@@ -56,7 +52,7 @@ class TrendingVideos(StreamingTable):
         )
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        if batch in self.leaders.stored.log.numbers():
+        if self.leaders.log.has(batch):
             # Spark's state only advances when a batch is computed, so a repeated one must be too.
             compute(rows)
         else:

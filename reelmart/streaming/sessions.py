@@ -1,7 +1,5 @@
 """Viewing sessions that plays can extend or join however late they arrive."""
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,20 +7,22 @@ from reelmart.functions.times import instant, micros, time_slot, utc_day
 from reelmart.operators.lookup import lookup
 from reelmart.plans.journeys import SESSION_GAP
 from reelmart.sources.tables import PLAYS
-from reelmart.storage.commits import CommittedTable, dates_in
+from reelmart.storage.commits import CommittedTable, UpsertTable, dates_in
 from reelmart.storage.folders import cached
 from reelmart.streaming.table import StreamingTable
 
 SPAN = ["visitor_id", "started_at", "ended_at"]
+SESSION = [*SPAN, "plays", "videos"]
 VISITOR_SLOT = ["visitor_id", "slot"]
 
 
 class ViewingSessions(StreamingTable):
-    """Sessions by the UTC day of their last play, open ones included.
+    """Sessions, open ones included, noted under every UTC day that they cover.
 
     Spark's `session_window` only emits a session once a watermark has closed it for good. Here a
-    batch merges its plays' time spans with its visitors' stored sessions, and counts again only
-    the sessions that changed, from the stored plays of the days that they cover.
+    batch merges its plays' time spans with the stored sessions of the days next to them, and counts
+    again only the sessions that changed. It appends those, and with a `weight` of -1 the ones that
+    they replace, so no other visitor's rows are written.
     """
 
     inputs = (PLAYS.only("event_key", "media_id", "visitor_key", "received_at"),)
@@ -35,10 +35,12 @@ class ViewingSessions(StreamingTable):
             "visitor_id string, played_at timestamp, event_key string, media_id string, date date",
             by_date=True,
         )
-        self.sessions = CommittedTable(
+        self.sessions = UpsertTable(
             spark,
             f"{self.root}/sessions",
-            "visitor_id string, started_at timestamp, ended_at timestamp, plays bigint, videos bigint, date date",
+            "visitor_id string, started_at timestamp, ended_at timestamp, plays bigint, videos bigint,"
+            " date date, weight bigint",
+            lambda rows: rows.groupBy(*SESSION, "date").agg(F.sum("weight").alias("weight")).where("weight != 0"),
             by_date=True,
         )
 
@@ -49,33 +51,31 @@ class ViewingSessions(StreamingTable):
 
     def store(self, rows: DataFrame, batch: int) -> None:
         self.plays.append(batch, rows.distinct().withColumn("date", utc_day("played_at")))
-        played_days = self.plays.dates(batch)
-        if not played_days:
+        if self.sessions.log.has(batch):
             return
-        with cached(self._changed_spans(rows, min(played_days))) as changed:
-            covered_days = F.sequence(utc_day("started_at"), utc_day("ended_at"))
-            days = dates_in(changed.select(F.explode(covered_days).alias("date")))
+        reach = [F.timestamp_micros(F.unix_micros("played_at") + side * micros(SESSION_GAP)) for side in (-1, 1)]
+        near_days = dates_in(rows.select(_each_day(*reach)))
+        known = self.sessions.read(near_days).join(rows.select("visitor_id").distinct(), "visitor_id", "semi")
+        with cached(known.select(*SESSION).distinct()) as nearby, cached(self._changed_spans(rows, nearby)) as changed:
+            days = dates_in(changed.select(_each_day("started_at", "ended_at")))
             slots = changed.withColumn("slot", F.explode(F.sequence(_slot("started_at"), _slot("ended_at"))))
             recounted = (
                 lookup(self.plays.read(days).withColumn("slot", _slot("played_at")), slots, VISITOR_SLOT, "inner")
                 .groupBy(*SPAN)
                 .agg(F.count_distinct("event_key").alias("plays"), F.count_distinct("media_id").alias("videos"))
-                .withColumn("date", utc_day("ended_at"))
             )
-            stored = self.sessions.read(days).withColumn("slot", _slot("started_at"))
-            unchanged = stored.join(slots, VISITOR_SLOT, "anti").drop("slot")
-            self.sessions.replace(batch, unchanged.unionByName(recounted), days)
+            replaced = nearby.withColumn("slot", _slot("started_at")).join(slots, VISITOR_SLOT, "semi")
+            weighted = recounted.selectExpr(*SESSION, "1L AS weight").union(replaced.selectExpr(*SESSION, "-1L"))
+            self.sessions.upsert(batch, weighted.select("*", _each_day("started_at", "ended_at")))
 
     def read(self) -> DataFrame:
-        return self.sessions.read().drop("date")
+        return self.sessions.read().where(F.col("date") == utc_day("ended_at")).select(*SESSION)
 
-    def _changed_spans(self, plays: DataFrame, first_day: date) -> DataFrame:
+    def _changed_spans(self, plays: DataFrame, known: DataFrame) -> DataFrame:
         """The start and end of every session that holds one of the new plays."""
         arrived = plays.groupBy("visitor_id", _slot("played_at")).agg(
             F.min("played_at").alias("started_at"), F.max("played_at").alias("ended_at")
         )
-        within_reach = self.sessions.read([day for day in self.sessions.dates() if (first_day - day).days <= 1])
-        known = within_reach.join(plays.select("visitor_id").distinct(), "visitor_id", "semi")
         spans = known.selectExpr(*SPAN, "false AS is_new").union(arrived.selectExpr(*SPAN, "true"))
         return (
             _number_sessions(spans)
@@ -90,6 +90,10 @@ class ViewingSessions(StreamingTable):
         )
 
 
+def _each_day(first: Column | str, last: Column | str) -> Column:
+    return F.explode(F.sequence(utc_day(first), utc_day(last))).alias("date")
+
+
 def _slot(moment: str) -> Column:
     """A stretch of time too short to hold parts of two sessions, so that it identifies one."""
     return time_slot(moment, SESSION_GAP)

@@ -1,6 +1,9 @@
 """What all streaming tables share: a checkpoint, and batches that are safe to repeat."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -9,6 +12,10 @@ from reelmart.sources.streams import file_stream
 from reelmart.sources.tables import PLAYS, InputTable, Tables
 from reelmart.storage.folders import new_folder
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STARTING = Lock()
+
 
 class StreamingTable(ABC):
     """A table under `root`, or in a new folder on shared storage, with its stream's checkpoint.
@@ -39,17 +46,26 @@ class StreamingTable(ABC):
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run `every` so often, such as "1 minute"; without it, until what has arrived is done."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
-            self.prepare(*streams)
-            .writeStream.outputMode("update")
-            .option("checkpointLocation", f"{self.root}/checkpoint")
-            .foreachBatch(self.store)
-            .trigger(**trigger)
-            .start()
-        )
+        writer = self.prepare(*streams).writeStream.outputMode("update").foreachBatch(self.store).trigger(**trigger)
+        with _state_on_disk(self.spark):
+            return writer.option("checkpointLocation", f"{self.root}/checkpoint").start()
 
     def catch_up(self, tables: Tables, batches: int = 3) -> DataFrame:
         """Take in the input files that the checkpoint hasn't seen, and return the table."""
         streams = [file_stream(tables, table, batches, f"{self.root}/inbox") for table in self.inputs]
         self.start(*streams).awaitTermination()
         return self.read()
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Unless the session chooses a state store, a query started in this block uses RocksDB, not the heap."""
+    with STARTING:
+        is_unset = spark.conf.get(STATE_STORE, None) is None
+        if is_unset:
+            spark.conf.set(STATE_STORE, ROCKS_DB)
+        try:
+            yield
+        finally:
+            if is_unset:
+                spark.conf.unset(STATE_STORE)

@@ -1,22 +1,25 @@
 """The star schema's rules, and how it is updated, published and served."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from reelmart.definitions import definition_of
 from reelmart.gold import jobs
+from reelmart.gold.changes import table_changes
 from reelmart.gold.daily_refresh import IncrementalDailyFact
 from reelmart.gold.merges import MergedEvents, UpsertedVisitors
 from reelmart.gold.publishing import GoldVersions, IsolatedBuild
 from reelmart.gold.serving import ServingDatabase
-from reelmart.gold.store import GoldStore
+from reelmart.gold.store import GoldStore, open_gold
 from reelmart.plans.staging import current_videos
 from reelmart.plans.star import DAILY_FACT, DIM_MEDIA, DIM_VISITOR, EVENT_FACT, STAR_TABLES, Feed, StarTable
-from reelmart.storage.commits import CommitLog
+from reelmart.sources.tables import PLAYS, STATS, Tables
+from reelmart.storage.commits import CommitLog, CommittedTable
 from tests.comparing import assert_same_rows, rows_of, run_sql
-from tests.made_up import at, metadata, play, sound_fetches, stats, tracked, watermarks
+from tests.made_up import at, metadata, play, sound_fetches, stats, tracked, watermarks, write_rows
 
 APRIL_1, APRIL_2 = date(2026, 4, 1), date(2026, 4, 2)
 
@@ -87,7 +90,7 @@ def test_readers_keep_the_old_version_until_the_new_one_is_whole(spark, feed, tm
     assert [versions.open(version).read(EVENT_FACT).count() for version in (1, 2, None)] == [1, 3, 3]
 
 
-def test_a_failed_account_keeps_the_gold_of_its_last_good_run(spark, make_data, tmp_path):
+def test_a_failed_account_keeps_the_gold_of_its_last_good_run_also_through_a_stop(spark, make_data, tmp_path):
     next_day = sound_fetches("v1", "2026-05-09", start="2026-05-09", end="2026-05-09")
     half_a_day = sound_fetches("v2", "2026-05-09", start="2026-05-09", end="2026-05-09")[:2]
     data_dir = make_data(
@@ -96,13 +99,26 @@ def test_a_failed_account_keeps_the_gold_of_its_last_good_run(spark, make_data,
         api_responses=sound_fetches("v1") + sound_fetches("v2") + next_day + half_a_day,
     )
     raw_dir, gold_dir = str(tmp_path / "raw"), str(tmp_path / "gold")
-    for day in (8, 9):
-        summary = jobs.daily_run_end_to_end(spark, data_dir, raw_dir, gold_dir, date(2026, 5, day))
+    jobs.daily_run_end_to_end(spark, data_dir, raw_dir, gold_dir, date(2026, 5, 8))
+    # A later run that parsed the first day again would find this made-up damage.
+    (tmp_path / "raw/stats_by_date/media_id=v1/date=2026-05-08/stats.json").write_text("damaged")
+
+    def stage_or_fail(table, *arguments):
+        if table.name == DAILY_FACT.name:
+            raise OSError("made-up outage")
+        return stage(table, *arguments)
+
+    stage = CommittedTable.stage
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="made-up outage"):
+        patch.setattr(CommittedTable, "stage", stage_or_fail)
+        jobs.daily_run_end_to_end(spark, data_dir, raw_dir, gold_dir, date(2026, 5, 9))
+    summary = jobs.daily_run_end_to_end(spark, data_dir, raw_dir, gold_dir, date(2026, 5, 9))
     assert_same_rows(summary, [(1, "YouTube", 2, 10, 20, 0.5, 2.0)])
 
     serving = ServingDatabase(spark)
-    serving.create_views(GoldStore(spark, gold_dir))
+    serving.create_views(open_gold(spark, gold_dir))
     assert_same_rows(serving.view(DAILY_FACT.name).groupBy("account_id").count(), [(1, 2), (2, 1)])
+    assert_same_rows(serving.view(DIM_VISITOR.name).select("account_id", "visitor_id"), [(1, "p1"), (2, "p1")])
 
 
 @pytest.mark.parametrize("order", [("early", "late"), ("late", "early")])
@@ -123,21 +139,67 @@ def test_merges_do_not_depend_on_the_order_or_repetition_of_batches(spark, make_
     assert_same_rows(visitors.read().select("city", "first_seen_at"), [("Newest", at("2026-04-01T10:00"))])
 
 
-def test_a_stopped_refresh_is_finished_without_doubles_and_rewrites_only_touched_dates(spark, make_tables, tmp_path):
-    days = [stats(), stats(day="2026-04-02")]
-    plays = [play(n, percent=percent, fetched=f"2026-04-1{n}T08:00") for n, percent in enumerate([0.0, 0.3, 0.9])]
-    first, second, third = (make_tables(media_stats=days, play_events=plays[:size]) for size in (1, 2, 3))
+def test_a_stopped_refresh_is_finished_without_doubles_and_rewrites_only_touched_dates(spark, tmp_path):
+    history, root = Tables(spark, str(tmp_path)), str(tmp_path / "gold")
+    write_rows(tmp_path / "media_stats.parquet", STATS, [stats(), stats(day="2026-04-02")])
+    stopped = IncrementalDailyFact(spark, root)
+    for number, percent in enumerate([0.0, 0.3, 0.9]):
+        write_rows(tmp_path / f"play_events.parquet/{number}.parquet", PLAYS, [play(number, percent=percent)])
+        stopped.refresh(history)
+        stopped.log.write = lambda *_: None
 
-    stopped = IncrementalDailyFact(spark, str(tmp_path))
-    stopped.refresh(first.stats, first.plays)
-    stopped.fact.replace = lambda *_: None
-    stopped.refresh(second.stats, second.plays)
-
-    daily = IncrementalDailyFact(spark, str(tmp_path))
+    daily = IncrementalDailyFact(spark, root)
     for _ in range(2):
-        daily.refresh(third.stats, third.plays)
-    assert_same_rows(daily.read().drop("file_path"), DAILY_FACT.plan(Feed.of(third)))
-    assert daily.fact.live_folders() == ["batch=0/date=2026-04-02", "batch=2/date=2026-04-01"]
+        daily.refresh(history)
+    assert_same_rows(daily.read().drop("file_path"), DAILY_FACT.plan(Feed.of(history)))
+    assert daily.fact.live_folders() == ["batch=0/date=2026-04-02", "batch=1/date=2026-04-01"]
+
+
+def test_a_play_with_an_equal_or_older_fetch_time_reaches_the_refreshed_fact(spark, make_data, tmp_path):
+    fetches = ["2026-04-25T08:00", "2026-04-25T08:00", "2026-04-02T08:00"]
+    plays = [play(n, visitor=f"p{n}", percent=n / 4, fetched=fetched) for n, fetched in enumerate(fetches)]
+    data_dir = make_data(media_stats=[stats()])
+    for size in (1, 2, 3):
+        write_rows(Path(data_dir, "play_events.parquet"), PLAYS, plays[:size])
+        fact = jobs.daily_fact_incremental_refresh(spark, data_dir, str(tmp_path))
+        assert_same_rows(fact.select("visitor_count_daily", "avg_watched_percent_daily"), [(size, (size - 1) / 8)])
+
+
+def test_a_batch_of_one_visitor_writes_no_other(spark, make_tables, tmp_path):
+    visitors = UpsertedVisitors(spark, str(tmp_path))
+    visitors.upsert(make_tables(play_events=[play(n, visitor=f"p{n}") for n in range(50)]).plays)
+    visitors.upsert(make_tables(play_events=[play("again", visitor="p7")]).plays)
+    assert (visitors.read().count(), spark.read.parquet(str(tmp_path)).count()) == (50, 51)
+
+
+def test_reprocessing_a_range_twice_equals_once(spark, odd_dir, tmp_path):
+    once = rows_of(jobs.reprocess_date_range(spark, odd_dir, str(tmp_path)))
+    assert_same_rows(jobs.reprocess_date_range(spark, odd_dir, str(tmp_path)), once)
+
+
+def test_versions_are_compared_by_pairing_rows_within_each_identity(spark):
+    def daily(*rows):
+        known = spark.createDataFrame(rows, "media_id string, load_count_daily long, avg_watched_percent_daily double")
+        return spark.createDataFrame([], DAILY_FACT.schema).unionByName(known, allowMissingColumns=True)
+
+    before = daily(("a", 1, 0.3), ("a", 1, 0.3), ("a", 2, None), (None, 1, None), ("gone", 1, 0.1), ("b", 1, 0.5))
+    after = daily(("a", 1, 0.3 + 1e-12), ("a", 2, 0.0), ("a", 3, None), ("a", 4, None), (None, 1, None), ("b", 1, 0.5001))
+    assert_same_rows(table_changes(DAILY_FACT, before, after.union(daily(("new", 0, 0.0)))), [(DAILY_FACT.name, 6, 7, 2, 1, 3, 2)])
+
+
+def test_swapping_two_versions_swaps_what_was_added_and_removed(spark, odd_dir, tmp_path):
+    versions = GoldVersions(spark, str(tmp_path))
+    versions.publish(1, Feed.of(Tables(spark, odd_dir, before=date(2026, 4, 17))))
+    versions.publish(2, Feed.of(Tables(spark, odd_dir)))
+    forth, back, same = (jobs.gold_version_changes(spark, odd_dir, str(tmp_path), *pair) for pair in [(1, 2), (2, 1), (2, 2)])
+    swapped = ["table_name", "rows_after", "rows_before", "removed", "added", "changed", "unchanged"]
+    assert_same_rows(back.select(*swapped), forth)
+    assert_same_rows(same.select("table_name", "unchanged"), forth.select("table_name", "rows_after"))
+
+
+def test_served_batches_can_be_applied_twice(spark, odd_dir, tmp_path):
+    once = rows_of(jobs.serving_current_tables(spark, odd_dir, str(tmp_path)).where("batch = 3"))
+    assert_same_rows(jobs.serving_current_tables(spark, odd_dir, str(tmp_path)).where("batch = 3"), once)
 
 
 @pytest.mark.parametrize("job", [jobs.daily_fact_incremental_refresh, jobs.fact_events_merge, jobs.dim_visitor_upsert])

@@ -1,7 +1,7 @@
 """Graph jobs against brute force and direct linear algebra."""
 
 from collections import Counter, defaultdict
-from datetime import timedelta
+from datetime import date, timedelta
 from itertools import pairwise
 from random import Random
 
@@ -12,7 +12,7 @@ from reelmart.graphs import jobs
 from reelmart.graphs.co_viewing import co_viewed
 from tests.brute_force import grouped, smallest_in_component
 from tests.comparing import ask, assert_same_rows
-from tests.made_up import play
+from tests.made_up import at, metadata, play
 
 
 def household_of(data_dir: str) -> dict[str, str]:
@@ -101,16 +101,37 @@ def test_a_loop_that_never_leads_to_a_completion_is_worth_exactly_nothing(spark,
     assert chances == {"a": 0, "b": 0, "c": pytest.approx(1), "d": pytest.approx(1)}
 
 
-@pytest.mark.parametrize("list_length", [1, 3, 64])
-def test_co_viewing_is_exact_however_many_crawlers_are_set_aside(large_spark, list_length):
-    dice = Random(list_length)
+@pytest.mark.parametrize("partners", [1, 2, 5])
+def test_co_viewing_is_exact_however_many_crawlers_are_set_aside(large_spark, partners):
+    dice = Random(partners)
     breadths = [30, 25, 20, 15, 15, 8, 6] + [2] * 25
     views = [(f"v{n}", f"p{visitor}") for visitor, size in enumerate(breadths) for n in dice.sample(range(30), size)]
     audiences = grouped(views)
     expected = []
     for video, own in audiences.items():
         shared = {name: len(own & other) for name, other in audiences.items() if name != video and own & other}
-        for rank, name in enumerate(sorted(shared, key=lambda name: (-shared[name], name))[:5], start=1):
+        for rank, name in enumerate(sorted(shared, key=lambda name: (-shared[name], name))[:partners], start=1):
             expected.append((video, rank, name, shared[name], shared[name] / len(own | audiences[name])))
     plays = large_spark.createDataFrame(views, "media_id string, visitor_key string")
-    assert_same_rows(co_viewed(plays, list_length=list_length), expected)
+    assert_same_rows(co_viewed(plays, partners), expected)
+
+
+def test_a_visitor_who_walks_to_and_fro_is_bound_to_complete_in_the_end(spark, make_data):
+    path = [*range(500), *range(498, 0, -1)] * 3
+    plays = [play(f"{step:05}", f"v{video}", percent=float(step == len(path) - 1)) for step, video in enumerate(path)]
+    chances = jobs.completion_path_value(spark, make_data(play_events=plays)).select("success_chance")
+    assert_same_rows(chances, [(1.0,)] * 500, tolerance=1e-6)
+
+
+def test_costs_come_from_the_last_fetch_of_each_spend_line_and_play(spark, make_data):
+    def line(channel, cents, campaign="spring", fetched="2026-04-02T08:00"):
+        day = {"date": date(2026, 4, 1), "fetched_at": at(fetched)}
+        return {"account_id": 1, "channel": channel, "campaign": campaign, "spend_cents": cents, **day}
+
+    spend = [line("Youtube Ads", 900, fetched="2026-04-01T08:00"), *[line("Youtube Ads", 700)] * 2, line("youtube", -100)]
+    spend += [line("Facebook", 500), line("Newsletter", 50), line("Newsletter", None, fetched="2026-04-03T08:00")]
+    plays = [play(1, ip="home"), play(1, percent=0.95, ip="home", fetched="2026-04-03T08:00"), play(2, visitor="p2", ip="home")]
+    plays += [play(3, visitor=None, percent=57.0), play(4, None)]
+    costs = jobs.channel_cost_per_completion(spark, make_data(ad_spend=spend, play_events=plays, media_metadata=[metadata()]))
+    expected = [("YouTube", 6.0, 3, 1, 1, 2.0, 6.0, 6.0), ("Facebook", 5.0, 0, 0, 0, *[None] * 3)]
+    assert_same_rows(costs, [*expected, ("Unknown", None, 1, 0, 1, *[None] * 3)])

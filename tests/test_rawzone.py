@@ -8,7 +8,8 @@ import pytest
 from pyarrow import fs
 
 from reelmart.gold.decode import zone_feed
-from reelmart.plans.star import DIM_MEDIA, EVENT_FACT, Feed
+from reelmart.gold.jobs import gold_build
+from reelmart.plans.star import STAR_TABLES, Feed
 from reelmart.rawzone import jobs
 from reelmart.rawzone.layout import EVENTS
 from reelmart.rawzone.plays import landable_plays, landed_per_day, play_records
@@ -18,7 +19,7 @@ from reelmart.schemas import EVENT_RECORD
 from reelmart.sources.files import FileTree
 from reelmart.sources.tables import Tables
 from tests.comparing import assert_same_rows
-from tests.made_up import day_stats, event, file_write, metadata, play
+from tests.made_up import at, day_stats, event, file_write, metadata, play
 
 
 def put(root: Path, path: str, content) -> None:
@@ -43,10 +44,21 @@ def test_exported_history_gives_the_same_facts_as_the_zone_itself(spark, odd_dir
     zone = open_zone(Tables(spark, odd_dir), None)
     jobs.raw_zone_export(spark, odd_dir, zone.root, str(tmp_path))
     exported, direct = Feed.of(Tables(spark, str(tmp_path / "history"))), zone_feed(zone, str(tmp_path / "corrupt"))
-    for table in (DIM_MEDIA, EVENT_FACT):
+    for table in STAR_TABLES:
         assert_same_rows(table.plan(exported), table.plan(direct))
 
 
+def test_exported_plays_carry_the_archive_s_times_and_only_copies_share_one(spark, make_data, tmp_path):
+    records = [event(1), event(2), event(1), event(2, percent=0.9)]
+    data_dir = make_data(raw_files=[file_write("events/media_id=v1/date=2026-04-01/events.json", records)])
+    written = at("2026-05-02T08:00")
+    expected = [("1", 0.5, written)] * 2 + [("2", 0.5, written), ("2", 0.9, at("2026-05-02T08:00:00.000001"))]
+    for run in ("first", "second"):
+        jobs.raw_zone_export(spark, data_dir, out_dir=str(tmp_path / run))
+        plays = Tables(spark, str(tmp_path / run / "history")).plays
+        assert_same_rows(plays.select("event_key", "percent_viewed", "fetched_at"), expected)
+
+
 def test_a_zone_works_on_a_store_without_folders_or_renames(spark, odd_dir, tmp_path):
     class ObjectStore:
         type_name = "made up"
@@ -69,10 +81,10 @@ def test_a_zone_works_on_a_store_without_folders_or_renames(spark, odd_dir, tmp_
 
 
 def test_sparks_own_json_reader_understands_the_zone(spark, make_data, tmp_path):
-    jobs.land_events_by_data_date(spark, make_data(play_events=[play(1, "0123"), play(2, "a/b")]), str(tmp_path))
+    jobs.land_events_by_data_date(spark, make_data(play_events=[play(1, "0123"), play(2, "a b")]), str(tmp_path))
     reader = spark.read.schema("event_key string, media_id string, date date").option("multiLine", True)
     day = date(2026, 4, 1)
-    assert_same_rows(reader.json(str(tmp_path / "events")), [("1", "0123", day), ("2", "a/b", day)])
+    assert_same_rows(reader.json(str(tmp_path / "events")), [("1", "0123", day), ("2", "a b", day)])
 
 
 def test_a_large_day_takes_several_files_and_a_smaller_landing_replaces_them_all(large_spark, make_data, tmp_path):
@@ -83,6 +95,52 @@ def test_a_large_day_takes_several_files_and_a_smaller_landing_replaces_them_all
 
     again = jobs.land_events_by_data_date(large_spark, make_data(play_events=[play("new")]), str(tmp_path))
     assert_same_rows(again.select("media_id", "event_count"), [("v1", 1), ("v2", 1)])
+    plain_reader = large_spark.read.schema("event_key string").option("multiLine", True)
+    assert_same_rows(plain_reader.json(f"{tmp_path}/events/*/*/*.json"), [("new",), ("other",)])
+
+
+def test_any_id_lands_and_comes_back(spark, make_data):
+    ids = ["x" * 300, "a/b", "a%2Fb", "50%off", ".."]
+    landed = jobs.land_events_by_data_date(spark, make_data(play_events=[play(video, video) for video in ids]))
+    assert_same_rows(landed.select("media_id", "event_count"), [(video, 1) for video in ids])
+
+
+def test_the_ids_in_a_given_zone_s_paths_are_taken_literally(spark, make_data):
+    ids = ["50%off", "a%2Fb"]
+    data_dir = make_data(
+        raw_files=[file_write(f"stats_by_date/media_id={video}/date=2026-05-02/stats.json", day_stats()) for video in ids],
+        media_metadata=[metadata(video) for video in ids],
+    )
+    for job in (jobs.raw_stats_slice_read, gold_build):
+        assert_same_rows(job(spark, data_dir).select("media_id"), [(video,) for video in ids])
+
+
+def test_an_empty_folder_name_counts_and_an_ignored_path_gets_in_no_way(spark, make_data):
+    paths = ["events//date=2026-05-01/events.json", "events/../../events.json", "events/a/b/c.json", "events/a", "/"]
+    counts = jobs.raw_zone_counts(spark, make_data(raw_files=[file_write(path, [event(1)]) for path in paths]))
+    assert_same_rows(counts.where("files > 0"), [("events", 3, 0, 3)])
+
+
+def test_a_write_with_trailing_members_is_refused(spark, make_data):
+    # The broken content is made up for the test.
+    path = "events/media_id=v1/date=2026-05-01/events.json"
+    writes = [file_write(path, [event(1)]), file_write(path, '[],"total":0', "2026-05-03T08:00")]
+    assert_same_rows(jobs.raw_slice_replace(spark, make_data(raw_files=writes)), [(path, 1, 1, 1, 0)])
+
+
+def test_a_repeated_key_hides_no_field_from_the_profile(spark, make_data):
+    content = r'[{"n": "1", "in": {"a": 1, "a": 2, "b": {"deep": 0}}}, {"n": 1, "in": null, "q\"": "{", "l": [], "t": false}]'
+    profile = jobs.raw_schema_drift(spark, make_data(raw_files=[file_write("events/a/b/c.json", content)]))
+    types = {"n": "string number", "in": "object null", "in.a": "number", "in.b": "object", 'q"': "string"}
+    types |= {"l": "array", "t": "boolean"}
+    expected = [(field, kind, 1) for field, kinds in types.items() for kind in kinds.split()]
+    assert_same_rows(profile.select("field", "json_type", "records"), expected)
+
+
+def test_bytes_that_are_not_utf8_make_a_file_corrupt(spark, empty_dir, tmp_path):
+    put(tmp_path, "events/a/b/c.json", "")
+    (tmp_path / "events/a/b/c.json").write_bytes('[{"city": "Köln"}]'.encode("latin-1"))
+    assert_same_rows(jobs.raw_zone_counts(spark, empty_dir, str(tmp_path)).where("files > 0"), [("events", 1, 1, 0)])
 
 
 def test_corrupt_files_are_quarantined_with_their_paths_and_left_in_place(spark, empty_dir, tmp_path):
@@ -100,14 +158,16 @@ def test_corrupt_files_are_quarantined_with_their_paths_and_left_in_place(spark,
 
 def test_a_slice_read_opens_no_other_folder(spark, make_data, tmp_path):
     put(tmp_path, "stats_by_date/media_id=0123/date=2026-05-02/stats.json", day_stats("2026-05-01"))
-    # Listing any of these folders would fail on its made-up, unreadable marker.
+    # Listing any of these folders would fail on a made-up stand-in whose real name is unreadable.
+    stand_in = f"~{'0' * 64}.json"
     for folder in ("media_id=0123/date=2026-05-06", "media_id=other/date=2026-05-02"):
-        put(tmp_path, f"stats_by_date/{folder}/_superseded", "not JSON")
+        put(tmp_path, f"stats_by_date/{folder}/{stand_in}", [])
+        (tmp_path / f"stats_by_date/{folder}/.{stand_in}.name").write_bytes(b"\xff")
     data_dir = make_data(media_metadata=[metadata("0123", "On YouTube"), metadata("other", "On Facebook")])
 
     found = jobs.raw_stats_slice_read(spark, data_dir, str(tmp_path))
     assert_same_rows(found, [("0123", date(2026, 5, 2), date(2026, 5, 1), 10, 5, 1.0)])
-    with pytest.raises(Exception, match="JSONDecodeError"):
+    with pytest.raises(Exception, match="UnicodeDecodeError"):
         jobs.raw_stats_slice_read(spark, data_dir, str(tmp_path), channel="Facebook").collect()
 
 

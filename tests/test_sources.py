@@ -102,8 +102,18 @@ def test_a_write_gets_three_tries_and_a_failed_one_keeps_the_old_file(tmp_path,
 
 @pytest.mark.parametrize("path", ["../outside.json", "/absolute.json", "a/../../outside.json"])
 def test_no_path_leads_out_of_the_tree(tmp_path, path):
-    with pytest.raises(ValueError, match="plain path"):
-        FileTree(fs.LocalFileSystem(), str(tmp_path / "tree")).write(path, "")
+    tree = FileTree(fs.LocalFileSystem(), str(tmp_path / "tree"))
+    tree.write(path, "content")
+    assert tree.read(path) == "content"
+    assert [found.relative_to(tmp_path).parts[0] for found in tmp_path.rglob("*.json")] == ["tree"]
+
+
+@pytest.mark.parametrize("name", ["", "..", "media_id=" + "é" * 300, "a\0b"])
+def test_a_name_that_no_store_can_hold_is_listed_as_it_was_given(tmp_path, name):
+    tree = FileTree(fs.LocalFileSystem(), str(tmp_path))
+    tree.write(f"top/{name}/{name}", "content")
+    assert list(tree.folders("top")) == [f"top/{name}"]
+    assert f"top/{name}/{name}" in dict(tree.files(f"top/{name}"))
 
 
 def test_a_tree_is_found_where_spark_would_look(spark, tmp_path):

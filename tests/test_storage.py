@@ -5,8 +5,8 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from reelmart.storage.commits import CommitLog, CommittedTable, UpsertTable
-from reelmart.storage.folders import shared_root, stash
+from reelmart.storage.commits import Change, CommitLog, CommittedTable, UpsertTable, commit
+from reelmart.storage.folders import StoragePath, shared_root, stash
 from reelmart.storage.parquet import replace_dates, write_table
 from tests.comparing import assert_same_rows
 
@@ -52,7 +52,7 @@ def test_a_commit_cannot_be_made_twice(spark, tmp_path):
     log.write(0, "first")
     with pytest.raises(FileExistsError):
         log.write(0, "second")
-    assert (log.numbers(), log.read(0)) == ([0], "first")
+    assert (log.last(), log.read(0)) == (0, "first")
 
 
 def test_a_batch_replaces_only_its_dates_and_may_read_them(table):
@@ -87,4 +87,46 @@ def test_upserts_are_compacted_without_changing_the_table(spark, tmp_path):
     for batch in (0, 1, 2, 2, 3):
         totals.upsert(batch, spark.createDataFrame([(batch % 2, 1), (9, 1)], schema))
     assert_same_rows(totals.read(), [(0, 2), (1, 2), (9, 4)])
-    assert len(totals.stored.live_folders()) == 2
+    assert totals.live_folders() == ["batch=2", "batch=2_1", "batch=3"]
+
+
+@pytest.mark.parametrize("pointer", ["", "[3, 7]"])
+def test_the_last_commit_is_found_whatever_became_of_its_successor(spark, tmp_path, pointer):
+    log = CommitLog(spark, str(tmp_path))
+    for number in (3, 1):
+        log.write(number, number)
+    assert log.last() == 3
+    StoragePath(spark, f"{tmp_path}/_last").overwrite_text(pointer)
+    assert log.last() == 3
+
+
+def test_after_200_batches_few_folders_are_live_and_no_commit_is_listed(table, frame, monkeypatch):
+    rows, written = frame(), []
+    monkeypatch.setattr(table, "_scan", lambda _: rows)
+    monkeypatch.setattr(table, "_write", lambda folder, _: written.append(folder) or [f"{folder}/date={MONDAY}"])
+    monkeypatch.delattr(StoragePath, "names")
+    for batch in range(1, 201):
+        table.append(batch, rows)
+        assert len(table.live_folders()) <= 2 + 3 * table.compact_after
+    assert len(written) < 230
+
+
+def test_merging_a_crowded_date_keeps_its_rows_and_its_sql_follows_every_commit(spark, table, frame):
+    table.compact_after = 2
+    query = table.sql()
+    for batch in range(1, 4):
+        table.append(batch, frame((str(batch), MONDAY)))
+    table.replace(4, frame(("new", None)), [None])
+    expected = [*((value, MONDAY) for value in "a123"), ("b", TUESDAY), ("new", None)]
+    assert_same_rows(table.read(), expected)
+    assert_same_rows(spark.sql(query), expected)
+    assert f"batch=0/date={TUESDAY}" in table.live_folders() and f"batch=0/date={MONDAY}" not in table.live_folders()
+
+
+def test_tables_with_one_log_change_together_or_not_at_all(spark, tmp_path, frame):
+    log = CommitLog(spark, str(tmp_path / "log"))
+    first, second = (CommittedTable(spark, str(tmp_path / name), SCHEMA, log=log) for name in ("first", "second"))
+    failing = frame(("x", MONDAY)).withColumn("value", F.raise_error("made-up fault").cast("string"))
+    with pytest.raises(Exception, match="made-up fault"):
+        commit(0, Change(first, frame(("a", MONDAY))), Change(second, failing))
+    assert first.read().isEmpty()
