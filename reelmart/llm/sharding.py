@@ -49,10 +49,12 @@ def write_shards(rows: DataFrame, path: str, shards: int, seed: int = 0, bucket_
     count, size = [total or 0 for total in census.agg(F.sum("copies"), F.sum("bytes")).first()]
     buckets = max(math.ceil((size + count * RECORD_BYTES) / bucket_bytes), shards)
 
-    # Both sides are dealt by the hash that defines a bucket, so each task joins and writes one bucket.
-    places = _places(census, buckets, seed).repartition(buckets, *TICKET)
-    records = _with_tickets(hashed, census, carried.aliases).repartition(buckets, *TICKET)
-    placed = records.join(places.hint("shuffle_hash"), TICKET)
+    def scattered(ticketed: DataFrame) -> DataFrame:
+        """Each task gets one bucket, and joins and writes it without another shuffle."""
+        return ticketed.select("*", _bucket(buckets)).repartitionById(buckets, "bucket")
+
+    records = scattered(_with_tickets(hashed, census, carried.aliases))
+    placed = records.join(scattered(_places(census, buckets, seed)).hint("shuffle_hash"), ["bucket", *TICKET])
     placed = placed.withColumn("shard", F.expr(f"int(place * {shards} DIV {max(count, 1)})"))
     placed = placed.withColumn("slot", F.expr(f"place - (shard * {count}L + {shards - 1}) DIV {shards}"))
     ordered = carried.restore(placed, "shard", "slot").sortWithinPartitions("shard", "slot")
@@ -122,8 +124,7 @@ def _places(census: DataFrame, buckets: int, seed: int) -> DataFrame:
     """Each ticket with its `place` in the order of all records. Tickets stand in for records while swapping."""
     single = census.where("copies = 1").select(*_ticket(F.lit(0)))
     tickets = single.union(_each_copy(census.where("copies > 1")).select(*TICKET))
-    bucket = F.pmod(F.hash(*TICKET), F.lit(buckets)).alias("bucket")
-    filled = tickets.groupBy(bucket).agg(F.sort_array(F.collect_list(F.struct(*TICKET))).alias("tickets"))
+    filled = tickets.groupBy(_bucket(buckets)).agg(F.sort_array(F.collect_list(F.struct(*TICKET))).alias("tickets"))
     in_order = fisher_yates(F.col("tickets"), F.xxhash64(F.lit(seed), "bucket")).alias("tickets")
     shuffled = stash(filled.select("bucket", F.size("tickets").alias("size"), in_order))
     return (
@@ -148,6 +149,10 @@ def _each_copy(counted: DataFrame) -> DataFrame:
     return spread(runs, "hash", "run").withColumn("copy", F.explode(numbers))
 
 
+def _bucket(buckets: int) -> Column:
+    return F.pmod(F.xxhash64(*TICKET), F.lit(buckets)).cast("int").alias("bucket")
+
+
 def _ticket(copy: Column) -> list[Column]:
     return [F.col("hash"), copy.cast("long").alias("copy")]
 

@@ -51,7 +51,9 @@ def test_every_odd_and_repeated_row_is_stored_once_wherever_it_came_from(any_spa
 
 
 def test_the_job_lists_what_the_files_hold_in_order(spark, small_dir, tmp_path):
-    rows = jobs.shuffled_shards(spark, small_dir, str(tmp_path)).collect()
+    wide = spark.newSession()
+    wide.conf.set("spark.sql.shuffle.partitions", 64)
+    rows = jobs.shuffled_shards(wide, small_dir, str(tmp_path)).collect()
     texts = {row["doc_id"]: row["text"].encode() for row in pq.read_table(f"{small_dir}/documents.parquet").to_pylist()}
     assert sorted(row[:3] for row in rows) == sorted((one, len(text) + 16, crc32(text)) for one, text in texts.items())
     assert_even_and_gapless(rows, 40)
