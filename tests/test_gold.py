@@ -14,8 +14,8 @@ from reelmart.gold.merges import MergedEvents, UpsertedVisitors
 from reelmart.gold.publishing import GoldVersions, IsolatedBuild
 from reelmart.gold.serving import ServingDatabase
 from reelmart.gold.store import GoldStore, open_gold
-from reelmart.plans.staging import current_videos
-from reelmart.plans.star import DAILY_FACT, DIM_MEDIA, DIM_VISITOR, EVENT_FACT, STAR_TABLES, Feed, StarTable
+from reelmart.plans.staging import current_stats, current_videos
+from reelmart.plans.star import DAILY_FACT, DIM_MEDIA, DIM_VISITOR, EVENT_FACT, STAR_TABLES, Feed, StarTable, daily_fact
 from reelmart.sources.tables import PLAYS, STATS, Tables
 from reelmart.storage.commits import CommitLog, CommittedTable
 from tests.comparing import assert_same_rows, rows_of, run_sql
@@ -151,7 +151,7 @@ def test_a_stopped_refresh_is_finished_without_doubles_and_rewrites_only_touched
     daily = IncrementalDailyFact(spark, root)
     for _ in range(2):
         daily.refresh(history)
-    assert_same_rows(daily.read().drop("file_path"), DAILY_FACT.plan(Feed.of(history)))
+    assert_same_rows(daily.read().drop("file_path"), daily_fact(current_stats(history.stats), history.plays))
     assert daily.fact.live_folders() == ["batch=0/date=2026-04-02", "batch=1/date=2026-04-01"]
 
 
