@@ -63,7 +63,8 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
     stretches = entries.groupBy("package", F.expr(f"offset DIV {STRETCH_BYTES}").alias("stretch"))
     work = stretches.agg(F.sort_array(F.collect_list(F.struct("offset", "length"))).alias("ranges"))
     read = partial(_records, open_tree(index.sparkSession, folder))
-    return for_each_row(spread(work.select("package", "ranges.offset", "ranges.length")), read, StructType.fromDDL(RECORDS))
+    shared_out = spread(work.select("package", "ranges.offset", "ranges.length"))
+    return for_each_row(shared_out, read, StructType.fromDDL(RECORDS))
 
 
 def with_originals(records: DataFrame, *columns: str) -> DataFrame:

@@ -131,10 +131,9 @@ def _spans(room: Column, history: int) -> Column:
     def add(spans: Column, turn: Column) -> Column:
         last = F.try_element_at(spans, F.lit(-1))
         earliest = F.least(F.greatest(turn["start"] - history, turn["end"] - room), turn["start"])
-        shown = F.array_min(F.filter(F.col("turns.start"), lambda start: start >= earliest))
-        opened = F.struct(
-            F.greatest(shown, F.col("system.end")).alias("shown"), turn["start"].alias("start"), turn["end"].alias("end")
-        )
+        oldest = F.array_min(F.filter(F.col("turns.start"), lambda start: start >= earliest))
+        shown = F.greatest(oldest, F.col("system.end")).alias("shown")
+        opened = F.struct(shown, turn["start"].alias("start"), turn["end"].alias("end"))
         extended = F.array_append(F.slice(spans, 1, F.size(spans) - 1), last.withField("end", turn["end"]))
         fits = (turn["end"] - last["shown"] <= room) | (last["end"] == F.col("system.end"))
         return F.when(fits, extended).otherwise(F.array_append(spans, opened))

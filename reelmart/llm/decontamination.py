@@ -138,7 +138,9 @@ def _merged(found: DataFrame, further: DataFrame) -> DataFrame:
     columns = ("hit_words", "item_ids")
     gathered = [F.flatten(F.collect_list(name)).alias(f"more_{name}") for name in columns]
     both = lookup(found, stash(further.distinct().groupBy("digest").agg(*gathered)), ["digest"])
-    return both.withColumns({name: F.sort_array(F.coalesce(F.array_union(name, f"more_{name}"), name)) for name in columns})
+    return both.withColumns(
+        {name: F.sort_array(F.coalesce(F.array_union(name, f"more_{name}"), name)) for name in columns}
+    )
 
 
 ship_with_tasks(__name__)

@@ -106,11 +106,16 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.size(F.filter("base", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
     def listed(spans: str) -> Column:
-        return F.array_join(F.transform(spans, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"])), ",")
+        return F.array_join(
+            F.transform(spans, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"])), ","
+        )
 
     found = personal_spans(tables.read(spark, data_dir, "documents"), default_span_model())
     return found.withColumn("base", F.filter("spans", lambda span: span["is_base"])).select(
-        "doc_id", *map(count, BASE_KINDS), F.sha2(listed("base"), 256).alias("base_sha256"), listed("spans").alias("spans")
+        "doc_id",
+        *map(count, BASE_KINDS),
+        F.sha2(listed("base"), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
     )
 
 

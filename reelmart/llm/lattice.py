@@ -101,7 +101,8 @@ class Sampler:
     def encode(self, texts: pa.Array, seeds: pa.Array) -> pa.ListArray:
         """The sampled piece ids of each text. They depend only on the text and its seed."""
         texts = texts.cast(pa.large_binary())
-        data, text_bounds = flat_bytes(pc.if_else(pc.equal(texts, b""), texts, pc.binary_replace_slice(texts, 0, 0, b" ")))
+        spaced = pc.if_else(pc.equal(texts, b""), texts, pc.binary_replace_slice(texts, 0, 0, b" "))
+        data, text_bounds = flat_bytes(spaced)
         chunk_bounds = self._chunk_bounds(np.frombuffer(data, np.uint8), text_bounds)
         chunks = cut_bytes(data, chunk_bounds).dictionary_encode()
         lattice = Lattice(self, *flat_bytes(chunks.dictionary))
@@ -192,7 +193,9 @@ class Lattice:
                 nodes, pieces = nodes[more], pieces[more]
                 self.forward[nodes] = np.logaddexp(self.forward[nodes], self._weight(nodes, pieces))
 
-    def _sample_side_by_side(self, nodes: np.ndarray, places: np.ndarray, states: np.ndarray, ending: np.ndarray) -> None:
+    def _sample_side_by_side(
+        self, nodes: np.ndarray, places: np.ndarray, states: np.ndarray, ending: np.ndarray
+    ) -> None:
         while len(nodes):
             pieces, draws = self.longest[nodes], _draws(states, places)
             waiting, at, tried = np.arange(len(nodes)), nodes, pieces

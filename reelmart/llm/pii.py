@@ -121,7 +121,9 @@ def train_span_model(annotated: DataFrame, max_examples: int = MAX_EXAMPLES, pre
     return SpanModel.fit(examples, precision)
 
 
-def personal_spans(docs: DataFrame, model: SpanModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def personal_spans(
+    docs: DataFrame, model: SpanModel, id_column: str = "doc_id", text_column: str = "text"
+) -> DataFrame:
     """One row per input row: its id and its `spans`, each with `kind`, `start`, `end`, `is_base` and `chance`.
 
     Positions are code points, and ends exclusive. Null and empty texts have no spans, and texts of
@@ -146,8 +148,9 @@ def redact(docs: DataFrame, model: SpanModel, text_column: str = "text") -> Data
 
 def _suspects(texts: pa.Array) -> tuple[pa.Array, list[str]]:
     """Which texts could have a span, and those texts."""
-    suspect = pc.match_substring_regex(texts.cast(pa.large_binary()), TRIGGER).fill_null(False)
-    return suspect, [data.decode(errors="replace") for data in texts.filter(suspect).cast(pa.large_binary()).to_pylist()]
+    texts = texts.cast(pa.large_binary())
+    suspect = pc.match_substring_regex(texts, TRIGGER).fill_null(False)
+    return suspect, [data.decode(errors="replace") for data in texts.filter(suspect).to_pylist()]
 
 
 ship_with_tasks(__name__)

@@ -51,7 +51,8 @@ def train_toxicity(
 
     terms = hashed["terms"].combine_chunks()
     bounds = bounds_of(terms.value_lengths().to_numpy())
-    return FactorizationMachine.fit(terms.flatten().to_numpy(), bounds, hashed["label"].to_numpy().astype(int), training)
+    is_toxic = hashed["label"].to_numpy().astype(int)
+    return FactorizationMachine.fit(terms.flatten().to_numpy(), bounds, is_toxic, training)
 
 
 def toxicity_scores(

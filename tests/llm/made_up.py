@@ -22,7 +22,9 @@ SCHEMAS = {
 DOCS = "doc_id long, text string"
 
 # Names that the operators use for their own columns.
-CLASHING = ("id", "key", "Score", "hash", "ticket", "place", "rank", "digest", "contaminated", "_salt", "_carried0", "a.b")
+CLASHING = (
+    "id", "key", "Score", "hash", "ticket", "place", "rank", "digest", "contaminated", "_salt", "_carried0", "a.b"
+)
 
 
 def words(count: int, seed: int) -> list[str]:

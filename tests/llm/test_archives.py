@@ -75,7 +75,10 @@ def test_small_payloads_can_be_spared_from_revisits(spark, tmp_path):
 
 def test_a_foreign_package_with_a_plain_warc_and_a_gzipped_index(spark, tmp_path):
     record = warc.Record({"WARC-Type": "resource", "WARC-Target-URI": "urn:a\r\n b"}, b"content").to_bytes()
-    lines = [warc.index_line("urn:a", "2026", filename="x.warc", offset=str(at), length=len(record)) for at in (0, len(record))]
+    lines = [
+        warc.index_line("urn:a", "2026", filename="x.warc", offset=str(at), length=len(record))
+        for at in (0, len(record))
+    ]
     index = gzip.compress(b'!meta 0 {"format": "cdxj"}\n' + lines[0].encode()) + gzip.compress(lines[1].encode())
     members = {"indexes/i.cdx.gz": (index, zipfile.ZIP_STORED), "archive/x.warc": (record * 2, zipfile.ZIP_STORED)}
     (tmp_path / "a crawl.wacz").write_bytes(zipped(**members))
@@ -91,7 +94,9 @@ def test_members_are_located_despite_a_misleading_comment(monkeypatch, zip64):
     data = zipped(b"PK\x05\x06" + b"x" * 40, **contents)
     assert (b"PK\x06\x06" in data) == zip64
     file = pa.BufferReader(data)
-    found = {one.name: (b"\n".join(zip_directory.member_lines(file, one)), one.method) for one in zip_directory.members(file)}
+    found = {
+        one.name: (b"\n".join(zip_directory.member_lines(file, one)), one.method) for one in zip_directory.members(file)
+    }
     assert found == contents
 
 

@@ -14,7 +14,9 @@ from reelmart.llm.chat_template import escape, unescape
 from tests.llm.made_up import prose, with_clashes
 
 TURNS = "conv_id long, turn long, role string, text string"
-FRAGMENTS = ["</s>", "<s>", "[INST]", "[/INST]", "[ANS]", "[TEXT]", "[/ROLE]", "\\", "<", "[", "/s>", "SYS]", "é😀", "\n"]
+FRAGMENTS = [
+    "</s>", "<s>", "[INST]", "[/INST]", "[ANS]", "[TEXT]", "[/ROLE]", "\\", "<", "[", "/s>", "SYS]", "é😀", "\n"
+]
 
 
 def digests(rows) -> dict:
@@ -25,7 +27,12 @@ def digests(rows) -> dict:
         turns = [(role or "", text or "") for _, _, role, text in own]
         loss = "".join(text for role, text in turns if role == "assistant")
         lines = "".join(f"{role}\n{text}\n" for role, text in turns)
-        expected[conv_id] = (len(turns), sha256(lines.encode()).hexdigest(), len(loss), sha256(loss.encode()).hexdigest())
+        expected[conv_id] = (
+            len(turns),
+            sha256(lines.encode()).hexdigest(),
+            len(loss),
+            sha256(loss.encode()).hexdigest(),
+        )
     return expected
 
 
@@ -36,7 +43,9 @@ def audited(windows) -> dict:
 def test_windows_keep_the_system_turn_repeat_history_and_learn_each_answer_once(spark):
     roles = ["system", "user", "assistant", "user", "assistant", "user", "assistant"]
     turns = spark.createDataFrame([(1, at, role, f"t{at}") for at, role in enumerate(roles)], TURNS)
-    windows = format_windows(turns, budget=6, history=2, count_tokens=lambda _: F.lit(1)).orderBy("first_token").collect()
+    windows = format_windows(
+        turns, budget=6, history=2, count_tokens=lambda _: F.lit(1)
+    ).orderBy("first_token").collect()
     assert [(row.text, row.n_repeated, row.n_tokens) for row in windows] == [
         ("<s>[SYS]t0[/SYS][INST]t1[/INST][ANS]t2</s>[INST]t3[/INST][ANS]t4</s>", 0, 6),
         ("<s>[SYS]t0[/SYS][INST]t3[/INST][ANS]t4</s>[INST]t5[/INST][ANS]t6</s>", 3, 6),
@@ -59,7 +68,10 @@ def test_odd_and_very_long_conversations_come_back_whole_within_the_budget(any_s
     roles = ["user", "assistant", "assistant", "system", None, "to[TEXT]ol"]
     rows = [(1, -1, "system", "Be brief.")]
     rows += [(1, at, random.choice(roles), prose(random.randrange(25), at)) for at in range(400)]
-    rows += [(2, random.choice([0, 1, None]), random.choice(roles), "".join(random.choices(FRAGMENTS, k=4))) for _ in range(40)]
+    rows += [
+        (2, random.choice([0, 1, None]), random.choice(roles), "".join(random.choices(FRAGMENTS, k=4)))
+        for _ in range(40)
+    ]
     rows += [(None, 0, "assistant", None), (None, 1, "assistant", ""), (3, 0, "system", "alone")]
     rows += [(4, 0, "assistant", "same")] * 60
     rows += [(5, 0, "system", "x" * 900), (5, 1, "user", "y" * 300_000), (5, 2, "assistant", "z")]

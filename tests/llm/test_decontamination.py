@@ -11,7 +11,16 @@ from tests.llm.made_up import CLASHING, DOCS, assert_equals_its_sql, prose, with
 
 ITEM = [f"q{at}" for at in range(20)]
 WINDOW = " ".join(ITEM[:13])
-BENCHMARK = [(10, " ".join(ITEM)), (9, WINDOW), (9, WINDOW), (3, "Short, Ítem!"), (4, "lone"), (5, None), (6, "?!"), (None, "no id")]
+BENCHMARK = [
+    (10, " ".join(ITEM)),
+    (9, WINDOW),
+    (9, WINDOW),
+    (3, "Short, Ítem!"),
+    (4, "lone"),
+    (5, None),
+    (6, "?!"),
+    (None, "no id"),
+]
 DOCUMENTS = [
     (1, f"{prose(247, 1)} {WINDOW}"),
     (2, f"{prose(248, 1)} {WINDOW}"),
@@ -46,7 +55,11 @@ def test_most_positions_are_skipped(monkeypatch):
 
 
 def test_the_job_equals_its_sql(spark, small_dir, make_corpus):
-    for data_dir in (small_dir, make_corpus(documents=DOCUMENTS, benchmark=BENCHMARK), make_corpus(documents=DOCUMENTS)):
+    for data_dir in (
+        small_dir,
+        make_corpus(documents=DOCUMENTS, benchmark=BENCHMARK),
+        make_corpus(documents=DOCUMENTS),
+    ):
         assert_equals_its_sql(jobs.benchmark_contamination, spark, data_dir)
 
 

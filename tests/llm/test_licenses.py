@@ -45,7 +45,9 @@ def test_the_alignment_equals_smith_waterman_within_its_band(diagonal, reach):
         for row, column in np.ndindex(20, 30):
             if abs(column - row - diagonal) <= reach:
                 ahead = scores[row, column] + (MATCH if template[row] == text[column] else MISMATCH)
-                scores[row + 1, column + 1] = max(0, ahead, scores[row, column + 1] + GAP, scores[row + 1, column] + GAP)
+                scores[row + 1, column + 1] = max(
+                    0, ahead, scores[row, column + 1] + GAP, scores[row + 1, column] + GAP
+                )
         score, pairs = align(template, text, diagonal, reach)
         assert score == scores.max()
         assert (template[pairs[:, 0]] == text[pairs[:, 1]]).all() and (np.diff(pairs, axis=0) > 0).all()
@@ -68,20 +70,34 @@ def test_an_edited_license_reports_what_is_left(scan):
 
 
 def test_a_notice_needs_its_key_words_and_counts_each_time(scan):
-    assert scan("Released under the Other License. Licensed under the Apache License, Version 1.1. Rights reserved") == []
+    assert scan(
+        "Released under the Other License. Licensed under the Apache License, Version 1.1. Rights reserved"
+    ) == []
     assert [match[0] for match in scan("All rights reserved. " * 30)] == ["All-Rights-Reserved"] * 30
 
 
 def test_the_job_finds_the_notices_of_the_shared_documents(spark, medium_dir):
     texts = {row["doc_id"]: row["text"] for row in pq.read_table(f"{medium_dir}/documents.parquet").to_pylist()}
-    expected = {one: ",".join(name for name, notice in NOTICES.items() if notice in text) for one, text in texts.items()}
+    expected = {
+        one: ",".join(name for name, notice in NOTICES.items() if notice in text) for one, text in texts.items()
+    }
     assert dict(jobs.document_licenses(spark, medium_dir).select("doc_id", "licenses").collect()) == expected
 
 
 def test_odd_rows_and_own_templates(spark):
     terms = "You may share this text freely"
-    rows = [(1, None), (2, ""), (None, terms), (3, terms), (3, terms), (4, f"{prose(300_000, 1)} {terms}"), (5, "a" * 99_999)]
-    found = license_matches(with_clashes(spark.createDataFrame(rows, DOCS)), [("First", terms), ("Twin", terms)]).collect()
+    rows = [
+        (1, None),
+        (2, ""),
+        (None, terms),
+        (3, terms),
+        (3, terms),
+        (4, f"{prose(300_000, 1)} {terms}"),
+        (5, "a" * 99_999),
+    ]
+    found = license_matches(
+        with_clashes(spark.createDataFrame(rows, DOCS)), [("First", terms), ("Twin", terms)]
+    ).collect()
     assert [[match.license for match in row.matches] for row in found] == [[], [], *[["First"]] * 4, []]
     with pytest.raises(ValueError):
         LicenseScanner([("Short", "too short")], LEAST_COVERAGE)

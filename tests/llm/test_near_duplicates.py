@@ -45,14 +45,18 @@ def hard_corpus() -> list[tuple]:
     texts += [prose(30, 4)] * 40 + [None, None, "", " \t\n", "One", "one", "É", "é", "a b", "A\x0bB", "a b"]
     texts += ["a b c d e", "a b c d e f", "p q r s", "p q r s t", prose(60_000, 5), prose(59_000, 5)]
     docs = list(zip(random.sample(range(-500, 500), len(texts)), texts))
-    return docs + [(None, prose(30, 4)), (900, "repeated row"), (900, "repeated row"), (900, "one"), (901, "repeated row")]
+    return docs + [
+        (None, prose(30, 4)), (900, "repeated row"), (900, "repeated row"), (900, "one"), (901, "repeated row")
+    ]
 
 
 @pytest.mark.parametrize(("session", "width", "slice_shingles"), [("spark", 5, 500_000), ("large_spark", 2, 3_000)])
 def test_groups_equal_those_of_all_pairs(request, session, width, slice_shingles):
     docs = hard_corpus()
     rows = with_clashes(request.getfixturevalue(session).createDataFrame(docs, DOCS))
-    assert_same_rows(duplicate_groups(rows, MinHash(width), slice_shingles=slice_shingles), all_pairs_groups(docs, width))
+    assert_same_rows(
+        duplicate_groups(rows, MinHash(width), slice_shingles=slice_shingles), all_pairs_groups(docs, width)
+    )
 
 
 def test_the_job_equals_its_sql(spark, medium_dir):

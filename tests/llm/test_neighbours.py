@@ -51,7 +51,9 @@ def test_segments_blocks_uneven_lengths_and_a_third_of_copies(spark):
 
 
 def test_odd_vectors_take_no_part_and_few_candidates_all_come_back(spark):
-    usable = [(0, [1.0, 0.0]), (1, [-2.0, 0.0]), (2, [3.0, 1.0]), (2, [3.0, 1.0]), (3, [3.0, -1.0]), (4, [1.0, 1.0, 1.0])]
+    usable = [
+        (0, [1.0, 0.0]), (1, [-2.0, 0.0]), (2, [3.0, 1.0]), (2, [3.0, 1.0]), (3, [3.0, -1.0]), (4, [1.0, 1.0, 1.0])
+    ]
     odd = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0]]
     rows = spark.createDataFrame([*usable, *enumerate(odd, 10), (None, [9.0, 9.0])], VECTORS)
     found = nearest_neighbours(rows.where("vec_id = 0 OR vec_id > 3"), rows, 20)

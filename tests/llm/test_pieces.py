@@ -73,11 +73,15 @@ def test_samples_follow_the_key_and_the_seed_but_not_the_partitioning(spark, voc
 
 def test_stray_ids_decode_to_nothing(spark, vocabulary):
     letter, half_a_character = vocabulary.surfaces.index(b" a"), int(vocabulary.byte_ids[0xC3])
-    rows = spark.createDataFrame([([1, letter, None, -5, 99_999, half_a_character, 2], 0)], "piece_ids array<long>, text int")
+    rows = spark.createDataFrame(
+        [([1, letter, None, -5, 99_999, half_a_character, 2], 0)], "piece_ids array<long>, text int"
+    )
     assert pieces.decode(rows, vocabulary).first().text == "a�"
 
 
 def test_the_public_decoder_reads_the_job_s_pieces(spark, small_dir):
     processor = SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], pieces.DEFAULT_MODEL))
     texts = {row["doc_id"]: row["text"] for row in pq.read_table(f"{small_dir}/documents.parquet").to_pylist()}
-    assert {row.doc_id: processor.decode(row.piece_ids) for row in jobs.sampled_pieces(spark, small_dir).collect()} == texts
+    assert {
+        row.doc_id: processor.decode(row.piece_ids) for row in jobs.sampled_pieces(spark, small_dir).collect()
+    } == texts

@@ -23,7 +23,9 @@ def digits(text: str) -> list[int]:
 
 
 def luhn(text: str) -> bool:
-    return sum(digit * 2 - 9 * (digit > 4) if at % 2 else digit for at, digit in enumerate(digits(text)[::-1])) % 10 == 0
+    return sum(
+        digit * 2 - 9 * (digit > 4) if at % 2 else digit for at, digit in enumerate(digits(text)[::-1])
+    ) % 10 == 0
 
 
 PLAIN_RULES = {
@@ -36,7 +38,9 @@ PLAIN_RULES = {
 
 def plain_spans(text: str) -> list[tuple]:
     rules = PLAIN_RULES.items()
-    return [(kind, *one.span()) for kind, (pattern, test) in rules for one in re.finditer(pattern, text) if test(one[0])]
+    return [
+        (kind, *one.span()) for kind, (pattern, test) in rules for one in re.finditer(pattern, text) if test(one[0])
+    ]
 
 
 @pytest.fixture(scope="module")
@@ -46,7 +50,9 @@ def model():
 
 def test_base_spans_equal_those_of_the_plain_patterns_and_the_trigger_loses_nothing():
     random = Random(0)
-    parts = ["a", "é", "@", ".", ".", "b.c", "+", "-", " ", "(", ")", "0", "25", "256", "4242", "4242", "_", " at ", " dot "]
+    parts = [
+        "a", "é", "@", ".", ".", "b.c", "+", "-", " ", "(", ")", "0", "25", "256", "4242", "4242", "_", " at ", " dot "
+    ]
     for _ in range(20_000):
         text = "".join(random.choices(random.sample(parts, random.randint(2, 8)), k=random.randint(1, 24)))
         assert base_spans(text) == plain_spans(text)
@@ -73,7 +79,9 @@ def test_the_job_has_the_base_spans_adds_secrets_and_leaves_clean_documents_alon
 
 def test_held_out_examples_are_found_precisely(model):
     examples = list(made_up_examples(1_500, seed=99))
-    found = {(number, *span[:3]) for number, (text, _) in enumerate(examples) for span in model.spans(text) if not span[3]}
+    found = {
+        (number, *span[:3]) for number, (text, _) in enumerate(examples) for span in model.spans(text) if not span[3]
+    }
     true = {(number, *span) for number, (text, spans) in enumerate(examples) for span in spans if not base_spans(text)}
     assert len(found & true) > 0.95 * len(found) and len(found & true) > 0.9 * len(true)
 
@@ -101,7 +109,9 @@ def test_format_and_context_decide(model, text, redacted):
 
 def test_odd_rows_and_very_long_texts(spark, model):
     long_text = "a" * 400_000 + " " + "7" * 400_000 + " "
-    rows = [(1, None), (2, ""), (None, "clean é"), (3, "jo@example.org"), (3, "jo@example.org"), (4, f"{long_text}jo@a.b")]
+    rows = [
+        (1, None), (2, ""), (None, "clean é"), (3, "jo@example.org"), (3, "jo@example.org"), (4, f"{long_text}jo@a.b")
+    ]
     docs = with_clashes(spark.createDataFrame(rows, DOCS))
     assert [len(row.spans) for row in personal_spans(docs, model).collect()] == [0, 0, 0, 1, 1, 1]
     expected = [*rows[:3], (3, "[EMAIL]"), (3, "[EMAIL]"), (4, f"{long_text}[EMAIL]")]
