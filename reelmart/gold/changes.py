@@ -15,7 +15,8 @@ TOLERANCE = 1e-9
 
 def gold_changes(before: GoldStore, after: GoldStore) -> DataFrame:
     """For each table, its rows before and after, and how many were added, removed, changed and unchanged."""
-    return reduce(DataFrame.union, [table_changes(table, before.read(table), after.read(table)) for table in STAR_TABLES])
+    changes = [table_changes(table, before.read(table), after.read(table)) for table in STAR_TABLES]
+    return reduce(DataFrame.union, changes)
 
 
 def table_changes(table: StarTable, before: DataFrame, after: DataFrame) -> DataFrame:
@@ -29,7 +30,9 @@ def table_changes(table: StarTable, before: DataFrame, after: DataFrame) -> Data
         exact = [name for name in table.columns if name not in doubles]
         in_order = Window.partitionBy(*exact).orderBy(*doubles)
         previous = {name: F.lag(name).over(in_order) for name in doubles}
-        close = [last.eqNullSafe(F.col(name)) | (F.abs(F.col(name) - last) <= TOLERANCE) for name, last in previous.items()]
+        close = [
+            last.eqNullSafe(F.col(name)) | (F.abs(F.col(name) - last) <= TOLERANCE) for name, last in previous.items()
+        ]
         runs = alike.withColumn("differs", F.when(reduce(lambda a, b: a & b, close), 0).otherwise(1))
         alike = runs.withColumn("run", F.sum("differs").over(in_order)).groupBy(*exact, "run").agg(*totals)
 

@@ -35,7 +35,9 @@ class CurrentMedia:
         latest = latest_per_key(self.metadata.read().unionByName(metadata), ["hashed_id"], ["fetched_at"])
         counted = plays.groupBy("media_id", "embed_url").count()
         dimension = star.with_top_page(current_videos(latest), self.pages.fold(self.pages.unfolded().union(counted)))
-        commit(batch, Change(self.metadata, latest, None), Change(self.pages, counted), Change(self.table, dimension, None))
+        commit(
+            batch, Change(self.metadata, latest, None), Change(self.pages, counted), Change(self.table, dimension, None)
+        )
 
 
 class CurrentGold:
@@ -61,5 +63,10 @@ class CurrentGold:
 
     def sql(self, table: StarTable) -> str:
         """A query that always gives the table's current rows."""
-        kept_by = {DIM_MEDIA: self.media.table, DIM_VISITOR: self.visitors, EVENT_FACT: self.events.table, DAILY_FACT: self.daily}
+        kept_by = {
+            DIM_MEDIA: self.media.table,
+            DIM_VISITOR: self.visitors,
+            EVENT_FACT: self.events.table,
+            DAILY_FACT: self.daily,
+        }
         return kept_by[table].sql()

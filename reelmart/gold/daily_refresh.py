@@ -64,7 +64,8 @@ class IncrementalDailyFact:
         Fetch times play no part, so a row counts however late it is added. The plays of a file that
         was rewritten or removed since are taken back.
         """
-        present = reduce(DataFrame.union, [_sources(portion, table) for portion in portions for table in (STATS, PLAYS)])
+        listings = [_sources(portion, table) for portion in portions for table in (STATS, PLAYS)]
+        present = reduce(DataFrame.union, listings)
         both = present.selectExpr("source", "1 AS side").union(self.sources.read().selectExpr("source", "-1"))
         changed = both.groupBy("source").agg(F.sum("side").alias("side")).where("side != 0").collect()
         new, gone = [[row.source for row in changed if row.side * sign > 0] for sign in (1, -1)]
@@ -115,7 +116,7 @@ class IncrementalDailyFact:
 
 
 def _source(portion: Tables, table: InputTable) -> Column:
-    """Identifies one state of a file, as far as it is in a portion. Spark skips the files that a filter on it excludes."""
+    """Identifies one state of a file within a portion. Spark skips the files that a filter on it excludes."""
     within = F.substring_index("_metadata.file_path", f"/{table.name}.parquet", -1)
     label = F.lit(f"{table.name} {portion.since} {portion.before}")
     return F.xxhash64(label, within, "_metadata.file_size", "_metadata.file_modification_time").alias("source")

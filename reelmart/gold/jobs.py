@@ -262,7 +262,9 @@ def visitor_data_expiry(
     """
     tables, zone, gold = Tables(spark, data_dir), RawZone(spark, raw_dir), GoldStore(spark, gold_dir)
     if AccountGold(spark, gold.root).exists():
-        raise ValueError(f"{gold.root} keeps replaced batches; erase the raw zone and let the daily job fill a new folder")
+        raise ValueError(
+            f"{gold.root} keeps replaced batches; erase the raw zone and let the daily job fill a new folder"
+        )
     expiry = VisitorExpiry(zone, gold)
     expiry.recover()
     if not zone.has(EVENTS) and not zone.has(QUARANTINE):
@@ -283,6 +285,7 @@ def _run_day(
     tables: Tables, zone: RawZone, gold: AccountGold, day: date | None, api_url: str | None, lookback_days: int | None
 ) -> DataFrame:
     """Ingest one day and update gold. Returns the accounts that failed."""
-    failed = stash(ingest_tracked(tables, zone, day, api_url, lookback_days).where("status = 'failed'").select("account_id"))
+    report = ingest_tracked(tables, zone, day, api_url, lookback_days)
+    failed = stash(report.where("status = 'failed'").select("account_id"))
     gold.update(zone, tables.tracked, spared=failed)
     return failed

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from reelmart.functions.times import JSON_TIMES
 from reelmart.plans.star import DAILY_FACT, DIM_MEDIA, DIM_VISITOR, EVENT_FACT, STAR_TABLES, StarTable
 from reelmart.session import side_by_side
-from reelmart.storage.commits import quoted
+from reelmart.storage.parquet import quoted
 
 CHANNEL_SUMMARY = """
     SELECT channel,

@@ -36,9 +36,10 @@ def co_viewed(plays: DataFrame, size: int = 5) -> DataFrame:
 
     overlaps = _overlaps(classes, aside, pairs, others.where("breadth IS NOT NULL"))
     best = stash(_best(overlaps, "beginning", size + 1).drop("rank"))
-    counted = lookup(pairs, overlaps, MATCH).selectExpr(*PAIR, "paired + zeroifnull(shared_visitors) AS shared_visitors")
-    candidates = counted.unionByName(lookup(classes, best, ["beginning"], "inner").select(*counted.columns))
-    scored = candidates.where("media_id != other_media_id").groupBy(*PAIR).agg(F.max("shared_visitors").alias("shared_visitors"))
+    counted = lookup(pairs, overlaps, MATCH).selectExpr(*PAIR, "paired + zeroifnull(shared_visitors)")
+    matched = lookup(classes, best, ["beginning"], "inner").select(*PAIR, "shared_visitors")
+    candidates = matched.union(counted).where("media_id != other_media_id")
+    scored = candidates.groupBy(*PAIR).agg(F.max("shared_visitors").alias("shared_visitors"))
 
     ranked = _best(scored, "media_id", size)
     for side in ("", "other_"):
@@ -52,7 +53,8 @@ def _set_aside(audiences: Audiences, size: int) -> DataFrame:
     """The views in videos' beginnings, each with its `depth` and a name for the `beginning` that ends with it."""
     listed = audiences.widest_first().with_preceding("before", F.bit_xor, F.xxhash64("visitor_key"))
     listed = listed.with_preceding("depth", F.sum, F.lit(1)).rows().fillna(0, ["before", "depth"])
-    entries = stash(listed.selectExpr("media_id", "visitor_key", "depth", "concat(before, ' ', visitor_key) AS beginning"))
+    beginning = "concat(before, ' ', visitor_key) AS beginning"
+    entries = stash(listed.selectExpr("media_id", "visitor_key", "depth", beginning))
     common = entries.groupBy("beginning").count().where(f"count > {size}").select("beginning")
     return stash(lookup(entries, common, ["beginning"], "semi"))
 
@@ -63,7 +65,8 @@ def _overlaps(classes: DataFrame, aside: DataFrame, pairs: DataFrame, wide_views
     of_last_visitor = lookup(wide_views, leaders.drop("media_id"), ["visitor_key"], "inner")
     matches = of_last_visitor.select(*MATCH).union(pairs.select(*MATCH).dropna()).distinct()
     members = aside.select("media_id", "visitor_key").join(leaders.drop("visitor_key"), "media_id").drop("media_id")
-    shared = lookup(matches, members, ["beginning"], "inner").join(wide_views, ["other_media_id", "visitor_key"], "semi")
+    sought = lookup(matches, members, ["beginning"], "inner")
+    shared = sought.join(wide_views, ["other_media_id", "visitor_key"], "semi")
     return stash(shared.groupBy(*MATCH).agg(F.count("*").alias("shared_visitors")))
 
 

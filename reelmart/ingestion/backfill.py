@@ -43,7 +43,8 @@ def backfill(zone: RawZone, api: Api, gaps: DataFrame) -> DataFrame:
     """
     totals = _landed_totals(zone, records)
     report = windows.join(failed, GAP, "left").join(totals, GAP, "left").fillna(0)
-    return stash(report.selectExpr("media_id", "start_date AS gap_start", "end_date AS gap_end", status, *totals.columns[3:]))
+    figures = totals.drop(*GAP).columns
+    return stash(report.selectExpr("media_id", "start_date AS gap_start", "end_date AS gap_end", status, *figures))
 
 
 def _landed_totals(zone: RawZone, records: DataFrame) -> DataFrame:

@@ -86,8 +86,8 @@ def _links(views: DataFrame, chart: DataFrame) -> DataFrame:
     totals = stash(links.groupBy("media_id").agg(F.sum("count").alias("total")))
     demand = chart.selectExpr("media_id AS neighbour", "trend", "share")
     score = f"count * trend / (total + {PRIOR_LINKS}) + {POPULARITY_WEIGHT}D * share AS score"
-    scored = lookup(lookup(links, demand, ["neighbour"]), totals, ["media_id"]).selectExpr("media_id", "neighbour", score)
-    return _with_place(scored, "media_id", "score", "neighbour")
+    weighed = lookup(lookup(links, demand, ["neighbour"]), totals, ["media_id"])
+    return _with_place(weighed.selectExpr("media_id", "neighbour", score), "media_id", "score", "neighbour")
 
 
 def _with_place(entries: DataFrame, key: str, score: str, name: str) -> DataFrame:

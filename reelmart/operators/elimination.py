@@ -76,7 +76,9 @@ class LinearSystem:
         remaining = lookup(self.terms, solved.where("source IS NULL").select("target"), ["target"], "anti")
         expansions = solved.selectExpr("target AS source", "struct(source, weight) AS further")
         substituted = lookup(remaining, expansions, ["source"]).selectExpr(
-            "IF(further IS NULL, source, further.source) AS source", "target", "weight * coalesce(further.weight, 1) AS weight"
+            "IF(further IS NULL, source, further.source) AS source",
+            "target",
+            "weight * coalesce(further.weight, 1) AS weight",
         )
         terms = substituted.groupBy("source", "target").agg(F.sum("weight").alias("weight"))
         return type(self)(stash(terms), (*self.eliminated, solved))

@@ -14,7 +14,15 @@ from pyspark.sql.types import StructType
 
 from reelmart.session import side_by_side
 from reelmart.storage.folders import StoragePath
-from reelmart.storage.parquet import NULL_PARTITION, date_partition, overwriting, partition_date, write_empty_date
+from reelmart.storage.parquet import (
+    NULL_PARTITION,
+    date_partition,
+    overwriting,
+    partition_date,
+    quoted,
+    table_sql,
+    write_empty_date,
+)
 
 logger = logging.getLogger(__name__)
 
@@ -38,10 +46,6 @@ def is_one_of_dates(days: list[date | None]) -> Column:
     return F.when(F.isnull("date"), None in days).otherwise(listed)
 
 
-def quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
 class CommitLog:
     """A folder of small, numbered JSON notes. Each appears atomically and never changes.
 
@@ -132,11 +136,8 @@ class CommittedTable:
         number = "bigint(substring_index(_metadata.file_name, '.', 1))"
         note = f"from_json(max_by(value, {number}), 'map<string, array<string>>')"
         day = f", '/date=', coalesce(string(date), '{NULL_PARTITION}')" if self.by_date else ""
-        columns = [f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in self.schema]
-        return (
-            f"SELECT {', '.join(columns)} FROM parquet.{quoted(self.path)} WHERE array_contains("
-            f"(SELECT {note}['{self.name}'] FROM text.{quoted(self.log.folder)}), concat('batch=', batch{day}))"
-        )
+        live = f"SELECT {note}['{self.name}'] FROM text.{quoted(self.log.folder)}"
+        return f"{table_sql(self.path, self.schema)} WHERE array_contains(({live}), concat('batch=', batch{day}))"
 
     def append(self, batch: int, rows: DataFrame) -> None:
         commit(batch, Change(self, rows))

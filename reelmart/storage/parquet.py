@@ -47,6 +47,16 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
+def quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def table_sql(path: str, schema: StructType) -> str:
+    """`read_table` as a query. The casts pin the types, which Spark would guess from the names of date folders."""
+    casts = [f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in schema]
+    return f"SELECT {', '.join(casts)} FROM parquet.{quoted(path)}"
+
+
 def write_table(rows: DataFrame, path: str, by_date: bool = False) -> DataFrame:
     """Replace the table at `path` and return it as stored."""
     spark = rows.sparkSession

@@ -30,7 +30,9 @@ def test_updates_equal_full_builds_when_records_vanish_move_or_change_hands(spar
 
     def step(files: dict, accounts: dict) -> None:
         written = f"2026-05-0{gold.log.next_number() + 1}T08:00"
-        tables = make_tables(raw_files=[file_write(*file, written) for file in files.items()], tracked_media=tracked(**accounts))
+        tables = make_tables(
+            raw_files=[file_write(*file, written) for file in files.items()], tracked_media=tracked(**accounts)
+        )
         gold.update(zone.restore(tables.file_writes), tables.tracked)
         owned = zone.documents(*DATASETS, timed=True).join(tables.tracked, folder_media_id() == F.col("media_id"))
         decoded = decode(owned.drop("media_id"))
@@ -42,12 +44,17 @@ def test_updates_equal_full_builds_when_records_vanish_move_or_change_hands(spar
     first |= {STATS.format("v1", day): day_stats(f"2026-04-0{day}") for day in (1, 2, 3, 9)}
     first |= {
         EVENTS.format("v1", 1): [event(1, time=on(1), city="Old", embed_url="a"), event(2, visitor=None, time=on(1))],
-        EVENTS.format("v1", 2): [event(key, visitor=who, time=on(2), embed_url="b") for key, who in enumerate(["p1", "once", None])],
+        EVENTS.format("v1", 2): [
+            event(key, visitor=who, time=on(2), embed_url="b") for key, who in enumerate(["p1", "once", None])
+        ],
         EVENTS.format("v2", 4): [event("stray", "v1", time=on(3)), event("undated", "v2", "p5", time="junk")],
         EVENTS.format("v3", 5): [event(7, "v3", time=on(5))],
     }
     step(first, {"v1": 1, "v2": 1, "v3": 2})
-    step({EVENTS.format("v1", 2): [event(9, visitor="p9", time=on(2))], EVENTS.format("v2", 4): []}, {"v1": 1, "v2": 1, "v3": 2})
+    step(
+        {EVENTS.format("v1", 2): [event(9, visitor="p9", time=on(2))], EVENTS.format("v2", 4): []},
+        {"v1": 1, "v2": 1, "v3": 2},
+    )
     assert "batch=0/date=2026-04-01" in gold.gold[EVENT_FACT].live_folders()
     step({METADATA.format("v1"): description("v1", "Now Facebook", 60.0)}, {"v1": 1, "v3": 1})
     assert "batch=0/date=2026-04-09" in gold.gold[DAILY_FACT].live_folders()
@@ -61,8 +68,12 @@ def test_what_a_failed_account_landed_counts_from_its_next_good_run(large_spark,
         raw_files=[file_write(STATS.format("v1", 1), day_stats())],
         api_responses=sound_fetches("v1")[:2] + later,
     )
-    totals = jobs.daily_run_incremental_gold(large_spark, data_dir, runs=2).where(F.col("table_name") == DAILY_FACT.name)
-    assert_same_rows(totals.select("run_day", "row_count", "visitors"), [(date(2026, 5, 8), 1, None), (date(2026, 5, 9), 3, 1)])
+    totals = jobs.daily_run_incremental_gold(large_spark, data_dir, runs=2).where(
+        F.col("table_name") == DAILY_FACT.name
+    )
+    assert_same_rows(
+        totals.select("run_day", "row_count", "visitors"), [(date(2026, 5, 8), 1, None), (date(2026, 5, 9), 3, 1)]
+    )
 
 
 def test_the_daily_job_s_gold_is_not_mistaken_for_one_that_can_be_erased(spark, empty_dir, tmp_path: Path):

@@ -18,20 +18,27 @@ from tests.made_up import play
 
 def everything_under(folder: Path) -> str:
     files = [path for path in folder.rglob("*") if path.is_file()]
-    return str([pq.ParquetFile(path).read().to_pylist() if path.suffix == ".parquet" else path.read_bytes() for path in files])
+    return str(
+        [pq.ParquetFile(path).read().to_pylist() if path.suffix == ".parquet" else path.read_bytes() for path in files]
+    )
 
 
 def test_only_the_named_fields_of_the_named_records_change(tmp_path):
     tree = FileTree(fs.LocalFileSystem(), str(tmp_path))
-    tree.write("a.json", '[{"ip": "stays"},\n {"note": "{\\"ip\\": 1", "in": {"ip": 1.50}, "\\u0069p" : ["x"], "n": 1e2}]')
+    layout = r'[{"ip": "stays"}, {"note": "{\"ip\": 1", "in": {"ip": 1.50}, "\u0069p" : %s, "n": 1e2}]'
+    tree.write("a.json", layout % '["x"]')
     erase_fields(["ip"], tree, "a.json", [1])
-    assert tree.read("a.json") == '[{"ip": "stays"},\n {"note": "{\\"ip\\": 1", "in": {"ip": 1.50}, "\\u0069p" : null, "n": 1e2}]'
+    assert tree.read("a.json") == layout % "null"
 
 
 def test_an_erasure_that_is_stopped_while_overwriting_is_finished_and_leaves_no_trace(spark, make_data, tmp_path):
     expired = {"visitor": "expired-visitor", "ip": "192.0.2.99"}
     plays = [play(1, time="2026-03-31T23:00:00Z", **expired)] * 2 + [play(2, time="junk", **expired)]
-    plays += [play(3, time="2026-03-31T10:00:00Z", ip="192.0.2.1"), play(4, None), play(5, visitor=None, time="2026-03-01")]
+    plays += [
+        play(3, time="2026-03-31T10:00:00Z", ip="192.0.2.1"),
+        play(4, None),
+        play(5, visitor=None, time="2026-03-01"),
+    ]
     data_dir, folders = make_data(play_events=plays), (str(tmp_path / "raw"), str(tmp_path / "gold"))
     finish = rewrites.Rewrite.finish
 
@@ -46,6 +53,8 @@ def test_an_erasure_that_is_stopped_while_overwriting_is_finished_and_leaves_no_
         patch.setattr(rewrites.Rewrite, "finish", destroy_and_stop)
         visitor_data_expiry(spark, data_dir, *folders)
     for _ in range(2):
-        assert_same_rows(visitor_data_expiry(spark, data_dir, *folders), run_sql(data_dir, definition_of(visitor_data_expiry)))
+        assert_same_rows(
+            visitor_data_expiry(spark, data_dir, *folders), run_sql(data_dir, definition_of(visitor_data_expiry))
+        )
     stored = everything_under(tmp_path)
     assert "192.0.2.1" in stored and not any(value in stored for value in expired.values())

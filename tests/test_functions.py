@@ -83,7 +83,9 @@ def test_any_id_survives_being_a_folder_name(large_spark):
 def test_only_an_object_or_an_array_of_objects_is_a_sound_document(check):
     # The broken texts are made up for the test.
     corrupt = ["", " ", "[{}", "<html>", "1", '"a"', "null", "[1]", "[null]", "[[{}]]", "{} {}", "[] x", "{'a': 1}"]
-    corrupt += ['[{"event_key":"1"}],"next_page":2', '[],"total":0', '[],"records":[]', "{},{}", '{}],"x":[', "[]}} x", "[{},]"]
+    corrupt += [
+        '[{"event_key":"1"}],"next_page":2', '[],"total":0', '[],"records":[]', "{},{}", '{}],"x":[', "[]}} x", "[{},]"
+    ]
     sound = {"{}": 1, "\n []": 0, '[{"a": [1]},\n{}]\n': 2}
     check(F.array_size(documents.parse_records("text")), sound | dict.fromkeys([*corrupt, '{"a": NaN}', None]))
 

@@ -183,15 +183,21 @@ def test_versions_are_compared_by_pairing_rows_within_each_identity(spark):
         return spark.createDataFrame([], DAILY_FACT.schema).unionByName(known, allowMissingColumns=True)
 
     before = daily(("a", 1, 0.3), ("a", 1, 0.3), ("a", 2, None), (None, 1, None), ("gone", 1, 0.1), ("b", 1, 0.5))
-    after = daily(("a", 1, 0.3 + 1e-12), ("a", 2, 0.0), ("a", 3, None), ("a", 4, None), (None, 1, None), ("b", 1, 0.5001))
-    assert_same_rows(table_changes(DAILY_FACT, before, after.union(daily(("new", 0, 0.0)))), [(DAILY_FACT.name, 6, 7, 2, 1, 3, 2)])
+    after = daily(
+        ("a", 1, 0.3 + 1e-12), ("a", 2, 0.0), ("a", 3, None), ("a", 4, None), (None, 1, None), ("b", 1, 0.5001)
+    )
+    assert_same_rows(
+        table_changes(DAILY_FACT, before, after.union(daily(("new", 0, 0.0)))), [(DAILY_FACT.name, 6, 7, 2, 1, 3, 2)]
+    )
 
 
 def test_swapping_two_versions_swaps_what_was_added_and_removed(spark, odd_dir, tmp_path):
     versions = GoldVersions(spark, str(tmp_path))
     versions.publish(1, Feed.of(Tables(spark, odd_dir, before=date(2026, 4, 17))))
     versions.publish(2, Feed.of(Tables(spark, odd_dir)))
-    forth, back, same = (jobs.gold_version_changes(spark, odd_dir, str(tmp_path), *pair) for pair in [(1, 2), (2, 1), (2, 2)])
+    forth, back, same = (
+        jobs.gold_version_changes(spark, odd_dir, str(tmp_path), *pair) for pair in [(1, 2), (2, 1), (2, 2)]
+    )
     swapped = ["table_name", "rows_after", "rows_before", "removed", "added", "changed", "unchanged"]
     assert_same_rows(back.select(*swapped), forth)
     assert_same_rows(same.select("table_name", "unchanged"), forth.select("table_name", "rows_after"))

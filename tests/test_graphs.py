@@ -128,10 +128,20 @@ def test_costs_come_from_the_last_fetch_of_each_spend_line_and_play(spark, make_
         day = {"date": date(2026, 4, 1), "fetched_at": at(fetched)}
         return {"account_id": 1, "channel": channel, "campaign": campaign, "spend_cents": cents, **day}
 
-    spend = [line("Youtube Ads", 900, fetched="2026-04-01T08:00"), *[line("Youtube Ads", 700)] * 2, line("youtube", -100)]
+    spend = [
+        line("Youtube Ads", 900, fetched="2026-04-01T08:00"),
+        *[line("Youtube Ads", 700)] * 2,
+        line("youtube", -100),
+    ]
     spend += [line("Facebook", 500), line("Newsletter", 50), line("Newsletter", None, fetched="2026-04-03T08:00")]
-    plays = [play(1, ip="home"), play(1, percent=0.95, ip="home", fetched="2026-04-03T08:00"), play(2, visitor="p2", ip="home")]
+    plays = [
+        play(1, ip="home"),
+        play(1, percent=0.95, ip="home", fetched="2026-04-03T08:00"),
+        play(2, visitor="p2", ip="home"),
+    ]
     plays += [play(3, visitor=None, percent=57.0), play(4, None)]
-    costs = jobs.channel_cost_per_completion(spark, make_data(ad_spend=spend, play_events=plays, media_metadata=[metadata()]))
+    costs = jobs.channel_cost_per_completion(
+        spark, make_data(ad_spend=spend, play_events=plays, media_metadata=[metadata()])
+    )
     expected = [("YouTube", 6.0, 3, 1, 1, 2.0, 6.0, 6.0), ("Facebook", 5.0, 0, 0, 0, *[None] * 3)]
     assert_same_rows(costs, [*expected, ("Unknown", None, 1, 0, 1, *[None] * 3)])

@@ -12,7 +12,9 @@ from reelmart.sketches import similar_audiences
 
 def long_tail(spark: SparkSession, videos: int, crawlers: int, own_visitors: int) -> DataFrame:
     """Every video has been played by all crawlers, and by some visitors of its own."""
-    views = spark.range(videos).selectExpr("string(id) AS media_id", f"explode(sequence({-crawlers}, {own_visitors - 1})) AS n")
+    views = spark.range(videos).selectExpr(
+        "string(id) AS media_id", f"explode(sequence({-crawlers}, {own_visitors - 1})) AS n"
+    )
     return views.selectExpr("media_id", "concat(IF(n < 0, 'crawler', media_id), ' ', n) AS visitor_key")
 
 

@@ -108,7 +108,9 @@ def test_any_id_lands_and_comes_back(spark, make_data):
 def test_the_ids_in_a_given_zone_s_paths_are_taken_literally(spark, make_data):
     ids = ["50%off", "a%2Fb"]
     data_dir = make_data(
-        raw_files=[file_write(f"stats_by_date/media_id={video}/date=2026-05-02/stats.json", day_stats()) for video in ids],
+        raw_files=[
+            file_write(f"stats_by_date/media_id={video}/date=2026-05-02/stats.json", day_stats()) for video in ids
+        ],
         media_metadata=[metadata(video) for video in ids],
     )
     for job in (jobs.raw_stats_slice_read, gold_build):
@@ -129,7 +131,10 @@ def test_a_write_with_trailing_members_is_refused(spark, make_data):
 
 
 def test_a_repeated_key_hides_no_field_from_the_profile(spark, make_data):
-    content = r'[{"n": "1", "in": {"a": 1, "a": 2, "b": {"deep": 0}}}, {"n": 1, "in": null, "q\"": "{", "l": [], "t": false}]'
+    content = r"""[
+        {"n": "1", "in": {"a": 1, "a": 2, "b": {"deep": 0}}},
+        {"n": 1, "in": null, "q\"": "{", "l": [], "t": false}
+    ]"""
     profile = jobs.raw_schema_drift(spark, make_data(raw_files=[file_write("events/a/b/c.json", content)]))
     types = {"n": "string number", "in": "object null", "in.a": "number", "in.b": "object", 'q"': "string"}
     types |= {"l": "array", "t": "boolean"}
