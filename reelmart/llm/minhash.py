@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 from xxhash import xxh3_128_digest
 
-from reelmart.llm.arrays import bounds_of, distinct, flat_bytes, ranges, scramble
+from reelmart.llm.arrays import bounds_of, distinct, flat_bytes, lists, ranges, scramble
 from reelmart.llm.words import WHITE_SPACE, hashes, split_words
 from reelmart.sources.task_io import ship_with_tasks
 
@@ -61,6 +61,10 @@ class MinHash:
         counts = np.maximum(widths - self.shingle_words + 1, 0)
         return [distinct(shingles[start : start + count]) for start, count in zip(bounds, counts)]
 
+    def shingle_lists(self, texts: pa.Array) -> tuple[pa.Array]:
+        sets = self.shingle_sets(texts)
+        return (lists(np.concatenate(sets).view(np.int64), bounds_of([len(shingles) for shingles in sets])),)
+
     def signature(self, shingles: np.ndarray) -> bytes:
         """The minimum of every hash function over a set that isn't empty, each hashed down to two bytes."""
         factors, summands = self.coefficients

@@ -5,26 +5,29 @@
 3. Every other document is compared in one place, with those that have the same smallest bucket
    mate. That takes linear time and joins most groups, however large.
 4. Buckets that still hold several components are searched to the end, so no link is lost.
+5. Shared boilerplate can crowd a bucket with documents that are all alike, but not enough. Those
+   are dealt anew by their rarest shingles, which loses no link and parts them.
 
 Documents are compared in tiles of bounded size. No pairs are ever written out: a task returns
 only the links that join two components.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmart.llm.batches import Carried, computed, map_groups
 from reelmart.llm.minhash import MinHash
 from reelmart.llm.stars import star_components
+from reelmart.llm.tiles import TILE, OpenBuckets, hub_tiles
 from reelmart.operators.keyed import top_per_group
 from reelmart.operators.lookup import lookup
 from reelmart.storage.folders import stash
 
-# A slice holds about this many shingles, and every document counts as some more than it has.
-SLICE_SHINGLES = 500_000
-DOCUMENT_SHINGLES = 250
+# A slice of a bucket holds about this many shingles.
+SLICE_SHINGLES = 150_000
 
-TILE = ("bucket", "left", "right")
+# A bucket is crowded if more than this many of its slices would have to meet each other.
+CROWDED_SLICES = 4
 
 
 def duplicate_groups(
@@ -86,66 +89,52 @@ def _components(rows: DataFrame, signed: DataFrame, minhash: MinHash, slice_shin
     texts = lookup(rows.drop("id"), hubs.select("key"), ["key"], "semi").dropDuplicates(["key"])
     candidates = stash(texts.join(hubs, "key"))
 
-    nearby = _confirmed(_hub_tiles(candidates, slice_shingles), minhash)
+    nearby = _confirmed(hub_tiles(candidates, slice_shingles), minhash)
     components = star_components(equal.union(nearby))
 
-    labelled = _with_component(candidates.drop("text", "hub"), components)
-    tiles = _open_tiles(members, labelled, minhash, slice_shingles).join(candidates.select("key", "signature"), "key")
+    tiles = _remaining_tiles(members, _with_component(candidates, components), minhash, slice_shingles)
+    tiles = tiles.join(candidates.select("key", "signature"), "key")
     suspects = map_groups(tiles, TILE, ["slice"], minhash.suspects, tiles.schema.toDDL())
     remaining = _confirmed(suspects.join(candidates.select("key", "text"), "key"), minhash)
     return star_components(remaining.union(components))
 
 
 def _shared_buckets(originals: DataFrame, minhash: MinHash) -> DataFrame:
-    """Each `key` in each `bucket` that has several, with the smallest as `leader`. A bucket's remainder is its band."""
+    """Each `key` in each `bucket` that has several, with the bucket's `band` and its smallest key as `leader`."""
     width = 2 * minhash.rows
     bands = originals.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(minhash.bands - 1))))
-    hashed = F.xxhash64("band", F.substring("signature", F.col("band") * width + 1, F.lit(width)))
-    bucket = F.pmod(hashed, F.lit(2**62 // minhash.bands)) * minhash.bands + F.col("band")
-    members = bands.select(bucket.alias("bucket"), "key")
+    bucket = F.xxhash64("band", F.substring("signature", F.col("band") * width + 1, F.lit(width)))
+    members = bands.select(bucket.alias("bucket"), "band", "key")
     buckets = members.groupBy("bucket").agg(F.min("key").alias("leader"), F.count("*").alias("members"))
     return stash(lookup(members, stash(buckets.where("members > 1").drop("members")), ["bucket"], "inner"))
 
 
-def _hub_tiles(candidates: DataFrame, slice_shingles: int) -> DataFrame:
-    """Tiles in which each slice of a hub's documents meets itself and the next slice."""
-    hubs = candidates.groupBy("hub").agg(_slices(F.sum(_weight()), slice_shingles).alias("slices"), F.count("*"))
-    shared = stash(hubs.toDF("hub", "slices", "members").where("members > 1").drop("members"))
-    own = F.pmod(F.xxhash64("key"), "slices")
-    neighbours = F.array(F.greatest(own - 1, F.lit(0)), F.least(own, F.greatest(F.col("slices") - 2, F.lit(0))))
-    return lookup(candidates, shared, ["hub"], "inner").select(
-        F.col("hub").alias("bucket"),
-        F.explode(F.array_distinct(neighbours)).alias("left"),
-        *[F.lit(0).alias(name) for name in ("right", "band", "slice")],
-        F.col("id").alias("component"),
-        "size",
-        "signature",
-        "text",
-    )
+def _remaining_tiles(members: DataFrame, candidates: DataFrame, minhash: MinHash, slice_shingles: int) -> DataFrame:
+    """Tiles in which any two documents meet that share a bucket, can be linked, and aren't connected yet."""
+    labels = candidates.select("key", "component", "size")
+    in_bands = members.drop("leader").withColumn("is_passive", F.lit(False)).join(labels, "key")
+    by_band = OpenBuckets.of(in_bands, slice_shingles)
+    crowded = by_band.where(f"first > {CROWDED_SLICES}")
+    if crowded.buckets.isEmpty():
+        return by_band.tiles()
+    crowd = candidates.select("key", "size", "text").join(crowded.keys(), "key", "semi")
+    by_shingle = OpenBuckets.of(_prefixes(crowd, minhash).join(labels, "key"), slice_shingles)
+    return by_band.where(f"first <= {CROWDED_SLICES}").tiles().union(by_shingle.tiles())
 
 
-def _open_tiles(members: DataFrame, labelled: DataFrame, minhash: MinHash, slice_shingles: int) -> DataFrame:
-    """Tiles in which any two members of a bucket meet, unless both are in its largest component.
+def _prefixes(crowd: DataFrame, minhash: MinHash) -> DataFrame:
+    """Each `key` in the `bucket` of every shingle that could be the rarest that it shares with a linked document.
 
-    That component takes the last slices, which meet only the first. So a huge group with a few
-    strangers in its bucket costs time in proportion to its size.
+    From that shingle on, both sets must have enough left to reach the threshold (Xiao et al., WWW
+    2008). The smaller set needs a greater share, so a member that could only be the larger `is_passive`.
     """
-    placed = stash(members.drop("leader").join(labelled.select("key", "component", "size"), "key"))
-    parts = placed.groupBy("bucket", "component").agg(F.sum(_weight()).alias("weight"))
-    buckets = parts.groupBy("bucket").agg(
-        F.max_by("component", F.struct("weight", "component")).alias("largest"),
-        _slices(F.sum("weight") - F.max("weight"), slice_shingles).alias("first"),
-        _slices(F.max("weight"), slice_shingles).alias("last"),
-    )
-    first, last, own, other = F.col("first"), F.col("last"), F.col("slice"), F.col("other")
-    in_largest, lot = F.col("component") == F.col("largest"), F.xxhash64("key")
-    return (
-        lookup(placed, stash(buckets.where(first > 0)), ["bucket"], "inner")
-        .withColumn("slice", F.when(in_largest, first + F.pmod(lot, last)).otherwise(F.pmod(lot, first)))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.when(in_largest, first).otherwise(first + last) - 1)))
-        .withColumns({"left": F.least(own, other), "right": F.greatest(own, other)})
-        .select(*TILE, (F.col("bucket") % minhash.bands).alias("band"), "slice", "key", "component", "size")
-    )
+    sets = computed(crowd, minhash.shingle_lists, ["text"], "shingles array<long>", keep=["key", "size"])
+    elements = sets.select("key", "size", F.explode("shingles").alias("bucket"))
+    shared = lookup(elements, stash(elements.groupBy("bucket").count().where("count > 1")), ["bucket"], "inner")
+    left = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("count"), "bucket")).cast("long")
+    is_passive = f"{100 + minhash.percent} * left < {2 * minhash.percent} * size AS is_passive"
+    prefixes = shared.withColumn("left", left).where(f"100 * left >= {minhash.percent} * size")
+    return prefixes.selectExpr("bucket", "0 AS band", "key", is_passive)
 
 
 def _confirmed(tiles: DataFrame, minhash: MinHash) -> DataFrame:
@@ -155,11 +144,3 @@ def _confirmed(tiles: DataFrame, minhash: MinHash) -> DataFrame:
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     labelled = lookup(rows, components.withColumnRenamed("node", "id"), ["id"])
     return labelled.withColumn("component", F.coalesce("component", "id"))
-
-
-def _weight() -> Column:
-    return F.col("size") + DOCUMENT_SHINGLES
-
-
-def _slices(weight: Column, slice_shingles: int) -> Column:
-    return F.ceil(weight / slice_shingles)

@@ -12,6 +12,7 @@ from reelmart.llm import jobs
 from reelmart.llm.minhash import MinHash
 from reelmart.llm.near_duplicates import drop_near_duplicates, duplicate_groups
 from reelmart.llm.stars import star_components
+from reelmart.llm.tiles import OpenBuckets
 from tests.brute_force import smallest_in_component
 from tests.comparing import assert_same_rows
 from tests.llm.made_up import CLASHING, DOCS, assert_equals_its_sql, prose, with_clashes, words
@@ -50,7 +51,7 @@ def hard_corpus() -> list[tuple]:
     ]
 
 
-@pytest.mark.parametrize(("session", "width", "slice_shingles"), [("spark", 5, 500_000), ("large_spark", 2, 3_000)])
+@pytest.mark.parametrize(("session", "width", "slice_shingles"), [("spark", 5, 500_000), ("large_spark", 2, 1_500)])
 def test_groups_equal_those_of_all_pairs(request, session, width, slice_shingles):
     docs = hard_corpus()
     rows = with_clashes(request.getfixturevalue(session).createDataFrame(docs, DOCS))
@@ -59,6 +60,16 @@ def test_groups_equal_those_of_all_pairs(request, session, width, slice_shingles
     )
 
 
+def test_a_crowd_with_shared_boilerplate_is_parted_without_losing_its_links(spark, monkeypatch):
+    docs = [(number, f"{prose(85, 1)} {prose(15, 100 + number)}") for number in range(600)]
+    twins = [(1_000 + number, f"{text.rsplit(' ', 6)[0]} {prose(6, 900 + number)}") for number, text in docs[:20]]
+    tiles, placed = OpenBuckets.tiles, []
+    monkeypatch.setattr(OpenBuckets, "tiles", lambda buckets: placed.append(tiles(buckets)) or placed[-1])
+    groups = duplicate_groups(spark.createDataFrame(docs + twins, DOCS), MinHash(2), slice_shingles=3_000)
+    assert_same_rows(groups.where("NOT kept").select("doc_id", "component_id"), [(1_000 + n, n) for n in range(20)])
+    assert sum(rows.count() for rows in placed) < len(docs)
+
+
 def test_the_job_equals_its_sql(spark, medium_dir):
     assert_equals_its_sql(jobs.near_duplicate_groups, spark, medium_dir)
 
