@@ -36,8 +36,13 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by placeholders, and count `n_chars` anew. Every row stays, and a null text stays null."""
-    return redact(docs, default_span_model()).withColumn("n_chars", F.length("text").cast("long"))
+    """Replace personal data by placeholders and count `n_chars` anew. Every row stays, and others are unchanged."""
+    if "n_chars" not in docs.columns:
+        return redact(docs, default_span_model())
+    digest = F.xxhash64("text")
+    noted = docs.withColumn("n_chars", F.struct(F.col("n_chars").alias("given"), digest.alias("digest")))
+    n_chars = F.when(digest == F.col("n_chars.digest"), F.col("n_chars.given")).otherwise(F.length("text"))
+    return redact(noted, default_span_model()).withColumn("n_chars", n_chars)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
