@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelmart.functions.paths import day_folder
 from reelmart.ingestion.api import Api
 from reelmart.ingestion.landing import complete_records, endpoint_dataset, land_records
-from reelmart.ingestion.paging import needed_tries, settle
+from reelmart.ingestion.paging import needed_requests, needed_tries
 from reelmart.rawzone.layout import EVENTS, STATS
 from reelmart.rawzone.records import typed_records
 from reelmart.rawzone.zone import RawZone
@@ -29,7 +29,7 @@ def backfill(zone: RawZone, api: Api, gaps: DataFrame) -> DataFrame:
     windows = stash(gaps.select("media_id", "gap_start", "gap_end").toDF(*GAP))
     fetches = windows.withColumn("endpoint", F.explode(F.lit(["stats", "events"])))
     calls = api.call(fetches)
-    requests = settle(calls, fetches)
+    requests = needed_requests(calls, fetches)
     inside_gap = F.expr("IF(date BETWEEN start_date AND end_date, date, NULL)")
     records = stash(complete_records(needed_tries(calls, requests)).withColumn("date", inside_gap))
     land_records(zone, records)

@@ -38,8 +38,9 @@ def folder_of(path: str) -> Column:
 class RawZone:
     """The zone under `root`, or a new one on shared storage. It has one writer at a time.
 
-    `journal` notes each document that is written, with the time and the number of the `landing`. File
-    times don't survive a copy or a restore, and finding what is new by them would mean listing all.
+    `journal` notes each document that is written, with the time, the number of the `landing`, and the
+    `parts` that its records were split into. File times don't survive a copy or a restore, and
+    finding what is new by them would mean listing all.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
@@ -49,7 +50,7 @@ class RawZone:
         self.journal = UpsertTable(
             spark,
             f"{self.root}/journal",
-            "file_path string, written_at timestamp, landing int",
+            "file_path string, written_at timestamp, landing int, parts bigint",
             lambda writes: latest_per_key(writes, ["file_path"], WRITE_ORDER),
         )
 
@@ -76,7 +77,7 @@ class RawZone:
         listing = struct_of(PATH, struct_of(modified_at=TimestampType()), folders.drop("folder").schema)
         files = self._each(spread(folders, "folder"), layout.documents, listing)
         if timed:
-            files = spread(files, "file_path").join(self.journal.read(), "file_path", "left")
+            files = files.join(self.journal.read().drop("parts"), "file_path", "left")
             files = files.withColumn("written_at", F.coalesce("written_at", "modified_at"))
         return self.read_files(files.drop("modified_at")).withColumn("dataset", dataset_of("file_path"))
 
@@ -95,7 +96,7 @@ class RawZone:
         files = latest_per_key(documents, ["file_path"], ["written_at"])
         timed_path = struct_of(PATH, written_at=TimestampType())
         written = self._each(files.select("file_path", _content_bytes(), "written_at"), layout.write_file, timed_path)
-        self._note(written)
+        self._note(written.withColumn("parts", F.lit(1).cast("bigint")))
         return self
 
     def land(self, records: DataFrame) -> None:
@@ -119,11 +120,12 @@ class RawZone:
         """Gather records into files of bounded size. They are noted first, so a stop can't hide a change."""
         records = records.select("folder", "record")
         needed = F.ceil(F.count("*") / RECORDS_PER_FILE.get(self.spark)).alias("parts")
-        sizes = stash(records.groupBy("folder").agg(needed))
         paths = F.transform(F.expr("sequence(0L, parts - 1)"), lambda part: _file_path(part, suffix))
-        self._note(sizes.select(F.explode(paths).alias("file_path"), F.current_timestamp().alias("written_at")))
+        planned = records.groupBy("folder").agg(needed).withColumn("file_path", F.explode(paths))
+        noted = self._note(planned.withColumn("written_at", F.current_timestamp()))
 
-        gathered = _with_parts(records, sizes.where("parts > 1")).groupBy("folder", "parts", "part")
+        large = noted.where("parts > 1").select(folder_of("file_path").alias("folder"), "parts")
+        gathered = _with_parts(records, large).groupBy("folder", "parts", "part")
         lone_object = dataset_of("folder").isin(layout.METADATA, layout.STATS) & (F.size("records") == 1)
         array = F.expr(r"concat('[\n', array_join(sort_array(records), ',\n'), '\n]')")
         files = gathered.agg(F.collect_list("record").alias("records")).select(
@@ -133,9 +135,10 @@ class RawZone:
         )
         compute(self._each(files, layout.land_file, PATH))
 
-    def _note(self, files: DataFrame) -> None:
+    def _note(self, files: DataFrame) -> DataFrame:
         landing = self.journal.log.next_number()
         self.journal.append(landing, files.withColumn("landing", F.lit(landing)))
+        return self.journal.unfolded(landing)
 
     def _each(self, rows: DataFrame, action: Callable, result: StructType) -> DataFrame:
         return for_each_row(rows, partial(action, self.tree), result, self.tree.threads)
@@ -162,6 +165,7 @@ def _with_parts(records: DataFrame, large: DataFrame) -> DataFrame:
     whole = ["folder", "record", "1L AS parts", "0L AS part"]
     if large.isEmpty():
         return records.selectExpr(*whole)
+    large = large.distinct()
     # Rows read from a written table get the same ids again when a task is repeated.
     dealt = stash(lookup(records, large, ["folder"], "inner")).selectExpr(
         "folder", "record", "parts", "pmod(xxhash64(monotonically_increasing_id()), parts) AS part"

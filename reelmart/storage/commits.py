@@ -61,11 +61,13 @@ class CommitLog:
         return self._note(number).exists()
 
     def last(self) -> int | None:
+        folder = StoragePath(self.spark, self.folder)
+        if not folder.exists():
+            return None
         try:
             candidates = json.loads(self._pointer().read_text())
         except (Py4JJavaError, ValueError):
-            names = StoragePath(self.spark, self.folder).names()
-            candidates = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
+            candidates = [int(name.removesuffix(".json")) for name in folder.names() if name.endswith(".json")]
         return next(filter(self.has, sorted(candidates, reverse=True)), None)
 
     def next_number(self) -> int:
@@ -184,9 +186,9 @@ class UpsertTable(CommittedTable):
         super().__init__(spark, path, schema, **options)
         self.fold = fold
 
-    def unfolded(self) -> DataFrame:
-        """The rows as stored, of which a key may have several."""
-        return super()._scan(self.live_folders())
+    def unfolded(self, batch: int | None = None) -> DataFrame:
+        """The rows as stored, of which a key may have several: all, or those of the last batch."""
+        return super()._scan(_of_batch(self.live_folders(), batch))
 
     def upsert(self, batch: int, rows: DataFrame) -> None:
         self.append(batch, self.fold(rows))
