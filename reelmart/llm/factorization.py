@@ -9,6 +9,9 @@ import pandas as pd
 from reelmart.llm.arrays import bounds_of, owners, ranges, run_starts, sigmoid
 from reelmart.sources.task_io import ship_with_tasks
 
+# Steps that widen terms to 64 bits take this many at a time, so a whole sample is never copied that way.
+TERMS_AT_ONCE = 1 << 19
+
 
 @dataclass(frozen=True)
 class Training:
@@ -59,9 +62,14 @@ class FactorizationMachine:
 
     def _known(self, terms: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The columns of the known terms, and the bounds of each example's."""
-        parts = np.array_split(terms, len(terms) // 2**20 + 1)
-        columns = np.concatenate([self.terms.get_indexer(part).astype(np.int32) for part in parts])
-        return columns[columns >= 0], bounds - np.searchsorted(np.flatnonzero(columns < 0), bounds)
+        columns, count, unknown = np.empty(len(terms), np.int32), 0, [bounds[:0]]
+        for start in range(0, len(terms), TERMS_AT_ONCE):
+            found = self.terms.get_indexer(terms[start : start + TERMS_AT_ONCE])
+            unknown.append(start + np.flatnonzero(found < 0))
+            found = found[found >= 0]
+            columns[count : count + len(found)] = found
+            count += len(found)
+        return columns[:count], bounds - np.searchsorted(np.concatenate(unknown), bounds)
 
     def _margins(self, columns: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Also the sums of each example's factors. The sum over pairs is half of: their square, less the squares."""
@@ -73,8 +81,8 @@ class FactorizationMachine:
     def _descend(self, columns: np.ndarray, bounds: np.ndarray, labels: np.ndarray, training: Training) -> None:
         """A weight learns the faster, the more its term alone says about the label (Wang and Manning, ACL 2012)."""
         random, lengths, size = np.random.default_rng(training.seed), np.diff(bounds), len(self.terms)
-        in_all = np.bincount(columns, minlength=size)
-        in_positives = np.bincount(columns[np.repeat(labels == 1, lengths)], minlength=size)
+        in_all = _counts(columns, size)
+        in_positives = _counts(columns[np.repeat(labels == 1, lengths)], size)
         rates = training.weight_rate * _evidence(in_positives, in_all, labels.mean())
         has_factors = in_all >= training.factor_examples
         self.factors = random.normal(0, 0.05, self.factors.shape) * has_factors
@@ -113,6 +121,10 @@ def _frequent(terms: np.ndarray, least: int) -> np.ndarray:
     return ordered[starts[np.diff(starts, append=len(ordered)) >= least]]
 
 
+def _counts(columns: np.ndarray, size: int) -> np.ndarray:
+    return sum(np.bincount(part, minlength=size) for part in np.array_split(columns, len(columns) // TERMS_AT_ONCE + 1))
+
+
 def _evidence(in_positives: np.ndarray, in_all: np.ndarray, prior: float) -> np.ndarray:
     """How far each term moves the log-odds of the label, less what chance explains; a little at least."""
     share = (in_positives + prior) / (in_all + 1)

@@ -47,12 +47,10 @@ def train_toxicity(
     drawn = drawn.orderBy(F.xxhash64(F.lit(training.seed), "id"), "id").limit(max_examples)
     texts = docs.select(docs[id_column].alias("id"), docs[text_column].cast("string").alias("text"))
     examples = top_per_group(texts.join(F.broadcast(drawn), "id"), ["id"], ["text"], 1)
-    hashed = computed(examples, _term_lists, ["text"], "terms array<int>", keep=["id", "label"]).toArrow().sort_by("id")
-
-    terms = hashed["terms"].combine_chunks()
-    bounds = bounds_of(terms.value_lengths().to_numpy())
-    is_toxic = hashed["label"].to_numpy().astype(int)
-    return FactorizationMachine.fit(terms.flatten().to_numpy(), bounds, is_toxic, training)
+    hashed = computed(examples, _term_lists, ["text"], "terms array<int>", keep=["id", "label"])
+    sample = _in_id_order(hashed.toArrow())
+    pa.default_memory_pool().release_unused()
+    return FactorizationMachine.fit(*sample, training)
 
 
 def toxicity_scores(
@@ -88,6 +86,14 @@ def hashed_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return terms.astype(np.int32), np.searchsorted(terms, np.arange(len(texts) + 1) << 32)
 
 
+def _in_id_order(examples: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The terms, bounds and labels of the examples, in an order that doesn't depend on their partitions."""
+    order = pc.sort_indices(examples["id"]).to_numpy()
+    terms = [own.values.to_numpy() for own in examples["terms"]]
+    flat = np.concatenate([np.zeros(0, np.int32), *[terms[at] for at in order]])
+    return flat, bounds_of([len(terms[at]) for at in order]), examples["label"].to_numpy()[order].astype(int)
+
+
 def _term_lists(texts: pa.Array) -> tuple[pa.Array]:
     return (lists(*hashed_terms(texts)),)
 
