@@ -16,7 +16,7 @@ STEPS_PER_CYCLE = 8
 ITERATES = [f"x{step}" for step in range(STEPS_PER_CYCLE + 1)]
 
 # A cycle that leaves more than this share of the residual is held up by long paths.
-SLOW_PROGRESS = 0.2
+SLOW_PROGRESS = 0.5
 
 # At first only nodes whose elimination adds this many edges at most are eliminated.
 FIRST_FILL = 16

@@ -67,11 +67,15 @@ class StoragePath:
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The folder named by `spark.checkpoint.dir`. Only on one machine may the environment name it instead."""
+    """The folder named by `spark.checkpoint.dir`.
+
+    Only a one-machine session may leave that unset. It then works where the environment says, or
+    else in its warehouse folder.
+    """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not root and context.master.partition("[")[0] == "local":
-        root = os.environ.get(WORK_DIR_VARIABLE)
+    if not root and context.master.startswith("local"):
+        root = os.environ.get(WORK_DIR_VARIABLE) or f"{spark.conf.get('spark.sql.warehouse.dir')}/reelmart-work"
     if not root:
         raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
     return root.rstrip("/")

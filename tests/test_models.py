@@ -7,8 +7,11 @@ from datetime import timedelta
 import numpy as np
 import pytest
 
+from reelmart import defaults
 from reelmart.catalog import jobs_of
 from reelmart.models import jobs
+from reelmart.models.recommender import recommend
+from reelmart.sources.tables import Tables
 from tests.brute_force import grouped
 from tests.comparing import ask, assert_same_rows, rows_of
 from tests.made_up import play, stats
@@ -131,3 +134,9 @@ def test_changing_the_future_changes_no_prediction(spark, odd_dir, make_data, na
     job = jobs_of("models")[name]
     before, after = (job(spark, data_dir).drop(outcome) for data_dir in (odd_dir, make_data(**rows)))
     assert_same_rows(before, after, tolerance=1e-6)
+
+
+def test_offering_only_the_top_of_each_list_recommends_what_scoring_every_link_would(spark, odd_dir):
+    plays = Tables(spark, odd_dir).plays
+    everything = recommend(plays, defaults.CUTOFF, size=1_000)
+    assert_same_rows(recommend(plays, defaults.CUTOFF, size=1), everything.where("rank = 1"))
