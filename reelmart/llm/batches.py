@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from reelmart.llm.arrays import run_starts
-from reelmart.sources.task_io import ship_with_tasks, spread
+from reelmart.sources.task_io import ship_with_tasks
 
 # Array code gets about this many bytes at a time, or one longer text. It needs some 50 times as much memory.
 SLICE_BYTES = 1 << 20
@@ -82,7 +82,7 @@ def map_groups(
         if held:
             yield from pa.concat_tables(held).combine_chunks().to_batches()
 
-    return spread(rows, *keys).sortWithinPartitions(*keys, *order).mapInArrow(run, fields)
+    return rows.repartition(*keys).sortWithinPartitions(*keys, *order).mapInArrow(run, fields)
 
 
 def _typed(values: Sequence, kind: pa.DataType) -> pa.Array:
