@@ -67,15 +67,15 @@ class SpanModel:
     def spans(self, text: str) -> list[tuple[str, int, int, bool, float]]:
         """The base spans and the selected ones, by kind and then start.
 
-        Of candidates that overlap the likeliest wins, then the longest. One that lies wholly within
-        base spans adds nothing.
+        Of candidates that overlap the likeliest wins, then the longest. One whose letters and digits
+        all lie within base spans adds nothing.
         """
         found = [(*span, True, 1.0) for span in base_spans(text)]
-        in_base, taken = bytearray(len(text)), bytearray(len(text))
+        taken, unmarked = bytearray(len(text)), bytearray(map(str.isalnum, text))
         for _, start, end, *_ in found:
-            in_base[start:end] = b"\1" * (end - start)
+            unmarked[start:end] = bytes(end - start)
 
-        proposed, selected = (span for span in candidates(text) if 0 in in_base[span[1] : span[2]]), []
+        proposed, selected = (span for span in candidates(text) if 1 in unmarked[span[1] : span[2]]), []
         while batch := list(islice(proposed, JUDGED_AT_ONCE)):
             margins = self.trees.margins(np.array([features(text, span) for span in batch]))
             chances = sigmoid(self.slope * margins + self.intercept).tolist()

@@ -59,8 +59,11 @@ def made_up_examples(count: int, seed: int = 0) -> Iterator[tuple[str, list[Span
         lead = _filled(random.choice(["", "~ ", "~ ~ ~, ", "~ ~ ~ ~ ~.\n"]) + random.choice(leads.split("|")), random)
         value = _value(kind, random.choice(layouts.split("|")), random)
         tail = '"' * lead.endswith('"') + _filled(random.choice(["", ".", " ~ ~", ", ~", ". ~", "\n~", " ~"]), random)
+        # Cards that stand next to other numbers are the ones that the base pattern misses.
         if kind == "card" and random.random() < 0.3:
-            tail = _filled(" 0%/%#", random)
+            tail = _filled(random.choice([" 0%/%#", " %#.1#.#.9##", " 9#####"]), random)
+        if kind == "card" and random.random() < 0.3:
+            lead += _filled(random.choice(["9##### ", "9# "]), random)
         yield lead + value + tail, [(kind, len(lead), len(lead) + len(value))] if kind else []
 
 
