@@ -7,7 +7,8 @@ will; `read_records` then fetches only the ranges that are left.
 import posixpath
 import re
 from collections.abc import Iterator
-from functools import partial
+from contextlib import contextmanager
+from functools import cache, partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -57,7 +58,7 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
 
     `payload_digest` is computed from the bytes read. A revisit has a null payload, and the digest
     that its header states. Fields that a record lacks are null, and other columns are ignored. A
-    package of any size is read by many tasks.
+    package of any size is read by many tasks, and a damaged record fails the job with the package's name.
     """
     entries = index.select("package", "offset", "length")
     stretches = entries.groupBy("package", F.expr(f"offset DIV {STRETCH_BYTES}").alias("stretch"))
@@ -79,31 +80,49 @@ def with_originals(records: DataFrame, *columns: str) -> DataFrame:
     return lookup(records.drop("original"), stash(originals), ["refers_to"])
 
 
-def _index_entries(tree: FileTree, package: str) -> Iterator[tuple]:
+@contextmanager
+def _opened(tree: FileTree, package: str) -> Iterator[pa.NativeFile]:
+    """A package whose name is added to any complaint about its content."""
     with tree.open(package) as file:
         try:
-            yield from ((package, *entry) for entry in _located(file))
+            yield file
         except ValueError as error:
             raise ValueError(f"{package}: {error}") from error
 
 
+def _index_entries(tree: FileTree, package: str) -> Iterator[tuple]:
+    with _opened(tree, package) as file:
+        yield from ((package, *entry) for entry in _located(file))
+
+
 def _located(file: pa.NativeFile) -> Iterator[tuple]:
     members = list(zip_directory.members(file))
-    stored = {posixpath.basename(one.name): one for one in members if one.method == zip_directory.STORED}
     indexes = [member for member in members if INDEX_NAME.fullmatch(member.name)]
     if not indexes:
         raise ValueError("there is no index")
+    member_called = cache(partial(_stored_member, members))
     for index in indexes:
-        for details in filter(None, map(warc.index_details, zip_directory.member_lines(file, index))):
-            member = stored.get(posixpath.basename(details["filename"]))
-            offset, length = int(details["offset"]), int(details["length"])
-            if member is None or offset + length > member.length:
-                raise ValueError(f"no stored member has the bytes from {offset} of {details['filename']}")
+        for details in warc.index_details(zip_directory.member_lines(file, index)):
+            if missing := {"filename", "offset", "length"} - set(details):
+                raise ValueError(f"an entry of {index.name} has no {min(missing)}")
+            member, offset, length = member_called(details["filename"]), int(details["offset"]), int(details["length"])
+            if not 0 <= offset < offset + length <= member.length:
+                raise ValueError(f"{member.name} doesn't have {length} bytes from {offset}")
             yield member.offset + offset, length, details.get("url"), details.get("mime"), details.get("digest")
 
 
+def _stored_member(members: list[zip_directory.Member], filename: str) -> zip_directory.Member:
+    """The member that an index means: the one with this path or, as is usual, the only one with this base name."""
+    namesakes = [one for one in members if posixpath.basename(one.name) == posixpath.basename(filename)]
+    meant = [one for one in namesakes if one.name in (filename, f"archive/{filename}")] or namesakes
+    stored = [one for one in meant if one.method == zip_directory.STORED]
+    if len(stored) != 1:
+        raise ValueError(f"{filename} names {len(stored)} stored members")
+    return stored[0]
+
+
 def _records(tree: FileTree, package: str, offsets: list[int], lengths: list[int]) -> Iterator[tuple]:
-    with tree.open(package) as file:
+    with _opened(tree, package) as file:
         for request in _requests(offsets, lengths):
             start = request[0][0]
             data = file.read_at(max(end for _, end in request) - start, start)

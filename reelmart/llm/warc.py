@@ -1,10 +1,11 @@
-"""Single WARC 1.1 records (ISO 28500) and their lines in a CDXJ index."""
+"""Single WARC 1.1 records (ISO 28500) and their lines in a CDXJ or CDX index."""
 
 import base64
 import hashlib
 import json
 import re
 import string
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from typing import Self
 from urllib.parse import quote
@@ -18,6 +19,14 @@ IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-d
 
 URL_PARTS = re.compile(r"https?://(?:www\.)?([^/?#]*)(.*)")
 
+# Some servers end the lines of their HTTP header with a bare line feed.
+HTTP_PARTS = re.compile(rb"(.*?)(?:\r?\n\r?\n|\Z)", re.DOTALL)
+CHUNKED = re.compile(rb"^transfer-encoding:.*chunked", re.IGNORECASE | re.MULTILINE)
+CHUNK_SIZE = re.compile(rb"(?:\A|\r?\n)([0-9A-Fa-f]{1,15}) *(?:;[^\r\n]*)?\r?\n")
+
+# The letters by which the first line of a CDX index names its columns, and the CDXJ names of these.
+CDX_COLUMNS = {"a": "url", "m": "mime", "k": "digest", "S": "length", "V": "offset", "g": "filename"}
+
 
 @dataclass(frozen=True)
 class Record:
@@ -40,11 +49,14 @@ class Record:
 
     @property
     def payload(self) -> bytes | None:
-        """Of a parsed record: the block without its HTTP header. A revisit has none of its own."""
+        """Of a parsed record: the block without its HTTP header and chunk sizes. A revisit has none of its own."""
         if self.fields.get("warc-type") == "revisit":
             return None
-        is_http = self.fields.get("content-type", "").startswith("application/http")
-        return self.block.partition(BLANK_LINE)[2] if is_http else self.block
+        if not self.fields.get("content-type", "").startswith("application/http"):
+            return self.block
+        header = HTTP_PARTS.match(self.block)
+        body = self.block[header.end() :]
+        return _joined_chunks(body) if CHUNKED.search(header[1]) else body
 
     def to_bytes(self) -> bytes:
         lines = [f"{name}: {value}" for name, value in self.fields.items() if value is not None]
@@ -74,9 +86,29 @@ def index_line(uri: str, timestamp: str, **details: str | int) -> str:
     return f"{key} {timestamp} {json.dumps({'url': uri, **details})}\n"
 
 
-def index_details(line: bytes) -> dict | None:
-    """The JSON part of a CDXJ line; None for a blank line and for one about the index itself."""
-    return json.loads(line.split(b" ", 2)[-1]) if line.strip() and not line.startswith(b"!meta ") else None
+def index_details(lines: Iterable[bytes]) -> Iterator[dict]:
+    """What each entry of an index says, by its CDXJ names. An index is CDX if it opens with a legend."""
+    legend = None
+    for line in (raw.strip().decode(errors="replace") for raw in lines):
+        if not line or line.startswith("!meta "):
+            continue
+        if line.startswith("CDX "):
+            legend = [CDX_COLUMNS.get(letter, letter) for letter in line.split()[1:]]
+        elif legend:
+            yield {name: value for name, value in zip(legend, line.split(" "), strict=True) if value != "-"}
+        else:
+            yield json.loads(line.split(" ", 2)[-1])
+
+
+def _joined_chunks(body: bytes) -> bytes:
+    """A body that isn't a whole series of chunks stays as it is: crawlers often join them but keep the header."""
+    chunks, at = [], 0
+    while size := CHUNK_SIZE.match(body, at):
+        at = size.end() + int(size[1], 16)
+        if at == size.end():
+            return b"".join(chunks)
+        chunks.append(body[size.end() : at])
+    return body
 
 
 ship_with_tasks(__name__)

@@ -15,7 +15,7 @@ STORED, DEFLATED = 0, 8
 END = (b"PK\x05\x06", "<10xHIIH")
 ZIP64_LOCATOR = (b"PK\x06\x07", "<8xQ4x")
 ZIP64_END = (b"PK\x06\x06", "<32xQQQ")
-CENTRAL_ENTRY = (b"PK\x01\x02", "<8xHH8xIIHHH8xI")
+CENTRAL_ENTRY = (b"PK\x01\x02", "<8xHH4xIIIHHH8xI")
 LOCAL_HEADER = (b"PK\x03\x04", "<26xHH")
 
 LONGEST_COMMENT = 0xFFFF
@@ -30,12 +30,13 @@ CHUNK_BYTES = 1 << 18
 
 @dataclass(frozen=True)
 class Member:
-    """A file in a ZIP: its `length` bytes lie at `offset`, compressed by `method`."""
+    """A file in a ZIP: its `length` bytes lie at `offset`, compressed by `method`; `crc` checks its content."""
 
     name: str
     method: int
     offset: int
     length: int
+    crc: int
 
 
 def members(file: pa.NativeFile) -> Iterator[Member]:
@@ -43,7 +44,7 @@ def members(file: pa.NativeFile) -> Iterator[Member]:
     count, length, offset = _directory_place(file)
     directory, at = file.read_at(length, offset), 0
     for _ in range(count):
-        flags, method, packed, unpacked, name_length, extra_length, comment_length, header = _unpack(
+        flags, method, crc, packed, unpacked, name_length, extra_length, comment_length, header = _unpack(
             CENTRAL_ENTRY, directory, at
         )
         name_at = at + _size(CENTRAL_ENTRY)
@@ -55,18 +56,22 @@ def members(file: pa.NativeFile) -> Iterator[Member]:
         _, packed, header = [next(wide, n) if n == IN_ZIP64_EXTRA else n for n in (unpacked, packed, header)]
         # A local header may have other extra fields than the central one, so only it tells where the data is.
         local_lengths = _unpack(LOCAL_HEADER, file.read_at(_size(LOCAL_HEADER), header))
-        yield Member(name, method, header + _size(LOCAL_HEADER) + sum(local_lengths), packed)
+        yield Member(name, method, header + _size(LOCAL_HEADER) + sum(local_lengths), packed, crc)
         at = extra_at + extra_length + comment_length
 
 
 def member_lines(file: pa.NativeFile, member: Member) -> Iterator[bytes]:
-    """The lines of a stored or deflated member, which may itself be gzipped, a chunk at a time."""
+    """The lines of a stored or deflated member, which may itself be gzipped, a chunk at a time.
+
+    A member that is cut off or fails its checksum raises `ValueError`, at the latest before its last line.
+    """
     if member.method not in (STORED, DEFLATED):
         raise ValueError(f"{member.name} is compressed by the unknown method {member.method}")
     end = member.offset + member.length
     chunks = (file.read_at(min(CHUNK_BYTES, end - at), at) for at in range(member.offset, end, CHUNK_BYTES))
     if member.method == DEFLATED:
         chunks = inflated(chunks, RAW_DEFLATE)
+    chunks = _checked(chunks, member)
     if member.name.endswith(".gz"):
         chunks = inflated(chunks, GZIP)
     rest = b""
@@ -77,14 +82,31 @@ def member_lines(file: pa.NativeFile, member: Member) -> Iterator[bytes]:
 
 
 def inflated(chunks: Iterable[bytes], wbits: int) -> Iterator[bytes]:
-    """The content of one compressed stream, or of several in a row."""
-    inflater = zlib.decompressobj(wbits)
+    """The content of one compressed stream, or of several in a row, in bounded parts. Damage raises `ValueError`."""
+    inflater = None
     for chunk in chunks:
-        while chunk:
-            if inflater.eof:
+        has_more = bool(chunk)
+        while has_more:
+            if inflater is None or inflater.eof:
                 inflater = zlib.decompressobj(wbits)
-            yield inflater.decompress(chunk)
-            chunk = inflater.unused_data
+            try:
+                content = inflater.decompress(chunk, CHUNK_BYTES)
+            except zlib.error as error:
+                raise ValueError(f"a compressed stream is damaged: {error}") from error
+            yield content
+            chunk = inflater.unused_data if inflater.eof else inflater.unconsumed_tail
+            has_more = bool(chunk) or (len(content) == CHUNK_BYTES and not inflater.eof)
+    if inflater is not None and not inflater.eof:
+        raise ValueError("a compressed stream is cut off")
+
+
+def _checked(chunks: Iterable[bytes], member: Member) -> Iterator[bytes]:
+    crc = 0
+    for chunk in chunks:
+        crc = zlib.crc32(chunk, crc)
+        yield chunk
+    if crc != member.crc:
+        raise ValueError(f"{member.name} fails its checksum")
 
 
 def _directory_place(file: pa.NativeFile) -> tuple[int, int, int]:

@@ -9,6 +9,7 @@ from hashlib import sha1
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PythonException
 
 from reelmart.llm import jobs, warc, zip_directory
 from reelmart.llm.archive_reader import read_index, read_records
@@ -119,3 +120,80 @@ def test_a_damaged_package_is_an_error(damage):
 def test_a_record_that_is_cut_off_is_an_error():
     with pytest.raises(ValueError):
         warc.Record.parse(warc.Record({"WARC-Type": "resource"}, b"content").to_bytes()[:-6])
+
+
+def resource(content: bytes) -> bytes:
+    return warc.Record({"WARC-Type": "resource"}, content).to_bytes()
+
+
+def entry_of(record: bytes, filename: str = "x.warc", offset: int = 0) -> bytes:
+    return warc.index_line("urn:a", "2026", filename=filename, offset=offset, length=len(record)).encode()
+
+
+def all_stored(members: dict[str, bytes]) -> bytes:
+    return zipped(**{name: (content, zipfile.ZIP_STORED) for name, content in members.items()})
+
+
+def lines_of(package: bytes) -> list[bytes]:
+    file = pa.BufferReader(package)
+    (member,) = zip_directory.members(file)
+    return list(zip_directory.member_lines(file, member))
+
+
+@pytest.mark.parametrize("damage", [lambda data: data[:10], lambda data: data[:-1], lambda data: b"not gzip"])
+def test_a_gzipped_member_that_breaks_off_is_an_error(damage):
+    with pytest.raises(ValueError):
+        lines_of(all_stored({"i.cdxj.gz": gzip.compress(b"first\n") + damage(gzip.compress(b"second\n"))}))
+
+
+def test_a_member_with_a_changed_byte_is_an_error():
+    with pytest.raises(ValueError, match="checksum"):
+        lines_of(all_stored({"i.cdxj": b"offset 100"}).replace(b"offset 100", b"offset 200"))
+
+
+def test_a_highly_compressed_member_is_inflated_in_bounded_steps():
+    steps = list(map(len, zip_directory.inflated([gzip.compress(bytes(5_000_000)) * 2], zip_directory.GZIP)))
+    assert sum(steps) == 10_000_000 and max(steps) <= zip_directory.CHUNK_BYTES
+
+
+@pytest.mark.parametrize(
+    ("message", "payload"),
+    [
+        (b"\r\ntransfer-encoding: Chunked\r\n\r\n4;x=y\r\na\r\nb\r\nA\r\n0123456789\r\n0\r\n\r\n", b"a\r\nb0123456789"),
+        (b"\r\nTransfer-Encoding: chunked\r\n\r\n<p>joined by the crawler</p>", b"<p>joined by the crawler</p>"),
+        (b"\r\nTransfer-Encoding: chunked\r\n\r\n9\r\ncut", b"9\r\ncut"),
+        (b"\r\n\r\n1\r\na\r\n0\r\n\r\n", b"1\r\na\r\n0\r\n\r\n"),
+        (b"\nServer: bare line feeds\n\nbody\r\n\r\nmore", b"body\r\n\r\nmore"),
+        (b"", b""),
+    ],
+)
+def test_the_payload_is_the_body_without_its_framing(message, payload):
+    assert warc.Record({"content-type": "application/http"}, b"HTTP/1.1 200 OK" + message).payload == payload
+
+
+def test_namesakes_in_different_folders_are_told_apart(spark, tmp_path):
+    members = {"a/x.warc": resource(b"one"), "b/x.warc": resource(b"two")}
+    index = b"".join(entry_of(record, name) for name, record in members.items())
+    (tmp_path / "crawl.zip").write_bytes(all_stored({**members, "i.cdxj": index}))
+    records = read_records(read_index(spark, str(tmp_path)), str(tmp_path))
+    assert_same_rows(records.select("payload"), [(b"one",), (b"two",)])
+
+    (tmp_path / "vague.zip").write_bytes(all_stored({**members, "i.cdxj": entry_of(resource(b"one"))}))
+    with pytest.raises(PythonException, match="vague.zip: x.warc names 2 stored members"):
+        read_index(spark, str(tmp_path)).collect()
+
+
+def test_a_classic_index_is_read_by_its_legend(spark, tmp_path):
+    record = resource(b"content")
+    index = f" CDX N b a m s k r M S V g\norg,example)/ 2026 http://example.org/ - 200 ABC - - {len(record)} 3 x.warc\n"
+    (tmp_path / "crawl.zip").write_bytes(all_stored({"archive/x.warc": b"gap" + record, "i.cdx": index.encode()}))
+    entries = read_index(spark, str(tmp_path))
+    assert_same_rows(entries.select("url", "mime", "digest"), [("http://example.org/", None, "ABC")])
+    assert_same_rows(read_records(entries, str(tmp_path)).select("payload"), [(b"content",)])
+
+
+def test_a_damaged_record_is_reported_with_its_package(spark, tmp_path):
+    record = gzip.compress(resource(b"content"))[:-8]
+    (tmp_path / "crawl.zip").write_bytes(all_stored({"x.warc": record, "i.cdxj": entry_of(record)}))
+    with pytest.raises(PythonException, match="crawl.zip: a compressed stream is cut off"):
+        read_records(read_index(spark, str(tmp_path)), str(tmp_path)).collect()
