@@ -1,6 +1,7 @@
 """Query-aware hashing with collision counting (Huang et al., VLDB 2015), for the largest inner products."""
 
 import math
+from collections import deque
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from statistics import NormalDist
@@ -22,17 +23,26 @@ QUERIES_AT_ONCE = 256
 PROBES = 16
 LEAST_RADIUS = 0.05
 
+# By this share at most, rounding lets an inner product exceed the product of the two lengths.
+ROUNDING = 1e-9
+
+# The ids and inner products of a query's best vectors, the best first.
+Best = tuple[np.ndarray, np.ndarray]
+NOTHING: Best = (np.zeros(0, np.int64), np.zeros(0))
+
 
 @dataclass(frozen=True)
 class Hashing:
     """`projections` hash functions, each a single line. Windows grow by the factor `growth` at most.
 
     A vector right on the final radius is missed with the chance `miss`, and nearer ones less often.
+    One index holds at most `index_vectors`, at about 8 kB each.
     """
 
     projections: int = 256
     growth: float = 1.2
     miss: float = 0.05
+    index_vectors: int = 8_192
     seed: int = 0
 
     @property
@@ -79,27 +89,30 @@ class CollisionIndex:
             np.add.at(sets.reshape(-1), cells, np.uint64(1) << (order % 64).astype(np.uint64))
             np.bitwise_or.accumulate(sets, out=sets)
 
-    def search(self, own_ids: np.ndarray, queries: np.ndarray, k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """Each query's id with the ids and inner products of its best `k` vectors of other ids.
+    def search(self, own_ids: np.ndarray, queries: np.ndarray, k: int, known: list[Best] | None = None) -> list[Best]:
+        """Each query's best `k` vectors of other ids, among these and those already `known` from other indexes.
 
         Virtual rehashing: the same arrays are searched with wider windows until `k` verified
-        vectors lie within a query's radius, or all vectors are verified.
+        vectors lie within a query's radius, or all vectors are verified. No window needs to reach
+        beyond the worst of `k` known vectors, and a query that none of these could serve is skipped.
         """
+        known = known or [NOTHING] * len(queries)
         scales = _norms(queries)
-        centres = self.lines[:, :-1] @ (queries / scales[:, None]).T
-        radii = np.full(len(queries), self._first_radius(k))
-        waiting = list(range(len(queries)))
+        floors = np.array([scores[-1] if len(scores) == k else -math.inf for _, scores in known]) / scales
+        radii = np.clip([self._distance(floor) for floor in floors], LEAST_RADIUS, self._first_radius(k))
+        found, waiting = list(known), deque(np.flatnonzero(floors <= self.longest * (1 + ROUNDING)).tolist())
         while waiting:
-            batch, waiting = waiting[:QUERIES_AT_ONCE], waiting[QUERIES_AT_ONCE:]
-            frequent = self.collisions(centres[:, batch], radii[batch]) >= self.hashing.threshold
+            batch = [waiting.popleft() for _ in range(min(QUERIES_AT_ONCE, len(waiting)))]
+            centres = self.lines[:, :-1] @ (queries[batch] / scales[batch, None]).T
+            frequent = self.collisions(centres, radii[batch]) >= self.hashing.threshold
             for query, is_candidate in zip(batch, frequent):
-                ids, scores = self._verify(queries[query], is_candidate & (self.ids != own_ids[query]), k)
-                reach = self._distance(scores[-1] / scales[query]) if len(ids) == k else math.inf
-                if reach <= radii[query] or is_candidate.all():
-                    yield own_ids[query], ids, scores
-                else:
+                verified = self._verify(queries[query], is_candidate & (self.ids != own_ids[query]), k)
+                _, scores = found[query] = _best(*map(np.concatenate, zip(known[query], verified)), k)
+                reach = self._distance(scores[-1] / scales[query]) if len(scores) == k else math.inf
+                if reach > radii[query] and not is_candidate.all():
                     radii[query] = min(radii[query] * self.hashing.growth, reach)
                     waiting.append(query)
+        return found
 
     def collisions(self, centres: np.ndarray, radii: np.ndarray) -> np.ndarray:
         """For each query and vector, on how many lines the vector lies in the query's window."""
@@ -112,11 +125,12 @@ class CollisionIndex:
 
         return _count_bits(windows(), np.min_scalar_type(len(self.lines)))[:, : len(self.vectors)]
 
-    def _verify(self, query: np.ndarray, is_candidate: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    def _verify(self, query: np.ndarray, is_candidate: np.ndarray, k: int) -> Best:
         """Each product is summed by itself, not by BLAS, so that equal vectors tie exactly."""
-        ids, scores = self.ids[is_candidate], (self.vectors[is_candidate] * query).sum(axis=1)
-        best = np.lexsort((ids, -scores))[:k]
-        return ids[best], scores[best]
+        candidates = np.flatnonzero(is_candidate)
+        products = self.vectors.take(candidates, axis=0)
+        products *= query
+        return _best(self.ids[candidates], products.sum(axis=1), k)
 
     def _first_radius(self, k: int) -> float:
         probes = self.vectors[:: math.ceil(len(self.vectors) / PROBES)]
@@ -127,6 +141,29 @@ class CollisionIndex:
         return math.sqrt(max(2 - 2 * product_with_unit_query / self.longest, 0))
 
 
+def search_by_length(
+    ids: np.ndarray, vectors: np.ndarray, own_ids: np.ndarray, queries: np.ndarray, k: int, hashing: Hashing
+) -> list[Best]:
+    """Each query's best `k` of any number of vectors, which are indexed one range of lengths at a time.
+
+    Vectors of like length are lifted least (Yan et al., NeurIPS 2018). The longest come first,
+    because what they score narrows the windows in all later indexes.
+    """
+    found = None
+    longest_first = np.argsort(-_norms(vectors), kind="stable")
+    for part in np.array_split(longest_first, math.ceil(len(vectors) / hashing.index_vectors)):
+        found = CollisionIndex(ids[part], vectors[part], hashing).search(own_ids, queries, k, found)
+    return found
+
+
+def _best(ids: np.ndarray, scores: np.ndarray, k: int) -> Best:
+    if len(ids) > k:
+        contending = ~(scores < np.partition(scores, -k)[-k])
+        ids, scores = ids[contending], scores[contending]
+    best = np.lexsort((ids, -scores))[:k]
+    return ids[best], scores[best]
+
+
 def _norms(vectors: np.ndarray) -> np.ndarray:
     """Lengths that neither overflow nor vanish for extreme components."""
     largest = np.abs(vectors).max(axis=1)

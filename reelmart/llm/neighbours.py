@@ -12,13 +12,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.llm.arrays import run_starts
-from reelmart.llm.collisions import CollisionIndex, Hashing
+from reelmart.llm.collisions import Hashing, search_by_length
 from reelmart.operators.keyed import top_per_group
 from reelmart.sources.task_io import ship_with_tasks, spread
 from reelmart.storage.folders import stash
 
-SEGMENT_VECTORS = 8_192
-BLOCK_QUERIES = 8_192
+# A vector is shuffled once per block and a query once per segment, so both are as large as a task can bear.
+SEGMENT_VECTORS = 65_536
+BLOCK_QUERIES = 65_536
+
+# However many components the vectors have, a segment or block takes about this many bytes at most.
+PART_BYTES = 32 * 1024 * 1024
+
+# Segments and blocks outgrow a single index only once there are this many, so that small inputs are spread too.
+LEAST_PARTS = 8
 
 FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
@@ -43,8 +50,7 @@ def nearest_neighbours(
     """
     indexed = stash(_usable(candidates, id_column, vector_column).distinct())
     asked = stash(top_per_group(_usable(queries, id_column, vector_column), ["id"], ["vector"], 1).drop("rank"))
-    segments = max(math.ceil(indexed.count() / segment_vectors), 1)
-    blocks = max(math.ceil(asked.count() / block_queries), 1)
+    segments, blocks = part_count(indexed, segment_vectors, hashing), part_count(asked, block_queries, hashing)
 
     cell = ("segment", "block", "length")
     indexed = indexed.withColumns({"segment": _one_of(segments), "length": F.size("vector")})
@@ -58,8 +64,18 @@ def nearest_neighbours(
     return best.select("query_id", "rank", "vec_id", "score")
 
 
+def part_count(vectors: DataFrame, most_rows: int, hashing: Hashing) -> int:
+    """Into how many parts the rows with a `vector` are dealt, so that each fits a task by rows and by bytes."""
+    rows, components = vectors.agg(F.count("*"), F.sum(F.size("vector"))).first()
+    for_spread = min(rows / hashing.index_vectors, LEAST_PARTS)
+    return math.ceil(max(rows / most_rows, 8 * (components or 0) / PART_BYTES, for_spread, 1))
+
+
 def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
-    vectors = rows.select(rows[id_column].cast("long"), rows[vector_column].cast("array<double>")).toDF("id", "vector")
+    """Single precision is widened only inside the tasks, which halves what is stored and shuffled."""
+    is_single = rows.select(rows[vector_column]).dtypes[0][1] == "array<float>"
+    vector = rows[vector_column].cast("array<float>" if is_single else "array<double>")
+    vectors = rows.select(rows[id_column].cast("long"), vector).toDF("id", "vector")
     finite = F.forall("vector", lambda value: F.abs(value) < math.inf)
     return vectors.where(F.col("id").isNotNull() & finite & F.exists("vector", lambda value: value != 0))
 
@@ -75,14 +91,15 @@ def _each_of(count: int) -> Column:
 def _search_segment(segment: pa.Table, block: pa.Table, k: int, hashing: Hashing) -> pa.Table:
     if not len(segment) or not len(block):
         return FOUND.empty_table()
-    index = CollisionIndex(*_contenders(*_matrix(segment), k), hashing)
-    query_ids, ids, scores = zip(*index.search(*_matrix(block), k))
+    query_ids, queries = _matrix(block)
+    ids, scores = zip(*search_by_length(*_contenders(*_matrix(segment), k), query_ids, queries, k, hashing))
     repeated = np.repeat(query_ids, [len(found) for found in ids])
     return pa.table([repeated, np.concatenate(ids), np.concatenate(scores)], schema=FOUND)
 
 
 def _matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    return rows["id"].to_numpy(), rows["vector"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
+    components = rows["vector"].combine_chunks().flatten().cast(pa.float64())
+    return rows["id"].to_numpy(), components.to_numpy().reshape(len(rows), -1)
 
 
 def _contenders(ids: np.ndarray, vectors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:

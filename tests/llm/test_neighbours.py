@@ -7,8 +7,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from reelmart.llm import jobs
-from reelmart.llm.collisions import HALF_WIDTH, CollisionIndex, Hashing
-from reelmart.llm.neighbours import nearest_neighbours
+from reelmart.llm.collisions import HALF_WIDTH, CollisionIndex, Hashing, search_by_length
+from reelmart.llm.neighbours import PART_BYTES, SEGMENT_VECTORS, nearest_neighbours, part_count
 from tests.comparing import assert_same_rows
 from tests.llm.made_up import with_clashes
 
@@ -79,3 +79,37 @@ def test_only_a_small_share_of_the_vectors_is_verified(monkeypatch):
     monkeypatch.setattr(CollisionIndex, "_verify", counting)
     assert len(list(CollisionIndex(np.arange(8_000), vectors, Hashing()).search(np.arange(50), vectors[:50], 20))) == 50
     assert sum(verified) < 0.15 * 50 * 8_000
+
+
+def test_a_segment_of_several_indexes_keeps_recall_and_ties(spark):
+    vectors = unit_vectors(3_000, 16).astype(np.float32).astype(float)
+    vectors[::3] = vectors[0]
+    rows = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<float>")
+    found = nearest_neighbours(rows.where("vec_id % 50 = 0"), rows, 10, hashing=Hashing(index_vectors=64)).collect()
+    assert recall(found, vectors, range(0, 3_000, 50), 10) >= 0.95
+    assert [row.vec_id for row in sorted(found) if row.query_id == 0] == list(range(3, 33, 3))
+
+
+def test_vectors_too_short_to_win_are_never_verified(monkeypatch):
+    vectors, searched, verify = unit_vectors(1_000, 8), set(), CollisionIndex._verify
+    vectors[:500] /= 100
+
+    def noting(index, query, is_candidate, k):
+        searched.update(index.ids.tolist())
+        return verify(index, query, is_candidate, k)
+
+    monkeypatch.setattr(CollisionIndex, "_verify", noting)
+    search_by_length(np.arange(1_000), vectors, np.arange(20), vectors[:20], 5, Hashing(index_vectors=500))
+    assert searched == set(range(500, 1_000))
+
+
+def test_short_vectors_win_where_all_products_are_negative():
+    vectors = np.abs(unit_vectors(300, 4)) * np.logspace(0, 6, 300)[:, None]
+    query = -np.ones((1, 4))
+    ((ids, _),) = search_by_length(np.arange(300), vectors, np.array([-1]), query, 5, Hashing(index_vectors=3))
+    assert list(ids) == list(np.argsort(vectors.sum(axis=1))[:5])
+
+
+def test_vectors_with_many_components_make_smaller_parts(spark):
+    wide = spark.range(3 * PART_BYTES // (8 * 4_096)).selectExpr("array_repeat(double(id), 4096) AS vector")
+    assert part_count(wide, SEGMENT_VECTORS, Hashing()) == 3
