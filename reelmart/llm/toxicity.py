@@ -1,5 +1,7 @@
 """Scoring texts for toxicity with a factorization machine, which also learns from pairs of terms."""
 
+import math
+from dataclasses import replace
 from functools import partial
 
 import numpy as np
@@ -38,19 +40,23 @@ def train_toxicity(
 ) -> FactorizationMachine:
     """Fit a model to the whole texts of at most `max_examples` labelled documents, drawn by a hash of their id.
 
-    Tasks turn the texts into hashed terms, and only those leave the executors. Null ids and null
-    labels are ignored, and a null text is empty. An id with several labels is toxic if any says so,
-    and of its texts the first in order counts. Without examples every text scores 0.5.
+    The rarer label gets up to half of the places, so that few toxic examples aren't thinned further.
+    Scores still refer to the labels' true shares. Tasks turn the texts into hashed terms, and only
+    those leave the executors.
+
+    Null ids and null labels are ignored, and a null text is empty. An id with several labels is toxic
+    if any says so, and of its texts the first in order counts. Without examples every text scores 0.5.
     """
     marks = labels.select(labels[id_column].alias("id"), (labels[label_column].cast("int") != 0).alias("label"))
-    drawn = marks.dropna().groupBy("id").agg(F.max("label").alias("label"))
-    drawn = drawn.orderBy(F.xxhash64(F.lit(training.seed), "id"), "id").limit(max_examples)
+    marks = marks.dropna().groupBy("id").agg(F.max("label").alias("label"))
+    drawn, excess_log_odds = _draw_by_label(marks, max_examples, training.seed)
     texts = docs.select(docs[id_column].alias("id"), docs[text_column].cast("string").alias("text"))
     examples = top_per_group(texts.join(F.broadcast(drawn), "id"), ["id"], ["text"], 1)
     hashed = computed(examples, _term_lists, ["text"], "terms array<int>", keep=["id", "label"])
     sample = _in_id_order(hashed.toArrow())
     pa.default_memory_pool().release_unused()
-    return FactorizationMachine.fit(*sample, training)
+    model = FactorizationMachine.fit(*sample, training)
+    return replace(model, bias=model.bias - excess_log_odds)
 
 
 def toxicity_scores(
@@ -86,6 +92,19 @@ def hashed_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return terms.astype(np.int32), np.searchsorted(terms, np.arange(len(texts) + 1) << 32)
 
 
+def _draw_by_label(marks: DataFrame, most: int, seed: int) -> tuple[DataFrame, float]:
+    """At most `most` rows, and by how much they overstate the log-odds of the label (King and Zeng, 2001)."""
+    all_toxic, all_clean = marks.selectExpr("count_if(label)", "count_if(NOT label)").first()
+    toxic = min(all_toxic, max(most // 2, most - all_clean))
+    clean = min(all_clean, most - toxic)
+
+    def first(condition: str, count: int) -> DataFrame:
+        return marks.where(condition).orderBy(F.xxhash64(F.lit(seed), "id"), "id").limit(count)
+
+    excess = math.log(toxic / all_toxic * all_clean / clean) if toxic and clean else 0.0
+    return first("label", toxic).union(first("NOT label", clean)), excess
+
+
 def _in_id_order(examples: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The terms, bounds and labels of the examples, in an order that doesn't depend on their partitions."""
     order = pc.sort_indices(examples["id"]).to_numpy()

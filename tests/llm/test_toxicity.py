@@ -80,3 +80,17 @@ def test_without_both_labels_every_text_gets_their_share(spark, labels, score):
     docs = spark.createDataFrame([(one, prose(5, one)) for one in range(8)], DOCS)
     model = train_toxicity(docs, spark.createDataFrame(labels, "doc_id long, toxic int"))
     assert_same_rows(toxicity_scores(docs, model), [(one, score) for one in range(8)])
+
+
+def test_a_rare_label_is_learned_from_a_small_sample(spark):
+    docs = spark.createDataFrame([(one, prose(20, one) + " grok" * (one < 60)) for one in range(20_000)], DOCS)
+    model = train_toxicity(docs, docs.selectExpr("doc_id", "doc_id < 60 AS toxic"), max_examples=300)
+    unseen = [(one, prose(20, one) + " grok" * (one % 2)) for one in range(30_000, 30_100)]
+    assert_same_rows(drop_toxic(spark.createDataFrame(unseen, DOCS), model), unseen[::2])
+
+
+@pytest.mark.parametrize("share", [0.05, 0.95])
+def test_scores_refer_to_the_true_share_of_the_label(spark, share):
+    docs = spark.range(4_000).selectExpr("id AS doc_id", "'' AS text", f"id < {share} * 4000 AS toxic")
+    model = train_toxicity(docs, docs, max_examples=200)
+    assert toxicity_scores(docs, model).first().score == pytest.approx(share, abs=0.02)
