@@ -113,9 +113,9 @@ def default_span_model() -> SpanModel:
 def train_span_model(annotated: DataFrame, max_examples: int = MAX_EXAMPLES, precision: float = PRECISION) -> SpanModel:
     """Fit a model to at most `max_examples` rows of `text` and `spans` (`kind`, `start`, `end`), drawn by a hash.
 
-    Null texts are ignored and null spans are none. Too few examples raise `ValueError`.
+    Null texts and null spans are ignored, and a null list has no spans. Too few examples raise `ValueError`.
     """
-    rows = annotated.select("text", "spans").where("text IS NOT NULL")
+    rows = annotated.select("text", F.array_compact("spans").alias("spans")).where("text IS NOT NULL")
     drawn = rows.orderBy(F.xxhash64("text", "spans")).take(max_examples)
     examples = [(text, [(span.kind, span.start, span.end) for span in spans or []]) for text, spans in drawn]
     return SpanModel.fit(examples, precision)

@@ -122,7 +122,7 @@ def test_odd_rows_and_very_long_texts(spark, model):
 def test_a_model_learns_from_an_annotated_table(spark):
     schema = "text string, spans array<struct<kind: string, start: int, end: int>>"
     rows = [(f"call 555{one:04}", [("phone", 5, 12)]) for one in range(60)]
-    rows += [(f"order 555{one:04}", None) for one in range(60)] + [(None, None)]
+    rows += [(f"order 555{one:04}", None) for one in range(60)] + [(None, None), ("unmarked", [None])]
     assert train_span_model(spark.createDataFrame(rows, schema)).redacted("call 5559999") == "call [PHONE]"
     with pytest.raises(ValueError):
         train_span_model(spark.createDataFrame([], schema))
