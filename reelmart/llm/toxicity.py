@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.llm.arrays import bounds_of, distinct, lists, owners
+from reelmart.llm.arrays import bounds_of, distinct, lists, owners, run_starts
 from reelmart.llm.batches import Carried, computed
 from reelmart.llm.factorization import FactorizationMachine, Training
 from reelmart.llm.words import PUNCTUATION, hashes, split_words
@@ -20,8 +20,11 @@ from reelmart.sources.task_io import ship_with_tasks
 TOXIC_SCORE = 0.7
 MAX_EXAMPLES = 20_000
 
-# Each word also counts as its first bytes, a crude stem that its inflected forms share.
-STEM_BYTES = 5
+# Each word also counts as its first bytes: crude stems that its inflected forms and compounds share.
+STEM_BYTES = (5, 6, 7)
+
+# Turns the hash of a stem into that of the term "several different words have this stem".
+SHARED_STEM = 0x5BD1E995
 
 
 def is_held_out(doc_id: Column) -> Column:
@@ -82,16 +85,27 @@ def drop_toxic(
 
 
 def hashed_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct 32-bit hashes of each text's words and stems, and their bounds."""
+    """The distinct 32-bit hashes of each text's words, stems and shared stems, and their bounds.
+
+    One word may begin like an insult by chance, but several different ones seldom do.
+    """
     words = split_words(texts, PUNCTUATION)
     vocabulary, codes = words.vocabulary()
-    stems = pc.binary_slice(vocabulary, 0, STEM_BYTES).dictionary_encode()
-    forms = np.stack([hashes(vocabulary) >> 32, hashes(stems.dictionary)[stems.indices.to_numpy()] & 0xFFFFFFFF])
     used = distinct(owners(words.bounds) << 32 | codes)
-    terms = distinct((used >> 32 << 32 | forms.astype(np.int64).take(used & 0xFFFFFFFF, axis=1)).ravel())
+    text, word = used >> 32 << 32, used & 0xFFFFFFFF
+    found = [text | (hashes(vocabulary) >> 32).astype(np.int64)[word]]
+    for length in STEM_BYTES:
+        stems = np.sort(text | _stem_hashes(vocabulary, length)[word])
+        found.append(np.where(run_starts(stems), stems, stems ^ SHARED_STEM))
+    terms = distinct(np.concatenate(found))
     return terms.astype(np.int32), np.searchsorted(terms, np.arange(len(texts) + 1) << 32)
 
 
+def _stem_hashes(vocabulary: pa.Array, length: int) -> np.ndarray:
+    stems = pc.binary_slice(vocabulary, 0, length).dictionary_encode()
+    return (hashes(stems.dictionary) & 0xFFFFFFFF).astype(np.int64)[stems.indices.to_numpy()]
+
+
 def _draw_by_label(marks: DataFrame, most: int, seed: int) -> tuple[DataFrame, float]:
     """At most `most` rows, and by how much they overstate the log-odds of the label (King and Zeng, 2001)."""
     all_toxic, all_clean = marks.selectExpr("count_if(label)", "count_if(NOT label)").first()

@@ -13,7 +13,7 @@ from reelmart.llm import jobs
 from reelmart.llm.factorization import FactorizationMachine, Training
 from reelmart.llm.toxicity import drop_toxic, hashed_terms, toxicity_scores, train_toxicity
 from tests.comparing import assert_same_rows
-from tests.llm.made_up import CLASHING, DOCS, prose, with_clashes
+from tests.llm.made_up import CLASHING, DOCS, prose, with_clashes, words
 
 
 def test_the_margin_is_the_sum_over_all_pairs():
@@ -39,6 +39,14 @@ def test_pairs_are_learned_that_no_sum_of_weights_can_tell_apart():
     assert accuracy(Training(factor_examples=10**9)) < 0.7
 
 
+def test_new_forms_of_an_insult_are_told_from_one_word_that_begins_like_it():
+    labels = np.array([int(one % 4 == 0) for one in range(900)])
+    forms = [[f"grokk{ending}" for ending in words(1 + label, 1_000 + one)] for one, label in enumerate(labels)]
+    texts = [" ".join([prose(20, one), *own, *own]) for one, own in enumerate(forms)]
+    model = FactorizationMachine.fit(*hashed_terms(pa.array(texts[300:])), labels[300:])
+    assert ((model.probabilities(*hashed_terms(pa.array(texts[:300]))) >= 0.7) == labels[:300]).mean() > 0.97
+
+
 def test_held_out_documents_are_classified_well(spark, medium_dir):
     labels = pq.read_table(f"{medium_dir}/labels.parquet").to_pandas()
     scored = jobs.document_toxicity(spark, medium_dir).toPandas()
