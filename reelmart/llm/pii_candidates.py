@@ -12,10 +12,14 @@ from reelmart.sources.task_io import ship_with_tasks
 Span = tuple[str, int, int]
 
 BASE_KINDS = ("email", "ip", "card", "phone")
-KINDS = (*BASE_KINDS, "ssn", "iban", "birthdate", "secret")
+KINDS = (*BASE_KINDS, "ssn", "iban", "birthdate", "secret", "street", "name")
+
+# What can stand before a person's name: titles, and the words of greetings, introductions and signatures.
+TITLES = "Mr|Mrs|Ms|Mx|Miss|Dr|Prof|Herrn?|Frau|Mme|Mlle|Sra?"
+ANNOUNCEMENT = rf"(?:(?:{TITLES})\.?|Dear|[Nn]ame(?::| is)|[Ss]igned by|[Pp]atient|[Rr]egards,|[Ss]incerely,)[ \n]"
 
 # Every base span and every candidate needs a match of this in its text, so other texts are skipped at once.
-TRIGGER = r"[0-9@=:]|[ (\[]dot[ )\]]|[(\[]at[)\]]| at [^\s.]+\.\S|[A-Z]{20}"
+TRIGGER = r"[0-9@=:]|[ (\[]dot[ )\]]|[(\[]at[)\]]| at [^\s.]+\.\S|[A-Z]{20}|" + ANNOUNCEMENT
 
 EMAIL = re.compile(r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 EMAIL_AT_WORD_START = re.compile(rf"(?<![A-Za-z0-9._%+-]){EMAIL.pattern}")
@@ -25,6 +29,8 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 AT, DOT = r"(?: ?[(\[]at[)\]] ?| at | ?@ ?)", r"(?: ?[(\[]dot[)\]] ?| dot |\.)"
 MONTH = r"(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)[a-z]{0,6}"
+PROPER = r"[A-ZÀ-ÖØ-Þ](?:['-]?[A-Za-zÀ-ÖØ-öø-ž]){1,30}+"
+LINKS = r"(?: (?:de|del|des|du|la|le|van|von|der)){0,2}"
 
 # The generators of high recall. Each proposes the first group of every match.
 GENERATORS = [
@@ -38,6 +44,10 @@ GENERATORS = [
         ("birthdate", rf"({MONTH} [0-9]{{1,2}}, [0-9]{{4}})"),
         ("secret", r"""[=:] ?["']?([^\s"',;&]{5,}[^\s"',;&.])"""),
         ("secret", r"(?<![\w+/-])(?=[\w+/-]{20})(?=[A-Z]{20}|[A-Za-z_+/-]*+[0-9])([\w+/-]++={0,2})"),
+        *[("street", rf"([0-9]{{1,5}}+[A-Z]? (?:{PROPER}|[0-9]++[a-z]{{2}})(?: {PROPER}){{{n}}})") for n in (1, 2, 3)],
+        ("street", rf"([0-9]{{1,5}}+,? [a-zé]{{3,9}}{LINKS}(?: {PROPER}){{1,3}})"),
+        *[("street", rf"(?=[A-ZÀ-Þ])\b({PROPER}(?:{LINKS} {PROPER}){{{n}}},? [0-9]{{1,4}}[a-z]?)\b") for n in (0, 1)],
+        ("name", rf"{ANNOUNCEMENT}(?!(?:{TITLES})\b)({PROPER}(?:(?: [A-Z]\.|{LINKS}) {PROPER}){{0,2}})"),
     ]
 ]
 
@@ -57,6 +67,8 @@ CUES = {
     "iban": "iban|account|bank|transfer|konto|compte|cuenta",
     "birthdate": "born|birth|dob|geb|naissance|née?\\b|nacid|nacimiento",
     "secret": "pass|pwd|secret|token|key|apikey|auth|bearer|credential|contraseña",
+    "street": "address|live|ship|deliver|resid|adresse|wohn|habite|dirección|vive",
+    "name": f"(?:{TITLES.lower()})\\b|dear|(?:my|full|first|last) name|signed|patient|regards|sincerely",
 }
 OTHER_CUES = (
     "order|invoice|isbn|sku|serial|version|build|commit|sha|md5|checksum|hash|id\\b|uuid|total|price|population"
@@ -69,6 +81,15 @@ CONTEXT = 40
 KEY_PREFIX = re.compile(r"(?:AKIA|ASIA)[A-Z0-9]{16}$|gh[pousr]_|xox[abprs]-|[sr]k[-_]|AIza|eyJ|glpat-")
 PHONE_LAYOUT = re.compile(r"(?:\([2-9]\d\d\) ?|[2-9]\d\d[-. ])\d{3}[-. ]\d{4}|\(?0\d{1,4}\)?(?:[ ./-]\d{2,8}){1,4}")
 SSN_LAYOUT = re.compile(r"(?!000|666|9)\d{3}([- ]?)(?!00)\d\d\1(?!0000)\d{4}")
+# The words and endings that make a street's name in English, French, Spanish, Italian and German.
+STREET = re.compile(
+    r"\d.* (?:Street|St|Avenue|Ave|Road|Rd|Lane|Ln|Drive|Boulevard|Blvd|Court|Ct|Way|Place|Square|Terrace|Parkway)"
+    r"|\d+,? (?i:rue|avenue|boulevard|place|chemin|allée|impasse|quai) .*"
+    r"|(?:Calle|Avenida|Paseo|Plaza|Via|Piazza) \D+\d.*"
+    r"|(?:\S+(?:straße|strasse|weg|platz|gasse|allee)|\S+ (?:Straße|Strasse|Weg|Platz|Gasse|Allee)) \d.*"
+)
+# Those whom a letter addresses by their role.
+ROLE = re.compile(r"\b(?:Sir|Madam|All|Team|Customer|Reader|User|Friend|Colleague|Member|Manager|Editor|President)s?\b")
 GOES_ON = re.compile(r"[ ./,-]?[0-9]")
 
 
@@ -155,6 +176,10 @@ def _is_well_formed(kind: str, value: str) -> bool:
             return iban_remainder(value.replace(" ", "")) == 1
         case "birthdate":
             return any(len(group) == 4 and "1900" <= group < "2100" for group in NUMBER_GROUP.findall(value))
+        case "street":
+            return bool(STREET.fullmatch(value))
+        case "name":
+            return not value.isupper() and not ROLE.search(value)
     return bool(KEY_PREFIX.match(value))
 
 

@@ -6,7 +6,8 @@ from random import Random
 
 from reelmart.llm.pii_candidates import Span, iban_remainder, passes_luhn
 
-# In a layout each of these characters stands for one drawn from its set, and `~` for an invented word.
+# In a layout each of these characters stands for one drawn from its set, `~` for an invented word,
+# and `?` for a capitalised one.
 PLACEHOLDERS = {
     "#": string.digits,
     "%": "2345678",
@@ -16,6 +17,8 @@ PLACEHOLDERS = {
 }
 
 DATES = "19##-0%-1#|0%/1#/19##|1#.0%.200#|% March 19##|October 1#, 19##|2# Jan 20##"
+NAMES = "?|? ?|? ?|? ? ?|? M. ?|? ?-?|? van der ?|? O'?"
+STREET_LEADS = "|||at |address: |lives at |ship to |Adresse: "
 
 # A kind (None for a look-alike), its layouts, and the words that may lead up to it. An empty lead is plain prose.
 RECIPES = [
@@ -48,6 +51,13 @@ RECIPES = [
     (None, "&&&&&&&&-&&&&-4&&&-a&&&-&&&&&&&&&&&&|~/~/20##/~-~|~_~_~_v#|https://~.org/~/###", "||id: |see |file="),
     (None, "~~|~_~|~.~|~-~|%#####", 'name=|type: |class="|note: |size=|colour: |~: |~='),
     (None, "required|<password>|${TOKEN}|xxxxxxxx|~.get(|string", "password: |token = |password=|key: "),
+    ("street", "%## ? Street|%# ? ? Road|% ? Ave|%### ? ? ? Blvd|%#B ? Lane|%## %th Avenue|%# ? St", STREET_LEADS),
+    ("street", "%# rue de la ?|%, avenue ? ?|?straße %#|?weg %a|?er Platz %|Calle de ? %#|Via ?, %", STREET_LEADS),
+    (None, "%# ? ?|20## ? ? ?|% ~o ?|%# ~a de ? ?|? %#|? ? %|? de ? 19##|?, %###|Version %", f"|see {STREET_LEADS}"),
+    ("name", NAMES, "Mr. |Mrs |Ms. |Mx |Dr. |Dear Prof. |Frau |Herr |Mme |Sra. "),
+    ("name", NAMES, "Dear |My name is |Full name: |last name: |signed by |patient |Kind regards,\n|Sincerely, "),
+    (None, "Sir|Customer|Hiring Manager|? Team|Readers|President|All|Valued Member", "Dear |Dear |Mr. |Regards,\n"),
+    (None, "?|? ?|? ? ?", "file name: |Product name: |the brand name is |Its name is |host name: "),
 ]
 
 
@@ -81,4 +91,9 @@ def _filled(layout: str, random: Random) -> str:
     def word() -> str:
         return "".join(random.choice("bcdfghlmnrstw") + random.choice("aeiou") for _ in range(random.randint(1, 4)))
 
-    return "".join(word() if mark == "~" else random.choice(PLACEHOLDERS.get(mark, mark)) for mark in layout)
+    def drawn(mark: str) -> str:
+        if mark in "~?":
+            return word() if mark == "~" else word().capitalize()
+        return random.choice(PLACEHOLDERS.get(mark, mark))
+
+    return "".join(map(drawn, layout))

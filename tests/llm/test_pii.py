@@ -1,4 +1,4 @@
-"""Personal data. Every address, number and credential here is made up for the tests."""
+"""Personal data. Every name, address, number and credential here is made up for the tests."""
 
 import re
 from hashlib import sha256
@@ -101,6 +101,13 @@ def test_held_out_examples_are_found_precisely(model):
         ('token = "9f86d081884c7d659a2feaa0c55ad015a3bf4f1b"', 'token = "[SECRET]"'),
         ("commit 9f86d081884c7d659a2feaa0c55ad015a3bf4f1b", None),
         ("mail jo@10.0.0.1 now", "mail [EMAIL] now"),
+        ("They moved to 742 Larkspur Hollow Drive last May.", "They moved to [STREET] last May."),
+        ("Büro: Lindwurmgasse 14b, Wien", "Büro: [STREET], Wien"),
+        ("au 18 rue des Tilleuls, à gauche", "au [STREET], à gauche"),
+        ("See Chapter 12 on the 2024 Summer Games, or Apache License, Version 2.0.", None),
+        ("Dear Dr. Quillfeather, my name is Robin T. Ashgrove.", "Dear Dr. [NAME], my name is [NAME]."),
+        ("Thanks and regards,\nÉlodie Vasseur-Marin", "Thanks and regards,\n[NAME]"),
+        ("Dear Customer, the file name is Annual Report.", None),
     ],
 )
 def test_format_and_context_decide(model, text, redacted):
