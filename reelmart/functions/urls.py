@@ -24,3 +24,10 @@ def query_parameter(url: Column | str, name: str) -> Column:
     """The first value of a query parameter, lower-cased and not decoded, else `(none)`."""
     query = F.regexp_extract(url, r"^[^?#]*\?([^#]*)", 1)
     return _label(F.regexp_extract(query, rf"(?:^|&)\Q{name}\E=([^&]*)", 1))
+
+
+def plain_tag(tag: Column | str) -> Column:
+    """A tracking tag without URL encoding, case or padding, else `(none)`. A badly encoded one isn't decoded."""
+    decoded = F.try_url_decode(tag)
+    is_sound = ~F.regexp_like(tag, F.lit("%(?![0-9A-Fa-f]{2})")) & ~decoded.contains("\N{REPLACEMENT CHARACTER}")
+    return _label(F.trim(F.coalesce(F.when(is_sound, decoded), tag)))

@@ -4,15 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.engagement import channel_of, is_completed
-from reelmart.operators.keyed import latest_per_key
-from reelmart.plans.staging import latest_plays, with_channel
+from reelmart.plans.staging import current_spend, latest_plays, with_channel
 
 COUNTED = {"plays": "cost_per_play", "completions": "cost_per_completion", "households": "cost_per_household"}
 
 
 def channel_costs(ad_spend: DataFrame, plays: DataFrame, metadata: DataFrame, homes: DataFrame) -> DataFrame:
     """Each channel's spend, net of credits, over what it brought. Spend lines and plays count as last fetched."""
-    lines = latest_per_key(ad_spend, ["account_id", "channel", "campaign", "date"], ["fetched_at"])
+    lines = current_spend(ad_spend)
     spend = lines.groupBy(channel_of("channel").alias("channel")).agg((F.sum("spend_cents") / 100).alias("spend"))
 
     once = latest_plays(plays, "media_id", F.col("visitor_key").alias("visitor_id"), is_completed().alias("completed"))

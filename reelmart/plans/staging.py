@@ -55,6 +55,11 @@ def latest_plays(plays: DataFrame, *columns: Column | str) -> DataFrame:
     return latest_per_key(deliveries, ["event_key"], ["fetched_at"]).drop("fetched_at")
 
 
+def current_spend(ad_spend: DataFrame) -> DataFrame:
+    """One row per account, channel, campaign and day billed, as last fetched."""
+    return latest_per_key(ad_spend, ["account_id", "channel", "campaign", "date"], ["fetched_at"])
+
+
 def with_video(facts: DataFrame, metadata: DataFrame, *columns: str, how: str = "left") -> DataFrame:
     """Add columns of each row's video, as last fetched."""
     return lookup(facts, current_videos(metadata).select("media_id", *columns), ["media_id"], how)

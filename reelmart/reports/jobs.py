@@ -78,6 +78,12 @@ def campaign_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return placements.campaigns(Tables(spark, data_dir).plays)
 
 
+def campaign_cost_per_completion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each account's campaigns by spend per play and per completion."""
+    tables = Tables(spark, data_dir)
+    return placements.campaign_costs(tables.ad_spend, tables.plays, tables.tracked)
+
+
 def geo_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll the audience up from city to region, country and the total."""
     return audience.geography(Tables(spark, data_dir).plays)

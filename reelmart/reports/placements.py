@@ -4,8 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.engagement import is_completed, valid_percent
-from reelmart.functions.urls import host_of, page_of, query_parameter
+from reelmart.functions.urls import host_of, page_of, plain_tag, query_parameter
 from reelmart.operators.keyed import most_frequent
+from reelmart.operators.lookup import lookup
+from reelmart.plans.staging import current_spend, latest_plays
 
 
 def _reach() -> list[Column]:
@@ -41,3 +43,27 @@ def campaigns(plays: DataFrame) -> DataFrame:
         F.avg(valid_percent()).alias("avg_percent"),
         F.count_if(is_completed()).alias("completions"),
     )
+
+
+def campaign_costs(ad_spend: DataFrame, plays: DataFrame, tracked: DataFrame) -> DataFrame:
+    """Each account's spend on each campaign, net of credits, over the plays and completions that its links brought.
+
+    Bills and links spell a campaign differently, so both go by its `plain_tag`, and untagged plays
+    fall under `(none)`. Spend lines and plays count as last fetched, and only tracked videos have
+    an account. A cost is null without spend, or without anything to divide it by.
+    """
+    lines = current_spend(ad_spend).withColumn("campaign", plain_tag("campaign"))
+    spend = lines.groupBy("account_id", "campaign").agg((F.sum("spend_cents") / 100).alias("spend"))
+
+    tag = query_parameter("embed_url", "utm_campaign").alias("tag")
+    once = latest_plays(plays, "media_id", tag, is_completed().alias("completed"))
+    by_video = once.groupBy("media_id", "tag").agg(F.count("*").alias("plays"), F.count_if("completed").alias("ends"))
+    results = (
+        lookup(by_video, tracked, ["media_id"], "inner")
+        .groupBy("account_id", plain_tag("tag").alias("campaign"))
+        .agg(F.sum("plays").alias("plays"), F.sum("ends").alias("completions"))
+    )
+    both = spend.join(results, ["account_id", "campaign"], "full").fillna(0, ["plays", "completions"])
+    return both.withColumns(
+        {"cost_per_play": F.try_divide("spend", "plays"), "cost_per_completion": F.try_divide("spend", "completions")}
+    )

@@ -83,6 +83,12 @@ def tracked(**account_of_video: int) -> list[dict]:
     return [{"media_id": video, "account_id": account} for video, account in account_of_video.items()]
 
 
+def spend(account: int, campaign: str, cents, channel="Facebook", day="2026-04-01", fetched="2026-04-02T08:00") -> dict:
+    """A row of `ad_spend`."""
+    line = {"account_id": account, "channel": channel, "campaign": campaign, "date": date.fromisoformat(day)}
+    return line | {"spend_cents": cents, "fetched_at": at(fetched)}
+
+
 def watermarks(content_of_account: dict[int, str]) -> list[dict]:
     return [{"account_id": account, "content": content} for account, content in content_of_account.items()]
 

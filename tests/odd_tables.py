@@ -24,6 +24,7 @@ URLS = [
     "",
     None,
 ]
+CAMPAIGNS = ["x", " X ", "%78", "a+b", "A%20b", "%C3%9C", "ü", "50%off%20", "%ff", "%+1", "", "%20"]
 CORRUPT = ["", '[{"event_key": "cut', "<html>busy</html>", "[1, 2]", "[{}, null]", "null", '{"a": 1} trailing', "[[]]"]
 
 
@@ -35,6 +36,7 @@ def odd_tables() -> dict[str, list[dict]]:
         "media_metadata": _with_copies(_metadata(dice)),
         "raw_files": _with_copies(_file_writes(dice)),
         "api_responses": _with_copies(_calls(dice)),
+        "ad_spend": _with_copies(_spend(dice)),
         "tracked_media": made_up.tracked(v1=1, v2=1, v3=2, gone=2, V1=3, unlisted=4, **{"0123": 5}) * 2,
         "ingest_watermarks": made_up.watermarks(
             {1: " 2026-05-07\r\n", 2: "2026-05-07", 3: "2026-05-09", 4: "2026-13-01", 9: "2026-05-07"}
@@ -47,6 +49,15 @@ def _with_copies(rows: list[dict]) -> list[dict]:
     return rows + rows[::9] + rows[:1] * (len(rows) // 2)
 
 
+def _spend(dice: Random) -> list[dict]:
+    return [
+        made_up.spend(account, campaign, dice.choice([1_250, 99, 0, -300, None]), day=dice.choice(DAYS[:2]), fetched=at)
+        for account in (1, 2, 9)
+        for campaign in CAMPAIGNS
+        for at in FETCHES[:3]
+    ]
+
+
 def _event(dice: Random, key, video: str | None, day: str) -> dict:
     device = {
         "browser": dice.choice(["Firefox", "", None]),
