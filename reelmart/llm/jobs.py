@@ -8,7 +8,7 @@ from reelmart.llm.archive_reader import read_index, read_records, with_originals
 from reelmart.llm.archive_writer import write_archives
 from reelmart.llm.chat import format_windows
 from reelmart.llm.decontamination import benchmark_overlap
-from reelmart.llm.licenses import license_matches
+from reelmart.llm.licenses import license_matches, templates_in
 from reelmart.llm.minhash import MinHash
 from reelmart.llm.near_duplicates import duplicate_groups
 from reelmart.llm.neighbours import nearest_neighbours
@@ -119,9 +119,13 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the licenses that each document names or quotes, with the coverage and the spans of every match."""
-    return license_matches(tables.read(spark, data_dir, "documents")).select(
+def document_licenses(spark: SparkSession, data_dir: str, templates_dir: str | None = None) -> DataFrame:
+    """List the licenses that each document names or quotes, with the coverage and the spans of every match.
+
+    The license texts in `templates_dir`, if given, replace the common templates.
+    """
+    templates = templates_in(templates_dir) if templates_dir else None
+    return license_matches(tables.read(spark, data_dir, "documents"), templates).select(
         "doc_id",
         F.array_join(F.sort_array(F.array_distinct("matches.license")), ",").alias("licenses"),
         F.size("matches").cast("long").alias("n_matches"),

@@ -18,9 +18,12 @@ from reelmart.llm.batches import computed
 from reelmart.llm.words import PUNCTUATION, Words, split_words
 from reelmart.sources.task_io import ship_with_tasks
 
-# The wording of common public licenses and of their usual notices, each after a line `== name`.
+# The wording or heading of common public licenses, and their usual notices, each after a line `== name`.
 COMMON_TEMPLATES = Path(__file__).parent / "license_templates.txt"
 
+# The only name among them that isn't an SPDX identifier.
+NO_LICENSE = "All-Rights-Reserved"
+
 LEAST_COVERAGE = 0.6
 
 # All templates go to every task, so together they may have this many characters.
@@ -36,9 +39,19 @@ MATCHES = (
 
 
 def common_templates() -> list[tuple[str, str]]:
-    """Pairs of a license's name and a wording. Braces mark phrases that a match must have exactly."""
+    """Pairs of a license's name and a wording. Braces mark phrases that a match must have exactly.
+
+    Each license also has its SPDX tag. A tag that lists several licenses matches by its first.
+    """
     parts = re.split(r"^== (.+)\n", COMMON_TEMPLATES.read_text(), flags=re.MULTILINE)
-    return list(zip(parts[1::2], parts[2::2]))
+    names, wordings = parts[1::2], parts[2::2]
+    tags = [(name, f"{{SPDX-License-Identifier: {name}}}") for name in dict.fromkeys(names) if name != NO_LICENSE]
+    return [*zip(names, wordings), *tags]
+
+
+def templates_in(folder: str) -> list[tuple[str, str]]:
+    """One template per file `<name>.txt` of a local folder, as in the SPDX license list. Executors don't need it."""
+    return [(file.stem, file.read_text("utf-8")) for file in sorted(Path(folder).glob("*.txt"))]
 
 
 def license_matches(

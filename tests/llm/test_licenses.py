@@ -76,6 +76,30 @@ def test_a_notice_needs_its_key_words_and_counts_each_time(scan):
     assert [match[0] for match in scan("All rights reserved. " * 30)] == ["All-Rights-Reserved"] * 30
 
 
+@pytest.mark.parametrize(
+    ("text", "names"),
+    [
+        ("// SPDX-License-Identifier: GPL-2.0-only", ["GPL-2.0"]),
+        ("/* SPDX-License-Identifier: GPL-2.0-or-later */", ["GPL-2.0-or-later"]),
+        ("# SPDX-License-Identifier: MIT OR Apache-2.0", ["MIT"]),
+        ("# SPDX-License-Identifier: LicenseRef-Own", []),
+        ("   GNU LESSER GENERAL PUBLIC LICENSE\n     Version 3, 29 June 2007\n\n Copyright (C) 2007", ["LGPL-3.0"]),
+        ("under the terms of the GNU Free Documentation License, Version 1.3 or any later version", ["GFDL-1.3"]),
+    ],
+)
+def test_tags_and_headings_name_their_license(scan, text, names):
+    assert [match[0] for match in scan(text)] == names
+
+
+def test_the_job_takes_long_templates_from_a_folder(spark, make_corpus, tmp_path):
+    # The terms are made up for the test.
+    terms = prose(5_000, 1)
+    (tmp_path / "Own-1.0.txt").write_text(terms)
+    documents = [(1, f"{prose(30, 2)} {' '.join(terms.split()[:4_000])}"), (2, MIT)]
+    found = jobs.document_licenses(spark, make_corpus(documents=documents), str(tmp_path))
+    assert found.select("licenses", "best_coverage").collect() == [("Own-1.0", 0.8), ("", None)]
+
+
 def test_the_job_finds_the_notices_of_the_shared_documents(spark, medium_dir):
     texts = {row["doc_id"]: row["text"] for row in pq.read_table(f"{medium_dir}/documents.parquet").to_pylist()}
     expected = {
