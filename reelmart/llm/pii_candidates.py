@@ -137,7 +137,7 @@ def features(text: str, span: Span) -> list[float]:
         sum(map(str.isupper, value)) / len(value),
         sum(map(str.islower, value)) / len(value),
         sum(not character.isalnum() for character in set(value)),
-        *map(value.count, " -./"),
+        *map(value.count, " -./_("),
         -sum(share * math.log2(share) for share in shares),
         _is_well_formed(kind, value),
         before[-1:].isalnum(),

@@ -51,6 +51,9 @@ RECIPES = [
     (None, "&&&&&&&&-&&&&-4&&&-a&&&-&&&&&&&&&&&&|~/~/20##/~-~|~_~_~_v#|https://~.org/~/###", "||id: |see |file="),
     (None, "~~|~_~|~.~|~-~|%#####", 'name=|type: |class="|note: |size=|colour: |~: |~='),
     (None, "required|<password>|${TOKEN}|xxxxxxxx|~.get(|string", "password: |token = |password=|key: "),
+    (None, "~.~().~()|~_~(~.~())|self.~.get(~|~(~_~.~_~(~))|?._~_~|~_~.~_~", "key = |key=|keys = |tokens = |auth = "),
+    (None, "_^^^^_^^^^^^_^^^^^^^^|^^^_^^^^^^^_^^^^^_^^^^|_~_~_~._~~", "|||key = |keys "),
+    ("secret", "~_####!|?(##)***|sk_live_" + "*" * 24, 'password=|password: |secret = "|api_key='),
     ("street", "%## ? Street|%# ? ? Road|% ? Ave|%### ? ? ? Blvd|%#B ? Lane|%## %th Avenue|%# ? St", STREET_LEADS),
     ("street", "%# rue de la ?|%, avenue ? ?|?straße %#|?weg %a|?er Platz %|Calle de ? %#|Via ?, %", STREET_LEADS),
     (None, "%# ? ?|20## ? ? ?|% ~o ?|%# ~a de ? ?|? %#|? ? %|? de ? 19##|?, %###|Version %", f"|see {STREET_LEADS}"),

@@ -100,6 +100,7 @@ def test_held_out_examples_are_found_precisely(model):
         ("😀 from 2001:db8::8a2e:370:7334 or 10.0.0.1", "😀 from [IP] or [IP]"),
         ('token = "9f86d081884c7d659a2feaa0c55ad015a3bf4f1b"', 'token = "[SECRET]"'),
         ("commit 9f86d081884c7d659a2feaa0c55ad015a3bf4f1b", None),
+        ("key = option.strip().lower()\ntokens = list(token_table.values())", None),
         ("mail jo@10.0.0.1 now", "mail [EMAIL] now"),
         ("They moved to 742 Larkspur Hollow Drive last May.", "They moved to [STREET] last May."),
         ("Büro: Lindwurmgasse 14b, Wien", "Büro: [STREET], Wien"),
