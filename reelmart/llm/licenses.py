@@ -90,6 +90,12 @@ class Template:
     def reach(self) -> int:
         return min(LEAST_REACH + int(REACH_SHARE * len(self.words)), MOST_REACH)
 
+    def most_matches(self, text: np.ndarray, diagonal: int) -> int:
+        """How many of its words a diagonal's band holds in any order. No alignment there matches more."""
+        stretch = text[max(diagonal - self.reach, 0) : max(diagonal + len(self.words) + self.reach, 0)]
+        own = np.bincount(self.words)
+        return np.minimum(own, np.bincount(stretch[stretch >= 0], minlength=len(own))[: len(own)]).sum()
+
     def has_required(self, pairs: np.ndarray) -> bool:
         shifts = {own: other - own for own, other in pairs.tolist()}
         found = [{shifts.get(position) for position in phrase} for phrase in self.required]
@@ -181,14 +187,21 @@ class LicenseScanner:
 def _alignments(
     template: Template, text: np.ndarray, votes: np.ndarray, least_coverage: float
 ) -> Iterator[tuple[int, np.ndarray]]:
-    """Align on each diagonal whose band has enough votes, the most voted first. Aligned words are used up."""
+    """Align on each diagonal whose band has enough votes, the most voted first. Aligned words are used up.
+
+    Repeated phrases scatter a long template's votes over its whole band. So a band that has no
+    match also stands for the diagonals near its middle, whose bands are nearly the same.
+    """
     diagonals, counts = np.unique(votes, return_counts=True)
     in_band = votes.searchsorted(diagonals + template.reach, "right") - votes.searchsorted(diagonals - template.reach)
-    text, explained = text.copy(), set()
-    for at in np.argsort(-counts, kind="stable"):
-        while in_band[at] >= template.least_votes and diagonals[at] not in explained:
-            score, pairs = align(template.words, text, int(diagonals[at]), template.reach)
-            if len(pairs) < max(least_coverage * len(template.words), 1):
+    text, explained, near = text.copy(), set(), template.reach // 4
+    needed = max(least_coverage * len(template.words), 1)
+    order = np.argsort(-counts, kind="stable")
+    for diagonal in diagonals[order][in_band[order] >= template.least_votes].tolist():
+        while diagonal not in explained and template.most_matches(text, diagonal) >= needed:
+            score, pairs = align(template.words, text, diagonal, template.reach)
+            if len(pairs) < needed:
+                explained.update(range(diagonal - near, diagonal + near + 1))
                 break
             yield score, pairs
             text[pairs[:, 1]] = -1

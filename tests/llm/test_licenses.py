@@ -1,6 +1,7 @@
 """License scans: winnowing's guarantee, the band against a full alignment, and planted notices."""
 
 from random import Random
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -100,6 +101,15 @@ def test_the_job_takes_long_templates_from_a_folder(spark, make_corpus, tmp_path
     assert found.select("licenses", "best_coverage").collect() == [("Own-1.0", 0.8), ("", None)]
 
 
+def test_a_long_template_with_repeated_phrases_takes_few_alignments():
+    # The terms are made up for the test.
+    random = Random(0)
+    terms = " ".join(f"{prose(random.randint(1, 9), 100 + at)} {prose(6, random.randrange(9))}" for at in range(150))
+    with patch("reelmart.llm.licenses.align", wraps=align) as counted:
+        ((match,),) = LicenseScanner([("Own", terms)], LEAST_COVERAGE)(pa.array([terms]))[0]
+    assert match[:2] == ("Own", 1.0) and counted.call_count < 60
+
+
 def test_the_job_finds_the_notices_of_the_shared_documents(spark, medium_dir):
     texts = {row["doc_id"]: row["text"] for row in pq.read_table(f"{medium_dir}/documents.parquet").to_pylist()}
     expected = {
