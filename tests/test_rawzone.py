@@ -2,6 +2,7 @@
 
 import json
 from datetime import date
+from itertools import groupby
 from pathlib import Path
 
 import pytest
@@ -14,10 +15,11 @@ from reelmart.rawzone import jobs
 from reelmart.rawzone.layout import EVENTS
 from reelmart.rawzone.plays import landable_plays, landed_per_day, play_records
 from reelmart.rawzone.records import typed_records
-from reelmart.rawzone.zone import RawZone, open_zone
+from reelmart.rawzone.zone import SMALL_FILE_BYTES, RawZone, open_zone
 from reelmart.schemas import EVENT_RECORD
 from reelmart.sources.files import FileTree
 from reelmart.sources.tables import Tables
+from reelmart.storage.folders import stash
 from tests.comparing import assert_same_rows
 from tests.made_up import at, day_stats, event, file_write, metadata, play
 
@@ -192,3 +194,23 @@ def test_a_longer_lookback_misses_fewer_late_plays(spark, make_data, lookback_da
     plays.append(play("on time", time="2026-04-27T01:00:00Z", fetched="2026-04-27T08:00"))
     days = jobs.late_events_lookback(spark, make_data(play_events=plays), lookback_days)
     assert days.groupBy().sum("final_events", "missed_events").first() == (4 - missed, missed)
+
+
+def test_counting_again_opens_only_the_folders_that_were_landed_since(spark, make_tables, tmp_path):
+    zone = RawZone(spark, str(tmp_path))
+    zone.land(play_records(make_tables(play_events=[play(1, "closed"), play(2, "open"), play(3, "open")]).plays))
+    known, since = stash(landed_per_day(zone)), zone.journal.log.next_number()
+    zone.land(play_records(make_tables(play_events=[play(2, "open"), play(4, "new"), play(5, None)]).plays))
+    # Opening this made-up damage would leave its day without a count.
+    put(tmp_path, "events/media_id=closed/date=2026-04-01/events.json", "<html>")
+    assert_same_rows(landed_per_day(zone, known, since).drop("date"), [("closed", 1), ("open", 1), ("new", 1)])
+
+
+def test_small_files_are_read_video_by_video_and_large_ones_by_several_tasks(spark, tmp_path):
+    for video in ("a", "b", "c", "large"):
+        record = event(1, embed_url="x" * SMALL_FILE_BYTES * (video == "large"))
+        for day in range(10, 22):
+            put(tmp_path, f"events/media_id={video}/date=2026-04-{day}/events.json", [record])
+    documents = RawZone(spark, str(tmp_path)).documents(EVENTS)
+    read = documents.selectExpr("split(file_path, '[=/]')[2]", "spark_partition_id()").collect()
+    assert sorted(video for (video, _), _ in groupby(read)) == ["a", "b", "c", "large", "large"]
