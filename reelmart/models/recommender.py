@@ -10,6 +10,7 @@ from reelmart.operators.keyed import top_per_group
 from reelmart.operators.lookup import lookup
 from reelmart.operators.ordered import Ordered
 from reelmart.plans.staging import dated_plays
+from reelmart.settings import OFFERS_PER_TASK, tasks_for
 from reelmart.storage.folders import stash
 
 HALF_LIFE_DAYS = 7
@@ -21,6 +22,8 @@ PRIOR_LINKS = 5
 # A visitor's offers from one list are made in runs of this length, each by any task.
 OFFER_RUN = 1000
 
+VISITOR = ["visitor_key", "places"]
+
 
 def recommend(plays: DataFrame, cutoff: date, size: int = 5) -> DataFrame:
     """The `size` best videos that each visitor hadn't played before `cutoff`, or all there are.
@@ -35,18 +38,17 @@ def recommend(plays: DataFrame, cutoff: date, size: int = 5) -> DataFrame:
     breadths = stash(views.groupBy("visitor_key").agg((F.count("*") + size).alias("places")))
 
     degrees = stash(links.groupBy("media_id").agg(F.count("*").alias("degree")))
-    linked = lookup(lookup(views, breadths, ["visitor_key"]), degrees, ["media_id"], "inner")
-    wanted = _each_place(linked.selectExpr("visitor_key", "media_id", "least(places, degree) AS places"))
-    from_links = lookup(wanted, links, ["media_id", "place"], "inner")
-    from_chart = lookup(_each_place(breadths), chart.drop("trend"), ["place"], "inner")
-    scored = (
-        from_links.selectExpr("visitor_key", "neighbour AS media_id", "score")
-        .union(from_chart.selectExpr("visitor_key", "media_id", f"{POPULARITY_WEIGHT}D * share"))
-        .union(views.selectExpr("visitor_key", "media_id", "NULL"))
-        .groupBy(F.col("visitor_key").alias("visitor_id"), "media_id")
-        .agg(F.max("score").alias("score"), F.bool_or(F.isnull("score")).alias("is_seen"))
-        .where("NOT is_seen")
+    linked = lookup(lookup(views, breadths, ["visitor_key"]), degrees, ["media_id"])
+    seen = stash(linked.selectExpr(*VISITOR, "media_id", "least(places, coalesce(degree, 0)) AS wanted"))
+    charted = breadths.withColumn("wanted", F.col("places"))
+    popular = chart.selectExpr("place", "media_id AS neighbour", f"{POPULARITY_WEIGHT}D * share AS score")
+    offers = (
+        _offers(seen, links, "media_id")
+        .union(_offers(charted, popular))
+        .union(seen.selectExpr(*VISITOR, "media_id", "NULL"))
     )
+    expected = seen.selectExpr("wanted + 1").union(charted.select("wanted")).groupBy().sum().first()[0] or 0
+    scored = _unseen(offers, tasks_for(plays.sparkSession, expected, OFFERS_PER_TASK))
     best = top_per_group(scored, ["visitor_id"], [F.desc("score"), "media_id"], size)
     return best.select("visitor_id", "rank", "media_id", "score")
 
@@ -96,12 +98,32 @@ def _with_place(entries: DataFrame, key: str, score: str, name: str) -> DataFram
     return ordered.with_preceding("place", F.sum, F.lit(1)).rows().fillna({"place": 0}).drop("falling")
 
 
-def _each_place(wishes: DataFrame) -> DataFrame:
-    """Each row once for every `place` among its first `places`."""
-    owner = wishes.drop("places").columns
-    runs = wishes.selectExpr("*", f"explode(sequence(0, places - 1, {OFFER_RUN})) AS run")
-    places = f"explode(sequence(run, least(run + {OFFER_RUN}, places) - 1)) AS place"
-    return runs.repartition(*owner, "run").selectExpr(*owner, places)
+def _offers(wishes: DataFrame, lists: DataFrame, *keys: str) -> DataFrame:
+    """The first `wanted` entries of each wish's list. They are joined by the run, and become rows only then."""
+    run = F.expr(f"place - place % {OFFER_RUN} AS run")
+    entries = F.sort_array(F.collect_list(F.struct("place", "neighbour", "score"))).alias("entries")
+    runs = stash(lists.groupBy(*keys, run).agg(entries))
+    asked = wishes.where("wanted > 0").selectExpr("*", f"explode(sequence(0, wanted - 1, {OFFER_RUN})) AS run")
+    taken = f"inline(slice(entries, 1, int(least(wanted - run, {OFFER_RUN}))))"
+    offers = lookup(asked, runs, [*keys, "run"], "inner").selectExpr(*VISITOR, taken)
+    return offers.selectExpr(*VISITOR, "neighbour AS media_id", "score")
+
+
+def _unseen(offers: DataFrame, tasks: int) -> DataFrame:
+    """The best score of each visitor and video, unless a null score marks the video as seen.
+
+    Offers seldom repeat within the task that makes them, so reducing them there would only fill its
+    memory. They are dealt out first: by visitor, and those of one with long lists by video too.
+    """
+    lane = F.when(F.col("places") > OFFER_RUN, F.hash("media_id"))
+    return (
+        offers.select(F.col("visitor_key").alias("visitor_id"), lane.alias("lane"), "media_id", "score")
+        .repartition(tasks, "visitor_id", "lane")
+        .groupBy("visitor_id", "lane", "media_id")
+        .agg(F.max("score").alias("score"), F.bool_or(F.isnull("score")).alias("is_seen"))
+        .where("NOT is_seen")
+        .drop("lane", "is_seen")
+    )
 
 
 def _steady_sum(column: str) -> Column:

@@ -6,11 +6,14 @@ from datetime import timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from reelmart import defaults
 from reelmart.catalog import jobs_of
-from reelmart.models import jobs
+from reelmart.models import jobs, recommender
 from reelmart.models.recommender import recommend
+from reelmart.operators.keyed import top_per_group
+from reelmart.settings import OFFERS_PER_TASK
 from reelmart.sources.tables import Tables
 from tests.brute_force import grouped
 from tests.comparing import ask, assert_same_rows, rows_of
@@ -140,3 +143,23 @@ def test_offering_only_the_top_of_each_list_recommends_what_scoring_every_link_w
     plays = Tables(spark, odd_dir).plays
     everything = recommend(plays, defaults.CUTOFF, size=1_000)
     assert_same_rows(recommend(plays, defaults.CUTOFF, size=1), everything.where("rank = 1"))
+
+
+def test_more_visitors_take_more_tasks_to_score_and_not_larger_ones(spark, monkeypatch):
+    session, scored, largest = spark.newSession(), [], []
+    session.conf.set(OFFERS_PER_TASK.key, 2_000)
+    monkeypatch.setattr(recommender, "top_per_group", lambda *given: scored.append(given[0]) or top_per_group(*given))
+    for visitors in (200, 800):
+        plays = session.range(3 * visitors).selectExpr(
+            "string(id div 3) AS visitor_key", "string(pmod(hash(id), 50)) AS media_id", "'2026-04-01' AS received_at"
+        )
+        assert recommend(plays, defaults.CUTOFF).count() == 5 * visitors
+        largest.append(scored[-1].groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0])
+    assert largest[1] < 1.5 * largest[0]
+
+
+def test_offering_in_short_runs_recommends_the_same(spark, odd_dir, monkeypatch):
+    plays = Tables(spark, odd_dir).plays
+    expected = rows_of(recommend(plays, defaults.CUTOFF))
+    monkeypatch.setattr(recommender, "OFFER_RUN", 2)
+    assert_same_rows(recommend(plays, defaults.CUTOFF), expected)
