@@ -1,5 +1,7 @@
 """Erasing expired visitors. Their keys and addresses are made up."""
 
+import json
+import sys
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -58,3 +60,26 @@ def test_an_erasure_that_is_stopped_while_overwriting_is_finished_and_leaves_no_
         )
     stored = everything_under(tmp_path)
     assert "192.0.2.1" in stored and not any(value in stored for value in expired.values())
+
+
+def test_other_fields_and_later_records_add_no_steps_to_an_erasure(tmp_path):
+    tree = FileTree(fs.LocalFileSystem(), str(tmp_path))
+
+    def steps(other_fields: int, later_records: int) -> int:
+        record = {f"field{n}": "{value}" for n in range(other_fields)} | {"note": "ip", "ip": "192.0.2.1"}
+        tree.write("a.json", json.dumps([record] * (1 + later_records)))
+        lines, tracer = [], sys.gettrace()
+
+        def trace(frame, *_):
+            lines.append(frame.f_code is erase_fields.__code__)
+            return trace
+
+        sys.settrace(trace)
+        try:
+            erase_fields(["ip"], tree, "a.json", [0])
+        finally:
+            sys.settrace(tracer)
+        assert json.loads(tree.read("a.json")) == [record | {"ip": None}] + [record] * later_records
+        return sum(lines)
+
+    assert steps(other_fields=50, later_records=50) == steps(other_fields=0, later_records=1)
