@@ -214,3 +214,19 @@ def test_small_files_are_read_video_by_video_and_large_ones_by_several_tasks(spa
     documents = RawZone(spark, str(tmp_path)).documents(EVENTS)
     read = documents.selectExpr("split(file_path, '[=/]')[2]", "spark_partition_id()").collect()
     assert sorted(video for (video, _), _ in groupby(read)) == ["a", "b", "c", "large", "large"]
+
+
+@pytest.mark.parametrize("way", ["land", "restore"])
+def test_a_video_s_days_are_written_one_after_another(spark, make_tables, monkeypatch, way):
+    days = [(video, f"2026-04-{day}") for day in range(10, 22) for video in "abc"]
+    tables = make_tables(
+        play_events=[play(video + day, video, time=day) for video, day in days],
+        raw_files=[file_write(f"events/media_id={video}/date={day}/events.json", []) for video, day in days],
+    )
+    zone, given = RawZone(spark), []
+    each = zone._each
+    monkeypatch.setattr(zone, "_each", lambda files, *rest: given.append(files) or each(files, *rest))
+    getattr(zone, way)(play_records(tables.plays) if way == "land" else tables.file_writes)
+    written = given[0].selectExpr("split(file_path, '[=/]')[2]", "spark_partition_id()").collect()
+    assert sorted(video for (video, _), _ in groupby(written)) == ["a", "b", "c"]
+    assert zone.documents(EVENTS).count() == len(days)
