@@ -6,10 +6,9 @@ Both keep what was fetched last, so merging a batch twice, or batches out of ord
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmart.operators.bloom import possibly_among
-from reelmart.operators.lookup import lookup
+from reelmart.operators.bloom import RepeatedKeys, possibly_among
 from reelmart.plans import star
-from reelmart.storage.commits import CommittedTable, UpsertTable, dates_in
+from reelmart.storage.commits import Change, CommittedTable, UpsertTable, commit, dates_in
 from reelmart.storage.folders import stash
 
 # How a visitor's stored rows are folded into one, and the columns of the dimension that follow from that.
@@ -33,14 +32,18 @@ class MergedEvents:
         return self.table.read()
 
     def merge(self, plays: DataFrame, videos: DataFrame, batch: int | None = None) -> None:
-        """Add new plays beside the stored ones, and rewrite only the dates that hold a known one."""
+        """Add new plays beside the stored ones, and rewrite only the dates that hold a known one.
+
+        Most plays are delivered once, so only those that may have a rival are shuffled by key.
+        """
         batch = self.table.log.next_number() if batch is None else batch
         if self.table.log.has(batch):
             return
         fetched = [F.col("fetched_at").alias(name) for name in ("first_fetched_at", "last_fetched_at")]
         incoming = star.with_watch_hours(plays.select(*star.event_columns(), *fetched), videos)
         if not self.table.live_folders():
-            self.table.append(batch, _last_deliveries(self.read(), incoming))
+            rivals, single = RepeatedKeys(plays.select("event_key")).split(incoming)
+            self.table.append(batch, _last_deliveries(self.read(), rivals).unionByName(single))
             return
 
         # A later delivery can change a play's day, so its key is looked for under every date.
@@ -48,11 +51,12 @@ class MergedEvents:
         stored_keys = possibly_among(self.read().select("event_key", "date"), plays, "event_key")
         known = stash(stored_keys.join(plays.select("event_key").distinct(), "event_key", "semi"))
         days = dates_in(known)
-        outdated, untouched = (
-            lookup(self.table.read(days), known.drop("date"), ["event_key"], how) for how in ("semi", "anti")
-        )
-        merged = _last_deliveries(outdated, incoming).unionByName(untouched)
-        self.table.replace(batch, merged, days)
+        stored = self.table.read(days)
+        repeated = RepeatedKeys(plays.select("event_key").union(known.select("event_key")))
+        rivals, single = repeated.split(incoming)
+        outdated, untouched = repeated.split(stored.where("event_key IS NOT NULL"))
+        merged = _last_deliveries(outdated, rivals).unionByName(single)
+        commit(batch, Change(self.table, merged, days, [untouched, stored.where("event_key IS NULL")]))
 
 
 def _last_deliveries(stored: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -87,8 +91,17 @@ class UpsertedVisitors:
         return self.table.read().selectExpr(*VISITOR_COLUMNS)
 
     def sql(self) -> str:
-        folded = f"SELECT visitor_id, {', '.join(VISITOR_FOLD)} FROM ({self.table.sql()}) GROUP BY visitor_id"
-        return f"SELECT {', '.join(VISITOR_COLUMNS)} FROM ({folded})"
+        """Folds by rank, so that a query shuffles only the attributes that it uses. Ties are copies."""
+        newest = ", ".join(f"{name} DESC" for name in star.SIGHTING_ORDER)
+        return f"""
+            SELECT visitor_id, {', '.join(star.VISITOR_ATTRIBUTES)}, earliest AS first_seen_at, seen_at AS last_seen_at
+            FROM (
+                SELECT *, row_number() OVER (PARTITION BY visitor_id ORDER BY {newest}) AS age,
+                       min(first_seen_at) OVER (PARTITION BY visitor_id) AS earliest
+                FROM (SELECT visitor_id, first_seen_at, sighting.* FROM ({self.table.sql()}))
+            )
+            WHERE age = 1
+        """
 
     def upsert(self, plays: DataFrame, batch: int | None = None) -> None:
         sightings = star.visitor_sightings(plays.where("visitor_key IS NOT NULL"))

@@ -9,18 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.functions.times import JSON_TIMES
+from reelmart.operators.lookup import can_broadcast
 from reelmart.plans.star import DAILY_FACT, DIM_MEDIA, DIM_VISITOR, EVENT_FACT, STAR_TABLES, StarTable
 from reelmart.session import side_by_side
 from reelmart.storage.parquet import quoted
 
 CHANNEL_SUMMARY = """
-    SELECT channel,
+    SELECT {hint} channel,
            count(DISTINCT date) AS active_days,
            sum(play_count_daily) AS total_plays,
            sum(load_count_daily) AS total_loads,
            round(avg(rint(play_rate * 10000))) / 10000 AS avg_play_rate,
            round(round(sum(total_watch_time_hrs_daily), 9), 2) AS total_watch_hrs
-    FROM IDENTIFIER(:daily) JOIN IDENTIFIER(:media) USING (media_id)
+    FROM IDENTIFIER(:daily) JOIN IDENTIFIER(:media) AS media USING (media_id)
     GROUP BY channel
 """
 
@@ -30,8 +31,8 @@ CHANNEL_REPORT = f"""
     FROM ({CHANNEL_SUMMARY}) AS summary LEFT JOIN (
         SELECT channel, sum(events) AS events, count(visitor_id) AS visitors, count_if(is_mobile) AS mobile_visitors
         FROM (
-            SELECT channel, visitor_id, count(*) AS events
-            FROM IDENTIFIER(:events) JOIN IDENTIFIER(:media) USING (media_id)
+            SELECT {{hint}} channel, visitor_id, count(*) AS events
+            FROM IDENTIFIER(:events) JOIN IDENTIFIER(:media) AS media USING (media_id)
             GROUP BY channel, visitor_id
         ) LEFT JOIN IDENTIFIER(:visitors) USING (visitor_id)
         GROUP BY channel
@@ -86,7 +87,10 @@ class ServingDatabase:
         )
 
     def _query(self, sql: str) -> DataFrame:
-        return self.spark.sql(sql, {role: f"{self.name}.{table.name}" for role, table in VIEW_ROLES.items()})
+        """Spark sizes a view by all its files, replaced ones too, and would shuffle the facts for a few videos."""
+        is_small = can_broadcast(self.view(DIM_MEDIA.name).select("media_id", "channel"))
+        views = {role: f"{self.name}.{table.name}" for role, table in VIEW_ROLES.items()}
+        return self.spark.sql(sql.format(hint="/*+ BROADCAST(media) */" if is_small else ""), views)
 
     def _create_view(self, gold: ServedTables, table: StarTable) -> None:
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.name}.{table.name} AS {gold.sql(table)}")

@@ -8,10 +8,12 @@ from random import Random
 
 from pyspark.sql import SparkSession
 
+from reelmart.gold import jobs as gold
+from reelmart.gold.serving import ServingDatabase
 from reelmart.sources.tables import PLAYS
 from reelmart.streaming import jobs as streaming
 from tests.comparing import assert_same_rows
-from tests.made_up import play, write_rows
+from tests.made_up import metadata, play, stats, write_rows
 
 VALUES = [Random(seed).randbytes(1_000).hex() for seed in range(300)]
 VALUE_BYTES = sum(map(len, VALUES))
@@ -45,3 +47,25 @@ def test_a_streamed_play_without_a_copy_is_shuffled_only_to_its_folder(spark, tm
         assert_same_rows(streaming.stream_land_events(spark, str(tmp_path)).select("deliveries"), [(len(plays),)])
 
     assert times_shuffled(spark, land) < 1.5
+
+
+def test_a_merged_play_without_a_rival_is_shuffled_only_to_its_date(spark, make_data):
+    plays = [play(n, embed_url=value) for n, value in enumerate(VALUES)]
+    data_dir = make_data(play_events=[*plays, plays[1], play(0, percent=1.0, fetched="2026-04-29T08:00")])
+
+    def merge():
+        merged = gold.fact_events_merge(spark, data_dir).select("watched_percent_visitor")
+        assert_same_rows(merged, [(1.0,)] + [(0.5,)] * (len(plays) - 1))
+
+    assert times_shuffled(spark, merge) < 1.5
+
+
+def test_the_channel_report_shuffles_no_event_by_video_and_no_unused_attribute(spark, make_data):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    plays = [play(n, value, f"p{n}", city=value) for n, value in enumerate(VALUES)] + [play("known")]
+    data_dir = make_data(play_events=plays, media_metadata=[metadata()], media_stats=[stats()])
+    gold.serving_current_tables(session, data_dir, database="narrow_report")
+    report = ServingDatabase(session, "narrow_report").channel_report()
+    assert times_shuffled(spark, report.collect) < 0.5
+    assert_same_rows(report.select("channel", "events", "visitors"), [("YouTube", 1, 1)])
