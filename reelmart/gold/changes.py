@@ -1,12 +1,15 @@
 """What changed in the gold tables from one build to another."""
 
+from collections.abc import Sequence
 from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmart.functions.engagement import sum_or_zero
 from reelmart.gold.store import GoldStore
+from reelmart.operators.skew import hot_key_test
 from reelmart.plans.star import STAR_TABLES, StarTable
 
 # Doubles this close are equal: means differ in their last digits with the order of summing.
@@ -22,22 +25,16 @@ def gold_changes(before: GoldStore, after: GoldStore) -> DataFrame:
 def table_changes(table: StarTable, before: DataFrame, after: DataFrame) -> DataFrame:
     """Within each identity, equal rows pair off first, then any two. Only counts are ever paired, not rows."""
     sides = before.selectExpr("*", "1L AS before", "0L AS after").union(after.selectExpr("*", "0L", "1L"))
-    totals = [F.sum(side).alias(side) for side in ("before", "after")]
-    alike = sides.groupBy(*table.columns).agg(*totals)
-
-    doubles = [name for name, kind in before.dtypes if kind == "double"]
-    if doubles:
-        exact = [name for name in table.columns if name not in doubles]
-        in_order = Window.partitionBy(*exact).orderBy(*doubles)
-        previous = {name: F.lag(name).over(in_order) for name in doubles}
-        close = [
-            last.eqNullSafe(F.col(name)) | (F.abs(F.col(name) - last) <= TOLERANCE) for name, last in previous.items()
-        ]
-        runs = alike.withColumn("differs", F.when(reduce(lambda a, b: a & b, close), 0).otherwise(1))
-        alike = runs.withColumn("run", F.sum("differs").over(in_order)).groupBy(*exact, "run").agg(*totals)
+    is_hot = hot_key_test(sides, table.identity)
+    ordinary = sides if is_hot is None else sides.where(~is_hot)
+    identities = _identities(table, ordinary, table.identity)
+    if is_hot is not None:
+        # A hot identity's copies are counted where they lie, and its distinct rows are spread over the tasks.
+        alike = sides.where(is_hot).groupBy(*table.columns).agg(*_totals())
+        exact = [name for name, kind in before.dtypes if kind != "double"]
+        identities = identities.union(_identities(table, alike, exact))
 
     paired = F.least("before", "after")
-    identities = alike.groupBy(*table.identity).agg(*totals, F.sum(paired).alias("unchanged"))
     return identities.agg(
         F.lit(table.name).alias("table_name"),
         sum_or_zero("before").alias("rows_before"),
@@ -47,3 +44,22 @@ def table_changes(table: StarTable, before: DataFrame, after: DataFrame) -> Data
         sum_or_zero(paired - F.col("unchanged")).alias("changed"),
         sum_or_zero("unchanged").alias("unchanged"),
     )
+
+
+def _identities(table: StarTable, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each identity's rows `before`, `after` and `unchanged`. One shuffle by `keys` brings equal rows together."""
+    doubles = [name for name, kind in rows.dtypes if kind == "double"]
+    exact = [name for name in table.columns if name not in (*keys, *doubles)]
+    if exact or doubles:
+        in_order = Window.partitionBy(*keys).orderBy(*exact, *doubles)
+        last = {name: F.lag(name).over(in_order) for name in (*exact, *doubles)}
+        equal = {name: value.eqNullSafe(F.col(name)) for name, value in last.items()}
+        close = {name: equal[name] | (F.abs(F.col(name) - last[name]) <= TOLERANCE) for name in doubles}
+        runs = rows.withColumn("differs", F.when(reduce(and_, (equal | close).values()), 0).otherwise(1))
+        run = F.sum("differs").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+        rows = runs.withColumn("run", run).groupBy(*keys, "run").agg(*_totals())
+    return rows.groupBy(*table.identity).agg(*_totals(), F.sum(F.least("before", "after")).alias("unchanged"))
+
+
+def _totals() -> list[Column]:
+    return [F.sum(side).alias(side) for side in ("before", "after")]

@@ -9,7 +9,9 @@ from random import Random
 from pyspark.sql import SparkSession
 
 from reelmart.gold import jobs as gold
+from reelmart.gold.changes import table_changes
 from reelmart.gold.serving import ServingDatabase
+from reelmart.plans.star import EVENT_FACT
 from reelmart.sources.tables import PLAYS
 from reelmart.streaming import jobs as streaming
 from tests.comparing import assert_same_rows
@@ -69,3 +71,20 @@ def test_the_channel_report_shuffles_no_event_by_video_and_no_unused_attribute(s
     report = ServingDatabase(session, "narrow_report").channel_report()
     assert times_shuffled(spark, report.collect) < 0.5
     assert_same_rows(report.select("channel", "events", "visitors"), [("YouTube", 1, 1)])
+
+
+def test_comparing_versions_shuffles_each_side_once(spark):
+    rows = spark.createDataFrame([(str(n), value) for n, value in enumerate(VALUES)], "event_key string, url string")
+    events = spark.createDataFrame([], EVENT_FACT.schema).unionByName(rows, allowMissingColumns=True)
+    changes = table_changes(EVENT_FACT, events, events)
+    assert times_shuffled(spark, changes.collect) < 2.5
+    assert changes.first().unchanged == len(VALUES)
+
+
+def test_a_hot_identity_is_compared_like_any_other(any_spark):
+    def events(*urls):
+        rows = any_spark.createDataFrame([("1", "a"), *[(None, url) for url in urls]], "event_key string, url string")
+        return any_spark.createDataFrame([], EVENT_FACT.schema).unionByName(rows, allowMissingColumns=True)
+
+    changes = table_changes(EVENT_FACT, events(*"a" * 30, *"b" * 5), events(*"a" * 20, *"c" * 25))
+    assert_same_rows(changes, [(EVENT_FACT.name, 36, 46, 10, 0, 15, 21)])
