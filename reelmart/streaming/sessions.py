@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.times import instant, micros, time_slot, utc_day
 from reelmart.operators.lookup import lookup
+from reelmart.operators.skew import hot_key_test
 from reelmart.plans.journeys import SESSION_GAP
 from reelmart.sources.tables import PLAYS
 from reelmart.storage.commits import CommittedTable, UpsertTable, dates_in
@@ -50,7 +51,7 @@ class ViewingSessions(StreamingTable):
         return timed.dropna(subset=["visitor_id", "played_at"])
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        self.plays.append(batch, rows.distinct().withColumn("date", utc_day("played_at")))
+        self.plays.append(batch, rows.withColumn("date", utc_day("played_at")))
         if self.sessions.log.has(batch):
             return
         reach = [F.timestamp_micros(F.unix_micros("played_at") + side * micros(SESSION_GAP)) for side in (-1, 1)]
@@ -59,11 +60,7 @@ class ViewingSessions(StreamingTable):
         with cached(known.select(*SESSION).distinct()) as nearby, cached(self._changed_spans(rows, nearby)) as changed:
             days = dates_in(changed.select(_each_day("started_at", "ended_at")))
             slots = changed.withColumn("slot", F.explode(F.sequence(_slot("started_at"), _slot("ended_at"))))
-            recounted = (
-                lookup(self.plays.read(days).withColumn("slot", _slot("played_at")), slots, VISITOR_SLOT, "inner")
-                .groupBy(*SPAN)
-                .agg(F.count_distinct("event_key").alias("plays"), F.count_distinct("media_id").alias("videos"))
-            )
+            recounted = _counted(self.plays.read(days), slots)
             replaced = nearby.withColumn("slot", _slot("started_at")).join(slots, VISITOR_SLOT, "semi")
             weighted = recounted.selectExpr(*SESSION, "1L AS weight").union(replaced.selectExpr(*SESSION, "-1L"))
             self.sessions.upsert(batch, weighted.select("*", _each_day("started_at", "ended_at")))
@@ -90,6 +87,22 @@ class ViewingSessions(StreamingTable):
         )
 
 
+def _counted(plays: DataFrame, slots: DataFrame) -> DataFrame:
+    """The distinct plays and videos of the sessions that cover these slots. Copies count once.
+
+    Two distinct counts shuffle each play twice and each session again, while sets take one shuffle.
+    Only a hot visitor's sessions can be too large for sets.
+    """
+    located = lookup(plays.withColumn("slot", _slot("played_at")), slots, VISITOR_SLOT, "inner")
+    counted = {"plays": "event_key", "videos": "media_id"}
+    sets = [F.size(F.collect_set(column)).cast("bigint").alias(name) for name, column in counted.items()]
+    is_hot = hot_key_test(plays, ["visitor_id"])
+    if is_hot is None:
+        return located.groupBy(*SPAN).agg(*sets)
+    counts = [F.count_distinct(column).alias(name) for name, column in counted.items()]
+    return located.where(~is_hot).groupBy(*SPAN).agg(*sets).union(located.where(is_hot).groupBy(*SPAN).agg(*counts))
+
+
 def _each_day(first: Column | str, last: Column | str) -> Column:
     return F.explode(F.sequence(utc_day(first), utc_day(last))).alias("date")
 

@@ -88,3 +88,15 @@ def test_a_hot_identity_is_compared_like_any_other(any_spark):
 
     changes = table_changes(EVENT_FACT, events(*"a" * 30, *"b" * 5), events(*"a" * 20, *"c" * 25))
     assert_same_rows(changes, [(EVENT_FACT.name, 36, 46, 10, 0, 15, 21)])
+
+
+def test_a_play_is_shuffled_once_to_be_stored_and_once_to_count_in_its_session(spark, large_spark, tmp_path):
+    plays = [play(value, f"v{n % 7}") for n, value in enumerate(VALUES)]
+    write_rows(tmp_path / "play_events.parquet/0.parquet", PLAYS, [*plays, plays[0], play(1, visitor="rare")])
+
+    def count(session):
+        sessions = streaming.stream_viewing_sessions(session, str(tmp_path))
+        assert_same_rows(sessions.select("plays", "videos"), [(len(plays), 7), (1, 1)])
+
+    assert times_shuffled(spark, lambda: count(spark)) < 2.5
+    count(large_spark)
