@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelmart.functions.paths import folder_media_id
-from reelmart.gold import jobs
+from reelmart.gold import daily_run, jobs
 from reelmart.gold.daily_run import SCOPE, AccountGold
 from reelmart.gold.decode import decode, feed_of, newest_videos
+from reelmart.operators.lookup import lookup
 from reelmart.plans.star import DAILY_FACT, EVENT_FACT, STAR_TABLES
 from reelmart.rawzone.layout import DATASETS
 from reelmart.rawzone.zone import RawZone
@@ -80,3 +81,13 @@ def test_the_daily_job_s_gold_is_not_mistaken_for_one_that_can_be_erased(spark,
     AccountGold(spark, str(tmp_path)).log.write(0, {})
     with pytest.raises(ValueError, match="replaced batches"):
         jobs.visitor_data_expiry(spark, empty_dir, gold_dir=str(tmp_path))
+
+
+def test_stored_records_are_not_searched_for_dropped_videos_if_there_are_none(spark, make_tables, monkeypatch):
+    zone, gold, dimensions = RawZone(spark), AccountGold(spark), []
+    monkeypatch.setattr(daily_run, "lookup", lambda *given: dimensions.append(given[1]) or lookup(*given))
+    for key in ("old", "new"):
+        tables = make_tables(raw_files=[file_write(EVENTS.format("v1", 1), [event(key)])], tracked_media=tracked(v1=1))
+        gold.update(zone.restore(tables.file_writes), tables.tracked)
+    assert_same_rows(gold.read(EVENT_FACT).select("event_key"), [("new",)])
+    assert dimensions and not any("is_dropped" in dimension.columns for dimension in dimensions)
